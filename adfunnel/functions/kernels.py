@@ -1,0 +1,234 @@
+"""The array arithmetic that tasks apply to one Arrow batch at a time."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks carry these functions with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Scores are computed in tiles of this shape, which stay in the processor's cache.
+TILE_QUERIES, TILE_ITEMS = 256, 1024
+
+# The rows in which tasks hand least-squares sums to Spark; ``n`` counts the vectors behind them.
+MOMENTS_SCHEMA = "id long, n long, sums array<double>"
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long, non-null lists as a matrix of doubles."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    values = vectors.flatten().to_numpy().astype(np.float64)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+class ItemBlock:
+    """A bounded set of items, ready to give the highest dot products with any query vector.
+
+    ``items`` has ``item_id`` and ``vec``; further columns are copied into the matches.
+    """
+
+    def __init__(self, items: pa.Table):
+        items = items.sort_by("item_id")
+        vectors = to_matrix(items["vec"])
+        norms = np.linalg.norm(vectors, axis=1)
+        # Long vectors come first, so that a search can stop once no shorter one could compete.
+        self.place_by_id = np.argsort(-norms, kind="stable")
+        self.vectors, self.norms = vectors[self.place_by_id], norms[self.place_by_id]
+        self.details = items.drop_columns("vec").take(self.place_by_id).combine_chunks()
+        self.ids = self.details["item_id"].to_numpy()
+        _, copy_group = np.unique(vectors, axis=0, return_inverse=True)
+        self.place_among_copies = _places(copy_group.ravel())[self.place_by_id]
+        self.sorted_ids, self.position_of = items["item_id"].to_numpy(), self.place_by_id.argsort()
+
+    def best(
+        self,
+        queries: np.ndarray,
+        k: int,
+        excluded: pa.ListArray | None = None,
+        decimals: int | None = None,
+    ) -> pa.ListArray:
+        """Per query, its k best items with their ``score``, best first, ties to the smaller id.
+
+        ``excluded`` lists, per query, ids of this block that it must not get. With ``decimals``,
+        scores are compared after rounding.
+        """
+        tiles = []
+        for start in range(0, len(queries), TILE_QUERIES):
+            tile = queries[start : start + TILE_QUERIES]
+            banned = self._positions(None if excluded is None else excluded.slice(start, len(tile)))
+            rows, columns = self._contenders(tile, k, banned, 10.0**-decimals if decimals else 0.0)
+            tiles.append(self._matches(tile, rows, columns, k, decimals))
+        return pa.concat_arrays(tiles)
+
+    def best_among(
+        self, queries: np.ndarray, k: int, shortlists: np.ndarray, chosen: np.ndarray
+    ) -> pa.ListArray:
+        """Like ``best``, but query i only meets the positions in ``shortlists[chosen[i]]``."""
+        columns = np.empty((len(queries), k), int)
+        for number in np.unique(chosen):
+            rows, members = np.flatnonzero(chosen == number), shortlists[number]
+            scores = queries[rows] @ self.vectors[members].T
+            columns[rows] = members[np.argpartition(scores, -k, axis=1)[:, -k:]]
+        return self._matches(queries, np.arange(len(queries)).repeat(k), columns.ravel(), k, None)
+
+    def locate(self, ids: np.ndarray) -> np.ndarray:
+        """The positions of ids that this block holds."""
+        return self.position_of[np.searchsorted(self.sorted_ids, ids)]
+
+    def _matches(
+        self,
+        queries: np.ndarray,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        k: int,
+        decimals: int | None,
+    ) -> pa.ListArray:
+        """The best k of the given (query, position) pairs, as one list per query."""
+        # Unlike a matrix product, this gives equal vectors exactly equal scores.
+        scores = (queries[rows] * self.vectors[columns]).sum(axis=1) + 0.0
+        merit = scores if decimals is None else scores.round(decimals)
+        order = np.lexsort((self.ids[columns], -merit, rows))
+        order = order[_places(rows[order]) < k]
+        fields = [column.combine_chunks() for column in self.details.take(columns[order]).columns]
+        names = [*self.details.column_names, "score"]
+        records = pa.StructArray.from_arrays([*fields, pa.array(scores[order])], names)
+        offsets = np.searchsorted(rows[order], np.arange(len(queries) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, records)
+
+    def _positions(self, id_lists: pa.ListArray | None) -> tuple[np.ndarray, np.ndarray]:
+        """(query, position in this block) for every listed id."""
+        if id_lists is None:
+            return np.empty(0, int), np.empty(0, int)
+        lengths = id_lists.value_lengths().fill_null(0).to_numpy()
+        return np.arange(len(id_lists)).repeat(lengths), self.locate(id_lists.flatten().to_numpy())
+
+    def _contenders(
+        self, queries: np.ndarray, k: int, banned: tuple[np.ndarray, np.ndarray], tolerance: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A few (query, position) pairs that are sure to include every query's best k."""
+        lengths = np.linalg.norm(queries, axis=1)
+        slack = 1e-12 * lengths * self.norms[0] + tolerance
+        # Of items that must tie, only the first few by id can make it.
+        useful_ties = k + np.bincount(banned[0], minlength=len(queries))
+        leaders = np.full((len(queries), k), np.finfo(float).min / 2)
+        found = []
+        for start in range(0, len(self.ids), TILE_ITEMS):
+            live = np.flatnonzero(lengths * self.norms[start] >= leaders[:, 0] - slack)
+            if not live.size:
+                break
+            scores = queries[live] @ self.vectors[start : start + TILE_ITEMS].T
+            here = (banned[1] // TILE_ITEMS == start // TILE_ITEMS) & np.isin(banned[0], live)
+            scores[np.searchsorted(live, banned[0][here]), banned[1][here] - start] = -np.inf
+            gains = scores.max(axis=1) >= (leaders[:, 0] - slack)[live]
+            live, scores = live[gains], scores[gains]
+            leaders[live] = np.partition(np.hstack([leaders[live], scores]), -k, axis=1)[:, -k:]
+            rows, columns = np.nonzero(scores >= (leaders[:, 0] - slack)[live, None])
+            rows, columns = live[rows], columns + start
+            place = np.where(
+                lengths[rows] == 0, self.place_by_id[columns], self.place_among_copies[columns]
+            )
+            found.append(np.stack([rows, columns])[:, place < useful_ties[rows]])
+        rows, columns = np.hstack(found)
+        return rows, columns
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """For each element, how many earlier ones belong to the same group."""
+    order = np.argsort(groups, kind="stable")
+    places = np.empty(len(groups), int)
+    places[order] = np.arange(len(groups)) - np.searchsorted(groups[order], groups[order])
+    return places
+
+
+def moment_count(length: int) -> int:
+    """How many sums ``moments`` keeps for vectors of a length."""
+    return length * (length + 1) // 2 + length + 1
+
+
+def moments(
+    groups: np.ndarray,
+    n_groups: int,
+    vectors: np.ndarray,
+    targets: np.ndarray | float,
+    weights: np.ndarray | None = None,
+) -> np.ndarray:
+    """Per group, the sums that make up a least-squares problem. They add up across batches.
+
+    A row holds the upper triangle of the sum of weight * v v', then the sum of target * v, then
+    the number of vectors with a positive weight.
+    """
+    parts = np.ascontiguousarray(vectors.T)
+    weighted = parts if weights is None else parts * weights
+    pairs = zip(*np.triu_indices(len(parts)), strict=True)
+    sums = [np.bincount(groups, weighted[i] * parts[j], n_groups) for i, j in pairs]
+    sums += [np.bincount(groups, part * targets, n_groups) for part in parts]
+    sums.append(np.bincount(groups, None if weights is None else weights > 0, n_groups))
+    return np.column_stack(sums)
+
+
+def rating_moments(
+    groups: np.ndarray, n_groups: int, partners: np.ndarray, ratings: np.ndarray, implicit: bool
+) -> np.ndarray:
+    """``moments`` of ratings. Implicit ones are confidence, beyond 1, that the target is 1."""
+    if implicit:
+        return moments(groups, n_groups, partners, (1 + ratings) * (ratings > 0), ratings)
+    return moments(groups, n_groups, partners, ratings)
+
+
+def rating_moments_by_id(
+    ids: np.ndarray, partners: np.ndarray, ratings: np.ndarray, implicit: bool
+) -> pa.RecordBatch:
+    """``rating_moments`` per distinct id, as rows of MOMENTS_SCHEMA."""
+    distinct, groups, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    sums = rating_moments(groups, len(distinct), partners, ratings, implicit)
+    return pa.record_batch({"id": distinct, "n": counts, "sums": to_lists(sums)})
+
+
+def overall_moments(
+    vectors: np.ndarray, targets: np.ndarray | float = 0.0, weights: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """``moments`` of all vectors together, as one row of MOMENTS_SCHEMA without an id."""
+    sums = moments(np.zeros(len(vectors), int), 1, vectors, targets, weights)
+    no_id = pa.nulls(1, pa.int64())
+    return pa.record_batch({"id": no_id, "n": [len(vectors)], "sums": to_lists(sums)})
+
+
+def unpack_moments(sums: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``moments`` as (symmetric matrices, right-hand sides, counts)."""
+    rows, columns = np.triu_indices(length)
+    source = np.empty((length, length), int)
+    source[rows, columns] = source[columns, rows] = np.arange(len(rows))
+    return sums[:, source], sums[:, len(rows) : -1], sums[:, -1]
+
+
+def solve_ridge(
+    sums: np.ndarray, length: int, penalty: float, shared: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """Solve each row of ``moments``, with ``penalty`` per counted vector.
+
+    ``shared`` is added to every row's matrix.
+    """
+    matrices, right_sides, counts = unpack_moments(sums, length)
+    matrices += shared
+    diagonal = np.arange(length)
+    matrices[:, diagonal, diagonal] += penalty * np.maximum(counts, 1)[:, None]
+    return np.linalg.solve(matrices, right_sides[:, :, None])[:, :, 0]
+
+
+def frequent_values(
+    counters: tuple[np.ndarray, np.ndarray], values: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Add values to Misra-Gries counters (values, counts), keeping at most ``capacity`` of them."""
+    distinct, group = np.unique(np.concatenate([counters[0], values]), return_inverse=True)
+    counts = np.bincount(group, np.concatenate([counters[1], np.ones(len(values))]))
+    if len(counts) > capacity:
+        counts -= np.partition(counts, -capacity - 1)[-capacity - 1]
+    return distinct[counts > 0], counts[counts > 0].astype(np.int64)
