@@ -127,3 +127,14 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, *, share: float = 0.00
     """Spot the crawlers, categories and brands that hold an outsized share of the log."""
     columns = {"user": "user_id"} | {kind.name: kind.id_column for kind in ITEM_KINDS}
     return heavy_ids(read_table(spark, data_dir, "behavior_log"), columns, share, error=share / 10)
+
+
+JOBS = (
+    behavior_count_tables,
+    cate_ratings,
+    brand_ratings,
+    merge_new_behavior,
+    approx_item_reach,
+    approx_count_quantiles,
+    approx_heavy_keys,
+)

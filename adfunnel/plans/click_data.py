@@ -222,3 +222,16 @@ def train_serve_skew(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_C
 
     summaries = F.array([summary(feature) for feature in NUMERIC_FEATURES]).alias("summaries")
     return rows.groupBy("population").agg(summaries).select("population", F.inline("summaries"))
+
+
+JOBS = (
+    label_dictionary,
+    encode_user_profiles,
+    sample_outer_join,
+    ctr_training_set,
+    training_drop_report,
+    ctr_by_feature,
+    impression_history_features,
+    impression_price_as_of,
+    train_serve_skew,
+)

@@ -197,3 +197,12 @@ def ctr_model_with_affinity(
     ]
     cells = _cells(samples, extended, data_split(cutoff))
     return run_experiments(cells, "variant", experiments).drop("test_clicks")
+
+
+JOBS = (
+    ctr_model_train,
+    ctr_holdout_predictions,
+    ctr_penalty_search,
+    ctr_rolling_backtest,
+    ctr_model_with_affinity,
+)

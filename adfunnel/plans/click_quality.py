@@ -82,3 +82,6 @@ def ctr_calibration(
             F.avg("clk").alias("observed_ctr"),
         )
     )
+
+
+JOBS = (score_impressions, ctr_holdout_metrics, ctr_user_auc, ctr_calibration)

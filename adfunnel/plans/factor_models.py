@@ -198,3 +198,13 @@ def user_fold_in(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     output.publish("user_factors", extended.select(stored.columns))
     slots = newcomers.select("user_id", "n_ratings", F.posexplode("vec").alias("slot", "factor_value"))
     return slots.select("user_id", "slot", "n_ratings", "factor_value")
+
+
+JOBS = (
+    cate_model_train,
+    brand_model_train,
+    cate_model_warm_start,
+    cate_model_implicit,
+    cate_model_search,
+    user_fold_in,
+)

@@ -119,3 +119,6 @@ def stale_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stale = prices.where("stored_price IS DISTINCT FROM latest_price")
     holders = candidates.groupBy("adgroup_id").agg(F.count("*").alias("n_users"))
     return stale.join(holders, "adgroup_id", "left").fillna(0, ["n_users"])
+
+
+JOBS = (feature_store_load, feature_store_upsert, merge_feature_documents, stale_price_report)

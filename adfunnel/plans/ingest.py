@@ -140,3 +140,16 @@ def column_family_tables(spark: SparkSession, data_dir: str, out_dir: str | None
         return cells.select(F.lit(name).alias("table_name"), "*")
 
     return union_all(concurrently(spark, store, FAMILIES))
+
+
+JOBS = (
+    ingest_behavior_csv,
+    ingest_sample_csv,
+    ingest_ad_csv,
+    ingest_profile_csv,
+    replace_null_tokens,
+    landing_file_audit,
+    ad_catalog_merge,
+    export_documents,
+    column_family_tables,
+)

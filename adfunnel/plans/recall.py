@@ -198,3 +198,17 @@ def candidate_set_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     flags = [F.bool_or(flag).alias(flag) for flag in sources]
     store.replace(union_all(flagged).groupBy("user_id", "adgroup_id").agg(*flags))
     return store.read()
+
+
+JOBS = (
+    top_categories_store,
+    top_brands_store,
+    approx_top_brands,
+    top_unseen_categories,
+    similar_brands,
+    cold_user_categories,
+    ad_recall_by_category,
+    ad_recall_by_brand,
+    ad_recall_full_quota,
+    candidate_set_merge,
+)

@@ -144,3 +144,13 @@ def factor_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return union_all(map(measure, ITEM_KINDS))
+
+
+JOBS = (
+    score_user_ad_pairs,
+    item_model_coverage,
+    candidate_set_audit,
+    recall_hit_rate,
+    top_category_quality,
+    factor_rating_error,
+)

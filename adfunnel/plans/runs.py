@@ -145,3 +145,6 @@ def recommend_end_to_end(
     concurrently(spark, operator.call, branches)
     run.stages(answer_requests)
     return answer_rows(output.table("outcomes").read())
+
+
+JOBS = (offline_recall_run, offline_brand_recall_run, recommend_end_to_end)

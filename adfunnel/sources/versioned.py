@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from adfunnel.session import small_frame
 from adfunnel.sources import files
 
 
@@ -145,12 +146,14 @@ class VersionedTable:
             raise ValueError(f"{self.path} holds {stored}, not {offered}")
 
     def _scan(self, manifest: Manifest, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**self._options())
-        reader = reader.schema(StructType.fromJson(manifest.schema))
+        schema = StructType.fromJson(manifest.schema)
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**self._options())
         folders = [self._folder(name) for name in names]
-        if self.partition_by:
-            return reduce(DataFrame.unionByName, [reader.load(folder) for folder in folders])
-        return reader.load(folders)
+        if not self.partition_by:
+            return reader.load(folders)
+        # Spark discovers partitions under one root at a time, and none under an empty root.
+        parts = [rows for rows in map(reader.load, folders) if rows.inputFiles()]
+        return reduce(DataFrame.unionByName, parts, small_frame(self.spark, [], schema.toDDL()))
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex

@@ -97,3 +97,6 @@ def stream_click_purchases(
     )
     start_stream(matches, table.append, output, "click_purchases", every).awaitTermination()
     return table.read()
+
+
+JOBS = (stream_ratings, stream_top_categories, stream_click_purchases)

@@ -87,3 +87,6 @@ def serve_live_requests(
     output = Output(spark, out_dir)
     start_live_serving(output, data_dir, every).awaitTermination()
     return live_outcomes(output)
+
+
+JOBS = (serve_request_stream, serve_live_requests)

@@ -139,3 +139,6 @@ def stream_ctr_learning(
     stream = stream.select("user_id", "adgroup_id", "pid", "clk")
     start_stream(stream, learn, output, "learned_ctr_models", every).awaitTermination()
     return versions.read()
+
+
+JOBS = (stream_placement_ctr, stream_training_rows, stream_ctr_learning)

@@ -91,3 +91,6 @@ def stream_feature_store(
         "last.doc AS last_doc",
         "n_writes",
     )
+
+
+JOBS = (stream_landing_ingest, stream_feature_store)

@@ -1,11 +1,48 @@
-"""Running DuckDB SQL on a data folder, and comparing results."""
+"""Writing data folders, running DuckDB SQL on them, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from adfunnel.sources.schemas import SCHEMAS
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """All rows as sorted tuples."""
+    return _sorted_rows(frame.toArrow())
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
+    """Write rows of an input table as one Parquet file."""
+    schema = to_arrow_schema(SCHEMAS[table])
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Make a data folder with the given input tables."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", name, rows)
+    return str(folder)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -16,6 +53,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    return run_sql(data_dir, sql).to_pandas()
+
+
 def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same columns and rows in any row order, with floats equal to nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
