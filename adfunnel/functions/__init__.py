@@ -1 +1 @@
-"""Column expressions, and the few array kernels that run inside tasks."""
+"""Column expressions for CSV fields, JSON documents and numbers."""

@@ -40,11 +40,6 @@ def dot(left: str, right: str, length: int) -> Column:
     return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(length)))
 
 
-def sum_arrays(column: str, length: int) -> Column:
-    """Aggregate: the element-wise sum of arrays of one length."""
-    return F.expr(f"array({', '.join(f'sum({column}[{i}])' for i in range(length))})")
-
-
 def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
@@ -58,9 +53,14 @@ def log_loss_sum(logit: Column, n_rows: Column, n_clicks: Column) -> Column:
     )
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, rounding toward zero. Unlike ``/`` it is exact for all 64-bit values."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def period_of(seconds: Column, length: int) -> Column:
     """The number of the period that holds an epoch second, rounding down also below zero."""
-    toward_zero = F.call_function("div", seconds, F.lit(length))
+    toward_zero = quotient(seconds, length)
     return F.when(seconds % length < 0, toward_zero - 1).otherwise(toward_zero)
 
 

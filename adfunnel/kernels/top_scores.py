@@ -1,33 +1,13 @@
-"""The array arithmetic that tasks apply to one Arrow batch at a time."""
-
-import sys
+"""The highest dot products of query vectors with a bounded block of items."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-# Tasks carry these functions with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from adfunnel.kernels.arrays import to_matrix
 
 # Scores are computed in tiles of this shape, which stay in the processor's cache.
 TILE_QUERIES, TILE_ITEMS = 256, 1024
 
-# The rows in which tasks hand least-squares sums to Spark; ``n`` counts the vectors behind them.
-MOMENTS_SCHEMA = "id long, n long, sums array<double>"
-
-
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long, non-null lists as a matrix of doubles."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy().astype(np.float64)
-    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
-
-
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
 
 class ItemBlock:
     """A bounded set of items, ready to give the highest dot products with any query vector.
@@ -146,89 +126,3 @@ def _places(groups: np.ndarray) -> np.ndarray:
     places = np.empty(len(groups), int)
     places[order] = np.arange(len(groups)) - np.searchsorted(groups[order], groups[order])
     return places
-
-
-def moment_count(length: int) -> int:
-    """How many sums ``moments`` keeps for vectors of a length."""
-    return length * (length + 1) // 2 + length + 1
-
-
-def moments(
-    groups: np.ndarray,
-    n_groups: int,
-    vectors: np.ndarray,
-    targets: np.ndarray | float,
-    weights: np.ndarray | None = None,
-) -> np.ndarray:
-    """Per group, the sums that make up a least-squares problem. They add up across batches.
-
-    A row holds the upper triangle of the sum of weight * v v', then the sum of target * v, then
-    the number of vectors with a positive weight.
-    """
-    parts = np.ascontiguousarray(vectors.T)
-    weighted = parts if weights is None else parts * weights
-    pairs = zip(*np.triu_indices(len(parts)), strict=True)
-    sums = [np.bincount(groups, weighted[i] * parts[j], n_groups) for i, j in pairs]
-    sums += [np.bincount(groups, part * targets, n_groups) for part in parts]
-    sums.append(np.bincount(groups, None if weights is None else weights > 0, n_groups))
-    return np.column_stack(sums)
-
-
-def rating_moments(
-    groups: np.ndarray, n_groups: int, partners: np.ndarray, ratings: np.ndarray, implicit: bool
-) -> np.ndarray:
-    """``moments`` of ratings. Implicit ones are confidence, beyond 1, that the target is 1."""
-    if implicit:
-        return moments(groups, n_groups, partners, (1 + ratings) * (ratings > 0), ratings)
-    return moments(groups, n_groups, partners, ratings)
-
-
-def rating_moments_by_id(
-    ids: np.ndarray, partners: np.ndarray, ratings: np.ndarray, implicit: bool
-) -> pa.RecordBatch:
-    """``rating_moments`` per distinct id, as rows of MOMENTS_SCHEMA."""
-    distinct, groups, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    sums = rating_moments(groups, len(distinct), partners, ratings, implicit)
-    return pa.record_batch({"id": distinct, "n": counts, "sums": to_lists(sums)})
-
-
-def overall_moments(
-    vectors: np.ndarray, targets: np.ndarray | float = 0.0, weights: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """``moments`` of all vectors together, as one row of MOMENTS_SCHEMA without an id."""
-    sums = moments(np.zeros(len(vectors), int), 1, vectors, targets, weights)
-    no_id = pa.nulls(1, pa.int64())
-    return pa.record_batch({"id": no_id, "n": [len(vectors)], "sums": to_lists(sums)})
-
-
-def unpack_moments(sums: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of ``moments`` as (symmetric matrices, right-hand sides, counts)."""
-    rows, columns = np.triu_indices(length)
-    source = np.empty((length, length), int)
-    source[rows, columns] = source[columns, rows] = np.arange(len(rows))
-    return sums[:, source], sums[:, len(rows) : -1], sums[:, -1]
-
-
-def solve_ridge(
-    sums: np.ndarray, length: int, penalty: float, shared: np.ndarray | float = 0.0
-) -> np.ndarray:
-    """Solve each row of ``moments``, with ``penalty`` per counted vector.
-
-    ``shared`` is added to every row's matrix.
-    """
-    matrices, right_sides, counts = unpack_moments(sums, length)
-    matrices += shared
-    diagonal = np.arange(length)
-    matrices[:, diagonal, diagonal] += penalty * np.maximum(counts, 1)[:, None]
-    return np.linalg.solve(matrices, right_sides[:, :, None])[:, :, 0]
-
-
-def frequent_values(
-    counters: tuple[np.ndarray, np.ndarray], values: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Add values to Misra-Gries counters (values, counts), keeping at most ``capacity`` of them."""
-    distinct, group = np.unique(np.concatenate([counters[0], values]), return_inverse=True)
-    counts = np.bincount(group, np.concatenate([counters[1], np.ones(len(values))]))
-    if len(counts) > capacity:
-        counts -= np.partition(counts, -capacity - 1)[-capacity - 1]
-    return distinct[counts > 0], counts[counts > 0].astype(np.int64)

@@ -4,30 +4,39 @@ Explicit fits use the weighted penalty of Zhou et al. (2008), implicit ones the
 weights of Hu, Koren and Volinsky (2008). MLlib's estimator doesn't suit this data: it takes only
 32-bit ids, can't start from saved vectors or resume, and gathers all ratings of an item in one
 task, although most users rate the popular categories. Here tasks reduce ratings to the
-fixed-size sums of each least-squares problem, and only those are shuffled by item.
+fixed-size equations of each least-squares problem, and only those meet by item.
 """
 
 import dataclasses
-from functools import cached_property
+import threading
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.domain import DEFAULT_SEED
-from adfunnel.functions import kernels
-from adfunnel.functions.numbers import sum_arrays
+from adfunnel.functions.numbers import none_null
+from adfunnel.kernels.arrays import to_lists, to_matrix
+from adfunnel.kernels.least_squares import (
+    PART_SCHEMA,
+    add_up_parts,
+    rating_equations,
+    solve,
+    to_parts,
+)
 from adfunnel.operators.factors import N_FACTORS, FactorModel
+from adfunnel.operators.matrices import sum_over_batches
 from adfunnel.operators.skew import SALT, Salting, lookup
 from adfunnel.sources.scratch import materialize
 from adfunnel.sources.versioned import VersionedTable
 
 CHECKPOINT_EVERY = 5
 
-# The item side is broadcast while its sums hold at most this many doubles (128 MB). With ten
-# factors that is about 250,000 items.
-MAX_BROADCAST_MOMENTS = 2**24
+# The item vectors are broadcast while they hold at most this many doubles (64 MB). With ten
+# factors that is about 800,000 items.
+MAX_BROADCAST_VALUES = 2**23
 
 
 @dataclasses.dataclass(frozen=True)
@@ -44,25 +53,27 @@ class FitSettings:
 
 
 class FactorTrainer:
-    """Prepares (user_id, item_id, rating) rows once, for any number of fits."""
+    """Prepares (user_id, item_id, rating) rows once, for any number of fits.
 
-    def __init__(self, ratings: DataFrame, max_broadcast_moments: int = MAX_BROADCAST_MOMENTS):
+    Pairs with a null id are left out, and counted in ``n_without_id``.
+    """
+
+    def __init__(self, ratings: DataFrame, max_broadcast_values: int = MAX_BROADCAST_VALUES):
         self.spark = ratings.sparkSession
-        self.max_broadcast_moments = max_broadcast_moments
-        self.ratings = materialize(ratings.select("user_id", "item_id", "rating"), "ratings")
-        per_item = self.ratings.groupBy("item_id").agg(
-            F.count("*").alias("n_ratings"),
-            F.bit_xor(F.xxhash64(*self.ratings.columns)).alias("checksum"),
+        self.max_broadcast_values = max_broadcast_values
+        pairs = materialize(ratings.select("user_id", "item_id", "rating"), "ratings")
+        usable = none_null("user_id", "item_id")
+        per_item = pairs.groupBy("item_id").agg(
+            F.count_if(usable).alias("n_ratings"),
+            F.count_if(~usable).alias("n_without_id"),
+            F.bit_xor(F.xxhash64(*pairs.columns)).alias("checksum"),
         )
-        totals = per_item.agg(F.count("*"), F.sum("n_ratings"), F.bit_xor("checksum")).first()
-        self.n_items, self.n_ratings, self.checksum = (value or 0 for value in totals)
-        self.items = per_item.drop("checksum")
-
-    @cached_property
-    def ratings_by_user(self) -> DataFrame:
-        """One row per user. Used only when the items are few, which bounds the rows' lists."""
-        rated = F.sort_array(F.collect_list(F.struct("item_id", "rating"))).alias("rated")
-        return materialize(self.ratings.groupBy("user_id").agg(rated), "ratings-by-user")
+        per_item, is_rated = materialize(per_item, "rated-items"), F.col("n_ratings") > 0
+        totals = per_item.agg(F.count_if(is_rated), F.sum("n_without_id"), F.bit_xor("checksum"))
+        self.n_items, self.n_without_id, self.checksum = (value or 0 for value in totals.first())
+        self.ratings = pairs.where(usable)
+        self.items = per_item.where(is_rated).select("item_id", "n_ratings")
+        self._by_user, self._grouping = None, threading.Lock()
 
     def fit(
         self,
@@ -84,7 +95,7 @@ class FactorTrainer:
             if saved.get("problem") == problem:
                 items, done = checkpoint.read(), saved["iterations_done"]
 
-        few_items = self.broadcasts(settings)
+        few_items = self.n_items * settings.n_factors <= self.max_broadcast_values
         iterate = self._iterate_with_broadcast if few_items else self._iterate_with_joins
         while settings.iterations - done > CHECKPOINT_EVERY:
             items, done = iterate(items, settings, CHECKPOINT_EVERY).items, done + CHECKPOINT_EVERY
@@ -92,14 +103,9 @@ class FactorTrainer:
                 checkpoint.replace(items, info={"problem": problem, "iterations_done": done})
         return iterate(items, settings, settings.iterations - done)
 
-    def broadcasts(self, settings: FitSettings) -> bool:
-        """Whether the item side of such a fit is small enough to broadcast."""
-        size = self.n_items * kernels.moment_count(settings.n_factors)
-        return 0 < size <= self.max_broadcast_moments
-
     def _describe(self, settings: FitSettings, start: DataFrame | None) -> dict:
         """What a checkpoint must agree on to be of use."""
-        problem = dataclasses.asdict(settings) | {"ratings": [self.n_ratings, self.checksum]}
+        problem = dataclasses.asdict(settings) | {"ratings": self.checksum}
         if start is not None:
             problem["start"] = start.agg(F.bit_xor(F.xxhash64("item_id", "vec"))).first()[0]
         return problem
@@ -109,28 +115,31 @@ class FactorTrainer:
             known = self.items.join(start.select("item_id", "vec"), "item_id", "left")
             zeros = F.array_repeat(F.lit(0.0), settings.n_factors)
             return known.withColumn("vec", F.coalesce(F.col("vec").cast("array<double>"), zeros))
-        slots = F.sequence(F.lit(1), F.lit(settings.n_factors))
+        seed, slots = F.lit(settings.seed), F.sequence(F.lit(1), F.lit(settings.n_factors))
         scale = 2.0**-63 / settings.n_factors**0.5
-        noise = F.transform(slots, lambda slot: F.xxhash64(F.lit(settings.seed), "item_id", slot) * scale)
+        noise = F.transform(slots, lambda slot: F.xxhash64(seed, "item_id", slot) * scale)
         return self.items.withColumn("vec", noise)
 
+    def _ratings_by_user(self) -> DataFrame:
+        """One row per user. Used only when the items are few, which bounds the rows' lists."""
+        with self._grouping:
+            if self._by_user is None:
+                rated = F.sort_array(F.collect_list(F.struct("item_id", "rating"))).alias("rated")
+                lists = self.ratings.repartition("user_id").groupBy("user_id").agg(rated)
+                lists = lists.select("user_id", "rated.item_id", "rated.rating")
+                self._by_user = materialize(lists, "ratings-by-user")
+            return self._by_user
+
     def _iterate_with_broadcast(
         self, items: DataFrame, settings: FitSettings, iterations: int
     ) -> FactorModel:
-        """One scan per iteration: each task solves its users and sums up their items' problems."""
-        length, penalty, implicit = settings.n_factors, settings.penalty, settings.implicit
-        table = items.toArrow().sort_by("item_id")
-        ids, vectors = table["item_id"].to_numpy(), kernels.to_matrix(table["vec"])
+        """One scan per iteration, and no rating is shuffled."""
+        by_user, table = self._ratings_by_user(), items.toArrow().sort_by("item_id")
         for _ in range(iterations):
-            current = self.spark.sparkContext.broadcast((ids, vectors))
-            users, partial_sums = _sweep(self.ratings_by_user, current, length, penalty, implicit)
-            totals = add_up_moments(partial_sums, length).toArrow().sort_by("id")
-            # The row without an id sorts last, and holds the sums over all users.
-            sums = kernels.to_matrix(totals["sums"])
-            shared = kernels.unpack_moments(sums[-1:], length)[0] if implicit else 0.0
-            vectors = kernels.solve_ridge(sums[: len(ids)], length, penalty, shared)
-        solved = table.drop_columns("vec").append_column("vec", kernels.to_lists(vectors))
-        return FactorModel(users, self.spark.createDataFrame(solved), length)
+            current = (table["item_id"].to_numpy(), to_matrix(table["vec"]))
+            users, solved = _sweep(by_user, self.spark.sparkContext.broadcast(current), settings)
+            table = solved.toArrow().sort_by("item_id")
+        return FactorModel(users, self.spark.createDataFrame(table), settings.n_factors)
 
     def _iterate_with_joins(
         self, items: DataFrame, settings: FitSettings, iterations: int
@@ -142,43 +151,42 @@ class FactorTrainer:
 
 
 def _sweep(
-    ratings_by_user: DataFrame, items, length: int, penalty: float, implicit: bool
+    ratings_by_user: DataFrame, items: Broadcast, settings: FitSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """Given broadcast (ids, vectors) of the items: the best users, and the items' partial sums."""
+    """Given the items' sorted ids and vectors: the best users, and the best items for those.
+
+    A task that has solved its users also holds their ratings, so it can go straight on to its
+    part of the items' equations.
+    """
+    penalty, implicit = settings.penalty, settings.implicit
 
     def solve_users(batch):
         ids, vectors = items.value
-        rated = batch["rated"].flatten()
-        owners = np.arange(len(batch)).repeat(batch["rated"].value_lengths().to_numpy())
-        item_ids, ratings = rated.field("item_id").to_numpy(), rated.field("rating").to_numpy()
-        partners = vectors[np.searchsorted(ids, item_ids)]
-        sums = kernels.rating_moments(owners, len(batch), partners, ratings, implicit)
-        shared = vectors.T @ vectors if implicit else 0.0
-        return kernels.solve_ridge(sums, length, penalty, shared), owners, item_ids, ratings
+        lengths = batch["rating"].value_lengths().to_numpy().astype(np.int64)
+        ratings = batch["rating"].flatten().to_numpy()
+        rated = np.searchsorted(ids, batch["item_id"].flatten().to_numpy())
+        equations = rating_equations(lengths, ratings, rated, vectors, penalty, implicit)
+        return solve(equations, vectors.T @ vectors if implicit else 0.0), lengths, rated, ratings
 
     def user_rows(batches):
         for batch in filter(len, batches):
-            n_ratings = batch["rated"].value_lengths().cast(pa.int64())
-            vec = kernels.to_lists(solve_users(batch)[0])
-            yield pa.record_batch({"user_id": batch["user_id"], "n_ratings": n_ratings, "vec": vec})
+            users, lengths, _, _ = solve_users(batch)
+            yield pa.record_batch(
+                {"user_id": batch["user_id"], "n_ratings": lengths, "vec": to_lists(users)}
+            )
 
-    def item_sums(batches):
+    def item_parts(batches):
         for batch in filter(len, batches):
-            users, owners, item_ids, ratings = solve_users(batch)
-            yield kernels.rating_moments_by_id(item_ids, users[owners], ratings, implicit)
-            if implicit:
-                yield kernels.overall_moments(users)
-
-    return (
-        ratings_by_user.mapInArrow(user_rows, "user_id long, n_ratings long, vec array<double>"),
-        ratings_by_user.mapInArrow(item_sums, kernels.MOMENTS_SCHEMA),
-    )
+            users, lengths, rated, ratings = solve_users(batch)
+            by_item = np.argsort(rated)
+            raters = np.arange(len(users)).repeat(lengths)[by_item]
+            places, counts = np.unique(rated[by_item], return_counts=True)
+            equations = rating_equations(counts, ratings[by_item], raters, users, penalty, implicit)
+            yield to_parts(items.value[0][places], counts, equations)
 
-
-def add_up_moments(partial_sums: DataFrame, length: int) -> DataFrame:
-    """Per id, the total of the least-squares sums that tasks made for vectors of a length."""
-    sums = sum_arrays("sums", kernels.moment_count(length))
-    return partial_sums.groupBy("id").agg(F.sum("n").alias("n"), sums.alias("sums"))
+    best_users = ratings_by_user.mapInArrow(user_rows, _side_schema("user_id"))
+    parts = ratings_by_user.mapInArrow(item_parts, PART_SCHEMA)
+    return best_users, _solve_parts(parts, "item_id", best_users, settings)
 
 
 def solve_side(ratings: DataFrame, key: str, others: DataFrame, settings: FitSettings) -> DataFrame:
@@ -186,36 +194,49 @@ def solve_side(ratings: DataFrame, key: str, others: DataFrame, settings: FitSet
 
     Ratings whose partner has no vector are left out. Works for any size of either side.
     """
-    length, penalty, implicit = settings.n_factors, settings.penalty, settings.implicit
+    penalty, implicit = settings.penalty, settings.implicit
     other_key = "item_id" if key == "user_id" else "user_id"
-    shared = _gram_matrix(others, length) if implicit else 0.0
-
-    def sum_up(batches):
-        for batch in filter(len, batches):
-            ids, values = batch[key].to_numpy(), batch["rating"].to_numpy()
-            partners = kernels.to_matrix(batch["vec"])
-            yield kernels.rating_moments_by_id(ids, partners, values, implicit)
 
-    def solve(batches):
+    def parts_of(batches):
         for batch in filter(len, batches):
-            vectors = kernels.solve_ridge(kernels.to_matrix(batch["sums"]), length, penalty, shared)
-            vec = kernels.to_lists(vectors)
-            yield pa.record_batch({key: batch["id"], "n_ratings": batch["n"], "vec": vec})
+            ids, lengths = np.unique(batch[key].to_numpy(), return_counts=True)
+            values, vectors = batch["rating"].to_numpy(), to_matrix(batch["vec"])
+            own_row = np.arange(len(batch))
+            equations = rating_equations(lengths, values, own_row, vectors, penalty, implicit)
+            yield to_parts(ids, lengths, equations)
 
     paired = lookup(ratings, others.select(other_key, "vec"), other_key)
-    # Sums are wider than vectors, so a key's ratings come together before they are summed.
+    # Equations are wider than vectors, so a key's ratings come together before they are summed.
     grouped = Salting.of(ratings, [key]).scatter(paired).repartition(key, SALT)
     in_runs = grouped.sortWithinPartitions(key).select(key, "rating", "vec")
-    totals = add_up_moments(in_runs.mapInArrow(sum_up, kernels.MOMENTS_SCHEMA), length)
-    return totals.mapInArrow(solve, f"{key} long, n_ratings long, vec array<double>")
+    return _solve_parts(in_runs.mapInArrow(parts_of, PART_SCHEMA), key, others, settings)
+
+
+def _solve_parts(parts: DataFrame, key: str, others: DataFrame, settings: FitSettings) -> DataFrame:
+    """Add up each id's parts of equations, and solve them."""
+    width = settings.n_factors
+    # In an implicit fit every vector of the other side counts once, rated or not.
+    shared = _gram_matrix(others, width) if settings.implicit else 0.0
 
+    def solve_totals(batches):
+        for totals in filter(len, add_up_parts(batches)):
+            equations = to_matrix(totals["equations"]).reshape(-1, width, width + 1)
+            vec = to_lists(solve(equations, shared))
+            yield pa.record_batch({key: totals["id"], "n_ratings": totals["n_ratings"], "vec": vec})
 
-def _gram_matrix(side: DataFrame, length: int) -> np.ndarray | float:
+    in_order = parts.repartition("id").sortWithinPartitions("id")
+    return in_order.mapInArrow(solve_totals, _side_schema(key))
+
+
+def _side_schema(key: str) -> str:
+    return f"{key} long, n_ratings long, vec array<double>"
+
+
+def _gram_matrix(side: DataFrame, width: int) -> np.ndarray:
     """The sum of v v' over all vectors of a side."""
 
-    def sum_up(batches):
-        for batch in filter(len, batches):
-            yield kernels.overall_moments(kernels.to_matrix(batch["vec"]))
+    def of_batch(batch):
+        vectors = to_matrix(batch["vec"])
+        return vectors.T @ vectors
 
-    total = add_up_moments(side.select("vec").mapInArrow(sum_up, kernels.MOMENTS_SCHEMA), length).first()
-    return kernels.unpack_moments(np.array([total["sums"]]), length)[0] if total else 0.0
+    return sum_over_batches(side.select("vec"), of_batch, (width, width))

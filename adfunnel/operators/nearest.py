@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from adfunnel.functions import kernels
-from adfunnel.operators.ordering import explode_ranked, top_list
+from adfunnel.kernels.arrays import to_lists, to_matrix
+from adfunnel.kernels.top_scores import ItemBlock
+from adfunnel.operators.ordering import top_list
 from adfunnel.operators.skew import lookup, spread
+from adfunnel.session import share
 from adfunnel.sources.scratch import materialize
 
 # The most items that are broadcast, or held by one task: about 60 MB with ten factors.
@@ -53,13 +55,15 @@ def best_matches(
 
     queries = spread(queries.select("query_id", "vec"), "query_id", QUERY_BYTES_PER_TASK)
     if exclude is not None:
-        queries = queries.join(_exclusions(exclude, items.select("item_id")), "query_id", "left")
-    block = queries.sparkSession.sparkContext.broadcast(kernels.ItemBlock(first_items))
+        known = queries.sparkSession.createDataFrame(first_items.select(["item_id"]))
+        queries = queries.join(_exclusions(exclude, known), "query_id", "left")
+    shared_block = share(queries.sparkSession, ItemBlock(first_items))
 
     def search(batches):
+        block = shared_block()
         for batch in filter(len, batches):
             excluded = batch["excluded"] if "excluded" in batch.schema.names else None
-            matches = block.value.best(kernels.to_matrix(batch["vec"]), k, excluded, decimals)
+            matches = block.best(to_matrix(batch["vec"]), k, excluded, decimals)
             yield pa.record_batch({"query_id": batch["query_id"], "matches": matches})
 
     return queries.mapInArrow(search, schema)
@@ -103,13 +107,12 @@ def _match_by_blocks(
         queries = queries.join(exclusions, ["query_id", "block"], "left")
     items = items.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
 
-    def search(shard, block):
-        if not shard.num_rows or not block.num_rows:
+    def search(shard, block_rows):
+        if not shard.num_rows or not block_rows.num_rows:
             return pa.table({})
         excluded = shard["excluded"].combine_chunks() if "excluded" in shard.schema.names else None
-        matches = kernels.ItemBlock(block.drop_columns(["block", "shard"])).best(
-            kernels.to_matrix(shard["vec"]), k, excluded, decimals
-        )
+        block = ItemBlock(block_rows.drop_columns(["block", "shard"]))
+        matches = block.best(to_matrix(shard["vec"]), k, excluded, decimals)
         return pa.table({"query_id": shard["query_id"], "matches": matches})
 
     tiles = queries.groupBy("block", "shard").cogroup(items.groupBy("block", "shard"))
@@ -124,7 +127,7 @@ def _match_by_blocks(
 def approximate_matches(
     queries: DataFrame, items: DataFrame, k: int, *, recall: float = 0.97, seed: int = 0
 ) -> DataFrame:
-    """About the top k, from scoring each query against a shortlist instead of every item.
+    """About the top k for every query, from scoring it against a shortlist instead of all items.
 
     Queries that point the same way like the same items. Some queries serve as anchors, each
     with a shortlist of its own exact best items, and every query searches the shortlist of the
@@ -132,61 +135,61 @@ def approximate_matches(
     queries to find the share ``recall`` of their true matches. Where no length within bounds
     does that, the search is exact.
     """
+    index = _build_index(queries, items, k, recall, seed)
+    if index is None:
+        return best_matches(queries, items, k)
+    shared_index = share(queries.sparkSession, index)
+
+    def search(batches):
+        directions, block, shortlists = shared_index()
+        for batch in filter(len, batches):
+            vectors = to_matrix(batch["vec"])
+            nearest = (vectors @ directions.T).argmax(axis=1)
+            matches = block.best_among(vectors, k, shortlists, nearest)
+            yield pa.record_batch({"query_id": batch["query_id"], "matches": matches})
+
+    queries = spread(queries.select("query_id", "vec"), "query_id", QUERY_BYTES_PER_TASK)
+    return queries.mapInArrow(search, _match_schema(items))
+
+
+def _build_index(
+    queries: DataFrame, items: DataFrame, k: int, recall: float, seed: int
+) -> tuple[np.ndarray, ItemBlock, np.ndarray] | None:
+    """The anchors' directions, the items on any shortlist, and each anchor's positions in those."""
     spark = queries.sparkSession
-    tuning = (
-        queries.where(F.exists("vec", lambda part: part != 0))
-        .select("query_id", "vec")
-        .orderBy(F.xxhash64("query_id", F.lit(seed)))
-        .limit(TUNING_QUERIES)
-        .toArrow()
-    )
+    pointing = queries.where(F.exists("vec", lambda part: part != 0)).select("query_id", "vec")
+    tuning = pointing.orderBy(F.xxhash64("query_id", F.lit(seed))).limit(TUNING_QUERIES).toArrow()
     n_items = items.count()
     n_anchors = min(MAX_ANCHORS, 2 * math.isqrt(n_items), tuning.num_rows // 2)
     longest = min(MAX_SHORTLIST, n_items // 2)
     if n_anchors == 0 or longest < k:
-        return best_matches(queries, items, k)
+        return None
 
-    vectors = kernels.to_matrix(tuning["vec"])
+    vectors = to_matrix(tuning["vec"])
     directions = vectors[:n_anchors] / np.linalg.norm(vectors[:n_anchors], axis=1, keepdims=True)
-    anchors = pa.table({"query_id": np.arange(n_anchors), "vec": kernels.to_lists(directions)})
+    anchors = pa.table({"query_id": np.arange(n_anchors), "vec": to_lists(directions)})
     held_out = tuning.append_column("anchor", [(vectors @ directions.T).argmax(axis=1)])[n_anchors:]
     ranked = best_matches(spark.createDataFrame(anchors), items.select("item_id", "vec"), longest)
-    shortlists = materialize(
-        ranked.select(F.col("query_id").alias("anchor"), F.col("matches.item_id").alias("ids")),
-        "shortlists",
-    )
-    length = _needed_length(shortlists, spark.createDataFrame(held_out), items, k, recall)
+    lists = materialize(ranked.selectExpr("query_id AS anchor", "matches.item_id AS ids"), "lists")
+    length = _needed_length(lists, spark.createDataFrame(held_out), items, k, recall)
     if length > longest:
-        return best_matches(queries, items, k)
+        return None
 
-    shortlists = shortlists.withColumn("ids", F.slice("ids", 1, length))
-    listed = items.join(shortlists.select(F.explode("ids").alias("item_id")), "item_id", "semi")
-    listed_items = listed.limit(MAX_BLOCK_ITEMS + 1).toArrow()
-    if listed_items.num_rows > MAX_BLOCK_ITEMS:
-        return best_matches(queries, items, k)
-    ids = shortlists.toArrow().sort_by("anchor")["ids"].combine_chunks().flatten().to_numpy()
-    block = kernels.ItemBlock(listed_items)
-    members = block.locate(ids).astype(np.int32).reshape(n_anchors, length)
-    index = spark.sparkContext.broadcast((block, members))
-
-    def search(batches):
-        listed_block, anchor_members = index.value
-        for batch in filter(len, batches):
-            batch_vectors = kernels.to_matrix(batch["vec"])
-            nearest = (batch_vectors @ directions.T).argmax(axis=1)
-            matches = listed_block.best_among(batch_vectors, k, anchor_members, nearest)
-            yield pa.record_batch({"query_id": batch["query_id"], "matches": matches})
-
-    queries = spread(queries.select("query_id", "vec"), "query_id", QUERY_BYTES_PER_TASK)
-    return queries.mapInArrow(search, _match_schema(items))
+    lists = lists.withColumn("ids", F.slice("ids", 1, length))
+    ids = lists.toArrow().sort_by("anchor")["ids"].combine_chunks().flatten().to_numpy()
+    if len(np.unique(ids)) > MAX_BLOCK_ITEMS:
+        return None
+    listed = items.join(lists.select(F.explode("ids").alias("item_id")), "item_id", "left_semi")
+    block = ItemBlock(listed.toArrow())
+    return directions, block, block.locate(ids).astype(np.int32).reshape(n_anchors, length)
 
 
 def _needed_length(
     shortlists: DataFrame, held_out: DataFrame, items: DataFrame, k: int, recall: float
 ) -> int:
     """How far down their anchor's shortlist the share ``recall`` of true matches lies."""
-    truth = explode_ranked(best_matches(held_out, items, k), "matches", "rank")
-    located = truth.join(held_out.select("query_id", "anchor"), "query_id").join(shortlists, "anchor")
+    truth = best_matches(held_out, items, k).join(held_out.select("query_id", "anchor"), "query_id")
+    located = truth.join(shortlists, "anchor").withColumn("item_id", F.explode("matches.item_id"))
     place = F.array_position("ids", F.col("item_id"))
     place = F.when(place > 0, place).otherwise(MAX_SHORTLIST + 1)
     return max(k, math.ceil(located.agg(F.percentile(place, recall)).first()[0]))

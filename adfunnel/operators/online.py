@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions import kernels
 from adfunnel.functions.numbers import log_loss_sum
-from adfunnel.operators.als import add_up_moments
+from adfunnel.kernels.arrays import to_matrix
+from adfunnel.kernels.least_squares import normal_equations
 from adfunnel.operators.click_model import ClickModel
+from adfunnel.operators.matrices import sum_over_batches
 
 # Without any evidence, a weight is expected to be off by about 1 / sqrt(PRIOR_PRECISION).
 PRIOR_PRECISION = 25.0
@@ -74,16 +75,14 @@ def _with(model: ClickModel, coefficients: np.ndarray) -> ClickModel:
 def _curvature_and_gradient(cells: DataFrame, model: ClickModel) -> tuple[np.ndarray, np.ndarray]:
     """The second derivative of the batch's log loss, and the direction in which it falls."""
 
-    def sum_up(batches):
-        for batch in filter(len, batches):
-            n_rows, chance = batch["n_rows"].to_numpy(), batch["probability"].to_numpy()
-            residuals = batch["n_clicks"].to_numpy() - n_rows * chance
-            weights = n_rows * chance * (1 - chance)
-            yield kernels.overall_moments(kernels.to_matrix(batch["vector"]), residuals, weights)
+    def of_batch(batch):
+        n_rows, chance = batch["n_rows"].to_numpy(), batch["probability"].to_numpy()
+        residuals = batch["n_clicks"].to_numpy() - n_rows * chance
+        variances = n_rows * chance * (1 - chance)
+        return normal_equations(to_matrix(batch["vector"]), residuals, variances)
 
-    length = len(model.weights) + 1
+    width = len(model.weights) + 1
     vector = F.array_prepend(model.layout.vector(), 1.0).alias("vector")
     scored = cells.select(vector, model.probability().alias("probability"), "n_rows", "n_clicks")
-    total = add_up_moments(scored.mapInArrow(sum_up, kernels.MOMENTS_SCHEMA), length).first()
-    curvatures, gradients, _ = kernels.unpack_moments(np.array([total["sums"]]), length)
-    return curvatures[0], gradients[0]
+    equations = sum_over_batches(scored, of_batch, (width, width + 1))
+    return equations[:, :-1], equations[:, -1]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions import kernels
+from adfunnel.kernels.counters import count_frequent, no_counters
 from adfunnel.operators.skew import lookup
 from adfunnel.sources.scratch import materialize
 
@@ -22,12 +22,12 @@ def heavy_ids(rows: DataFrame, columns: Mapping[str, str], share: float, error:
     kinds, capacity = list(columns), round(1 / error)
 
     def summarize(batches):
-        counters = dict.fromkeys(kinds, (np.empty(0, np.int64), np.empty(0, np.int64)))
+        counters = dict.fromkeys(kinds, no_counters())
         totals = dict.fromkeys(kinds, 0)
         for batch in batches:
             for kind in kinds:
                 ids = batch[kind].drop_null().to_numpy()
-                counters[kind] = kernels.frequent_values(counters[kind], ids, capacity)
+                counters[kind] = count_frequent(counters[kind], ids, capacity)
                 totals[kind] += len(ids)
         # A partition's number of rows travels as the counter of the null id.
         for kind, (ids, counts) in counters.items():

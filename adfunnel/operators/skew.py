@@ -4,9 +4,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import IntegralType
 
 from adfunnel.functions.numbers import none_null
 from adfunnel.session import shuffle_partitions, small_frame
@@ -15,9 +15,13 @@ SALT = "_salt"
 
 # The share of rows that is counted to spot hot keys. It steers partitioning, never results.
 PROBE_FRACTION = 0.02
+# A hot key's groups are so small that this many of them make a shuffle partition's fair share.
+GROUPS_PER_PARTITION = 4
 
 STREAM_SALTS = 16
 
+LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It comes from file sizes and errs upward after joins."""
@@ -34,8 +38,8 @@ def is_small(rows: DataFrame) -> bool:
 class Salting:
     """Splits each hot key into as many groups as its share of the rows calls for.
 
-    With P shuffle partitions, only the P most frequent keys can exceed a fair share, and their
-    groups add up to at most 2P. That bounds the list that is broadcast and the rows replicated.
+    If a group should hold 1/N of the rows, at most N keys need splitting, into at most 2N groups.
+    N depends only on the number of shuffle partitions, which bounds the list that is broadcast.
     """
 
     keys: Sequence[str]
@@ -43,21 +47,21 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        partitions = shuffle_partitions(rows.sparkSession)
-        probe = rows.select(_key_hash(keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
-        frequent = probe.groupBy("key_hash").count().orderBy(F.desc("count")).take(partitions)
-        counted = sum(count for _, count in frequent)
-        groups = [(key, math.ceil(partitions * count / counted)) for key, count in frequent]
-        return cls(keys, small_frame(rows.sparkSession, groups, "_hot_key bigint, _groups int"))
+        n_groups = GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
+        counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(n_groups + 1))
+        group_size = counts.pop(None, 0) / n_groups
+        hot = [(key, math.ceil(n / group_size)) for key, n in counts.items() if n > group_size]
+        return cls(keys, small_frame(rows.sparkSession, hot, "_hot_key bigint, _groups int"))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row in one group of its key.
 
         The input partition enters the hash so that identical rows spread too. Unlike a random
-        salt, it comes out the same when a lost task runs again.
+        salt, or one from floating-point sums, it comes out the same when a lost task runs again.
         """
-        values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *values), F.col("_groups"))
+        exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.col("_groups"))
         return self._with_groups(rows).withColumn(SALT, salt).drop("_groups")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -66,36 +70,37 @@ class Salting:
         return self._with_groups(rows).withColumn(SALT, salts).drop("_groups")
 
     def _with_groups(self, rows: DataFrame) -> DataFrame:
-        is_hot = _key_hash(self.keys) == F.col("_hot_key")
+        is_hot = F.xxhash64(*self.keys) == F.col("_hot_key")
         marked = rows.join(F.broadcast(self.hot_keys), is_hot, "left")
-        return marked.drop("_hot_key").fillna(1, ["_groups"])
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)
+        return marked.select(*rows.columns, F.coalesce("_groups", F.lit(1)).alias("_groups"))
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts, in which any key may be hot, to a table with one row per key.
+    """Join facts, in which any key may be hot, to a table with one or a few rows per key.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, with the hot
-    keys of the facts salted. ``how`` is inner, left, left_semi or left_anti. Null keys match
-    nothing.
+    keys of the facts salted. Null keys match nothing.
+
+    Finding the hot keys takes a pass over the facts. Where those are costly to compute, give the
+    rows that they derive from as ``origin``, and the pass reads the keys found there instead.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup can't be a {how} join")
+    origin = facts if origin is None else origin
+    if how not in LOOKUP_JOINS:
+        raise ValueError(f"a lookup can't be a {how} join; use one of {LOOKUP_JOINS}")
     if any(facts.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides of a lookup")
     if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
-    if is_small(facts):
-        return facts.join(table, keys, how)
     if how in ("inner", "left_semi"):
         facts = facts.where(none_null(*keys))
-    salting = Salting.of(facts, keys)
+    salting = Salting.of(origin, [key for key in keys if key in origin.columns])
     return salting.scatter(facts).join(salting.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
@@ -107,7 +112,7 @@ def lookup_from_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFra
     if is_small(table):
         return stream.join(F.broadcast(table), key)
     scattered = stream.withColumn(SALT, F.pmod(F.hash(*stream.columns), F.lit(STREAM_SALTS)))
-    replicated = table.withColumn(SALT, F.explode(F.lit(list(range(STREAM_SALTS)))))
+    replicated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
     return scattered.join(replicated, [key, SALT]).drop(SALT)
 
 
