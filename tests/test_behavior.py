@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adfunnel.domain import BRAND
-from adfunnel.functions import kernels
+from adfunnel.kernels.counters import count_frequent, no_counters
 from adfunnel.plans import behavior
 from tests.support import Stop, plan_of, rows_of, sql_frame, write_tables
 
@@ -103,9 +103,9 @@ def test_heavy_keys_stay_within_their_bounds(spark, medium_data, share):
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(-5, 5), max_size=30), max_size=6), st.integers(1, 6))
 def test_counters_never_overcount_and_undercount_within_bounds(batches, capacity):
-    counters = (np.empty(0, np.int64), np.empty(0, np.int64))
+    counters = no_counters()
     for batch in batches:
-        counters = kernels.frequent_values(counters, np.array(batch, np.int64), capacity)
+        counters = count_frequent(counters, np.array(batch, np.int64), capacity)
     exact, kept = Counter(sum(batches, [])), dict(zip(*counters, strict=True))
     assert len(kept) <= capacity
     for value, count in exact.items():

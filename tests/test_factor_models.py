@@ -33,7 +33,7 @@ def saved_start(data_dir: str, rated) -> dict:
 
 
 @pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
-@pytest.mark.parametrize("broadcast_limit", [als.MAX_BROADCAST_MOMENTS, 0], ids=["few", "many"])
+@pytest.mark.parametrize("broadcast_limit", [als.MAX_BROADCAST_VALUES, 0], ids=["few", "many"])
 def test_iterations_equal_one_regression_per_vector(spark, awkward_data, implicit, broadcast_limit):
     ratings = rate_log(read_table(spark, awkward_data, "behavior_log"), CATEGORY)
     start = FactorModel.in_service(spark, awkward_data, CATEGORY).items

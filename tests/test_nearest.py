@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adfunnel.functions import kernels
+from adfunnel.kernels.arrays import to_lists
+from adfunnel.kernels.top_scores import ItemBlock
 from adfunnel.operators import nearest
 from adfunnel.plans.recall import approx_top_brands
 from adfunnel.plans.shared_sql import ranked_items
@@ -42,7 +43,7 @@ def brute_force(queries, ids, items, excluded, k):
 )
 def test_kernel_equals_brute_force(seed, n_queries, n_items, k):
     queries, ids, items, excluded = tie_prone_problem(seed, n_queries, n_items)
-    block = kernels.ItemBlock(pa.table({"item_id": ids, "vec": kernels.to_lists(items)}))
+    block = ItemBlock(pa.table({"item_id": ids, "vec": to_lists(items)}))
     found = block.best(queries, k, pa.array(excluded, pa.list_(pa.int64())))
     assert found.to_pylist() == brute_force(queries, ids, items, excluded, k)
 
@@ -55,8 +56,8 @@ def test_broadcast_and_blocked_search_equal_brute_force(spark, monkeypatch, max_
     frames = [
         spark.createDataFrame(pa.table(columns))
         for columns in (
-            {"query_id": np.arange(50), "vec": kernels.to_lists(queries)},
-            {"item_id": ids, "vec": kernels.to_lists(items)},
+            {"query_id": np.arange(50), "vec": to_lists(queries)},
+            {"item_id": ids, "vec": to_lists(items)},
             {"query_id": owners, "item_id": np.concatenate(excluded)},
         )
     ]
@@ -82,8 +83,8 @@ def test_approximate_search_turns_exact_when_shortlists_fall_short(spark, monkey
     chance = np.random.default_rng(0)
     queries, items = chance.normal(size=(200, 30)), chance.normal(size=(100, 30))
     found = nearest.approximate_matches(
-        spark.createDataFrame(pa.table({"query_id": range(200), "vec": kernels.to_lists(queries)})),
-        spark.createDataFrame(pa.table({"item_id": range(100), "vec": kernels.to_lists(items)})),
+        spark.createDataFrame(pa.table({"query_id": range(200), "vec": to_lists(queries)})),
+        spark.createDataFrame(pa.table({"item_id": range(100), "vec": to_lists(items)})),
         3,
     )
     ids = found.orderBy("query_id").select("matches.item_id").toArrow()["item_id"].to_pylist()
