@@ -9,11 +9,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from adfunnel.kernels.arrays import to_lists, to_matrix
 
 # The rows in which tasks hand the parts of problems to Spark.
 PART_SCHEMA = "id long, n_ratings long, equations array<double>"
+PARTS_PER_BATCH = 10_000
 
 
 def normal_equations(
@@ -60,8 +62,24 @@ def solve(equations: np.ndarray, shared: np.ndarray | float = 0.0) -> np.ndarray
     return np.linalg.solve(matrices, right_sides)[:, :, 0]
 
 
-def to_parts(ids: np.ndarray, n_ratings: np.ndarray, equations: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"id": ids, "n_ratings": n_ratings, "equations": to_lists(equations)})
+def packed_size(width: int) -> int:
+    return width * (width + 3) // 2
+
+
+def pack(equations: np.ndarray) -> np.ndarray:
+    """One row per problem. The matrices are symmetric, so their lower halves are left out."""
+    rows, columns = np.triu_indices(equations.shape[1], m=equations.shape[2])
+    return equations[:, rows, columns]
+
+
+def unpack(packed: np.ndarray, width: int) -> np.ndarray:
+    place = np.zeros((width + 1, width + 1), int)
+    place[np.triu_indices(width, m=width + 1)] = np.arange(packed_size(width))
+    return packed[:, np.maximum(place, place.T)[:width]]
+
+
+def to_parts(ids: np.ndarray, n_ratings: np.ndarray, packed: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"id": ids, "n_ratings": n_ratings, "equations": to_lists(packed)})
 
 
 def add_up_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,3 +93,51 @@ def add_up_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = [totals[-1:].cast(batch.schema)]
         yield totals[:-1]
     yield from unfinished
+
+
+class Sweep:
+    """One task's share of an iteration, given the ids (ascending) and vectors of all items.
+
+    Batches have a row per user, with ``item_id`` and ``rating`` as parallel lists. A task that
+    has solved its users also holds their ratings, so it can go straight on to the items.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, penalty: float, implicit: bool):
+        self.ids, self.vectors, self.penalty, self.implicit = ids, vectors, penalty, implicit
+
+    def user_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            users, lengths, _, _ = self._solve_users(batch)
+            yield pa.record_batch(
+                {"user_id": batch["user_id"], "n_ratings": lengths, "vec": to_lists(users)}
+            )
+
+    def item_parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """At most one part per item, summed over all of the task's users."""
+        n_items, width = self.vectors.shape
+        totals, n_ratings = np.zeros((n_items, packed_size(width))), np.zeros(n_items, np.int64)
+        for batch in filter(len, batches):
+            users, lengths, rated, ratings = self._solve_users(batch)
+            counts, by_item = np.bincount(rated, minlength=n_items), np.argsort(rated)
+            raters, met = np.arange(len(users)).repeat(lengths)[by_item], counts > 0
+            totals[met] += pack(self._equations(counts[met], ratings[by_item], raters, users))
+            n_ratings += counts
+            if self.implicit:
+                totals += pack(normal_equations(users, np.zeros(len(users)))[None])
+        touched = np.flatnonzero((n_ratings > 0) | self.implicit)
+        for start in range(0, len(touched), PARTS_PER_BATCH):
+            some = touched[start : start + PARTS_PER_BATCH]
+            yield to_parts(self.ids[some], n_ratings[some], totals[some])
+
+    def _solve_users(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """The users' vectors and numbers of ratings, and every rating's item place and value."""
+        lengths = batch["rating"].value_lengths().to_numpy().astype(np.int64)
+        ratings = batch["rating"].flatten().to_numpy()
+        rated = pc.index_in(batch["item_id"].flatten(), pa.array(self.ids)).to_numpy()
+        # In an implicit fit every vector of the other side counts once, rated or not.
+        shared = self.vectors.T @ self.vectors if self.implicit else 0.0
+        users = solve(self._equations(lengths, ratings, rated, self.vectors), shared)
+        return users, lengths, rated, ratings
+
+    def _equations(self, *runs: np.ndarray) -> np.ndarray:
+        return rating_equations(*runs, self.penalty, self.implicit)

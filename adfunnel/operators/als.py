@@ -8,35 +8,38 @@ fixed-size equations of each least-squares problem, and only those meet by item.
 """
 
 import dataclasses
-import threading
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.domain import DEFAULT_SEED
-from adfunnel.functions.numbers import none_null
 from adfunnel.kernels.arrays import to_lists, to_matrix
 from adfunnel.kernels.least_squares import (
     PART_SCHEMA,
+    Sweep,
     add_up_parts,
+    pack,
+    packed_size,
     rating_equations,
     solve,
     to_parts,
+    unpack,
 )
 from adfunnel.operators.factors import N_FACTORS, FactorModel
 from adfunnel.operators.matrices import sum_over_batches
 from adfunnel.operators.skew import SALT, Salting, lookup
+from adfunnel.sizes import collect_if_few
 from adfunnel.sources.scratch import materialize
 from adfunnel.sources.versioned import VersionedTable
 
 CHECKPOINT_EVERY = 5
 
-# The item vectors are broadcast while they hold at most this many doubles (64 MB). With ten
-# factors that is about 800,000 items.
-MAX_BROADCAST_VALUES = 2**23
+# The item vectors are broadcast while a task can hold the equations of all items in this many
+# doubles (256 MB). With ten factors that is about 500,000 items, whose vectors take 40 MB.
+MAX_TASK_VALUES = 2**25
 
 
 @dataclasses.dataclass(frozen=True)
@@ -53,27 +56,33 @@ class FitSettings:
 
 
 class FactorTrainer:
-    """Prepares (user_id, item_id, rating) rows once, for any number of fits.
+    """Prepares (user_id, item_id, rating) rows once, for any fits of up to ``max_factors``.
 
-    Pairs with a null id are left out, and counted in ``n_without_id``.
+    If the items are few, the ratings are grouped into one list per user, which the number of
+    items bounds. An iteration is then one scan that shuffles no rating. With more items, it is
+    two joins.
     """
 
-    def __init__(self, ratings: DataFrame, max_broadcast_values: int = MAX_BROADCAST_VALUES):
-        self.spark = ratings.sparkSession
-        self.max_broadcast_values = max_broadcast_values
-        pairs = materialize(ratings.select("user_id", "item_id", "rating"), "ratings")
-        usable = none_null("user_id", "item_id")
-        per_item = pairs.groupBy("item_id").agg(
-            F.count_if(usable).alias("n_ratings"),
-            F.count_if(~usable).alias("n_without_id"),
-            F.bit_xor(F.xxhash64(*pairs.columns)).alias("checksum"),
-        )
-        per_item, is_rated = materialize(per_item, "rated-items"), F.col("n_ratings") > 0
-        totals = per_item.agg(F.count_if(is_rated), F.sum("n_without_id"), F.bit_xor("checksum"))
-        self.n_items, self.n_without_id, self.checksum = (value or 0 for value in totals.first())
-        self.ratings = pairs.where(usable)
-        self.items = per_item.where(is_rated).select("item_id", "n_ratings")
-        self._by_user, self._grouping = None, threading.Lock()
+    def __init__(
+        self,
+        ratings: DataFrame,
+        max_factors: int = N_FACTORS,
+        max_task_values: int = MAX_TASK_VALUES,
+    ):
+        self.spark, self.max_factors = ratings.sparkSession, max_factors
+        items = ratings.select("item_id").distinct()
+        few_items = collect_if_few(items, max_task_values // packed_size(max_factors))
+        if few_items is None:
+            self.ratings = materialize(ratings.select("user_id", "item_id", "rating"), "ratings")
+            self.items = self.ratings.select("item_id").distinct()
+            self._iterate = self._iterate_with_joins
+        else:
+            lists = [F.collect_list(name).alias(name) for name in ("item_id", "rating")]
+            by_user = ratings.repartition("user_id").groupBy("user_id").agg(*lists)
+            self._by_user = materialize(by_user, "ratings-by-user")
+            self.ratings = self._by_user.selectExpr("user_id", "inline(arrays_zip(item_id, rating))")
+            self.items = self.spark.createDataFrame(few_items)
+            self._iterate = self._iterate_with_broadcast
 
     def fit(
         self,
@@ -87,28 +96,23 @@ class FactorTrainer:
         it the items begin at random, as the seed decides. Every five iterations the item vectors
         go to ``checkpoint_dir``, and a later fit of the same problem picks up from there.
         """
+        if settings.n_factors > self.max_factors:
+            raise ValueError(f"the ratings were prepared for {self.max_factors} factors at most")
         items, done = self._first_vectors(settings, start), 0
         checkpoint = VersionedTable(self.spark, checkpoint_dir) if checkpoint_dir else None
         if checkpoint:
-            problem = self._describe(settings, start)
+            inputs = [_checksum(rows) for rows in (self.ratings, start) if rows is not None]
+            problem = dataclasses.asdict(settings) | {"inputs": inputs}
             saved = checkpoint.manifest().info
             if saved.get("problem") == problem:
                 items, done = checkpoint.read(), saved["iterations_done"]
 
-        few_items = self.n_items * settings.n_factors <= self.max_broadcast_values
-        iterate = self._iterate_with_broadcast if few_items else self._iterate_with_joins
         while settings.iterations - done > CHECKPOINT_EVERY:
-            items, done = iterate(items, settings, CHECKPOINT_EVERY).items, done + CHECKPOINT_EVERY
+            items = self._iterate(items, settings, CHECKPOINT_EVERY).items
+            done += CHECKPOINT_EVERY
             if checkpoint:
                 checkpoint.replace(items, info={"problem": problem, "iterations_done": done})
-        return iterate(items, settings, settings.iterations - done)
-
-    def _describe(self, settings: FitSettings, start: DataFrame | None) -> dict:
-        """What a checkpoint must agree on to be of use."""
-        problem = dataclasses.asdict(settings) | {"ratings": self.checksum}
-        if start is not None:
-            problem["start"] = start.agg(F.bit_xor(F.xxhash64("item_id", "vec"))).first()[0]
-        return problem
+        return self._iterate(items, settings, settings.iterations - done)
 
     def _first_vectors(self, settings: FitSettings, start: DataFrame | None) -> DataFrame:
         if start is not None:
@@ -120,73 +124,47 @@ class FactorTrainer:
         noise = F.transform(slots, lambda slot: F.xxhash64(seed, "item_id", slot) * scale)
         return self.items.withColumn("vec", noise)
 
-    def _ratings_by_user(self) -> DataFrame:
-        """One row per user. Used only when the items are few, which bounds the rows' lists."""
-        with self._grouping:
-            if self._by_user is None:
-                rated = F.sort_array(F.collect_list(F.struct("item_id", "rating"))).alias("rated")
-                lists = self.ratings.repartition("user_id").groupBy("user_id").agg(rated)
-                lists = lists.select("user_id", "rated.item_id", "rated.rating")
-                self._by_user = materialize(lists, "ratings-by-user")
-            return self._by_user
-
     def _iterate_with_broadcast(
         self, items: DataFrame, settings: FitSettings, iterations: int
     ) -> FactorModel:
-        """One scan per iteration, and no rating is shuffled."""
-        by_user, table = self._ratings_by_user(), items.toArrow().sort_by("item_id")
+        table = items.toArrow()
         for _ in range(iterations):
-            current = (table["item_id"].to_numpy(), to_matrix(table["vec"]))
-            users, solved = _sweep(by_user, self.spark.sparkContext.broadcast(current), settings)
-            table = solved.toArrow().sort_by("item_id")
+            users, solved = _sweep(self._by_user, table, settings)
+            table = solved.toArrow()
         return FactorModel(users, self.spark.createDataFrame(table), settings.n_factors)
 
     def _iterate_with_joins(
         self, items: DataFrame, settings: FitSettings, iterations: int
     ) -> FactorModel:
+        items = materialize(items, "items")
         for _ in range(iterations):
             users = materialize(solve_side(self.ratings, "user_id", items, settings), "users")
             items = materialize(solve_side(self.ratings, "item_id", users, settings), "items")
         return FactorModel(users, items, settings.n_factors)
 
 
+def _checksum(rows: DataFrame) -> int | None:
+    """A number that tells tables apart, whatever the order of their rows."""
+    return rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
+
+
 def _sweep(
-    ratings_by_user: DataFrame, items: Broadcast, settings: FitSettings
+    ratings_by_user: DataFrame, items: pa.Table, settings: FitSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """Given the items' sorted ids and vectors: the best users, and the best items for those.
+    """The best users for the given items, and the best items for those users."""
+    penalty, implicit, items = settings.penalty, settings.implicit, items.sort_by("item_id")
+    context = ratings_by_user.sparkSession.sparkContext
+    shared = context.broadcast((items["item_id"].to_numpy(), to_matrix(items["vec"])))
 
-    A task that has solved its users also holds their ratings, so it can go straight on to its
-    part of the items' equations.
-    """
-    penalty, implicit = settings.penalty, settings.implicit
-
-    def solve_users(batch):
-        ids, vectors = items.value
-        lengths = batch["rating"].value_lengths().to_numpy().astype(np.int64)
-        ratings = batch["rating"].flatten().to_numpy()
-        rated = np.searchsorted(ids, batch["item_id"].flatten().to_numpy())
-        equations = rating_equations(lengths, ratings, rated, vectors, penalty, implicit)
-        return solve(equations, vectors.T @ vectors if implicit else 0.0), lengths, rated, ratings
+    def user_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return Sweep(*shared.value, penalty, implicit).user_rows(batches)
 
-    def user_rows(batches):
-        for batch in filter(len, batches):
-            users, lengths, _, _ = solve_users(batch)
-            yield pa.record_batch(
-                {"user_id": batch["user_id"], "n_ratings": lengths, "vec": to_lists(users)}
-            )
+    def item_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return Sweep(*shared.value, penalty, implicit).item_parts(batches)
 
-    def item_parts(batches):
-        for batch in filter(len, batches):
-            users, lengths, rated, ratings = solve_users(batch)
-            by_item = np.argsort(rated)
-            raters = np.arange(len(users)).repeat(lengths)[by_item]
-            places, counts = np.unique(rated[by_item], return_counts=True)
-            equations = rating_equations(counts, ratings[by_item], raters, users, penalty, implicit)
-            yield to_parts(items.value[0][places], counts, equations)
-
-    best_users = ratings_by_user.mapInArrow(user_rows, _side_schema("user_id"))
+    users = ratings_by_user.mapInArrow(user_rows, _side_schema("user_id"))
     parts = ratings_by_user.mapInArrow(item_parts, PART_SCHEMA)
-    return best_users, _solve_parts(parts, "item_id", best_users, settings)
+    return users, _solve_parts(parts, "item_id", settings.n_factors)
 
 
 def solve_side(ratings: DataFrame, key: str, others: DataFrame, settings: FitSettings) -> DataFrame:
@@ -194,7 +172,7 @@ def solve_side(ratings: DataFrame, key: str, others: DataFrame, settings: FitSet
 
     Ratings whose partner has no vector are left out. Works for any size of either side.
     """
-    penalty, implicit = settings.penalty, settings.implicit
+    penalty, implicit, width = settings.penalty, settings.implicit, settings.n_factors
     other_key = "item_id" if key == "user_id" else "user_id"
 
     def parts_of(batches):
@@ -203,25 +181,25 @@ def solve_side(ratings: DataFrame, key: str, others: DataFrame, settings: FitSet
             values, vectors = batch["rating"].to_numpy(), to_matrix(batch["vec"])
             own_row = np.arange(len(batch))
             equations = rating_equations(lengths, values, own_row, vectors, penalty, implicit)
-            yield to_parts(ids, lengths, equations)
+            yield to_parts(ids, lengths, pack(equations))
 
     paired = lookup(ratings, others.select(other_key, "vec"), other_key)
     # Equations are wider than vectors, so a key's ratings come together before they are summed.
     grouped = Salting.of(ratings, [key]).scatter(paired).repartition(key, SALT)
     in_runs = grouped.sortWithinPartitions(key).select(key, "rating", "vec")
-    return _solve_parts(in_runs.mapInArrow(parts_of, PART_SCHEMA), key, others, settings)
+    # In an implicit fit every vector of the other side counts once, rated or not.
+    shared = _gram_matrix(others, width) if implicit else 0.0
+    return _solve_parts(in_runs.mapInArrow(parts_of, PART_SCHEMA), key, width, shared)
 
 
-def _solve_parts(parts: DataFrame, key: str, others: DataFrame, settings: FitSettings) -> DataFrame:
+def _solve_parts(
+    parts: DataFrame, key: str, width: int, shared: np.ndarray | float = 0.0
+) -> DataFrame:
     """Add up each id's parts of equations, and solve them."""
-    width = settings.n_factors
-    # In an implicit fit every vector of the other side counts once, rated or not.
-    shared = _gram_matrix(others, width) if settings.implicit else 0.0
 
     def solve_totals(batches):
         for totals in filter(len, add_up_parts(batches)):
-            equations = to_matrix(totals["equations"]).reshape(-1, width, width + 1)
-            vec = to_lists(solve(equations, shared))
+            vec = to_lists(solve(unpack(to_matrix(totals["equations"]), width), shared))
             yield pa.record_batch({key: totals["id"], "n_ratings": totals["n_ratings"], "vec": vec})
 
     in_order = parts.repartition("id").sortWithinPartitions("id")

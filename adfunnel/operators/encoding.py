@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.domain import MISSING, PROFILE_LEVELS, PROFILE_NUMBERS, SERVING_LABELS
+from adfunnel.domain import MISSING, PROFILE_FIELDS, PROFILE_LEVELS, PROFILE_NUMBERS, SERVING_LABELS
 from adfunnel.functions.numbers import finite_or_missing, total
 from adfunnel.sources.versioned import VersionedTable
 
@@ -17,13 +17,22 @@ FEATURES = ("pid", *NUMERIC_FEATURES, *PROFILE_LEVELS)
 
 # A dense vector has a slot per label. More labels than this mean that a feed is broken.
 MAX_LABELS = 10_000
+# Up to this length, a vector is spelled out slot by slot, which compiles to the fastest code.
+MAX_SPELLED_SLOTS = 100
+
+
+def value_of(feature: str) -> Column:
+    """A feature as the model sees it. An unusable number is -1, but a null placement stays null."""
+    if feature == "pid":
+        return F.col(feature)
+    if feature in PROFILE_FIELDS:
+        return F.expr(f"coalesce({feature}, {MISSING})")
+    return finite_or_missing(F.col(feature))
 
 
 def label_of(feature: str) -> Column:
-    """A one-hot feature's label. An unknown level is a label, but a null placement is not."""
-    if feature in PROFILE_LEVELS:
-        return F.coalesce(F.col(feature), F.lit(MISSING)).cast("string")
-    return F.col(feature)
+    """A one-hot feature's value as text."""
+    return value_of(feature).cast("string")
 
 
 def count_labels(sources: Mapping[str, DataFrame]) -> dict[str, list[tuple[str, int]]]:
@@ -95,39 +104,52 @@ class FeatureLayout:
 
     def knows(self, *features: str) -> Column:
         """Whether a row's labels of these features all have a slot."""
-        known = [label_of(feature).isin(*self.labels.get(feature, ())) for feature in features]
+        known = [value_of(feature).isin(self._values(feature)) for feature in features]
         return reduce(operator.and_, known)
 
-    def one_hot(self, feature: str) -> Column:
-        """A feature's block of the vector; null for a label without a slot."""
-        zeros = F.array_repeat(F.lit(0.0), len(self.labels[feature]) - 1)
-        return F.array_insert(zeros, self._place(feature), 1.0)
+    def block(self, feature: str) -> Column:
+        """One feature's part of the vector."""
+        value = value_of(feature)
+        if feature not in self.labels:
+            return F.array(value.cast("double"))
+        return F.transform(F.lit(self._values(feature)), lambda label: _is_hot(value, label))
 
     def vector(self) -> Column:
-        """A row's vector, with unusable numbers as -1; null if one of its labels has no slot."""
-        return F.concat(
-            *[
-                self.one_hot(name) if name in self.labels else F.array(finite_or_missing(F.col(name)))
-                for name in self.features
-            ]
-        )
+        """A row's vector. A label without a slot leaves its feature's block at zero."""
+        if len(self.slots) > MAX_SPELLED_SLOTS:
+            return F.concat(*map(self.block, self.features))
+        slots = []
+        for feature in self.features:
+            value = value_of(feature)
+            if feature in self.labels:
+                slots += [_is_hot(value, label) for label in self._values(feature)]
+            else:
+                slots.append(value.cast("double"))
+        return F.array(slots)
 
     def dot(self, weights: Column) -> Column:
-        """The dot product of ``vector`` and an array of weights, without building the vector."""
+        """The dot product of ``vector`` and an array of weights; null if a label has no slot."""
         terms, slot = [], 0
         for feature in self.features:
             if feature in self.labels:
-                terms.append(F.element_at(weights, self._place(feature) + slot))
-                slot += len(self.labels[feature])
+                values = self._values(feature)
+                slots = F.lit(list(range(slot, slot + len(values)))).cast("array<int>")
+                slot_of = F.map_from_arrays(F.lit(values), slots)
+                terms.append(F.get(weights, F.try_element_at(slot_of, value_of(feature))))
+                slot += len(values)
             else:
-                terms.append(weights[slot] * finite_or_missing(F.col(feature)))
+                terms.append(F.get(weights, slot) * value_of(feature))
                 slot += 1
         return total(terms)
 
-    def _place(self, feature: str) -> Column:
-        """A label's place in its block, from 1; null if it has none."""
-        labels = F.lit(list(self.labels[feature])).cast("array<string>")
-        return F.nullifzero(F.array_position(labels, label_of(feature))).cast("int")
+    def _values(self, feature: str) -> list[str] | list[int]:
+        """A feature's labels in the type of its column, which spares a conversion per row."""
+        labels = self.labels.get(feature, ())
+        return [int(label) for label in labels] if feature in PROFILE_FIELDS else list(labels)
+
+
+def _is_hot(value: Column, label: Column | str | int) -> Column:
+    return value.eqNullSafe(label).cast("double")
 
 
 SERVING_LAYOUT = FeatureLayout(SERVING_LABELS)

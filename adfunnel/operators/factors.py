@@ -71,13 +71,24 @@ class FactorModel:
         )
         return users.unionByName(items)
 
-    def score(self, pairs: DataFrame, item_column: str = "item_id", name: str = "score") -> DataFrame:
-        """Add each pair's score; null where the model doesn't know the user or the item."""
+    def score(
+        self,
+        pairs: DataFrame,
+        item_column: str = "item_id",
+        name: str = "score",
+        origin: DataFrame | None = None,
+    ) -> DataFrame:
+        """Add each pair's score; null where the model doesn't know the user or the item.
+
+        ``origin`` is as in ``lookup``.
+        """
+        origin = pairs if origin is None else origin
         users = self.users.select("user_id", F.col("vec").alias("_user_vec"))
         items = self.items.selectExpr(f"item_id AS {item_column}", "vec AS _item_vec")
-        with_vectors = lookup(lookup(pairs, users, "user_id", "left"), items, item_column, "left")
+        with_user = lookup(pairs, users, "user_id", "left", origin)
+        with_both = lookup(with_user, items, item_column, "left", origin)
         score = dot("_user_vec", "_item_vec", self.n_factors)
-        return with_vectors.select(*pairs.columns, score.alias(name))
+        return with_both.select(*pairs.columns, score.alias(name))
 
     def top_items(
         self, k: int, among: DataFrame | None = None, exclude: DataFrame | None = None

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegralType, StringType
 
-from adfunnel.functions.numbers import none_null
+from adfunnel.functions.numbers import none_null, total
 from adfunnel.operators.ordering import explode_ranked
 from adfunnel.operators.skew import SALT, Salting
 
@@ -36,27 +36,24 @@ def to_family(rows: DataFrame, key: str, family: str, versions: int = MAX_VERSIO
         dated = rows.where(none_null(key)).withColumn("time_stamp", F.lit(0).cast("bigint"))
         return dated.select(F.col(key).alias("row_key"), F.struct(*cells).alias(family))
 
+    def newest(name: str) -> Column:
+        return F.slice(F.sort_array(F.collect_list(version(name)), False), 1, versions).alias(name)
+
     rows = rows.where(none_null(key, "time_stamp"))
-    in_groups = _newest(Salting.of(rows, [key]).scatter(rows), [key, SALT], qualifiers, versions)
-    cells = [F.sort_array(F.collect_list(version(name)), False).alias(name) for name in qualifiers]
-    by_key = _newest(in_groups, [key], qualifiers, versions).groupBy(F.col(key).alias("row_key"))
-    return by_key.agg(F.struct(*cells).alias(family))
-
-
-def _newest(
-    rows: DataFrame, keys: Sequence[str], qualifiers: Sequence[str], versions: int
-) -> DataFrame:
-    """Per group, only the seconds and values that are among a qualifier's newest versions."""
-    greatest = [F.max(name).alias(name) for name in qualifiers]
-    seconds = rows.repartition(*keys).groupBy(*keys, "time_stamp").agg(*greatest)
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc("time_stamp"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    kept = {name: F.when(F.count(name).over(so_far) <= versions, F.col(name)) for name in qualifiers}
-    any_value = " OR ".join(f"`{name}` IS NOT NULL" for name in qualifiers)
-    return seconds.withColumns(kept).where(any_value)
+    recent = _latest(Salting.of(rows, [key]).scatter(rows), [key, SALT], qualifiers, versions)
+    seconds = recent.groupBy(key, "time_stamp").agg(*[F.max(name).alias(name) for name in qualifiers])
+    by_key = _latest(seconds, [key], qualifiers, versions).groupBy(F.col(key).alias("row_key"))
+    return by_key.agg(F.struct(*map(newest, qualifiers)).alias(family))
+
+
+def _latest(rows: DataFrame, keys: Sequence[str], qualifiers: Sequence[str], n: int) -> DataFrame:
+    """The rows of each group's latest n seconds, apart for each pattern of null qualifiers.
+
+    A cell's n newest versions are sure to be among them. Spark cuts before it shuffles.
+    """
+    pattern = total([F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(qualifiers)])
+    age = F.dense_rank().over(Window.partitionBy(*keys, pattern).orderBy(F.desc("time_stamp")))
+    return rows.withColumn("_age", age).where(F.col("_age") <= n).drop("_age")
 
 
 def family_cells(table: DataFrame, family: str) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.numbers import log_loss_sum, sigmoid
-from adfunnel.session import shuffle_partitions
+from adfunnel.operators.ordering import with_bands
 from adfunnel.sources.scratch import materialize
 
 _SUMS = ("n_rows", "n_clicks", "loss", "expected_clicks")
@@ -29,7 +28,7 @@ def click_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     logit, n_rows, n_clicks = F.col("logit"), F.col("n_rows"), F.col("n_clicks")
     counts = [F.sum(name).alias(name) for name in ("n_rows", "n_clicks")]
     levels = materialize(cells.groupBy(*keys, "logit").agg(*counts), "logits")
-    tied = _with_bands(levels).withColumns(
+    tied = with_bands(levels, "logit").withColumns(
         {
             "loss": log_loss_sum(logit, n_rows, n_clicks),
             "expected_clicks": n_rows * sigmoid(logit),
@@ -47,16 +46,6 @@ def click_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_bands(levels: DataFrame) -> DataFrame:
-    """Add ``band``, which rises with the logit and cuts the rows into about equal parts."""
-    n_bands = 4 * shuffle_partitions(levels.sparkSession)
-    shares = [band / n_bands for band in range(1, n_bands)]
-    edges = levels.approxQuantile("logit", shares, 0.25 / n_bands)
-    splits = sorted({-float("inf"), 0.0, *edges, float("inf")})
-    bands = Bucketizer(splits=splits, inputCol="logit", outputCol="band", handleInvalid="keep")
-    return bands.transform(levels).withColumn("band", F.col("band").cast("int"))
-
-
 def _join_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge each key's disjoint ranges of logits.
 

@@ -18,6 +18,7 @@ from adfunnel.kernels.top_scores import ItemBlock
 from adfunnel.operators.ordering import top_list
 from adfunnel.operators.skew import lookup, spread
 from adfunnel.session import share
+from adfunnel.sizes import collect_if_few
 from adfunnel.sources.scratch import materialize
 
 # The most items that are broadcast, or held by one task: about 60 MB with ten factors.
@@ -47,17 +48,17 @@ def best_matches(
     shard of the queries, and the k best of each block are merged.
     """
     schema = _match_schema(items)
-    first_items = items.limit(max_block_items + 1).toArrow()
-    if first_items.num_rows == 0:
-        return queries.select("query_id", F.array().cast(schema[1].dataType).alias("matches"))
-    if first_items.num_rows > max_block_items:
+    few_items = collect_if_few(items, max_block_items)
+    if few_items is None:
         return _match_by_blocks(queries, items, k, exclude, decimals, max_block_items)
+    if few_items.num_rows == 0:
+        return queries.select("query_id", F.array().cast(schema[1].dataType).alias("matches"))
 
     queries = spread(queries.select("query_id", "vec"), "query_id", QUERY_BYTES_PER_TASK)
     if exclude is not None:
-        known = queries.sparkSession.createDataFrame(first_items.select(["item_id"]))
+        known = queries.sparkSession.createDataFrame(few_items.select(["item_id"]))
         queries = queries.join(_exclusions(exclude, known), "query_id", "left")
-    shared_block = share(queries.sparkSession, ItemBlock(first_items))
+    shared_block = share(queries.sparkSession, ItemBlock(few_items))
 
     def search(batches):
         block = shared_block()
@@ -116,12 +117,11 @@ def _match_by_blocks(
         return pa.table({"query_id": shard["query_id"], "matches": matches})
 
     tiles = queries.groupBy("block", "shard").cogroup(items.groupBy("block", "shard"))
-    found = tiles.applyInArrow(search, schema)
-    found = found.select("query_id", F.explode_outer("matches").alias("match"))
-    merit = F.col("match.score") if decimals is None else F.round("match.score", decimals)
-    order = [merit.desc_nulls_last(), "match.item_id"]
-    merged = top_list(found, ["query_id"], order, k, F.col("match"), "matches")
-    return merged.withColumn("matches", F.array_compact("matches"))
+    found = tiles.applyInArrow(search, schema).select("query_id", F.inline_outer("matches"))
+    merit = F.col("score") if decimals is None else F.round("score", decimals)
+    order = [merit.desc_nulls_last(), "item_id"]
+    merged = top_list(found, ["query_id"], order, k, found.columns[1:], "matches")
+    return merged.withColumn("matches", F.filter("matches", lambda match: match.item_id.isNotNull()))
 
 
 def approximate_matches(

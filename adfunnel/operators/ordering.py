@@ -3,31 +3,48 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adfunnel.session import shuffle_partitions
+
+BANDS_PER_PARTITION = 4
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], length: int
+) -> DataFrame:
+    """The first ``length`` rows of each group, with their ``place`` from 1.
+
+    Spark applies a limit on ``row_number`` in every input partition before it shuffles (for
+    lengths up to 1000), so a huge group never gathers in one task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= length)
+
+
+def list_by_place(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
+    """The result of ``first_rows`` as one row per group, with the ``fields`` as an array of structs."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", *fields)))
+    entries = F.arrays_zip(*[F.col(name)[field].alias(field) for field in fields])
+    return rows.groupBy(*keys).agg(in_order.alias(name)).withColumn(name, entries)
+
+
 def top_list(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     length: int,
-    element: Column,
+    fields: Sequence[str],
     name: str,
 ) -> DataFrame:
-    """One row per group, with the ``element`` of its first ``length`` rows as the array ``name``.
-
-    Spark applies a limit on ``row_number`` in every input partition before it shuffles (for
-    lengths up to 1000), so a huge group never gathers in one task.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    leaders = rows.select(*keys, place.alias("_place"), element.alias("_element"))
-    in_order = F.sort_array(F.collect_list(F.struct("_place", "_element")))["_element"]
-    return leaders.where(F.col("_place") <= length).groupBy(*keys).agg(in_order.alias(name))
+    """One row per group, with the ``fields`` of its first ``length`` rows as the array ``name``."""
+    return list_by_place(first_rows(rows, keys, order, length), keys, fields, name)
 
 
 def explode_ranked(rows: DataFrame, column: str, rank: str) -> DataFrame:
@@ -37,6 +54,16 @@ def explode_ranked(rows: DataFrame, column: str, rank: str) -> DataFrame:
     return elements.select(*others, (F.col("_position") + 1).alias(rank), "_element.*")
 
 
+def with_bands(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``band``, which rises with a numeric column and cuts the rows into about equal parts."""
+    n_bands = BANDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = [band / n_bands for band in range(1, n_bands)]
+    edges = rows.approxQuantile(column, shares, 0.25 / n_bands)
+    splits = sorted({-float("inf"), 0.0, *edges, float("inf")})
+    bands = Bucketizer(splits=splits, inputCol=column, outputCol="band", handleInvalid="keep")
+    return bands.transform(rows).withColumn("band", F.col("band").cast("int"))
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column | str], name: str
 ) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.domain import ACTION_CAP, ACTION_TENTHS, ACTIONS, ITEM_KINDS, ItemKind
 from adfunnel.functions.numbers import none_null, total
-from adfunnel.operators.ordering import top_list
-from adfunnel.operators.skew import lookup
+from adfunnel.operators.ordering import first_rows
+from adfunnel.operators.skew import SALT, Salting
 from adfunnel.sources.keyed import KeyedTable
 
 
@@ -49,13 +49,14 @@ def rate_log(log: DataFrame, kind: ItemKind) -> DataFrame:
     return rate_counts(count_actions(log, ["user_id", kind.id_column]), kind)
 
 
+def _item_of_each_kind() -> Column:
+    entries = ", ".join(f"'{kind.name}', {kind.id_column}" for kind in ITEM_KINDS)
+    return F.expr(f"stack({len(ITEM_KINDS)}, {entries}) AS (kind, item_id)")
+
+
 def per_item_kind(rows: DataFrame, *columns: str) -> DataFrame:
     """Each row once under its category and once under its brand, as ``kind`` and ``item_id``."""
-    entries = [
-        F.struct(F.lit(kind.name).alias("kind"), F.col(kind.id_column).alias("item_id"))
-        for kind in ITEM_KINDS
-    ]
-    return rows.select(F.inline(F.array(entries)), *columns).where(none_null("item_id"))
+    return rows.select(_item_of_each_kind(), *columns).where(none_null("item_id"))
 
 
 def merge_counts(table: KeyedTable, log_batch: DataFrame, batch: int) -> bool:
@@ -70,21 +71,33 @@ def merge_counts(table: KeyedTable, log_batch: DataFrame, batch: int) -> bool:
     return table.merge(counts.withColumn("last_batch", F.lit(batch)), add_up, batch)
 
 
-def with_rating_before(events: DataFrame, log: DataFrame, kind: ItemKind) -> DataFrame:
-    """Add ``<kind>_rating``: the user's rating of the item from strictly earlier log rows.
+def ratings_before(events: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per distinct ``keys``, the user's cate_rating and brand_rating from strictly earlier actions.
 
-    Because counts are capped, only a pair's earliest rows per action can ever matter. Keeping
-    just their times turns a range join into a lookup of a short list, even for a crawler.
+    Events have cate_id and brand_id besides the keys, which include user_id and time_stamp.
+    Events and actions share one timeline per user and item, with running counts. Counts are
+    capped, so a hot timeline needs only its earliest actions, and those few go to all its parts.
     """
-    pair = ["user_id", kind.id_column]
-    actions = log.where(none_null(*pair, "time_stamp") & F.col("btag").isin(*ACTIONS))
-    time = F.col("time_stamp")
-    earliest = top_list(actions, [*pair, "btag"], [time], ACTION_CAP, time, "times")
-    times_by_action = F.map_from_entries(F.collect_list(F.struct("btag", "times")))
-    history = earliest.groupBy(pair).agg(times_by_action.alias("_history"))
-    counts = {
-        action: F.array_size(F.filter(F.col("_history")[action], lambda earlier: earlier < time))
-        for action in ACTIONS
-    }
-    rating = (rating_tenths(counts) / 10).alias(f"{kind.name}_rating")
-    return lookup(events, history, pair, "left").select(*events.columns, rating)
+    pair = ["user_id", "item_id", "kind"]
+    counted = log.where(none_null("user_id", "time_stamp") & F.col("btag").isin(*ACTIONS))
+    actions = per_item_kind(counted, "user_id", "time_stamp", "btag")
+    moments = events.select(*keys, _item_of_each_kind())
+
+    salting = Salting.of(actions.select(pair).union(moments.select(pair)), pair)
+    hot, others = salting.split(actions)
+    earliest = first_rows(hot, [*pair, "btag"], ["time_stamp"], ACTION_CAP).drop("place")
+    history = salting.replicate(earliest).unionByName(others.withColumn(SALT, F.lit(0)))
+    timeline = salting.scatter(moments).unionByName(history, allowMissingColumns=True)
+    # The hash speeds up the sort, which compares first keys fastest.
+    so_far = (
+        Window.partitionBy(F.xxhash64(*pair), *pair, SALT)
+        .orderBy("time_stamp", F.asc_nulls_first("btag"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    counts = {action: F.count_if(F.col("btag") == action).over(so_far) for action in ACTIONS}
+    rated = timeline.withColumn("rating", rating_tenths(counts) / 10).where("btag IS NULL")
+    per_kind = [
+        F.max(F.when(F.col("kind") == kind.name, F.col("rating"))).alias(f"{kind.name}_rating")
+        for kind in ITEM_KINDS
+    ]
+    return rated.groupBy(*keys).agg(*per_kind)

@@ -26,13 +26,14 @@ def data_split(cutoff: int) -> Column:
 
 def with_features(rows: DataFrame, ads: DataFrame, profiles: DataFrame) -> DataFrame:
     """The rows whose ad and user are known, with the columns of both."""
-    return lookup(lookup(rows, ads, "adgroup_id"), profiles, "user_id")
+    return lookup(lookup(rows, ads, "adgroup_id"), profiles, "user_id", origin=rows)
 
 
 def with_any_features(rows: DataFrame, ads: DataFrame, profiles: DataFrame) -> DataFrame:
     """All rows, with their ad's and user's columns where ``has_ad`` and ``has_profile`` hold."""
     with_ad = lookup(rows, ads.withColumn("has_ad", F.lit(True)), "adgroup_id", "left")
-    with_both = lookup(with_ad, profiles.withColumn("has_profile", F.lit(True)), "user_id", "left")
+    users = profiles.withColumn("has_profile", F.lit(True))
+    with_both = lookup(with_ad, users, "user_id", "left", origin=rows)
     return with_both.fillna(False, ["has_ad", "has_profile"])
 
 

@@ -1,16 +1,52 @@
 """Summaries of the behaviour log whose shuffles stay small however long the log is."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.domain import ACTIONS, ItemKind
+from adfunnel.functions.numbers import none_null, total
 from adfunnel.kernels.counters import count_frequent, no_counters
 from adfunnel.operators.skew import lookup
 from adfunnel.sources.scratch import materialize
 
+# Distinct-count sketches have 2^13 registers, for a standard error of about 1.2%.
+SKETCH_BITS = 13
+
+
+def item_reach(log: DataFrame, kind: ItemKind) -> DataFrame:
+    """Per item and action, the exact ``n_actions`` and the estimated distinct ``n_users``.
+
+    The row with btag 'all' unites the sketches of the four actions.
+    """
+    per_action = []
+    for action in ACTIONS:
+        user = F.when(F.col("btag") == action, F.col("user_id"))
+        sketch = F.hll_sketch_agg(user, SKETCH_BITS).alias("users")
+        per_action.append(F.struct(F.count(user).alias("n"), sketch).alias(action))
+    together = F.struct(
+        total([F.col(action).n for action in ACTIONS]).alias("n"),
+        reduce(F.hll_union, [F.col(action).users for action in ACTIONS]).alias("users"),
+    )
+    return (
+        log.where(none_null(kind.id_column))
+        .groupBy(F.col(kind.id_column).alias("item_id"))
+        .agg(*per_action)
+        .unpivot("item_id", [*ACTIONS, together.alias("all")], "btag", "reach")
+        .where("reach.n > 0")
+        .select(
+            F.lit(kind.name).alias("kind"),
+            "item_id",
+            "btag",
+            F.col("reach.n").alias("n_actions"),
+            F.least(F.hll_sketch_estimate("reach.users"), "reach.n").alias("n_users"),
+        )
+    )
+
 
 def heavy_ids(rows: DataFrame, columns: Mapping[str, str], share: float, error: float) -> DataFrame:
     """The ids that fill at least ``share`` of a column's non-null rows, in one pass.

@@ -1,15 +1,17 @@
 """Joins and partitionings that stay balanced when a few keys hold most of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from adfunnel.functions.numbers import none_null
-from adfunnel.session import shuffle_partitions, small_frame
+from adfunnel.session import shuffle_partitions
+from adfunnel.sizes import estimated_bytes, is_small
 
 SALT = "_salt"
 
@@ -23,36 +25,31 @@ STREAM_SALTS = 16
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It comes from file sizes and errs upward after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 @dataclass(frozen=True)
 class Salting:
     """Splits each hot key into as many groups as its share of the rows calls for.
 
     If a group should hold 1/N of the rows, at most N keys need splitting, into at most 2N groups.
-    N depends only on the number of shuffle partitions, which bounds the list that is broadcast.
+    N depends only on the number of shuffle partitions, which bounds the list of hot keys.
     """
 
-    keys: Sequence[str]
-    hot_keys: DataFrame
+    # The number of groups of a row's key.
+    n_groups: Column
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        n_groups = GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
-        counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).take(n_groups + 1))
-        group_size = counts.pop(None, 0) / n_groups
-        hot = [(key, math.ceil(n / group_size)) for key, n in counts.items() if n > group_size]
-        return cls(keys, small_frame(rows.sparkSession, hot, "_hot_key bigint, _groups int"))
+        most = GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key")
+        counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
+        group_size = counts.pop(None, 0) / most
+        # Rounding up to powers of two leaves a few sets of keys, each of them quick to search.
+        tiers = defaultdict(list)
+        for key, count in counts.items():
+            if count > group_size:
+                tiers[2 ** math.ceil(math.log2(count / group_size))].append(f"{key}L")
+        cases = [f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {n}" for n, hot in tiers.items()]
+        return cls(F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row in one group of its key.
@@ -61,18 +58,15 @@ class Salting:
         salt, or one from floating-point sums, it comes out the same when a lost task runs again.
         """
         exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.col("_groups"))
-        return self._with_groups(rows).withColumn(SALT, salt).drop("_groups")
+        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *exact), self.n_groups))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Put each row in every group of its key."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("_groups") - 1))
-        return self._with_groups(rows).withColumn(SALT, salts).drop("_groups")
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.n_groups - 1)))
 
-    def _with_groups(self, rows: DataFrame) -> DataFrame:
-        is_hot = F.xxhash64(*self.keys) == F.col("_hot_key")
-        marked = rows.join(F.broadcast(self.hot_keys), is_hot, "left")
-        return marked.select(*rows.columns, F.coalesce("_groups", F.lit(1)).alias("_groups"))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all others."""
+        return rows.where(self.n_groups > 1), rows.where(self.n_groups == 1)
 
 
 def lookup(
@@ -84,24 +78,41 @@ def lookup(
 ) -> DataFrame:
     """Join facts, in which any key may be hot, to a table with one or a few rows per key.
 
-    The table is broadcast if its size allows. Otherwise both sides are shuffled, with the hot
-    keys of the facts salted. Null keys match nothing.
+    The table is broadcast if its size allows, and otherwise goes through ``salted_join``.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    _check_join(facts, table, keys, how)
+    if is_small(table):
+        return facts.join(F.broadcast(table), keys, how)
+    return salted_join(facts, table, keys, how, origin)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides, splitting the hot keys of the facts. Null keys match nothing.
 
     Finding the hot keys takes a pass over the facts. Where those are costly to compute, give the
     rows that they derive from as ``origin``, and the pass reads the keys found there instead.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    _check_join(facts, table, keys, how)
     origin = facts if origin is None else origin
+    if how in ("inner", "left_semi"):
+        facts = facts.where(none_null(*keys))
+    salting = Salting.of(origin, [key for key in keys if key in origin.columns])
+    copies = salting.replicate(table).hint("merge")
+    return salting.scatter(facts).join(copies, [*keys, SALT], how).drop(SALT)
+
+
+def _check_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> None:
     if how not in LOOKUP_JOINS:
         raise ValueError(f"a lookup can't be a {how} join; use one of {LOOKUP_JOINS}")
     if any(facts.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides of a lookup")
-    if is_small(table):
-        return facts.join(F.broadcast(table), keys, how)
-    if how in ("inner", "left_semi"):
-        facts = facts.where(none_null(*keys))
-    salting = Salting.of(origin, [key for key in keys if key in origin.columns])
-    return salting.scatter(facts).join(salting.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
 def lookup_from_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adfunnel.domain import ACTION_CAP, ACTIONS, BRAND, CATEGORY, ITEM_KINDS, ItemKind
 from adfunnel.operators.ordering import union_all
 from adfunnel.operators.ratings import count_actions, merge_counts, per_item_kind, with_rating
-from adfunnel.operators.sketches import heavy_ids
+from adfunnel.operators.sketches import heavy_ids, item_reach
 from adfunnel.session import concurrently
 from adfunnel.sources.output import Output
 from adfunnel.sources.tables import read_table
@@ -14,9 +14,6 @@ from adfunnel.sources.versioned import VersionedTable
 
 PERCENTILES = (50, 90, 99)
 
-# Distinct-count sketches have 2^13 registers, for a standard error of about 1.2%.
-SKETCH_BITS = 13
-
 
 def count_table(output: Output, kind: ItemKind) -> VersionedTable:
     return output.table(f"{kind.name}_count", "csv")
@@ -69,28 +66,15 @@ def merge_new_behavior(spark: SparkSession, data_dir: str, out_dir: str, *, batc
 
 
 def _counted_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(kind, item_id, user_id, btag) per action that ratings count."""
+    """The log rows that ratings count."""
     log = read_table(spark, data_dir, "behavior_log")
-    actions = log.where(F.col("user_id").isNotNull() & F.col("btag").isin(*ACTIONS))
-    return per_item_kind(actions, "user_id", "btag")
+    return log.where(F.col("user_id").isNotNull() & F.col("btag").isin(*ACTIONS))
 
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct users per action on each category and brand, to size audiences.
-
-    The row with btag 'all' unites the sketches of the four actions.
-    """
-    sketches = (
-        _counted_actions(spark, data_dir)
-        .groupBy("kind", "item_id", "btag")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
-    )
-    n_users = F.least(F.hll_sketch_estimate(F.hll_union_agg("users")), F.sum("n"))
-    return (
-        sketches.withColumn("btag", F.explode(F.array("btag", F.lit("all"))))
-        .groupBy("kind", "item_id", "btag")
-        .agg(F.sum("n").alias("n_actions"), n_users.alias("n_users"))
-    )
+    """Estimate the distinct users per action on each category and brand, to size audiences."""
+    actions = _counted_actions(spark, data_dir)
+    return union_all(item_reach(actions, kind) for kind in ITEM_KINDS)
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +86,7 @@ def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["kind", "btag"]
     value, pairs = F.col("count_value"), F.col("pairs")
     histogram = (
-        _counted_actions(spark, data_dir)
+        per_item_kind(_counted_actions(spark, data_dir), "user_id", "btag")
         .groupBy(*group, "user_id", "item_id")
         .agg(F.count("*").alias("count_value"))
         .groupBy(*group, "count_value")

@@ -15,7 +15,7 @@ from adfunnel.domain import (
     SERVING_LABELS,
     TEST_CUTOFF,
 )
-from adfunnel.functions.numbers import finite_or_missing, is_finite, none_null
+from adfunnel.functions.numbers import is_finite, none_null
 from adfunnel.operators.as_of import as_of_join
 from adfunnel.operators.encoding import (
     NUMERIC_FEATURES,
@@ -23,10 +23,11 @@ from adfunnel.operators.encoding import (
     count_labels,
     label_of,
     label_sources,
+    value_of,
 )
 from adfunnel.operators.feature_store import price_writes
 from adfunnel.operators.ordering import union_all
-from adfunnel.operators.ratings import with_rating_before
+from adfunnel.operators.ratings import ratings_before
 from adfunnel.operators.samples import (
     count_clicks,
     data_split,
@@ -84,7 +85,7 @@ def encode_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id",
         *PROFILE_NUMBERS,
         *[label_of(level).alias(f"{name}_label") for name, level in levels.items()],
-        *[layout.one_hot(level).alias(f"{name}_onehot") for name, level in levels.items()],
+        *[layout.block(level).alias(f"{name}_onehot") for name, level in levels.items()],
     )
 
 
@@ -177,11 +178,9 @@ def impression_history_features(spark: SparkSession, data_dir: str) -> DataFrame
     """Attach to each impression the user's category and brand ratings from just before it."""
     impressions, ads, log = read_tables(spark, data_dir, "raw_sample", "ad_feature", "behavior_log")
     key = ["user_id", "adgroup_id", "time_stamp"]
-    shown = impressions.select(key).where(none_null(*key)).distinct()
-    shown = lookup(shown, ads.select("adgroup_id", "cate_id", "brand_id"), "adgroup_id")
-    for kind in ITEM_KINDS:
-        shown = with_rating_before(shown, log, kind)
-    return shown.select(*key, "cate_rating", "brand_rating")
+    shown = impressions.select(key).where(none_null(*key))
+    with_items = lookup(shown, ads.select("adgroup_id", "cate_id", "brand_id"), "adgroup_id")
+    return ratings_before(with_items, log, key)
 
 
 def impression_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +194,8 @@ def impression_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = impressions.select("user_id", "adgroup_id", "time_stamp", "clk")
     changes = price_writes(writes).withColumn("write", F.struct("write_id", "price"))
     dated = as_of_join(shown, changes, "adgroup_id", "write")
-    return lookup(dated, ads.select("adgroup_id", "price"), "adgroup_id", "left").select(
+    listed_prices = ads.select("adgroup_id", "price")
+    return lookup(dated, listed_prices, "adgroup_id", "left", origin=shown).select(
         *shown.columns, "write.write_id", F.coalesce("write.price", "price").alias("price")
     )
 
@@ -209,7 +209,7 @@ def train_serve_skew(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_C
     rows = union_all(part.select("population", *NUMERIC_FEATURES) for part in (samples, served))
 
     def summary(feature: str) -> Column:
-        value = finite_or_missing(F.col(feature))
+        value = value_of(feature).cast("double")
         return F.struct(
             F.lit(feature).alias("feature"),
             F.count("*").alias("n_rows"),

@@ -184,18 +184,18 @@ def ctr_model_with_affinity(
     """Test whether the user's earlier category and brand ratings improve the click model."""
     samples, layout = _samples(spark, data_dir, "cate_id", "brand_id")
     history = read_table(spark, data_dir, "behavior_log").where(F.col("time_stamp") < history_end)
-    extended = layout
+    extended, rated = layout, samples
     for kind in ITEM_KINDS:
         pair, feature = ["user_id", kind.id_column], f"{kind.name}_rating"
         ratings = rate_log(history, kind).toDF(*pair, feature)
-        samples = lookup(samples, ratings, pair, "left").fillna(0.0, [feature])
+        rated = lookup(rated, ratings, pair, "left", origin=samples).fillna(0.0, [feature])
         extended = extended.plus(feature)
     in_training = F.col("data_split") == "train"
     experiments = [
         Experiment(F.lit(name), features, in_training, ~in_training)
         for name, features in (("base", layout), ("affinity", extended))
     ]
-    cells = _cells(samples, extended, data_split(cutoff))
+    cells = _cells(rated, extended, data_split(cutoff))
     return run_experiments(cells, "variant", experiments).drop("test_clicks")
 
 

@@ -45,7 +45,8 @@ def fit_and_save(
 ) -> FactorModel:
     """Fit a model and return it as saved. Checkpoints go next to it unless a folder is given."""
     model_table(ratings.sparkSession, path).check_writable(overwrite)
-    model = FactorTrainer(ratings).fit(settings, start, checkpoint_dir or f"{path}_checkpoint")
+    trainer = FactorTrainer(ratings, settings.n_factors)
+    model = trainer.fit(settings, start, checkpoint_dir or f"{path}_checkpoint")
     return model.save(path, asdict(settings), overwrite)
 
 
@@ -152,7 +153,7 @@ def cate_model_search(
     model_table(spark, path).check_writable(overwrite)
     held_out = F.pmod("user_id", HOLDOUT_FOLDS) == F.pmod("item_id", HOLDOUT_FOLDS)
     ratings = materialize(_category_ratings(spark, data_dir), "ratings")
-    trainer = FactorTrainer(ratings.where(~held_out))
+    trainer = FactorTrainer(ratings.where(~held_out), max(SEARCH_FACTORS))
     squared_error = F.pow(F.col("score") - F.col("rating"), 2)
 
     def try_out(settings: FitSettings) -> tuple[FactorModel, Row]:
@@ -188,7 +189,8 @@ def user_fold_in(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     output = Output(spark, out_dir)
     model = FactorModel.in_service(spark, data_dir, CATEGORY)
     log = read_table(spark, data_dir, "behavior_log")
-    ratings = lookup(rate_log(log, CATEGORY), model.users.select("user_id"), "user_id", "left_anti")
+    known = model.users.select("user_id")
+    ratings = lookup(rate_log(log, CATEGORY), known, "user_id", "left_anti", origin=log)
     solved = solve_side(materialize(ratings, "ratings"), "user_id", model.items, FitSettings())
     newcomers = output.publish("folded_in_users", solved)
 

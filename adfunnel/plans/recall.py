@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from adfunnel.domain import BRAND, CATEGORY, DEFAULT_SEED, ITEM_KINDS, RECALL_DEPTH, ItemKind
 from adfunnel.functions.numbers import id_list_text
-from adfunnel.operators.candidates import Recall, pool_sizes, with_replacement, without_replacement
+from adfunnel.kernels.draws import from_the_start, with_replacement, without_replacement
+from adfunnel.operators.candidates import Recall, members, pool_sizes
 from adfunnel.operators.factors import FactorModel, similar_items
 from adfunnel.operators.ordering import explode_ranked, top_list, union_all
 from adfunnel.operators.ratings import count_actions, rating_tenths
 from adfunnel.operators.skew import lookup
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
-from adfunnel.sources.scratch import materialize
+from adfunnel.sources.scratch import checkpoint, materialize
 from adfunnel.sources.tables import read_table, read_tables
 
 PREVIEW_ROWS = 10
@@ -98,18 +99,20 @@ def cold_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "behavior_log", "user_profile", "ad_feature", "user_factors"
     )
     group = F.coalesce(F.col("cms_group_id").cast("string"), F.lit("none")).alias("group")
-    members = profiles.select("user_id", group)
+    grouped = profiles.select("user_id", group)
     totals = (
-        lookup(count_actions(log, ["user_id", "cate_id"]), members, "user_id")
+        lookup(count_actions(log, ["user_id", "cate_id"]), grouped, "user_id", origin=log)
         .groupBy("group", "cate_id")
         .agg(F.sum(rating_tenths()).alias("tenths"))
         .where("tenths > 0")
         .join(ads.select("cate_id").distinct(), "cate_id")
+        .withColumn("group_rating", F.col("tenths") / 10)
     )
-    entry = F.struct("cate_id", (F.col("tenths") / 10).alias("group_rating"))
-    best = top_list(totals, ["group"], [F.desc("tenths"), "cate_id"], RECALL_DEPTH, entry, "best")
-    cold = members.join(factors.where("cate_vec IS NOT NULL"), "user_id", "left_anti")
-    return explode_ranked(lookup(cold, best, "group").drop("group"), "best", "cate_rank")
+    order = [F.desc("tenths"), "cate_id"]
+    best = top_list(totals, ["group"], order, RECALL_DEPTH, ["cate_id", "group_rating"], "best")
+    cold = grouped.join(factors.where("cate_vec IS NOT NULL"), "user_id", "left_anti")
+    with_best = lookup(cold, materialize(best, "group-categories"), "group")
+    return explode_ranked(with_best.drop("group"), "best", "cate_rank")
 
 
 def _recall(spark: SparkSession, data_dir: str, kind: ItemKind, model_dir: str | None) -> Recall:
@@ -119,16 +122,9 @@ def _recall(spark: SparkSession, data_dir: str, kind: ItemKind, model_dir: str |
 
 def _draw_into_store(recall: Recall, stored: DataFrame, seed: int, output: Output) -> DataFrame:
     """Unite the drawn ads and the ``stored`` sets in the candidate store. One row per pool."""
-    drawn, stored = recall.draw(with_replacement(seed)), stored.distinct()
-    marked = drawn.join(stored.withColumn("stored", F.lit(True)), ["user_id", "adgroup_id"], "left")
-    per_pool = marked.groupBy("user_id", "rank", "item_id", "pool_size", "n_free").agg(
-        F.sort_array(F.collect_list("adgroup_id")).alias("adgroup_ids"),
-        F.collect_list(F.when(F.col("stored").isNull(), F.col("adgroup_id"))).alias("new_ids"),
-    )
-    per_pool = materialize(per_pool, "draws")
-    new_members = per_pool.select("user_id", F.explode("new_ids").alias("adgroup_id"))
-    candidate_store(output).insert_absent(stored.unionByName(new_members))
-    return per_pool.select(
+    draws = checkpoint(recall.with_new_ids(recall.draw(with_replacement, seed), stored))
+    candidate_store(output).insert_absent(stored.unionByName(members(draws, "new_ids")))
+    return draws.select(
         "user_id",
         F.col("rank").alias(recall.kind.rank_column),
         F.col("item_id").alias(recall.kind.id_column),
@@ -171,15 +167,14 @@ def ad_recall_full_quota(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, model_dir: str | None = None
 ) -> DataFrame:
     """Fill each user's 500 places from their best categories, losing none to repeated draws."""
-    drawn = _recall(spark, data_dir, CATEGORY, model_dir).draw(without_replacement(seed))
-    pool = ["user_id", F.col("rank").alias("cate_rank"), F.col("item_id").alias("cate_id"), "score"]
-    return (
-        drawn.where("n_free > 0")
-        .groupBy(pool)
-        .agg(
-            F.count("*").cast("int").alias("n_ads"),
-            F.sort_array(F.collect_list("adgroup_id")).alias("adgroup_ids"),
-        )
+    draws = _recall(spark, data_dir, CATEGORY, model_dir).draw(without_replacement, seed)
+    return draws.where("n_free > 0").selectExpr(
+        "user_id",
+        "rank AS cate_rank",
+        "item_id AS cate_id",
+        "score",
+        "size(adgroup_ids) AS n_ads",
+        "adgroup_ids",
     )
 
 
@@ -187,9 +182,10 @@ def candidate_set_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     """Unite category and brand recall with the stored sets, recording each candidate's sources."""
     sources = {"was_stored": read_table(spark, data_dir, "recall_sets")}
     for kind in ITEM_KINDS:
-        sources[f"from_{kind.name}"] = _recall(spark, data_dir, kind, None).lowest_ids()
+        draws = _recall(spark, data_dir, kind, None).draw(from_the_start)
+        sources[f"from_{kind.name}"] = members(draws)
     flagged = [
-        pairs.select("user_id", "adgroup_id", *[F.lit(flag == name).alias(flag) for flag in sources])
+        pairs.withColumns({flag: F.lit(flag == name) for flag in sources})
         for name, pairs in sources.items()
     ]
     store = Output(spark, out_dir).table("merged_candidates")

@@ -20,17 +20,17 @@ PAIR = ["user_id", "adgroup_id"]
 def score_user_ad_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the shown user and ad pairs with both factor models, dropping those neither knows."""
     impressions, ads, users = read_tables(spark, data_dir, "raw_sample", "ad_feature", "user_factors")
-    pairs = impressions.select(PAIR).distinct()
-    pairs = lookup(pairs, ads.select("adgroup_id", "cate_id", "brand_id"), "adgroup_id")
-    pairs = lookup(pairs, users, "user_id")
+    items = ads.select("adgroup_id", "cate_id", "brand_id")
+    shown = lookup(impressions.select(PAIR).distinct(), items, "adgroup_id", origin=impressions)
+    pairs = lookup(shown, users, "user_id", origin=impressions)
+    scores, can_score = [], F.lit(False)
     for kind in ITEM_KINDS:
-        pairs = (
-            lookup(pairs, read_table(spark, data_dir, kind.factor_table), kind.id_column, "left")
-            .withColumn(f"{kind.name}_score", dot(kind.vector_column, "vec", N_FACTORS))
-            .drop(kind.vector_column, "vec")
-        )
-    scored = pairs.where("cate_score IS NOT NULL OR brand_score IS NOT NULL")
-    return scored.select(*PAIR, "cate_score", "brand_score")
+        sides = kind.vector_column, f"{kind.name}_item_vec"
+        vectors = read_table(spark, data_dir, kind.factor_table).withColumnRenamed("vec", sides[1])
+        pairs = lookup(pairs, vectors, kind.id_column, "left", origin=shown)
+        scores.append(dot(*sides, N_FACTORS).alias(f"{kind.name}_score"))
+        can_score |= none_null(*sides)
+    return pairs.where(can_score).select(*PAIR, *scores)
 
 
 def item_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +79,13 @@ def recall_hit_rate(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CU
         spark, data_dir, "raw_sample", "recall_sets", "ad_feature"
     )
     recent_click = (F.col("clk") == 1) & (F.col("time_stamp") > cutoff) & none_null(*PAIR)
-    clicked = impressions.where(recent_click).select(PAIR).distinct()
-    clicked = clicked.join(candidates.distinct().withColumn("hit", F.lit(True)), PAIR, "left")
+    clicked = materialize(impressions.where(recent_click).select(PAIR).distinct(), "clicked")
+    # Unlike an outer join, this can send a day's few clicks to the many candidates.
+    hits = candidates.join(clicked, PAIR, "left_semi").withColumn("hit", F.lit(True))
     owners = candidates.select("user_id").distinct().withColumn("has_set", F.lit(True))
-    clicked = lookup(clicked, owners, "user_id", "left")
+    judged = lookup(clicked.join(hits, PAIR, "left"), owners, "user_id", "left", origin=clicked)
     return (
-        lookup(clicked, ads.select("adgroup_id", "cate_id"), "adgroup_id", "left")
+        lookup(judged, ads.select("adgroup_id", "cate_id"), "adgroup_id", "left", origin=clicked)
         .groupBy("cate_id")
         .agg(
             F.count("*").alias("n_clicked"),
@@ -104,11 +105,11 @@ def top_category_quality(
     lists = model.top_items(k).select("user_id", F.col("matches.item_id").alias("listed"))
     log = read_table(spark, data_dir, "behavior_log")
     recent = (F.col("time_stamp") > cutoff) & F.col("btag").isin(*ACTIONS) & none_null("cate_id")
-    relevant = log.where(recent).select("user_id", "cate_id").distinct()
+    actions = log.where(recent).select("user_id", "cate_id")
 
     rank = F.array_position("listed", F.col("cate_id"))
     users = (
-        lookup(relevant, materialize(lists, "top-categories"), "user_id")
+        lookup(actions.distinct(), materialize(lists, "top-categories"), "user_id", origin=actions)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_relevant"),
@@ -133,7 +134,9 @@ def factor_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "behavior_log")
 
     def measure(kind: ItemKind) -> DataFrame:
-        scored = FactorModel.in_service(spark, data_dir, kind).score(rate_log(log, kind))
+        ratings = rate_log(log, kind).withColumnRenamed("item_id", kind.id_column)
+        model = FactorModel.in_service(spark, data_dir, kind)
+        scored = model.score(ratings, kind.id_column, origin=log)
         error = F.col("score") - F.col("rating")
         return scored.agg(
             F.lit(kind.name).alias("kind"),

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.domain import BRAND, CATEGORY, DEFAULT_SEED, TEST_CUTOFF, ItemKind
+from adfunnel.kernels.draws import with_replacement
 from adfunnel.operators.als import FitSettings
-from adfunnel.operators.candidates import Recall, with_replacement
+from adfunnel.operators.candidates import Recall, members
 from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.factors import FactorModel
 from adfunnel.operators.feature_store import STORES, FeatureStore, update_stores
@@ -76,15 +77,15 @@ def _run_recall(run: Run, kind: ItemKind, seed: int) -> DataFrame:
 
     def draw_candidates() -> None:
         recall = Recall(FactorModel.load(run.spark, path), run.read("ad_feature"), kind)
-        ads = recall.draw(with_replacement(seed)).where("n_free > 0")
-        item, rank = F.col("item_id").alias(kind.id_column), F.col("rank").alias(kind.rank_column)
-        drawn.replace(ads.select("user_id", "adgroup_id", item, rank, "score"))
+        drawn.replace(recall.draw(with_replacement, seed).where("n_free > 0"))
 
     def store_candidates() -> None:
-        candidate_store(output).insert_absent(drawn.read().select("user_id", "adgroup_id"))
+        candidate_store(output).insert_absent(members(drawn.read()))
 
     run.stages(count_behavior, fit_factor_model, store_top_lists, draw_candidates, store_candidates)
-    return drawn.read()
+    item, rank = F.col("item_id").alias(kind.id_column), F.col("rank").alias(kind.rank_column)
+    ad = F.explode("adgroup_ids").alias("adgroup_id")
+    return drawn.read().select("user_id", ad, item, rank, "score")
 
 
 def offline_recall_run(

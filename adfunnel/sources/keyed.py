@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.sizes import is_small
 from adfunnel.sources.scratch import cached
 from adfunnel.sources.versioned import Manifest, VersionedTable
 
@@ -29,8 +30,11 @@ class KeyedTable(VersionedTable):
         base = self._scan(manifest, manifest.segments)
         if not manifest.patches:
             return base
-        untouched = self._join_keys(base, self._scan(manifest, manifest.patches), "left_anti")
-        return untouched.unionByName(self._newest(self._patch_rows(manifest)))
+        patches = self._patch_rows(manifest)
+        if not is_small(patches.select(self.keys)):
+            return self._newest(_beneath(base, patches))
+        # Few keys have changed, so all others are spared the shuffle.
+        return self._join_keys(base, patches, "left_anti").unionByName(self._newest(patches))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The stored rows for the keys found in ``wanted``."""
@@ -38,7 +42,7 @@ class KeyedTable(VersionedTable):
         base = self._scan(manifest, manifest.segments)
         if not manifest.patches:
             return self._join_keys(base, wanted, "left_semi")
-        every_row = base.withColumn("_patch", F.lit(-1)).unionByName(self._patch_rows(manifest))
+        every_row = _beneath(base, self._patch_rows(manifest))
         return self._newest(self._join_keys(every_row, wanted, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> bool:
@@ -79,10 +83,15 @@ class KeyedTable(VersionedTable):
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "_patch"]
-        newest = F.max_by(F.struct(*columns), "_patch").alias("_row")
-        return rows.groupBy(self.keys).agg(newest).select("_row.*")
+        values = [F.max_by(name, "_patch").alias(name) for name in columns if name not in self.keys]
+        return rows.groupBy(self.keys).agg(F.max("_patch"), *values).select(columns)
 
     def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         other_keys = other.select([F.col(key).alias(f"_other_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
         return rows.join(other_keys, same_key, how)
+
+
+def _beneath(base: DataFrame, patches: DataFrame) -> DataFrame:
+    """All rows, with the base as the oldest patch."""
+    return base.withColumn("_patch", F.lit(-1)).unionByName(patches)

@@ -11,7 +11,13 @@ from adfunnel.operators.skew import lookup, lookup_from_stream
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import materialize
 from adfunnel.sources.tables import read_table
-from adfunnel.streaming.runner import drop_copies, read_stream, start_stream
+from adfunnel.streaming.runner import (
+    computed_once,
+    drop_copies,
+    read_stream,
+    single_write,
+    start_stream,
+)
 
 # A purchase is credited to clicks up to this long before it.
 ATTRIBUTION_WINDOW = DAY
@@ -27,13 +33,14 @@ def stream_ratings(
     table = output.keyed("live_ratings", "kind", "user_id", "item_id")
     log = read_stream(output, data_dir, "behavior_log").where(none_null("user_id"))
     ratings = with_rating(count_actions(per_item_kind(log, "user_id", "btag"), table.keys))
-    start_stream(ratings, table.upsert, output, "live_ratings", every, "update").awaitTermination()
+    upsert = single_write(table.upsert)
+    start_stream(ratings, upsert, output, "live_ratings", every, "update").awaitTermination()
     return table.read()
 
 
 def _best_categories(ratings: DataFrame) -> DataFrame:
-    order, entry = [F.desc("rating"), "cate_id"], F.struct("cate_id", "rating")
-    lists = top_list(ratings, ["user_id"], order, CATEGORY.list_length, entry, "best")
+    order, fields = [F.desc("rating"), "cate_id"], ["cate_id", "rating"]
+    lists = top_list(ratings, ["user_id"], order, CATEGORY.list_length, fields, "best")
     return lists.withColumn("cate_ids", id_list_text(F.col("best.cate_id")))
 
 
@@ -58,6 +65,7 @@ def stream_top_categories(
     actions = log.where(none_null("user_id", "cate_id") & F.col("btag").isin(*ACTIONS))
     ratings = with_rating(count_actions(actions, ["user_id", "cate_id"])).drop(*ACTIONS)
 
+    @computed_once
     def refresh(changed: DataFrame, batch: int) -> None:
         contenders = _best_categories(lookup(changed, advertised, "cate_id", "left_semi"))
         table.merge(contenders, _merge_lists, batch)
@@ -95,7 +103,8 @@ def stream_click_purchases(
     matches = matches.where(in_window).select(
         "user_id", "adgroup_id", "click_time", "buy_time", "cate_id"
     )
-    start_stream(matches, table.append, output, "click_purchases", every).awaitTermination()
+    append = single_write(table.append)
+    start_stream(matches, append, output, "click_purchases", every).awaitTermination()
     return table.read()
 
 

@@ -20,7 +20,7 @@ from adfunnel.session import small_frame
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached
 from adfunnel.sources.tables import read_tables
-from adfunnel.streaming.runner import drop_copies, read_stream, start_stream
+from adfunnel.streaming.runner import computed_once, drop_copies, read_stream, start_stream
 
 IMPRESSION = ["user_id", "adgroup_id", "time_stamp", "pid", "clk"]
 
@@ -87,6 +87,7 @@ def stream_training_rows(
     ads, profiles = _standing_features(spark, data_dir)
     stream = drop_copies(read_stream(output, data_dir, "raw_sample").select(IMPRESSION))
 
+    @computed_once
     def append(impressions: DataFrame, batch: int) -> None:
         is_kept = F.col("reason") == KEPT
         with cached(screen_impressions(impressions, ads, profiles)) as screened:

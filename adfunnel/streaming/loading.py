@@ -16,7 +16,7 @@ from adfunnel.session import concurrently
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
 from adfunnel.sources.schemas import DELIVERED_TABLES, SCHEMAS
-from adfunnel.streaming.runner import drop_copies, read_stream, start_stream
+from adfunnel.streaming.runner import computed_once, drop_copies, read_stream, start_stream
 
 
 def stream_landing_ingest(
@@ -72,6 +72,7 @@ def stream_feature_store(
     output = Output(spark, out_dir)
     history = Output(spark, output.path("write_history"))
 
+    @computed_once
     def apply_writes(writes: DataFrame, batch: int) -> None:
         def merge(store: FeatureStore, table: KeyedTable) -> None:
             alone = {"first": write_in_order(), "last": write_in_order(), "n_writes": F.lit(1)}

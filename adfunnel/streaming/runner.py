@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adfunnel.operators.skew import estimated_bytes
 from adfunnel.session import runs_locally
+from adfunnel.sizes import estimated_bytes
 from adfunnel.sources import files
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached
@@ -30,6 +30,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# What a stream does with the rows and the number of a micro-batch.
+BatchAction = Callable[[DataFrame, int], object]
+
 
 def read_stream(output: Output, data_dir: str, name: str) -> DataFrame:
     """A table as a stream under its declared schema.
@@ -44,7 +47,8 @@ def read_stream(output: Output, data_dir: str, name: str) -> DataFrame:
     backlog = table.read(spark)
     n_batches = max(MIN_BATCHES, estimated_bytes(backlog) // MAX_BATCH_BYTES)
     n_files = len(backlog.inputFiles())
-    pace = {"maxFilesPerTrigger": max(1, n_files // n_batches)} if n_files else {}
+    per_batch = min(math.ceil(n_files / n_batches), (n_files - 1) // (n_batches - 1))
+    pace = {"maxFilesPerTrigger": max(1, per_batch)} if n_files else {}
     return spark.readStream.load(table.path, table.file_format, table.schema, **table.options, **pace)
 
 
@@ -74,7 +78,7 @@ def drop_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFra
 
 def start_stream(
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], object],
+    apply_batch: BatchAction,
     output: Output,
     name: str,
     every: str | None = None,
@@ -85,18 +89,35 @@ def start_stream(
     After a stop Spark offers the unfinished batch again under the same number, so passing that
     number on to table writes makes them exactly-once. With ``every`` (as in "30 seconds") the
     query runs until it is stopped; without, it ends when it has caught up.
+
+    A stream with state must compute each batch whole and once, even if its writes are skipped.
+    ``single_write`` and ``computed_once`` see to that.
     """
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_defaults(output.spark):
+        return writer.start(checkpointLocation=output.path(f"checkpoints/{name}"))
+
+
+def single_write(write: Callable[[DataFrame, int], bool]) -> BatchAction:
+    """For a table write that reads the batch once, or not at all if it has been applied before."""
 
-    def apply_once_computed(rows: DataFrame, batch: int) -> None:
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        if not write(rows, batch):
+            rows.write.format("noop").mode("append").save()
+
+    return apply_batch
+
+
+def computed_once(action: BatchAction) -> BatchAction:
+    """For an action that reads the batch any number of times."""
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            # This runs the stateful operators exactly once, even if every write is then skipped.
             rows.count()
-            apply_batch(rows, batch)
+            action(rows, batch)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_once_computed)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(output.spark):
-        return writer.start(checkpointLocation=output.path(f"checkpoints/{name}"))
+    return apply_batch
 
 
 @contextmanager

@@ -33,12 +33,12 @@ def saved_start(data_dir: str, rated) -> dict:
 
 
 @pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
-@pytest.mark.parametrize("broadcast_limit", [als.MAX_BROADCAST_VALUES, 0], ids=["few", "many"])
+@pytest.mark.parametrize("broadcast_limit", [als.MAX_TASK_VALUES, 0], ids=["few", "many"])
 def test_iterations_equal_one_regression_per_vector(spark, awkward_data, implicit, broadcast_limit):
     ratings = rate_log(read_table(spark, awkward_data, "behavior_log"), CATEGORY)
     start = FactorModel.in_service(spark, awkward_data, CATEGORY).items
     settings = FitSettings(iterations=2, implicit=implicit)
-    model = FactorTrainer(ratings, broadcast_limit).fit(settings, start)
+    model = FactorTrainer(ratings, max_task_values=broadcast_limit).fit(settings, start)
 
     rated = by_hand.ratings(awkward_data)
     users, items = by_hand.alternate(rated, saved_start(awkward_data, rated), 2, implicit=implicit)

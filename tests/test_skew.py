@@ -53,9 +53,9 @@ def test_a_lookup_refuses_what_salting_would_get_wrong(spark):
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark):
-    lists = top_list(skewed(spark, 5), ["key"], [F.desc("value")], 2, F.col("value"), "best")
+    lists = top_list(skewed(spark, 5), ["key"], [F.desc("value")], 2, ["value"], "best")
     assert "row_number(), 2, Partial" in plan_of(lists)
-    assert rows_of(lists.where("key = 5")) == [(5, [29005, 27005])]
+    assert rows_of(lists.where("key = 5").select("key", "best.value")) == [(5, [29005, 27005])]
 
 
 def test_rows_are_numbered_across_buckets(spark):
