@@ -1 +1 @@
-"""Column expressions for CSV fields, JSON documents and numbers."""
+"""Column expressions for CSV fields, JSON documents, numbers and literals."""

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adfunnel.domain import MISSING
-
 
 def none_null(*columns: str) -> Column:
     """Whether all the columns have a value. Unlike ``dropna``, this reaches the file scan."""
@@ -23,11 +21,6 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def finite_or_missing(value: Column) -> Column:
-    """A number as the click model sees it: a double, or -1 where there is no usable value."""
-    return F.when(is_finite(value), value.cast("double")).otherwise(float(MISSING))
-
-
 def total(terms: list[Column]) -> Column:
     return reduce(operator.add, terms)
 
@@ -44,12 +37,14 @@ def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def log_loss_sum(logit: Column, n_rows: Column, n_clicks: Column) -> Column:
-    """The summed log loss of rows that share a logit, finite however extreme the logit is."""
-    return (
-        n_rows * F.log1p(F.exp(-F.abs(logit)))
-        + (n_rows - n_clicks) * F.greatest(logit, F.lit(0.0))
-        + n_clicks * F.greatest(-logit, F.lit(0.0))
+def log_loss_sum(logit: str) -> Column:
+    """The summed log loss of ``n_rows`` rows with ``n_clicks`` clicks that share a logit.
+
+    It is finite however extreme the logit is.
+    """
+    return F.expr(
+        f"n_rows * log1p(exp(-abs({logit})))"
+        f" + (n_rows - n_clicks) * greatest({logit}, 0) - n_clicks * least({logit}, 0)"
     )
 
 

@@ -1,18 +1,19 @@
 """The logistic click model: fitting, saving and scoring."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.domain import PLACEMENTS
+from adfunnel.functions.literals import literal
 from adfunnel.functions.numbers import sigmoid
 from adfunnel.operators.encoding import SERVING_LAYOUT, FeatureLayout
 from adfunnel.session import small_frame
+from adfunnel.sources.files import holds_mllib_model
 from adfunnel.sources.tables import read_table
 from adfunnel.sources.versioned import VersionedTable
 
@@ -45,7 +46,12 @@ class ClickModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClickModel":
-        return cls.newest(VersionedTable(spark, path).read())
+        """A model that ``save`` wrote, or an MLlib model that was fitted on serving vectors."""
+        if not holds_mllib_model(spark, path):
+            return cls.newest(VersionedTable(spark, path).read())
+        fitted = LogisticRegressionModel.load(path)
+        weights = fitted.coefficients.toArray().tolist()
+        return cls.from_record({"model_id": 0, "intercept": fitted.intercept, "weights": weights})
 
     @classmethod
     def newest(cls, models: DataFrame) -> "ClickModel":
@@ -90,8 +96,7 @@ class ClickModel:
 
     def logit(self) -> Column:
         """A row's log odds of a click; null if the row has no vector."""
-        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
-        return self.intercept + self.layout.dot(weights)
+        return self.intercept + self.layout.dot(literal(self.weights))
 
     def probability(self) -> Column:
         return sigmoid(self.logit())

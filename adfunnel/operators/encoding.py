@@ -1,5 +1,6 @@
 """The layout of the click model's feature vector, shared by training and serving."""
 
+import itertools
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.domain import MISSING, PROFILE_FIELDS, PROFILE_LEVELS, PROFILE_NUMBERS, SERVING_LABELS
-from adfunnel.functions.numbers import finite_or_missing, total
+from adfunnel.functions.literals import literal
 from adfunnel.sources.versioned import VersionedTable
 
 NUMERIC_FEATURES = ("price", *PROFILE_NUMBERS)
@@ -23,11 +24,15 @@ MAX_SPELLED_SLOTS = 100
 
 def value_of(feature: str) -> Column:
     """A feature as the model sees it. An unusable number is -1, but a null placement stays null."""
+    return F.expr(_value(feature))
+
+
+def _value(feature: str) -> str:
     if feature == "pid":
-        return F.col(feature)
+        return feature
     if feature in PROFILE_FIELDS:
-        return F.expr(f"coalesce({feature}, {MISSING})")
-    return finite_or_missing(F.col(feature))
+        return f"coalesce({feature}, {MISSING})"
+    return f"if(abs({feature}) < double('inf'), double({feature}), {MISSING})"
 
 
 def label_of(feature: str) -> Column:
@@ -109,10 +114,10 @@ class FeatureLayout:
 
     def block(self, feature: str) -> Column:
         """One feature's part of the vector."""
-        value = value_of(feature)
         if feature not in self.labels:
-            return F.array(value.cast("double"))
-        return F.transform(F.lit(self._values(feature)), lambda label: _is_hot(value, label))
+            return F.expr(f"array(double({_value(feature)}))")
+        labels = literal(self._values(feature))
+        return F.expr(f"transform({labels}, known -> double({_value(feature)} <=> known))")
 
     def vector(self) -> Column:
         """A row's vector. A label without a slot leaves its feature's block at zero."""
@@ -120,27 +125,25 @@ class FeatureLayout:
             return F.concat(*map(self.block, self.features))
         slots = []
         for feature in self.features:
-            value = value_of(feature)
+            value = _value(feature)
             if feature in self.labels:
-                slots += [_is_hot(value, label) for label in self._values(feature)]
+                slots += [f"{value} <=> {literal(label)}" for label in self._values(feature)]
             else:
-                slots.append(value.cast("double"))
-        return F.array(slots)
+                slots.append(value)
+        return F.expr(f"array({', '.join(f'double({slot})' for slot in slots)})")
 
-    def dot(self, weights: Column) -> Column:
-        """The dot product of ``vector`` and an array of weights; null if a label has no slot."""
-        terms, slot = [], 0
+    def dot(self, weights: str) -> Column:
+        """The dot product of ``vector`` and a SQL array of weights; null if a label has no slot."""
+        terms, slots = [], itertools.count()
         for feature in self.features:
+            value = _value(feature)
             if feature in self.labels:
-                values = self._values(feature)
-                slots = F.lit(list(range(slot, slot + len(values)))).cast("array<int>")
-                slot_of = F.map_from_arrays(F.lit(values), slots)
-                terms.append(F.get(weights, F.try_element_at(slot_of, value_of(feature))))
-                slot += len(values)
+                entries = [f"{literal(label)}, {next(slots)}" for label in self._values(feature)]
+                slot = f"map({', '.join(entries)})[{value}]" if entries else "NULL"
+                terms.append(f"get({weights}, {slot})")
             else:
-                terms.append(F.get(weights, slot) * value_of(feature))
-                slot += 1
-        return total(terms)
+                terms.append(f"get({weights}, {next(slots)}) * {value}")
+        return F.expr(" + ".join(terms))
 
     def _values(self, feature: str) -> list[str] | list[int]:
         """A feature's labels in the type of its column, which spares a conversion per row."""
@@ -148,8 +151,4 @@ class FeatureLayout:
         return [int(label) for label in labels] if feature in PROFILE_FIELDS else list(labels)
 
 
-def _is_hot(value: Column, label: Column | str | int) -> Column:
-    return value.eqNullSafe(label).cast("double")
-
-
 SERVING_LAYOUT = FeatureLayout(SERVING_LABELS)

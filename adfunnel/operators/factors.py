@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from adfunnel.domain import ItemKind
 from adfunnel.functions.numbers import dot
 from adfunnel.operators.nearest import approximate_matches, best_matches
 from adfunnel.operators.skew import lookup
+from adfunnel.sources.files import holds_mllib_model
 from adfunnel.sources.tables import read_tables
 from adfunnel.sources.versioned import VersionedTable
 
@@ -43,6 +45,12 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
+        """A model that ``save`` wrote, or one that MLlib's ALS fitted and saved."""
+        if holds_mllib_model(spark, path):
+            fitted = ALSModel.load(path)
+            users = fitted.userFactors.selectExpr("bigint(id) AS user_id", "features AS vec")
+            items = fitted.itemFactors.selectExpr("bigint(id) AS item_id", "features AS vec")
+            return cls(users, items, fitted.rank)
         table = model_table(spark, path)
         manifest = table.manifest()
         rows = table.read(manifest.version)

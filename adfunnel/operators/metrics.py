@@ -14,8 +14,7 @@ _SUMS = ("n_rows", "n_clicks", "loss", "expected_clicks")
 
 def mean_log_loss(where: Column) -> Column:
     """Aggregate over cells with a ``logit``: the mean log loss of the selected rows, if any."""
-    loss = log_loss_sum(F.col("logit"), F.col("n_rows"), F.col("n_clicks"))
-    return F.sum(F.when(where, loss)) / F.sum(F.when(where, F.col("n_rows")))
+    return F.sum(F.when(where, log_loss_sum("logit"))) / F.sum(F.when(where, F.col("n_rows")))
 
 
 def click_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,7 +29,7 @@ def click_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     levels = materialize(cells.groupBy(*keys, "logit").agg(*counts), "logits")
     tied = with_bands(levels, "logit").withColumns(
         {
-            "loss": log_loss_sum(logit, n_rows, n_clicks),
+            "loss": log_loss_sum("logit"),
             "expected_clicks": n_rows * sigmoid(logit),
             "wins": n_clicks * 0.5 * (n_rows - n_clicks),
         }

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.functions.literals import literal
 from adfunnel.functions.numbers import log_loss_sum
 from adfunnel.kernels.arrays import to_matrix
 from adfunnel.kernels.least_squares import normal_equations
@@ -51,8 +52,7 @@ def learn(cells: DataFrame, model: ClickModel, evidence: np.ndarray, half_life:
     step = np.linalg.solve(precision + curvature, gradient)
 
     moved = cells.withColumns({"logit": model.logit(), "change": _with(model, step).logit()})
-    logits = [F.col("logit") + size * F.col("change") for size in STEP_SIZES]
-    sums = [F.sum(log_loss_sum(logit, F.col("n_rows"), F.col("n_clicks"))) for logit in logits]
+    sums = [F.sum(log_loss_sum(f"logit + {literal(size)} * change")) for size in STEP_SIZES]
     losses = np.array(moved.agg(*sums).first())
     best = np.argmin(losses + 0.5 * np.square(STEP_SIZES) * (step @ precision @ step))
 

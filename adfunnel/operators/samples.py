@@ -69,6 +69,13 @@ def screen_impressions(impressions: DataFrame, ads: DataFrame, profiles: DataFra
     return with_any_features(impressions, ads, profiles).withColumn("reason", reason)
 
 
+def clicked_pairs(impressions: DataFrame, after: int) -> DataFrame:
+    """The distinct (user_id, adgroup_id) that have a click after the given time."""
+    pair = ["user_id", "adgroup_id"]
+    is_recent_click = (F.col("clk") == 1) & (F.col("time_stamp") > after) & none_null(*pair)
+    return impressions.where(is_recent_click).select(pair).distinct()
+
+
 def count_clicks(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Collapse labelled rows into cells: one row per key, with ``n_rows`` and ``n_clicks``.
 

@@ -104,8 +104,7 @@ def salted_join(
     if how in ("inner", "left_semi"):
         facts = facts.where(none_null(*keys))
     salting = Salting.of(origin, [key for key in keys if key in origin.columns])
-    copies = salting.replicate(table).hint("merge")
-    return salting.scatter(facts).join(copies, [*keys, SALT], how).drop(SALT)
+    return salting.scatter(facts).join(salting.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
 def _check_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> None:
@@ -115,6 +114,17 @@ def _check_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         raise TypeError(f"{keys} must have the same types on both sides of a lookup")
 
 
+def needed_by(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The part of a table that a micro-batch will look up, or all of it if that costs no more.
+
+    A small batch sends its keys to a large table, which then isn't shuffled for every batch.
+    """
+    keys = batch.select(key)
+    if is_small(table) or not is_small(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), key, "left_semi")
+
+
 def lookup_from_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """An inner ``lookup`` for a stream of distinct rows.
 

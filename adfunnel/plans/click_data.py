@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.domain import (
-    ITEM_KINDS,
     MISSING,
     PROFILE_FIELDS,
     PROFILE_LEVELS,

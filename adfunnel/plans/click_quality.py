@@ -42,7 +42,7 @@ def ctr_holdout_metrics(spark: SparkSession, data_dir: str, *, cutoff: int = TES
     """Evaluate every saved click model on the held-out day by exact AUC and log loss."""
     registry = read_table(spark, data_dir, "ctr_models")
     cells = count_clicks(_test_rows(spark, data_dir, SERVING_LAYOUT, cutoff), FEATURES)
-    logit = F.col("intercept") + SERVING_LAYOUT.dot(F.col("weights"))
+    logit = F.col("intercept") + SERVING_LAYOUT.dot("weights")
 
     def evaluate(models: tuple[Row, ...]) -> DataFrame:
         as_json = F.lit(json.dumps([model.asDict() for model in models]))

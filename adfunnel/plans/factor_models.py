@@ -5,11 +5,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.domain import BRAND, CATEGORY, DEFAULT_SEED, ItemKind
+from adfunnel.domain import BRAND, CATEGORY, DEFAULT_SEED, ITEM_KINDS, ItemKind
 from adfunnel.functions.numbers import none_null
 from adfunnel.operators.als import FactorTrainer, FitSettings, solve_side
 from adfunnel.operators.factors import FactorModel, model_table
-from adfunnel.operators.ordering import explode_ranked
+from adfunnel.operators.ordering import explode_ranked, union_all
 from adfunnel.operators.ratings import count_actions, rate_counts, rate_log
 from adfunnel.operators.skew import lookup
 from adfunnel.session import concurrently, small_frame
@@ -202,6 +202,28 @@ def user_fold_in(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return slots.select("user_id", "slot", "n_ratings", "factor_value")
 
 
+def item_fold_in(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give vectors to rated categories and brands that the saved models don't know.
+
+    Recall can't reach the ads of such an item. Its vector is the one that best explains the
+    ratings of known users. Writes both factor tables with the new vectors added, and returns those.
+    """
+    output = Output(spark, out_dir)
+    log = read_table(spark, data_dir, "behavior_log")
+
+    def fold_in(kind: ItemKind) -> DataFrame:
+        model = FactorModel.in_service(spark, data_dir, kind)
+        stored = read_table(spark, data_dir, kind.factor_table)
+        unknown = lookup(log, stored.select(kind.id_column), kind.id_column, "left_anti")
+        ratings = materialize(rate_log(unknown, kind), "ratings")
+        solved = solve_side(ratings, "item_id", model.users, FitSettings())
+        newcomers = materialize(solved.withColumn("vec", F.col("vec").cast(FACTORS)), "new-items")
+        output.publish(kind.factor_table, stored.union(newcomers.select("item_id", "vec")))
+        return newcomers.select(F.lit(kind.name).alias("kind"), "*")
+
+    return union_all(concurrently(spark, fold_in, ITEM_KINDS)).withColumnRenamed("vec", "factors")
+
+
 JOBS = (
     cate_model_train,
     brand_model_train,
@@ -209,4 +231,5 @@ JOBS = (
     cate_model_implicit,
     cate_model_search,
     user_fold_in,
+    item_fold_in,
 )

@@ -1,11 +1,12 @@
-"""Jobs that fill and inspect the stores of ad and user feature documents."""
+"""Jobs that fill, inspect and export the stores of ad and user feature documents."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.domain import MISSING, TEST_CUTOFF
+from adfunnel.domain import ITEM_KINDS, MISSING, TEST_CUTOFF
 from adfunnel.functions.documents import document_numbers
 from adfunnel.functions.numbers import finite_or_null
+from adfunnel.operators.factors import FactorModel
 from adfunnel.operators.feature_store import (
     AD_STORE,
     STORES,
@@ -22,6 +23,8 @@ from adfunnel.operators.feature_store import (
 )
 from adfunnel.operators.ordering import union_all
 from adfunnel.operators.skew import lookup
+from adfunnel.plans.recall import top_lists
+from adfunnel.sources.commands import hash_commands, set_commands
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
 from adfunnel.sources.tables import read_table, read_tables
@@ -121,4 +124,31 @@ def stale_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale.join(holders, "adgroup_id", "left").fillna(0, ["n_users"])
 
 
-JOBS = (feature_store_load, feature_store_upsert, merge_feature_documents, stale_price_report)
+def export_store_commands(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write features, best lists and candidate sets as bulk-load files for a key-value server.
+
+    Each store gets a folder of text files for ``redis-cli --pipe``. Loading them replaces best
+    lists, leaves existing features untouched and adds to the sets, so it can be repeated.
+    """
+    stores = [set_commands(read_table(spark, data_dir, "recall_sets"), "candidates")]
+    for store in STORES:
+        documents = store.documents(read_table(spark, data_dir, store.source))
+        entries = documents.select("entity_id", "doc")
+        stores.append(hash_commands(entries, store.name, keep_existing=True))
+    for kind in ITEM_KINDS:
+        lists = top_lists(FactorModel.in_service(spark, data_dir, kind), kind)
+        stores.append(hash_commands(lists, f"recall_{kind.name}"))
+    table = Output(spark, out_dir).table("store_commands", "text", partition_by=["store_name"])
+    table.replace(union_all(stores))
+    return table.read()
+
+
+JOBS = (
+    feature_store_load,
+    feature_store_upsert,
+    merge_feature_documents,
+    stale_price_report,
+    export_store_commands,
+)

@@ -123,7 +123,7 @@ def _recall(spark: SparkSession, data_dir: str, kind: ItemKind, model_dir: str |
 def _draw_into_store(recall: Recall, stored: DataFrame, seed: int, output: Output) -> DataFrame:
     """Unite the drawn ads and the ``stored`` sets in the candidate store. One row per pool."""
     draws = checkpoint(recall.with_new_ids(recall.draw(with_replacement, seed), stored))
-    candidate_store(output).insert_absent(stored.unionByName(members(draws, "new_ids")))
+    candidate_store(output).insert_absent(stored.distinct().unionByName(members(draws, "new_ids")))
     return draws.select(
         "user_id",
         F.col("rank").alias(recall.kind.rank_column),

@@ -10,6 +10,7 @@ from adfunnel.functions.numbers import dot, is_finite, none_null, total
 from adfunnel.operators.factors import N_FACTORS, FactorModel
 from adfunnel.operators.ordering import union_all
 from adfunnel.operators.ratings import per_item_kind, rate_log
+from adfunnel.operators.samples import clicked_pairs
 from adfunnel.operators.skew import lookup
 from adfunnel.sources.scratch import materialize
 from adfunnel.sources.tables import read_table, read_tables
@@ -78,10 +79,9 @@ def recall_hit_rate(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CU
     impressions, candidates, ads = read_tables(
         spark, data_dir, "raw_sample", "recall_sets", "ad_feature"
     )
-    recent_click = (F.col("clk") == 1) & (F.col("time_stamp") > cutoff) & none_null(*PAIR)
-    clicked = materialize(impressions.where(recent_click).select(PAIR).distinct(), "clicked")
+    clicked = materialize(clicked_pairs(impressions, cutoff), "clicked")
     # Unlike an outer join, this can send a day's few clicks to the many candidates.
-    hits = candidates.join(clicked, PAIR, "left_semi").withColumn("hit", F.lit(True))
+    hits = candidates.join(clicked, PAIR, "left_semi").distinct().withColumn("hit", F.lit(True))
     owners = candidates.select("user_id").distinct().withColumn("has_set", F.lit(True))
     judged = lookup(clicked.join(hits, PAIR, "left"), owners, "user_id", "left", origin=clicked)
     return (

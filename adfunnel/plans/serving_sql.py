@@ -67,3 +67,28 @@ SELECT customer_id, count(DISTINCT adgroup_id) AS n_ads,
        count(request_id) AS n_slots, coalesce(sum(probability), 0) AS expected_clicks
 FROM ad_feature LEFT JOIN ({ANSWERS}) USING (adgroup_id) GROUP BY customer_id
 """
+
+PRUNED_SET_SIZES = """
+SELECT user_id, count(*) AS n_stored, count(*) FILTER (a.adgroup_id IS NULL) AS n_delisted,
+       greatest(n_stored - n_delisted - 500, 0) AS n_outranked,
+       n_stored - n_delisted - n_outranked AS n_kept
+FROM recall_sets LEFT JOIN ad_feature a USING (adgroup_id) GROUP BY user_id
+"""
+
+RANKING_HITS = """
+WITH ads AS (
+    SELECT adgroup_id, (SELECT arg_max(weights[3], model_id) FROM ctr_models)
+               * CASE WHEN isfinite(price) THEN price::DOUBLE ELSE -1 END AS merit
+    FROM ad_feature),
+ranked AS (
+    SELECT user_id, adgroup_id, count(*) OVER (PARTITION BY user_id) AS set_size,
+           row_number() OVER (PARTITION BY user_id ORDER BY merit DESC, adgroup_id) AS place
+    FROM recall_sets JOIN ads USING (adgroup_id)),
+recalled AS (
+    SELECT user_id, adgroup_id, set_size, min(place) AS place
+    FROM ranked JOIN raw_sample USING (user_id, adgroup_id)
+    WHERE clk = 1 AND time_stamp > 1494604786 GROUP BY ALL)
+SELECT n, count(*) AS n_recalled, count(*) FILTER (place <= n) AS n_hits,
+       sum(least(n / set_size, 1)) AS random_hits, n_hits / n_recalled AS hit_rate
+FROM (SELECT *, unnest([1, 3, 10, 50]) AS n FROM recalled) GROUP BY n
+"""

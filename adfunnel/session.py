@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Lists and sketches here are small per key, so many more than 128 keys fit in a hash table.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Streams and fits repeat their plans, so the code generated for them is worth keeping.

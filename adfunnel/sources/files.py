@@ -21,6 +21,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def holds_mllib_model(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/metadata")
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """Numbers that change when a file, or the files in a folder, are replaced or added to."""
     file_system, location = _locate(spark, path)

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.sizes import is_small
+from adfunnel.sizes import estimated_bytes, is_small
 from adfunnel.sources.scratch import cached
 from adfunnel.sources.versioned import Manifest, VersionedTable
 
-# Reads slow down with every patch, so the table is rewritten once it has this many.
+# Reads slow down with every patch, so this many are folded into one. Only when they have grown
+# to this share of the rest is the whole table rewritten.
 MAX_PATCHES = 12
+MAX_PATCH_SHARE = 0.25
 
 
 class KeyedTable(VersionedTable):
@@ -56,7 +58,7 @@ class KeyedTable(VersionedTable):
         patches = [*current.patches, self._write(rows)]
         self._commit(current, rows, batch, None, patches=patches)
         if len(patches) >= MAX_PATCHES:
-            self.compact()
+            self._fold_patches()
         return True
 
     def insert_absent(self, rows: DataFrame, batch: int | None = None) -> bool:
@@ -71,9 +73,19 @@ class KeyedTable(VersionedTable):
         """Upsert what ``combine`` makes of the given rows plus the stored rows of their keys."""
         if not self.exists():
             return self.replace(rows, batch)
+        if self.manifest().has_batch(batch):
+            return False
         with cached(rows):
             return self.upsert(combine(self.read_keys(rows).unionByName(rows)), batch)
 
+    def _fold_patches(self) -> None:
+        current = self.manifest()
+        base, patches = self._scan(current, current.segments), self._patch_rows(current)
+        if estimated_bytes(patches) >= MAX_PATCH_SHARE * estimated_bytes(base):
+            self.compact()
+        else:
+            self._commit(current, base, None, None, patches=[self._write(self._newest(patches))])
+
     def _patch_rows(self, manifest: Manifest) -> DataFrame:
         patches = [
             self._scan(manifest, [name]).withColumn("_patch", F.lit(number))

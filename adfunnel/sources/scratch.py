@@ -45,8 +45,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several actions use them. Lost parts are computed again."""
+    """Keep rows on the executors for several actions. Lost parts are computed again.
+
+    They are computed at once, so that joins can be planned with their true size.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adfunnel.operators import ranking
 from adfunnel.operators.releases import Releases
 from adfunnel.operators.requests import normalize
+from adfunnel.operators.skew import needed_by
 from adfunnel.plans.serving import load_recommender
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached, materialize
@@ -34,7 +35,8 @@ def serve_request_stream(
     shortlists = materialize(recommender.shortlists(), "shortlists")
 
     def serve(requests: DataFrame, batch: int) -> None:
-        with cached(ranking.outcomes(requests, shortlists, recommender.model)) as outcomes:
+        users = needed_by(requests, shortlists, "user_id")
+        with cached(ranking.outcomes(requests, users, recommender.model)) as outcomes:
             ids = F.col("ads.adgroup_id").alias("adgroup_ids")
             answered = outcomes.where("reason IS NULL").select("request_id", "user_id", "pid", ids)
             answers.append(answered, batch)
@@ -55,7 +57,8 @@ def start_live_serving(output: Output, data_dir: str, every: str | None = None)
 
     def serve(requests: DataFrame, batch: int) -> None:
         release = releases.current()
-        served = ranking.outcomes(requests, release.shortlists, release.model)
+        users = needed_by(requests, release.shortlists, "user_id")
+        served = ranking.outcomes(requests, users, release.model)
         outcomes.append(served.select("*", *release.stamps()), batch)
 
     stream = normalize(read_stream(output, data_dir, "ad_requests"))

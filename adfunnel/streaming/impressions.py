@@ -16,6 +16,7 @@ from adfunnel.operators.samples import (
     with_any_features,
     with_vectors,
 )
+from adfunnel.operators.skew import needed_by
 from adfunnel.session import small_frame
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached
@@ -28,9 +29,17 @@ IMPRESSION = ["user_id", "adgroup_id", "time_stamp", "pid", "clk"]
 HALF_LIFE = 25_000_000
 
 
-def _standing_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    ads, profiles = read_tables(spark, data_dir, "ad_feature", "user_profile")
-    return ads.select("adgroup_id", "price"), profiles
+class _StandingFeatures:
+    """The ad prices and profiles as they are when a stream starts."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.ads, self.profiles = read_tables(spark, data_dir, "ad_feature", "user_profile")
+
+    def of(self, impressions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            needed_by(impressions, self.ads.select("adgroup_id", "price"), "adgroup_id"),
+            needed_by(impressions, self.profiles, "user_id"),
+        )
 
 
 def stream_placement_ctr(
@@ -45,7 +54,7 @@ def stream_placement_ctr(
     output = Output(spark, out_dir)
     table = output.keyed("placement_ctr", "hour_start", "pid")
     probability = ClickModel.in_service(spark, data_dir, model_dir).probability()
-    ads, profiles = _standing_features(spark, data_dir)
+    features = _StandingFeatures(spark, data_dir)
     time = F.col("time_stamp")
     stream = read_stream(output, data_dir, "raw_sample").where(time.isNotNull() & has_label())
 
@@ -54,7 +63,7 @@ def stream_placement_ctr(
         return hours.groupBy(table.keys).agg(*sums)
 
     def count(impressions: DataFrame, batch: int) -> None:
-        scored = with_any_features(impressions, ads, profiles).withColumn(
+        scored = with_any_features(impressions, *features.of(impressions)).withColumn(
             "probability", F.when(F.col("has_ad") & F.col("has_profile"), probability)
         )
         hours = scored.groupBy((time - F.pmod(time, HOUR)).alias("hour_start"), "pid").agg(
@@ -84,13 +93,13 @@ def stream_training_rows(
     """
     output = Output(spark, out_dir)
     complete, incomplete = output.table("training_rows"), output.table("incomplete_rows")
-    ads, profiles = _standing_features(spark, data_dir)
+    features = _StandingFeatures(spark, data_dir)
     stream = drop_copies(read_stream(output, data_dir, "raw_sample").select(IMPRESSION))
 
     @computed_once
     def append(impressions: DataFrame, batch: int) -> None:
         is_kept = F.col("reason") == KEPT
-        with cached(screen_impressions(impressions, ads, profiles)) as screened:
+        with cached(screen_impressions(impressions, *features.of(impressions))) as screened:
             kept = screened.where(is_kept).fillna(MISSING, list(PROFILE_LEVELS))
             complete.append(kept.select(*IMPRESSION, "price", *PROFILE_FIELDS, data_split(cutoff)), batch)
             incomplete.append(screened.where(~is_kept).select(*IMPRESSION, "reason"), batch)
@@ -116,7 +125,7 @@ def stream_ctr_learning(
     """
     output = Output(spark, out_dir)
     versions = output.table("learned_ctr_models")
-    ads, profiles = _standing_features(spark, data_dir)
+    features = _StandingFeatures(spark, data_dir)
     schema = f"{MODEL_SCHEMA}, n_rows long, log_loss_before double, log_loss_after double"
 
     def publish(update: online.Update, batch: int | None) -> None:
@@ -128,7 +137,7 @@ def stream_ctr_learning(
     def learn(impressions: DataFrame, batch: int) -> None:
         state = versions.manifest().info
         model, evidence = ClickModel.from_record(state["model"]), np.array(state["evidence"])
-        rows = with_vectors(impressions, ads, profiles, model.layout)
+        rows = with_vectors(impressions, *features.of(impressions), model.layout)
         with cached(count_clicks(rows, model.layout.features)) as cells:
             update = online.learn(cells, model, evidence, half_life)
         if update.n_rows:

@@ -20,6 +20,8 @@ from adfunnel.sources.tables import TableFiles, find_table
 # stop loses little work.
 MIN_BATCHES = 3
 MAX_BATCH_BYTES = 256 * 2**30
+# A table that is one file is cut into at least this many.
+PIECES = 3 * MIN_BATCHES
 
 # No row is ever too late here, so state never expires. It belongs on disk, not on the heap.
 STATE_SETTINGS = {
@@ -57,7 +59,7 @@ def _cut_into_files(output: Output, table: TableFiles, name: str) -> TableFiles:
     if not output.last_report(subject):
         rows = table.read(output.spark)
         folder = output.path(f"{subject}/{uuid.uuid4().hex}")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / PIECES)).parquet(folder)
         output.report(subject, folder=folder)
     return TableFiles(output.last_report(subject)["folder"], "parquet", table.schema)
 
@@ -114,7 +116,6 @@ def computed_once(action: BatchAction) -> BatchAction:
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            rows.count()
             action(rows, batch)
 
     return apply_batch

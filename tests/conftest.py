@@ -49,6 +49,14 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def tiny_batches(spark):
+    """Hand tasks their rows in many Arrow batches, which is what happens at scale."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make a job fail once, after it wrote a table version's rows but before it commits them."""

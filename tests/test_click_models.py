@@ -3,10 +3,13 @@
 import duckdb
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from adfunnel.domain import DAY, PLACEMENTS, TEST_CUTOFF
 from adfunnel.operators.click_model import ClickModel, fit_click_model
-from adfunnel.operators.encoding import SERVING_LAYOUT, FeatureLayout
+from adfunnel.operators.encoding import MAX_SPELLED_SLOTS, SERVING_LAYOUT, FeatureLayout
+from adfunnel.operators.samples import has_label, with_vectors
 from adfunnel.plans import click_data, click_models
 from adfunnel.plans.shared_sql import RATING
 from adfunnel.session import small_frame
@@ -129,3 +132,28 @@ def test_saved_weights_must_fit_their_layout():
     assert ClickModel.from_record(record).layout == SERVING_LAYOUT
     with pytest.raises(ValueError, match="18 weights"):
         ClickModel.from_record(record | {"weights": [0.0] * 17})
+
+
+@pytest.mark.parametrize("n_labels", [3, MAX_SPELLED_SLOTS + 1])
+def test_vector_and_logit_agree_for_short_and_long_dictionaries(spark, n_labels):
+    labels = ["it's", "a\\${b}", "", *map(str, range(n_labels - 3))]
+    layout = FeatureLayout({"pid": labels}, ("pid", "price"))
+    model = ClickModel(layout, 0.5, [*np.arange(n_labels, dtype=float), 1e-5])
+    rows = [(labels[1], 2.0), ("", float("nan")), ("unknown", 1.0)]
+    frame = small_frame(spark, rows, "pid string, price float")
+    zeros = [0.0] * (n_labels - 3)
+    assert frame.select(layout.vector(), model.logit()).collect() == [
+        ([0.0, 1.0, 0.0, *zeros, 2.0], pytest.approx(1.50002, abs=1e-12)),
+        ([0.0, 0.0, 1.0, *zeros, -1.0], pytest.approx(2.49999, abs=1e-12)),
+        ([0.0, 0.0, 0.0, *zeros, 1.0], None),
+    ]
+
+
+def test_a_model_saved_by_mllib_predicts_as_in_mllib(spark, small_data, tmp_path):
+    rows = with_vectors(*click_data.read_click_inputs(spark, small_data), SERVING_LAYOUT)
+    rows = rows.where(has_label()).withColumn("features", array_to_vector(SERVING_LAYOUT.vector()))
+    fitted = LogisticRegression(labelCol="clk", maxIter=3).fit(rows)
+    fitted.save(str(tmp_path / "model"))
+    ours = ClickModel.load(spark, str(tmp_path / "model")).probability()
+    both = np.array(fitted.transform(rows).select(ours, vector_to_array("probability")[1]).collect())
+    assert np.allclose(both[:, 0], both[:, 1], rtol=1e-12)

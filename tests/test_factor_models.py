@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
-from adfunnel.domain import CATEGORY
+from adfunnel.domain import CATEGORY, ITEM_KINDS
 from adfunnel.operators import als
 from adfunnel.operators.als import FactorTrainer, FitSettings
 from adfunnel.operators.factors import FactorModel, model_table
@@ -34,6 +35,7 @@ def saved_start(data_dir: str, rated) -> dict:
 
 @pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
 @pytest.mark.parametrize("broadcast_limit", [als.MAX_TASK_VALUES, 0], ids=["few", "many"])
+@pytest.mark.usefixtures("tiny_batches")
 def test_iterations_equal_one_regression_per_vector(spark, awkward_data, implicit, broadcast_limit):
     ratings = rate_log(read_table(spark, awkward_data, "behavior_log"), CATEGORY)
     start = FactorModel.in_service(spark, awkward_data, CATEGORY).items
@@ -165,3 +167,30 @@ def test_a_log_without_usable_pairs_gives_an_empty_model(spark, tmp_path):
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         FitSettings(penalty=0)
+
+
+def test_unknown_items_get_the_vectors_that_explain_their_ratings(spark, awkward_data, output):
+    added = factor_models.item_fold_in(spark, awkward_data, output.folder)
+    for kind in ITEM_KINDS:
+        before = FactorModel.in_service(spark, awkward_data, kind)
+        users, known = vectors(before.users, "user_id"), vectors(before.items, "item_id")
+        rated = by_hand.ratings(awkward_data, kind.name)
+        kept = rated[rated.user_id.isin(list(users)) & ~rated.item_id.isin(list(known))]
+        expected = by_hand.solve_side(kept, "item_id", users)
+        found = vectors(added.where(added.kind == kind.name), "item_id", "factors")
+        assert len(found) > 0
+        assert_same_vectors(found, expected, 1e-5)
+        written = vectors(output.table(kind.factor_table).read(), kind.id_column)
+        assert_same_vectors(written, known | found)
+
+
+def test_a_model_saved_by_mllib_scores_as_in_mllib(spark, tmp_path):
+    ratings = spark.range(40).selectExpr("id % 8 AS user_id", "id % 5 AS item_id", "id AS rating")
+    fitted = ALS(rank=3, maxIter=2, userCol="user_id", itemCol="item_id").fit(ratings)
+    fitted.save(str(tmp_path / "model"))
+    model = FactorModel.load(spark, str(tmp_path / "model"))
+    scored = fitted.transform(model.score(ratings)).toPandas()
+    assert np.allclose(scored.score, scored.prediction, atol=1e-4)
+    # MLlib solves the users last, so the same step from its items must give its users.
+    users = als.solve_side(ratings, "user_id", model.items, FitSettings(n_factors=3))
+    assert_same_vectors(vectors(users, "user_id"), vectors(model.users, "user_id"), 1e-4)

@@ -1,6 +1,8 @@
 """The stores of feature documents."""
 
 import json
+import shlex
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +11,11 @@ from adfunnel.domain import PROFILE_FIELDS
 from adfunnel.functions.documents import document_numbers
 from adfunnel.operators.feature_store import read_stores, upsert_writes
 from adfunnel.plans import feature_stores, feature_stores_sql
+from adfunnel.plans.recall_sql import BEST_BRANDS, BEST_CATEGORIES
 from adfunnel.session import small_frame
 from adfunnel.sources.tables import read_table
-from tests.support import Stop, assert_same_table, rows_of, run_sql
+from tests.awkward_data import awkward_tables
+from tests.support import Stop, assert_same_table, rows_of, run_sql, sql_frame
 
 
 def test_only_top_level_numbers_of_valid_objects_are_read(spark):
@@ -61,3 +65,21 @@ def test_writes_without_a_key_are_set_aside(spark, awkward_data, output):
     feature_stores.feature_store_upsert(spark, awkward_data, output.folder)
     keyless = "SELECT DISTINCT * FROM feature_writes WHERE coalesce(adgroup_id, user_id) IS NULL"
     assert_same_table(output.table("keyless_writes").read(), run_sql(awkward_data, keyless))
+
+
+def test_exported_commands_carry_every_store(spark, awkward_data):
+    loaded = defaultdict(list)
+    for store, command in rows_of(feature_stores.export_store_commands(spark, awkward_data)):
+        *target, key, value = shlex.split(command)
+        loaded[store, " ".join(target)].append((int(key), json.loads(value)))
+
+    tables = awkward_tables()
+    assert sorted(loaded["candidates", "SADD"]) == sorted(tables["recall_sets"])
+    assert dict(loaded["user_features", "HSETNX user_features"]) == {
+        user: dict(zip(PROFILE_FIELDS, values, strict=True))
+        for user, *values in tables["user_profile"]
+    }
+    assert len(loaded["ad_features", "HSETNX ad_features"]) == len(tables["ad_feature"])
+    for store, statement in (("recall_cate", BEST_CATEGORIES), ("recall_brand", BEST_BRANDS)):
+        lists = {user: str(ids) for user, ids in loaded[store, f"HSET {store}"]}
+        assert lists == dict(sql_frame(awkward_data, statement).itertuples(index=False))

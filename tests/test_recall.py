@@ -1,15 +1,22 @@
 """Drawing candidates, and the stores that recall fills."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.domain import CATEGORY
+from adfunnel.domain import CATEGORY, LOG_END
+from adfunnel.kernels.draws import from_the_start, with_replacement, without_replacement
+from adfunnel.operators.candidates import Recall
+from adfunnel.operators.factors import FactorModel
 from adfunnel.plans import recall
+from adfunnel.plans.recall_quality import recall_hit_rate
 from adfunnel.plans.shared_sql import ranked_items
 from adfunnel.session import small_frame
+from adfunnel.sources.tables import read_table
 from tests.awkward_data import awkward_tables
-from tests.support import Stop, assert_same_table, rows_of, sql_frame, write_tables
+from tests.support import Stop, assert_same_table, plan_of, rows_of, sql_frame, write_tables
 
 
 def best_pools(data_dir: str, kind: str):
@@ -114,3 +121,26 @@ def test_new_lists_replace_old_ones_and_other_users_stay(spark, awkward_data, ou
 def test_merging_the_same_candidates_again_adds_nothing(spark, awkward_data, output):
     first = recall.candidate_set_merge(spark, awkward_data, output.folder)
     assert_same_table(recall.candidate_set_merge(spark, awkward_data, output.folder), first)
+
+
+@pytest.mark.parametrize("pick", [with_replacement, without_replacement, from_the_start])
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_draws(spark, awkward_data, pick):
+    model = FactorModel.in_service(spark, awkward_data, CATEGORY)
+    broadcast = Recall(model, read_table(spark, awkward_data, "ad_feature"), CATEGORY, quota=90)
+    joined = replace(broadcast, max_broadcast_ads=0).draw(pick, seed=-5)
+    assert "Join" in plan_of(joined)
+    assert_same_table(joined, broadcast.draw(pick, seed=-5))
+
+
+def test_a_member_that_is_stored_twice_counts_once(spark, tmp_path, output):
+    data = write_tables(
+        tmp_path,
+        user_factors=[(1, [1.0] * 10, None)],
+        cate_factors=[(4, [1.0] * 10)],
+        ad_feature=[(8, 4, 1, 1, 1, 1.0), (9, 4, 1, 1, 1, 1.0)],
+        recall_sets=[(1, 8), (1, 8)],
+        raw_sample=[(1, LOG_END, 8, None, 0, 1)],
+    )
+    assert recall.ad_recall_by_category(spark, data, output.folder).first().n_new == 1
+    assert rows_of(recall.candidate_store(output).read()) == [(1, 8), (1, 9)]
+    assert rows_of(recall_hit_rate(spark, data)) == [(4, 1, 1, 1, 1.0)]

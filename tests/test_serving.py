@@ -9,6 +9,7 @@ from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.encoding import SERVING_LAYOUT, FeatureLayout
 from adfunnel.plans import serving, serving_sql
 from tests import by_hand
+from tests.awkward_data import awkward_tables
 from tests.support import assert_same_table, rows_of, run_sql, write_tables
 
 PROFILE = (1, 1, 1, 1, None, 1, 0, None)
@@ -85,3 +86,12 @@ def test_precomputed_lists_are_replaced_whole(spark, shop, tmp_path, output):
     write_tables(tmp_path / "shop", recall_sets=[(2, 3)])
     lists = serving.precompute_top_ads(spark, shop, output.folder)
     assert rows_of(lists.select("user_id", "adgroup_id")) == [(2, 3), (2, 3)]
+
+
+def test_pruning_the_sets_changes_no_answer(spark, awkward_data, tmp_path, output):
+    sizes = serving.candidate_set_prune(spark, awkward_data, output.folder).toPandas()
+    pruned = rows_of(output.table("pruned_candidates").read())
+    assert len(pruned) == sizes.n_kept.sum()
+    assert sizes.n_delisted.sum() > 0 and sizes.n_outranked.sum() > 0
+    after = write_tables(tmp_path / "after", **awkward_tables() | {"recall_sets": pruned})
+    assert_same_table(*(run_sql(data, serving_sql.ANSWERS) for data in (after, awkward_data)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adfunnel.operators.as_of import as_of_join
 from adfunnel.operators.metrics import click_metrics
 from adfunnel.operators.ordering import number_rows, top_list
-from adfunnel.operators.skew import SALT, Salting, lookup
+from adfunnel.operators.skew import SALT, Salting, lookup, needed_by
 from adfunnel.session import small_frame
 from tests import by_hand
 from tests.support import assert_same_table, plan_of, rows_of
@@ -44,6 +44,13 @@ def test_a_lookup_broadcasts_only_what_is_small(spark):
     assert "Broadcast" not in plan_of(lookup(facts, spark.range(10**9).toDF("key"), "key", "left"))
 
 
+def test_only_a_small_batch_sends_its_keys_to_a_large_table(spark):
+    batch = small_frame(spark, [(5,), (5,), (-1,), (None,)], "key long")
+    table = spark.range(2_000_000).selectExpr("id AS key", "-id AS detail")
+    assert rows_of(needed_by(batch, table, "key")) == [(5, -5)]
+    assert needed_by(table, table, "key") is table
+
+
 def test_a_lookup_refuses_what_salting_would_get_wrong(spark):
     facts = skewed(spark, 5)
     with pytest.raises(ValueError, match="full"):

@@ -107,6 +107,17 @@ def test_merge_combines_with_stored_rows_and_patches_are_compacted(output, pairs
     assert len(table.manifest().patches) == 1
 
 
+def test_small_patches_are_folded_without_rewriting_the_table(spark, output, pairs, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PATCHES", 2)
+    table = output.keyed("t", "key")
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "id AS value"))
+    base = table.manifest().segments
+    table.upsert(pairs((0, 7), (1, 7)))
+    table.upsert(pairs((1, None)))
+    assert (table.manifest().segments, len(table.manifest().patches)) == (base, 1)
+    assert rows_of(table.read().where("key < 3")) == [(0, 7), (1, None), (2, 2)]
+
+
 def test_reports_keep_their_order(output):
     assert output.last_report("load") == {}
     for n_rows in range(11):
