@@ -80,7 +80,8 @@ class FactorTrainer:
             lists = [F.collect_list(name).alias(name) for name in ("item_id", "rating")]
             by_user = ratings.repartition("user_id").groupBy("user_id").agg(*lists)
             self._by_user = materialize(by_user, "ratings-by-user")
-            self.ratings = self._by_user.selectExpr("user_id", "inline(arrays_zip(item_id, rating))")
+            rated = F.inline(F.arrays_zip("item_id", "rating"))
+            self.ratings = self._by_user.select("user_id", rated)
             self.items = self.spark.createDataFrame(few_items)
             self._iterate = self._iterate_with_broadcast
 

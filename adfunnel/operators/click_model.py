@@ -79,7 +79,8 @@ class ClickModel:
         """Save weights and label order as one unit, and return the model as loaded again."""
         table.check_writable(overwrite)
         record = self.to_record() | {"model_id": table.version() + 1}
-        table.replace(small_frame(table.spark, [tuple(record.values())], MODEL_SCHEMA), info=settings)
+        row = small_frame(table.spark, [tuple(record.values())], MODEL_SCHEMA)
+        table.replace(row, info=settings)
         return self.newest(table.read())
 
     def for_serving(self) -> "ClickModel":

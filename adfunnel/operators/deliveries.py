@@ -40,7 +40,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     damaged = F.col("n_fields") != len(schema)
     for name in schema.names:
         damaged |= (F.col(name) != NULL_TOKEN) & F.col(f"typed.{name}").isNull()
-    return rows.select(*lines.columns, "typed.*", F.coalesce(damaged, F.lit(False)).alias("damaged"))
+    return rows.select(*lines.columns, "typed.*", damaged.eqNullSafe(True).alias("damaged"))
 
 
 def parse_with_placeholders(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -19,7 +19,7 @@ N_FACTORS = 10
 
 
 def model_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table of a saved model: ``side`` (user or item), ``entity_id``, ``n_ratings``, ``vec``."""
+    """The table of a saved model: side (user or item), entity_id, n_ratings and vec."""
     return VersionedTable(spark, path, partition_by=["side"])
 
 
@@ -73,7 +73,10 @@ class FactorModel:
     def rows(self) -> DataFrame:
         users, items = (
             vectors.select(
-                F.lit(side).alias("side"), F.col(f"{side}_id").alias("entity_id"), "n_ratings", "vec"
+                F.lit(side).alias("side"),
+                F.col(f"{side}_id").alias("entity_id"),
+                "n_ratings",
+                "vec",
             )
             for side, vectors in (("user", self.users), ("item", self.items))
         )

@@ -41,7 +41,8 @@ def to_family(rows: DataFrame, key: str, family: str, versions: int = MAX_VERSIO
 
     rows = rows.where(none_null(key, "time_stamp"))
     recent = _latest(Salting.of(rows, [key]).scatter(rows), [key, SALT], qualifiers, versions)
-    seconds = recent.groupBy(key, "time_stamp").agg(*[F.max(name).alias(name) for name in qualifiers])
+    greatest = [F.max(name).alias(name) for name in qualifiers]
+    seconds = recent.groupBy(key, "time_stamp").agg(*greatest)
     by_key = _latest(seconds, [key], qualifiers, versions).groupBy(F.col(key).alias("row_key"))
     return by_key.agg(F.struct(*map(newest, qualifiers)).alias(family))
 
@@ -62,7 +63,7 @@ def family_cells(table: DataFrame, family: str) -> DataFrame:
     for qualifier in table.schema[family].dataType:
         value_type = qualifier.dataType.elementType["value"].dataType
         values = ", ".join(
-            f"CAST({'v.value' if isinstance(value_type, suits) else 'NULL'} AS {sql_type}) AS {name}"
+            f"{sql_type}({'v.value' if isinstance(value_type, suits) else 'NULL'}) AS {name}"
             for name, sql_type, suits in VALUE_COLUMNS
         )
         versions = f"transform({family}.{qualifier.name}, v -> struct(v.time_stamp, {values}))"

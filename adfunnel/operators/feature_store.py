@@ -47,7 +47,8 @@ class FeatureStore:
     def current(self, rows: DataFrame, feature_writes: DataFrame) -> DataFrame:
         """The source table's key and fields, after each key's newest well-formed write."""
         written = self.decode(last_writes(well_formed(self.writes(feature_writes))))
-        return rows.select(written.columns).join(written, self.key, "left_anti").unionByName(written)
+        unchanged = rows.select(written.columns).join(written, self.key, "left_anti")
+        return unchanged.unionByName(written)
 
     def decode(self, stored: DataFrame) -> DataFrame:
         """Documents as rows of the source table: its key and fields, null where they don't fit."""
@@ -57,13 +58,19 @@ class FeatureStore:
         return numbers.select(F.col("entity_id").alias(self.key), *typed)
 
 
-AD_STORE = FeatureStore("ad_features", "ad_feature", "adgroup_id", ("price",), "adgroup_id IS NOT NULL")
+AD_STORE = FeatureStore(
+    name="ad_features",
+    source="ad_feature",
+    key="adgroup_id",
+    fields=("price",),
+    addressed="adgroup_id IS NOT NULL",
+)
 USER_STORE = FeatureStore(
-    "user_features",
-    "user_profile",
-    "user_id",
-    PROFILE_FIELDS,
-    "adgroup_id IS NULL AND user_id IS NOT NULL",
+    name="user_features",
+    source="user_profile",
+    key="user_id",
+    fields=PROFILE_FIELDS,
+    addressed="adgroup_id IS NULL AND user_id IS NOT NULL",
 )
 STORES = (AD_STORE, USER_STORE)
 
@@ -124,5 +131,8 @@ def price_writes(feature_writes: DataFrame) -> DataFrame:
     """(adgroup_id, time_stamp, write_id, price) of the ad writes that set a price, with copies."""
     decoded = AD_STORE.writes(feature_writes).select("*", document_numbers(F.col("doc"), ["price"]))
     return decoded.where("price IS NOT NULL").select(
-        F.col("entity_id").alias("adgroup_id"), "time_stamp", "write_id", F.col("price").cast("float")
+        F.col("entity_id").alias("adgroup_id"),
+        "time_stamp",
+        "write_id",
+        F.col("price").cast("float"),
     )

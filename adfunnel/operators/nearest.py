@@ -121,7 +121,8 @@ def _match_by_blocks(
     merit = F.col("score") if decimals is None else F.round("score", decimals)
     order = [merit.desc_nulls_last(), "item_id"]
     merged = top_list(found, ["query_id"], order, k, found.columns[1:], "matches")
-    return merged.withColumn("matches", F.filter("matches", lambda match: match.item_id.isNotNull()))
+    matches = F.filter("matches", lambda match: match.item_id.isNotNull())
+    return merged.withColumn("matches", matches)
 
 
 def approximate_matches(

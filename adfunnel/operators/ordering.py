@@ -28,8 +28,10 @@ def first_rows(
     return rows.withColumn("place", place).where(F.col("place") <= length)
 
 
-def list_by_place(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
-    """The result of ``first_rows`` as one row per group, with the ``fields`` as an array of structs."""
+def list_by_place(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str
+) -> DataFrame:
+    """The result of ``first_rows`` as one row per group, with an array of the ``fields``."""
     in_order = F.sort_array(F.collect_list(F.struct("place", *fields)))
     entries = F.arrays_zip(*[F.col(name)[field].alias(field) for field in fields])
     return rows.groupBy(*keys).agg(in_order.alias(name)).withColumn(name, entries)

@@ -59,7 +59,9 @@ def merge_behavior_batch(log_batch: DataFrame, batch: int, output: Output) -> Da
     return table.read()
 
 
-def merge_new_behavior(spark: SparkSession, data_dir: str, out_dir: str, *, batch: int) -> DataFrame:
+def merge_new_behavior(
+    spark: SparkSession, data_dir: str, out_dir: str, *, batch: int
+) -> DataFrame:
     """Merge a new batch of the log into the stored category counts and ratings, exactly once."""
     log_batch = read_table(spark, data_dir, "behavior_log")
     return merge_behavior_batch(log_batch, batch, Output(spark, out_dir))

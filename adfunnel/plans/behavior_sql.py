@@ -14,7 +14,8 @@ BRAND_RATINGS = f"SELECT user_id, brand_id, {RATING} AS rating FROM behavior_log
 
 COUNT_PERCENTILES = """
 WITH pairs AS (
-    SELECT 'cate' AS kind, btag, user_id, cate_id AS item_id, count(*) AS n FROM behavior_log GROUP BY ALL
+    SELECT 'cate' AS kind, btag, user_id, cate_id AS item_id, count(*) AS n
+    FROM behavior_log GROUP BY ALL
     UNION ALL
     SELECT 'brand', btag, user_id, brand_id, count(*) FROM behavior_log GROUP BY ALL)
 SELECT kind, btag, pct, count(*) AS n_pairs, count(*) FILTER (n > 20) AS n_over_cap,

@@ -71,7 +71,8 @@ def label_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ]
     schema = "feature string, label string, n_rows long, label_index int, serving_index int"
     table = Output(spark, out_dir).table("label_dictionary")
-    table.replace(small_frame(spark, rows, schema), info=FeatureLayout.from_counts(counted).to_info())
+    layout = FeatureLayout.from_counts(counted)
+    table.replace(small_frame(spark, rows, schema), info=layout.to_info())
     return table.read()
 
 
@@ -100,7 +101,8 @@ def sample_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = with_any_features(impressions, ads, profiles).withColumn("has_sample", F.lit(True))
     for table, key, flag in ((ads, "adgroup_id", "has_ad"), (profiles, "user_id", "has_profile")):
         unmatched = table.join(impressions.select(key).distinct(), key, "left_anti")
-        joined = joined.unionByName(unmatched.withColumn(flag, F.lit(True)), allowMissingColumns=True)
+        flagged = unmatched.withColumn(flag, F.lit(True))
+        joined = joined.unionByName(flagged, allowMissingColumns=True)
     flags = ["has_sample", "has_ad", "has_profile"]
     return joined.fillna(False, flags).select(
         *impressions.columns, "cate_id", "price", "cms_group_id", "age_level", *flags
@@ -126,7 +128,9 @@ def ctr_training_set(
     return table.read().select(vectors.columns)
 
 
-def training_drop_report(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CUTOFF) -> DataFrame:
+def training_drop_report(
+    spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CUTOFF
+) -> DataFrame:
     """Account for every impression that training drops, by split and reason, with its clicks."""
     screened = screen_impressions(*read_click_inputs(spark, data_dir))
     return screened.groupBy(data_split(cutoff), "reason").agg(
@@ -203,7 +207,8 @@ def train_serve_skew(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_C
     """Compare the numeric features in training, in testing and in serving, where gaps become -1."""
     impressions, ads, profiles = read_click_inputs(spark, data_dir)
     candidates = read_table(spark, data_dir, "recall_sets")
-    samples = training_samples(impressions, ads, profiles).withColumn("population", data_split(cutoff))
+    samples = training_samples(impressions, ads, profiles)
+    samples = samples.withColumn("population", data_split(cutoff))
     served = with_features(candidates, ads, profiles).withColumn("population", F.lit("serve"))
     rows = union_all(part.select("population", *NUMERIC_FEATURES) for part in (samples, served))
 

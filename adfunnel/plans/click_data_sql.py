@@ -14,7 +14,8 @@ _CLASS_LABEL = "coalesce(new_user_class_level, -1)::TEXT"
 
 _LABELS = f"""labels AS (
     SELECT feature, label, count(*) AS n_rows,
-           row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, label)::INT - 1 AS label_index
+           row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, label)::INT - 1
+               AS label_index
     FROM (SELECT 'pid' AS feature, pid AS label FROM raw_sample WHERE pid IS NOT NULL
           UNION ALL SELECT 'pvalue_level', {_PVALUE_LABEL} FROM user_profile
           UNION ALL SELECT 'new_user_class_level', {_CLASS_LABEL} FROM user_profile)
@@ -32,7 +33,8 @@ LABEL_DICTIONARY = f"""
 WITH {_LABELS}
 SELECT *, list_position(CASE feature WHEN 'pid' THEN ['430548_1007', '430549_1007']
                                      WHEN 'pvalue_level' THEN ['-1', '2', '1', '3']
-                                     ELSE ['-1', '2', '3', '4', '1'] END, label) - 1 AS serving_index
+                                     ELSE ['-1', '2', '3', '4', '1'] END, label) - 1
+           AS serving_index
 FROM labels
 """
 
@@ -44,7 +46,8 @@ FROM user_profile, dictionaries
 """
 
 OUTER_JOINED_SAMPLES = """
-SELECT coalesce(s.user_id, p.user_id) AS user_id, coalesce(s.adgroup_id, a.adgroup_id) AS adgroup_id,
+SELECT coalesce(s.user_id, p.user_id) AS user_id,
+       coalesce(s.adgroup_id, a.adgroup_id) AS adgroup_id,
        time_stamp, pid, clk, cate_id, price, cms_group_id, age_level,
        shown IS NOT NULL AS has_sample, a.adgroup_id IS NOT NULL AS has_ad,
        p.user_id IS NOT NULL AS has_profile
@@ -93,7 +96,8 @@ WHERE clk IN (0, 1) GROUP BY ALL
 
 def _earlier_rating(kind: str) -> str:
     return f"""(SELECT {RATING} FROM behavior_log b
-        WHERE b.user_id = s.user_id AND b.{kind}_id = a.{kind}_id AND b.time_stamp < s.time_stamp)"""
+        WHERE b.user_id = s.user_id AND b.{kind}_id = a.{kind}_id
+          AND b.time_stamp < s.time_stamp)"""
 
 
 EARLIER_RATINGS = f"""

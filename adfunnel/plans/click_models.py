@@ -34,7 +34,9 @@ def click_model_table(output: Output) -> VersionedTable:
     return output.table("ctr_model")
 
 
-def _samples(spark: SparkSession, data_dir: str, *ad_columns: str) -> tuple[DataFrame, FeatureLayout]:
+def _samples(
+    spark: SparkSession, data_dir: str, *ad_columns: str
+) -> tuple[DataFrame, FeatureLayout]:
     impressions, ads, profiles = read_click_inputs(spark, data_dir, *ad_columns)
     layout = FeatureLayout.fit(label_sources(impressions, profiles))
     return training_samples(impressions, ads, profiles), layout
@@ -69,7 +71,7 @@ def ctr_model_train(
     ).first()
     n_dropped = read_table(spark, data_dir, "raw_sample").count() - n_train - n_test
     output.report("ctr_model", n_train=n_train, n_test=n_test, n_dropped=n_dropped)
-    weights = zip(["intercept", *model.layout.slots], [model.intercept, *model.weights], strict=True)
+    weights = [("intercept", model.intercept), *zip(model.layout.slots, model.weights, strict=True)]
     rows = [(slot, name, n_train, weight) for slot, (name, weight) in enumerate(weights, start=-1)]
     return small_frame(spark, rows, "slot int, feature string, n_train long, weight double")
 
@@ -155,12 +157,15 @@ def run_experiments(cells: DataFrame, key: str, experiments: list[Experiment]) -
         )
         return summary, scored.where(experiment.test).withColumn(key, experiment.name)
 
-    summaries, tests = zip(*concurrently(cells.sparkSession, fit_and_score, experiments), strict=True)
+    results = concurrently(cells.sparkSession, fit_and_score, experiments)
+    summaries, tests = zip(*results, strict=True)
     quality = click_metrics(union_all(tests), [key]).select(key, F.col("auc").alias("test_auc"))
     return union_all(summaries).join(quality, key, "left")
 
 
-def ctr_rolling_backtest(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CUTOFF) -> DataFrame:
+def ctr_rolling_backtest(
+    spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CUTOFF
+) -> DataFrame:
     """Retrain the click model as of each of the last three days, and test it on the day after."""
     samples, layout = _samples(spark, data_dir)
     cutoffs = [cutoff - days * DAY for days in reversed(range(BACKTEST_DAYS))]

@@ -24,11 +24,18 @@ CALIBRATION_BANDS = 100
 MODELS_PER_PASS = 32
 
 
-def score_impressions(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def score_impressions(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Give every impression that has a feature vector its click probability."""
     model = ClickModel.in_service(spark, data_dir, model_dir)
     return with_vectors(*read_click_inputs(spark, data_dir), model.layout).select(
-        "user_id", "adgroup_id", "time_stamp", "pid", "clk", model.probability().alias("probability")
+        "user_id",
+        "adgroup_id",
+        "time_stamp",
+        "pid",
+        "clk",
+        model.probability().alias("probability"),
     )
 
 
@@ -38,7 +45,9 @@ def _test_rows(spark: SparkSession, data_dir: str, layout: FeatureLayout, cutoff
     return with_vectors(last_day.drop("time_stamp", "nonclk"), ads, profiles, layout)
 
 
-def ctr_holdout_metrics(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CUTOFF) -> DataFrame:
+def ctr_holdout_metrics(
+    spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CUTOFF
+) -> DataFrame:
     """Evaluate every saved click model on the held-out day by exact AUC and log loss."""
     registry = read_table(spark, data_dir, "ctr_models")
     cells = count_clicks(_test_rows(spark, data_dir, SERVING_LAYOUT, cutoff), FEATURES)
@@ -50,7 +59,8 @@ def ctr_holdout_metrics(spark: SparkSession, data_dir: str, *, cutoff: int = TES
         return click_metrics(per_model.withColumn("logit", logit), ["model_id"])
 
     passes = [evaluate(models) for models in batched(registry.toLocalIterator(), MODELS_PER_PASS)]
-    measured = registry.select("model_id").join(union_all(passes or [evaluate(())]), "model_id", "left")
+    metrics = union_all(passes or [evaluate(())])
+    measured = registry.select("model_id").join(metrics, "model_id", "left")
     return measured.fillna(0, ["n_rows", "n_clicks"])
 
 
@@ -60,7 +70,10 @@ def ctr_user_auc(
     """Measure how well the click model orders ads within each user, which serving depends on."""
     model = ClickModel.in_service(spark, data_dir, model_dir)
     rows = _test_rows(spark, data_dir, model.layout, cutoff).select(
-        "user_id", model.logit().alias("logit"), F.lit(1).alias("n_rows"), F.col("clk").alias("n_clicks")
+        "user_id",
+        model.logit().alias("logit"),
+        F.lit(1).alias("n_rows"),
+        F.col("clk").alias("n_clicks"),
     )
     return click_metrics(rows, ["user_id"]).select("user_id", "n_rows", "n_clicks", "auc")
 

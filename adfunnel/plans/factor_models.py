@@ -1,6 +1,7 @@
 """Jobs that fit, refresh and tune the latent factor models."""
 
 from dataclasses import asdict
+from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,9 @@ def model_path(output: Output, kind: ItemKind) -> str:
 def read_counts(spark: SparkSession, path: str, kind: ItemKind) -> DataFrame:
     """A count table as ``behavior_count_tables`` writes it, or any headed CSV of that shape."""
     table = VersionedTable(spark, path, "csv")
-    return table.read() if table.exists() else TableFiles(path, "csv", count_schema(kind)).read(spark)
+    if table.exists():
+        return table.read()
+    return TableFiles(path, "csv", count_schema(kind)).read(spark)
 
 
 def fit_and_save(
@@ -148,7 +151,7 @@ def cate_model_search(
     seed: int = DEFAULT_SEED,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Choose the category model's vector length and penalty by held-out error, and save the best."""
+    """Choose the category model's vector length and penalty by held-out error; save the best."""
     path = model_path(Output(spark, out_dir), CATEGORY)
     model_table(spark, path).check_writable(overwrite)
     held_out = F.pmod("user_id", HOLDOUT_FOLDS) == F.pmod("item_id", HOLDOUT_FOLDS)
@@ -169,13 +172,13 @@ def cate_model_search(
     def merit(settings: FitSettings) -> tuple:
         return trials[settings][1].test_rmse or 0.0, settings.n_factors, -settings.penalty
 
-    grid = [FitSettings(n, penalty, seed=seed) for n in SEARCH_FACTORS for penalty in SEARCH_PENALTIES]
+    grid = [FitSettings(*choice, seed=seed) for choice in product(SEARCH_FACTORS, SEARCH_PENALTIES)]
     trials = dict(zip(grid, concurrently(spark, try_out, grid), strict=True))
     best = min(grid, key=merit)
     trials[best][0].save(path, asdict(best), overwrite)
     return small_frame(
         spark,
-        [(tried.n_factors, tried.penalty, *errors, tried == best) for tried, (_, errors) in trials.items()],
+        [(tried.n_factors, tried.penalty, *trials[tried][1], tried == best) for tried in grid],
         "n_factors int, penalty double, n_train long, n_test long,"
         " train_rmse double, test_rmse double, is_best boolean",
     )
@@ -198,7 +201,7 @@ def user_fold_in(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     vector = F.coalesce(CATEGORY.vector_column, F.col("vec").cast(FACTORS))
     extended = stored.join(newcomers, "user_id", "full").withColumn(CATEGORY.vector_column, vector)
     output.publish("user_factors", extended.select(stored.columns))
-    slots = newcomers.select("user_id", "n_ratings", F.posexplode("vec").alias("slot", "factor_value"))
+    slots = newcomers.select("*", F.posexplode("vec").alias("slot", "factor_value"))
     return slots.select("user_id", "slot", "n_ratings", "factor_value")
 
 

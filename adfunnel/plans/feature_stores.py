@@ -43,7 +43,8 @@ def feature_store_load(spark: SparkSession, data_dir: str, out_dir: str | None =
         table.insert_absent(first_writes(store.writes(writes)))
 
     def content(store: FeatureStore) -> DataFrame:
-        decoded = store.table(output).read().select("*", document_numbers(F.col("doc"), store.fields))
+        numbers = document_numbers(F.col("doc"), store.fields)
+        decoded = store.table(output).read().select("*", numbers)
         values = F.array(*store.fields).cast("array<float>").alias("doc_values")
         name = F.lit(store.name).alias("store_name")
         return decoded.select(name, "entity_id", "write_id", "doc", values)
@@ -86,8 +87,10 @@ def merge_feature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("names", F.json_object_keys("doc"))
             .select("entity_id", "names", document_numbers(F.col("doc"), fields))
         )
-        present = [F.when(F.array_contains("names", name), F.coalesce(name, unknown)) for name in fields]
-        return decoded.select(F.col("entity_id").alias(store.key), F.array(present).alias(store.name))
+        present = [
+            F.when(F.array_contains("names", name), F.coalesce(name, unknown)) for name in fields
+        ]
+        return decoded.select("entity_id", F.array(present)).toDF(store.key, store.name)
 
     for store in STORES:
         candidates = lookup(candidates, values(store), store.key)

@@ -5,7 +5,8 @@ from adfunnel.plans.shared_sql import KEYED_WRITES, PRICE_WRITES, PROFILE_COLUMN
 _PROFILE_FIELDS = PROFILE_COLUMNS.split(", ")
 
 _NUMBERS = """numbers AS (
-    SELECT write_id, map(list(name), list(number)) AS numbers FROM write_fields GROUP BY write_id)"""
+    SELECT write_id, map(list(name), list(number)) AS numbers
+    FROM write_fields GROUP BY write_id)"""
 
 # Every column of the loaded stores but ``doc``, whose spelling is free.
 FIRST_DOCUMENT_VALUES = f"""
@@ -38,14 +39,16 @@ MERGED_DOCUMENTS = f"""
 WITH {KEYED_WRITES}, {_NUMBERS},
 documents AS (
     SELECT store_name, entity_id, coalesce(numbers, map()) AS numbers
-    FROM keyed_writes LEFT JOIN numbers USING (write_id) WHERE body IS NOT NULL QUALIFY {_IS_NEWEST}),
+    FROM keyed_writes LEFT JOIN numbers USING (write_id)
+    WHERE body IS NOT NULL QUALIFY {_IS_NEWEST}),
 records AS (
     SELECT user_id, adgroup_id, map_concat(u.numbers, a.numbers) AS merged
     FROM recall_sets
     JOIN documents u ON u.store_name = 'user_features' AND u.entity_id = user_id
     JOIN documents a ON a.store_name = 'ad_features' AND a.entity_id = adgroup_id)
 SELECT user_id, adgroup_id,
-       {", ".join(f"coalesce(merged['{name}'], -1) AS {name}" for name in ["price", *_PROFILE_FIELDS])}
+       coalesce(merged['price'], -1) AS price,
+       {", ".join(f"coalesce(merged['{name}'], -1) AS {name}" for name in _PROFILE_FIELDS)}
 FROM records
 """
 

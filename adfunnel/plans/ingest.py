@@ -39,7 +39,9 @@ def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, table: str)
     return ingest_lines(lines, table, Output(spark, out_dir))
 
 
-def ingest_behavior_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_behavior_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load delivered behaviour logs into a typed table, keeping and flagging damaged lines."""
     return _ingest(spark, data_dir, out_dir, "behavior_log")
 
@@ -117,7 +119,8 @@ def export_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     files = ledger.read()
     for run in range(collections.version() + 1, this_run + 1):
         documents = deliveries.to_documents(lines, files.where(F.col("run") == run))
-        collections.append(documents.select("doc", F.url_encode("collection_name").alias("collection")))
+        folder_name = F.url_encode("collection_name").alias("collection")
+        collections.append(documents.select("doc", folder_name))
     output.report("exported_files", **dict(files.groupBy("status").count().collect()))
 
     record = F.from_json("doc", "map<string, string>")
@@ -129,7 +132,9 @@ def export_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def column_family_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def column_family_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the four source tables by row key and column family, with three versions per cell."""
     output = Output(spark, out_dir)
 

@@ -16,7 +16,8 @@ def _value(position: int, sql_type: str) -> str:
     if sql_type == "TEXT":
         return f"nullif({field}, '')"
     if sql_type == "FLOAT":
-        return f"""CASE WHEN {field} SIMILAR TO ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'
+        decimal = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
+        return f"""CASE WHEN {field} SIMILAR TO '{decimal}'
             AND isfinite(TRY_CAST({field} AS FLOAT)) THEN TRY_CAST({field} AS FLOAT) END"""
     return integer_field(position, sql_type)
 
@@ -76,9 +77,11 @@ FROM compared GROUP BY delivery_id, file_name, header_fields
 
 MERGED_CATALOGUE = f"""
 WITH winners AS (
-    SELECT * EXCLUDE (line_no, damaged) FROM ({_typed_lines("ad_feature", _AD, "delivery_id, line_no,")})
+    SELECT * EXCLUDE (line_no, damaged)
+    FROM ({_typed_lines("ad_feature", _AD, "delivery_id, line_no,")})
     WHERE adgroup_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY adgroup_id ORDER BY delivery_id DESC, line_no DESC) = 1),
+    QUALIFY row_number()
+        OVER (PARTITION BY adgroup_id ORDER BY delivery_id DESC, line_no DESC) = 1),
 same AS (SELECT * EXCLUDE (delivery_id) FROM winners INTERSECT SELECT * FROM ad_feature)
 SELECT *, NULL::BIGINT AS delivery_id, 'unchanged' AS outcome
 FROM ad_feature WHERE adgroup_id NOT IN (SELECT adgroup_id FROM winners)
@@ -95,13 +98,15 @@ records AS (
     SELECT left(file_name, -4) AS collection_name, h.fields AS field_names,
            [nullif(d.fields[i], '') FOR i IN generate_series(1, len(h.fields))] AS field_values
     FROM data_lines d JOIN split_lines h USING (delivery_id, file_name)
-    WHERE h.line_no = 1 AND NOT list_contains(h.fields, '') AND list_unique(h.fields) = len(h.fields))
+    WHERE h.line_no = 1 AND NOT list_contains(h.fields, '')
+      AND list_unique(h.fields) = len(h.fields))
 SELECT *, to_json(map(field_names, field_values))::TEXT AS doc FROM records
 """
 
 
 def _cells(table: str, key: str, family: str, time: str, qualifiers: str) -> str:
-    targets = {"btag": "TEXT AS text_value", "pid": "TEXT AS text_value", "price": "FLOAT AS float_value"}
+    targets = dict.fromkeys(["btag", "pid"], "TEXT AS text_value")
+    targets["price"] = "FLOAT AS float_value"
     return " UNION ALL BY NAME ".join(
         f"""
         SELECT '{table}' AS table_name, {key} AS row_key, '{family}' AS family,

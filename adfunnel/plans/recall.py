@@ -178,7 +178,9 @@ def ad_recall_full_quota(
     )
 
 
-def candidate_set_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def candidate_set_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Unite category and brand recall with the stored sets, recording each candidate's sources."""
     sources = {"was_stored": read_table(spark, data_dir, "recall_sets")}
     for kind in ITEM_KINDS:

@@ -20,7 +20,9 @@ PAIR = ["user_id", "adgroup_id"]
 
 def score_user_ad_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the shown user and ad pairs with both factor models, dropping those neither knows."""
-    impressions, ads, users = read_tables(spark, data_dir, "raw_sample", "ad_feature", "user_factors")
+    impressions, ads, users = read_tables(
+        spark, data_dir, "raw_sample", "ad_feature", "user_factors"
+    )
     items = ads.select("adgroup_id", "cate_id", "brand_id")
     shown = lookup(impressions.select(PAIR).distinct(), items, "adgroup_id", origin=impressions)
     pairs = lookup(shown, users, "user_id", origin=impressions)

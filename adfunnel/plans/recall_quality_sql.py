@@ -17,7 +17,8 @@ ITEM_COVERAGE = " UNION ALL ".join(
 SELECT '{kind}' AS kind, item_id, coalesce(ads, 0) AS n_ads, coalesce(actions, 0) AS n_actions,
        vec IS NOT NULL AS in_model, vec IS NOT NULL AND ads IS NOT NULL AS recallable
 FROM (SELECT {kind}_id AS item_id, count(*) AS ads FROM ad_feature GROUP BY 1)
-FULL JOIN (SELECT {kind}_id AS item_id, count(*) AS actions FROM behavior_log GROUP BY 1) USING (item_id)
+FULL JOIN (SELECT {kind}_id AS item_id, count(*) AS actions FROM behavior_log GROUP BY 1)
+    USING (item_id)
 FULL JOIN (SELECT {kind}_id AS item_id, vec FROM {kind}_factors) USING (item_id)
 WHERE item_id IS NOT NULL
 """
@@ -38,7 +39,8 @@ GROUP BY user_id
 HIT_RATES = """
 WITH clicked AS (
     SELECT DISTINCT user_id, adgroup_id, user_id IN (SELECT user_id FROM recall_sets) AS has_set,
-           EXISTS (FROM recall_sets r WHERE r.user_id = s.user_id AND r.adgroup_id = s.adgroup_id) AS hit
+           EXISTS (FROM recall_sets r
+                   WHERE r.user_id = s.user_id AND r.adgroup_id = s.adgroup_id) AS hit
     FROM raw_sample s
     WHERE clk = 1 AND time_stamp > 1494604786 AND user_id IS NOT NULL AND adgroup_id IS NOT NULL)
 SELECT cate_id, count(*) AS n_clicked, count(*) FILTER (has_set) AS n_with_set,
@@ -57,8 +59,10 @@ users AS (
            coalesce(sum(1 / log2(cate_rank + 1)), 0) AS gain
     FROM relevant LEFT JOIN (FROM ranked_cate WHERE cate_rank <= 5) USING (user_id, cate_id)
     GROUP BY user_id)
-SELECT user_id, n_relevant, n_hits, n_hits / 5 AS precision_at_5, n_hits / n_relevant AS recall_at_5,
-       gain / list_sum([1 / log2(r + 1) FOR r IN generate_series(1, least(5, n_relevant))]) AS ndcg_at_5
+SELECT user_id, n_relevant, n_hits, n_hits / 5 AS precision_at_5,
+       n_hits / n_relevant AS recall_at_5,
+       gain / list_sum([1 / log2(r + 1) FOR r IN generate_series(1, least(5, n_relevant))])
+           AS ndcg_at_5
 FROM users
 """
 

@@ -43,7 +43,8 @@ pairs AS (
            list_inner_product(a.v, b.v) / (a.length * b.length) AS similarity
     FROM brands a JOIN brands b ON a.brand_id <> b.brand_id)
 SELECT brand_id,
-       row_number() OVER (PARTITION BY brand_id ORDER BY round(similarity, 9) DESC, neighbor_id)::INT
+       row_number() OVER (PARTITION BY brand_id
+                          ORDER BY round(similarity, 9) DESC, neighbor_id)::INT
            AS neighbor_rank,
        neighbor_id, similarity
 FROM pairs QUALIFY neighbor_rank <= 3
@@ -55,7 +56,8 @@ totals AS (
     SELECT cms_group_id, cate_id, sum(rating) AS total
     FROM cate_ratings JOIN user_profile USING (user_id)
     WHERE {_has_ads("cate")} GROUP BY ALL HAVING total > 0)
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY total DESC, cate_id)::INT AS cate_rank,
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY total DESC, cate_id)::INT AS cate_rank,
        cate_id, total::DOUBLE AS group_rating
 FROM user_profile p JOIN totals t ON p.cms_group_id IS NOT DISTINCT FROM t.cms_group_id
 WHERE user_id NOT IN (SELECT user_id FROM user_factors WHERE cate_vec IS NOT NULL)

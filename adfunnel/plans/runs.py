@@ -136,7 +136,8 @@ def recommend_end_to_end(
         update_stores(output, refresh)
 
     def answer_requests() -> None:
-        write_outcomes(stored_recommender(output).answer(normalize_requests(spark, data_dir)), output)
+        requests = normalize_requests(spark, data_dir)
+        write_outcomes(stored_recommender(output).answer(requests), output)
 
     branches = [
         lambda: _run_recall(run, CATEGORY, seed),

@@ -3,7 +3,8 @@
 from adfunnel.plans.shared_sql import HAS_SERVING_VECTOR, LEVELS_ARE_LISTED, LOGIT, SERVING_VECTOR
 
 NORMALIZED_REQUESTS = """
-SELECT request_id, user_id, placement AS pid, placement IN ('430548_1007', '430549_1007') AS pid_valid,
+SELECT request_id, user_id, placement AS pid,
+       placement IN ('430548_1007', '430549_1007') AS pid_valid,
        CASE WHEN wanted = '' THEN 10 WHEN too_many THEN 500
             WHEN wanted SIMILAR TO '[0-9]+' THEN TRY_CAST(wanted AS INT) END AS n,
        too_many AS n_capped
@@ -11,7 +12,8 @@ FROM (SELECT request_id, user_id,
              coalesce(pid, CASE trim(menu_text, ' ') WHEN '2' THEN '430549_1007'
                                 ELSE '430548_1007' END) AS placement,
              coalesce(trim(n_text, ' '), '') AS wanted,
-             wanted SIMILAR TO '[0-9]+' AND coalesce(TRY_CAST(wanted AS INT) > 500, true) AS too_many
+             wanted SIMILAR TO '[0-9]+' AND coalesce(TRY_CAST(wanted AS INT) > 500, true)
+                 AS too_many
       FROM ad_requests)
 """
 
@@ -44,7 +46,8 @@ WHERE reason IS NOT NULL
 CANDIDATE_VECTORS = f"""
 SELECT user_id, pid, adgroup_id, {SERVING_VECTOR} AS features
 FROM (SELECT DISTINCT user_id, pid FROM ({NORMALIZED_REQUESTS}))
-JOIN user_profile USING (user_id) JOIN recall_sets USING (user_id) JOIN ad_feature USING (adgroup_id)
+JOIN user_profile USING (user_id) JOIN recall_sets USING (user_id)
+JOIN ad_feature USING (adgroup_id)
 WHERE {HAS_SERVING_VECTOR}
 """
 

@@ -53,13 +53,16 @@ LOGIT = f"""(
 
 KEYED_WRITES = """keyed_writes AS (
     SELECT DISTINCT
-           CASE WHEN adgroup_id IS NOT NULL THEN 'ad_features' ELSE 'user_features' END AS store_name,
+           CASE WHEN adgroup_id IS NOT NULL THEN 'ad_features' ELSE 'user_features' END
+               AS store_name,
            coalesce(adgroup_id, user_id) AS entity_id, write_id, time_stamp, doc,
-           CASE WHEN json_valid(doc) THEN CASE WHEN json_type(doc) = 'OBJECT' THEN doc END END AS body
+           CASE WHEN json_valid(doc) THEN CASE WHEN json_type(doc) = 'OBJECT' THEN doc END END
+               AS body
     FROM feature_writes WHERE coalesce(adgroup_id, user_id) IS NOT NULL),
 write_fields AS (
     SELECT write_id, field.key AS name,
-           CASE WHEN field.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN field.value::DOUBLE END AS number
+           CASE WHEN field.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN field.value::DOUBLE END
+               AS number
     FROM keyed_writes, json_each(body) AS field
     QUALIFY field.id = max(field.id) OVER (PARTITION BY write_id, field.key))"""
 
@@ -91,5 +94,6 @@ def ranked_items(kind: str, eligible: str = "true") -> str:
     """Every user's score and rank of every eligible item ``f``."""
     return f"""ranked_{kind} AS (
     SELECT user_id, {kind}_id, list_inner_product({kind}_vec::DOUBLE[], vec::DOUBLE[]) AS score,
-           row_number() OVER (PARTITION BY user_id ORDER BY score DESC, {kind}_id)::INT AS {kind}_rank
+           row_number() OVER (PARTITION BY user_id ORDER BY score DESC, {kind}_id)::INT
+               AS {kind}_rank
     FROM user_factors u, {kind}_factors f WHERE {kind}_vec IS NOT NULL AND {eligible})"""

@@ -15,8 +15,8 @@ from adfunnel.streaming.runner import (
     computed_once,
     drop_copies,
     read_stream,
+    run_stream,
     single_write,
-    start_stream,
 )
 
 # A purchase is credited to clicks up to this long before it.
@@ -28,13 +28,13 @@ ATTRIBUTION_SLICE = 6 * HOUR
 def stream_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep action counts and ratings per user and category or brand current as behaviour arrives."""
+    """Keep action counts and ratings per user and category or brand current as actions arrive."""
     output = Output(spark, out_dir)
     table = output.keyed("live_ratings", "kind", "user_id", "item_id")
     log = read_stream(output, data_dir, "behavior_log").where(none_null("user_id"))
     ratings = with_rating(count_actions(per_item_kind(log, "user_id", "btag"), table.keys))
     upsert = single_write(table.upsert)
-    start_stream(ratings, upsert, output, "live_ratings", every, "update").awaitTermination()
+    run_stream(ratings, upsert, output, "live_ratings", every, "update")
     return table.read()
 
 
@@ -46,7 +46,8 @@ def _best_categories(ratings: DataFrame) -> DataFrame:
 
 def _merge_lists(lists: DataFrame) -> DataFrame:
     entries = lists.repartition("user_id").select("user_id", F.inline("best"))
-    return _best_categories(entries.groupBy("user_id", "cate_id").agg(F.max("rating").alias("rating")))
+    newest = entries.groupBy("user_id", "cate_id").agg(F.max("rating").alias("rating"))
+    return _best_categories(newest)
 
 
 def stream_top_categories(
@@ -70,7 +71,7 @@ def stream_top_categories(
         contenders = _best_categories(lookup(changed, advertised, "cate_id", "left_semi"))
         table.merge(contenders, _merge_lists, batch)
 
-    start_stream(ratings, refresh, output, "live_top_categories", every, "update").awaitTermination()
+    run_stream(ratings, refresh, output, "live_top_categories", every, "update")
     return table.read().select("user_id", "cate_ids")
 
 
@@ -104,7 +105,7 @@ def stream_click_purchases(
         "user_id", "adgroup_id", "click_time", "buy_time", "cate_id"
     )
     append = single_write(table.append)
-    start_stream(matches, append, output, "click_purchases", every).awaitTermination()
+    run_stream(matches, append, output, "click_purchases", every)
     return table.read()
 
 

@@ -14,7 +14,7 @@ from adfunnel.operators.skew import needed_by
 from adfunnel.plans.serving import load_recommender
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached, materialize
-from adfunnel.streaming.runner import read_stream, start_stream
+from adfunnel.streaming.runner import read_stream, run_stream, start_stream
 
 
 def serve_request_stream(
@@ -43,7 +43,7 @@ def serve_request_stream(
             rejections.append(ranking.rejections(outcomes), batch)
 
     stream = normalize(read_stream(output, data_dir, "ad_requests"))
-    start_stream(stream, serve, output, "stream_answers", every).awaitTermination()
+    run_stream(stream, serve, output, "stream_answers", every)
     return answers.read()
 
 

@@ -21,7 +21,7 @@ from adfunnel.session import small_frame
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached
 from adfunnel.sources.tables import read_tables
-from adfunnel.streaming.runner import computed_once, drop_copies, read_stream, start_stream
+from adfunnel.streaming.runner import computed_once, drop_copies, read_stream, run_stream
 
 IMPRESSION = ["user_id", "adgroup_id", "time_stamp", "pid", "clk"]
 
@@ -75,7 +75,7 @@ def stream_placement_ctr(
         )
         table.merge(hours, add_up, batch)
 
-    start_stream(stream.select(IMPRESSION), count, output, "placement_ctr", every).awaitTermination()
+    run_stream(stream.select(IMPRESSION), count, output, "placement_ctr", every)
     return table.read()
 
 
@@ -101,10 +101,11 @@ def stream_training_rows(
         is_kept = F.col("reason") == KEPT
         with cached(screen_impressions(impressions, *features.of(impressions))) as screened:
             kept = screened.where(is_kept).fillna(MISSING, list(PROFILE_LEVELS))
-            complete.append(kept.select(*IMPRESSION, "price", *PROFILE_FIELDS, data_split(cutoff)), batch)
+            rows = kept.select(*IMPRESSION, "price", *PROFILE_FIELDS, data_split(cutoff))
+            complete.append(rows, batch)
             incomplete.append(screened.where(~is_kept).select(*IMPRESSION, "reason"), batch)
 
-    start_stream(stream, append, output, "training_rows", every).awaitTermination()
+    run_stream(stream, append, output, "training_rows", every)
     return complete.read()
 
 
@@ -147,7 +148,7 @@ def stream_ctr_learning(
         publish(online.starting_from(ClickModel.in_service(spark, data_dir, model_dir)), None)
     stream = read_stream(output, data_dir, "raw_sample").where(has_label())
     stream = stream.select("user_id", "adgroup_id", "pid", "clk")
-    start_stream(stream, learn, output, "learned_ctr_models", every).awaitTermination()
+    run_stream(stream, learn, output, "learned_ctr_models", every)
     return versions.read()
 
 

@@ -16,7 +16,7 @@ from adfunnel.session import concurrently
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
 from adfunnel.sources.schemas import DELIVERED_TABLES, SCHEMAS
-from adfunnel.streaming.runner import computed_once, drop_copies, read_stream, start_stream
+from adfunnel.streaming.runner import computed_once, drop_copies, read_stream, run_stream
 
 
 def stream_landing_ingest(
@@ -40,10 +40,11 @@ def stream_landing_ingest(
 
     def ids_of(name: str) -> DataFrame:
         first_column = F.col(SCHEMAS[name].names[0]).alias("id")
-        return tables[name].read().select(F.lit(name).alias("table_name"), "delivery_id", first_column)
+        table_name = F.lit(name).alias("table_name")
+        return tables[name].read().select(table_name, "delivery_id", first_column)
 
     stream = read_stream(output, data_dir, "landing_lines")
-    start_stream(stream, load, output, "delivered", every).awaitTermination()
+    run_stream(stream, load, output, "delivered", every)
     return (
         union_all(map(ids_of, tables))
         .groupBy("table_name", "delivery_id")
@@ -58,7 +59,9 @@ def stream_landing_ingest(
 def _spans(writes: DataFrame) -> DataFrame:
     """Per key, the first and last of all its writes, and their number."""
     return writes.groupBy("entity_id").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_writes").alias("n_writes")
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("n_writes").alias("n_writes"),
     )
 
 
@@ -82,7 +85,7 @@ def stream_feature_store(
         history.table("keyless_writes").append(keyless(writes), batch)
 
     stream = drop_copies(read_stream(output, data_dir, "feature_writes"), ["write_id"])
-    start_stream(stream, apply_writes, output, "write_history", every).awaitTermination()
+    run_stream(stream, apply_writes, output, "write_history", every)
     return read_stores(history).selectExpr(
         "store_name",
         "entity_id",

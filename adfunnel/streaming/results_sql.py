@@ -28,7 +28,8 @@ FROM cate_ratings WHERE rating > 0 AND cate_id IN (SELECT cate_id FROM ad_featur
 """
 
 CLICK_PURCHASES = """
-SELECT DISTINCT s.user_id, adgroup_id, s.time_stamp AS click_time, b.time_stamp AS buy_time, a.cate_id
+SELECT DISTINCT s.user_id, adgroup_id, s.time_stamp AS click_time,
+                b.time_stamp AS buy_time, a.cate_id
 FROM raw_sample s JOIN ad_feature a USING (adgroup_id)
 JOIN behavior_log b ON b.user_id = s.user_id AND b.cate_id = a.cate_id
 WHERE clk = 1 AND btag = 'buy' AND b.time_stamp::HUGEINT - s.time_stamp BETWEEN 0 AND 86400

@@ -51,7 +51,8 @@ def read_stream(output: Output, data_dir: str, name: str) -> DataFrame:
     n_files = len(backlog.inputFiles())
     per_batch = min(math.ceil(n_files / n_batches), (n_files - 1) // (n_batches - 1))
     pace = {"maxFilesPerTrigger": max(1, per_batch)} if n_files else {}
-    return spark.readStream.load(table.path, table.file_format, table.schema, **table.options, **pace)
+    reader = spark.readStream.options(**table.options, **pace)
+    return reader.load(table.path, table.file_format, table.schema)
 
 
 def _cut_into_files(output: Output, table: TableFiles, name: str) -> TableFiles:
@@ -101,6 +102,22 @@ def start_stream(
         return writer.start(checkpointLocation=output.path(f"checkpoints/{name}"))
 
 
+def run_stream(
+    stream: DataFrame,
+    apply_batch: BatchAction,
+    output: Output,
+    name: str,
+    every: str | None = None,
+    mode: str = "append",
+) -> None:
+    """``start_stream``, and wait for its end. An interrupted wait stops the stream too."""
+    query = start_stream(stream, apply_batch, output, name, every, mode)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def single_write(write: Callable[[DataFrame, int], bool]) -> BatchAction:
     """For a table write that reads the batch once, or not at all if it has been applied before."""
 

@@ -10,7 +10,8 @@ from tests.support import sql_frame
 
 def ratings(data_dir: str, kind: str = "cate") -> pd.DataFrame:
     columns = f"user_id, {kind}_id AS item_id, rating::DOUBLE AS rating"
-    return sql_frame(data_dir, f"WITH {shared_sql.ratings(kind)} SELECT {columns} FROM {kind}_ratings")
+    statement = f"WITH {shared_sql.ratings(kind)} SELECT {columns} FROM {kind}_ratings"
+    return sql_frame(data_dir, statement)
 
 
 def solve_side(

@@ -90,13 +90,15 @@ def test_backtest_retrains_as_of_each_day(spark, medium_data):
 
 
 def test_affinity_variant_adds_earlier_ratings(spark, medium_data):
-    results = {row.variant: row for row in click_models.ctr_model_with_affinity(spark, medium_data).collect()}
+    variants = click_models.ctr_model_with_affinity(spark, medium_data).collect()
+    results = {row.variant: row for row in variants}
     rows, features = by_hand.samples(medium_data)
     train = rows.time_stamp <= TEST_CUTOFF
     assert_matches_converged_fit(results["base"], rows, features, train, ~train)
     for item in ("cate_id", "brand_id"):
         earlier = f"""SELECT user_id, {item}, {RATING} AS rating FROM behavior_log
-            WHERE time_stamp < 1494000000 AND user_id IS NOT NULL AND {item} IS NOT NULL GROUP BY 1, 2"""
+            WHERE time_stamp < 1494000000 AND user_id IS NOT NULL AND {item} IS NOT NULL
+                GROUP BY 1, 2"""
         features[item] = rows.merge(sql_frame(medium_data, earlier), how="left").rating.fillna(0)
     assert_matches_converged_fit(results["affinity"], rows, features, train, ~train)
 
@@ -118,7 +120,8 @@ def test_the_label_order_is_saved_with_dictionaries_and_training_sets(spark, awk
     vectors = click_data.ctr_training_set(spark, awkward_data, output.folder)
     layout = FeatureLayout.load(spark, output.path("label_dictionary"))
     assert layout == FeatureLayout.load(spark, output.path("click_samples"))
-    assert layout.labels == dict(labels.sort_values("label_index").groupby("feature").label.agg(tuple))
+    in_order = labels.sort_values("label_index").groupby("feature").label.agg(tuple)
+    assert layout.labels == dict(in_order)
     assert len(vectors.first().features) == len(layout.slots) == 7 + len(labels)
 
 
@@ -155,5 +158,6 @@ def test_a_model_saved_by_mllib_predicts_as_in_mllib(spark, small_data, tmp_path
     fitted = LogisticRegression(labelCol="clk", maxIter=3).fit(rows)
     fitted.save(str(tmp_path / "model"))
     ours = ClickModel.load(spark, str(tmp_path / "model")).probability()
-    both = np.array(fitted.transform(rows).select(ours, vector_to_array("probability")[1]).collect())
+    theirs = vector_to_array("probability")[1]
+    both = np.array(fitted.transform(rows).select(ours, theirs).collect())
     assert np.allclose(both[:, 0], both[:, 1], rtol=1e-12)

@@ -54,7 +54,8 @@ def test_iterations_equal_one_regression_per_vector(spark, awkward_data, implici
 def test_training_converges_and_beats_the_mean(spark, small_data, kind):
     fitted = getattr(factor_models, f"{kind}_model_train")(spark, small_data)
     users, items = (
-        vectors(fitted.where(fitted.side == side), "entity_id", "factors") for side in ("user", "item")
+        vectors(fitted.where(fitted.side == side), "entity_id", "factors")
+        for side in ("user", "item")
     )
     rated = by_hand.ratings(small_data, kind)
     assert (users.keys(), items.keys()) == (set(rated.user_id), set(rated.item_id))
@@ -66,7 +67,9 @@ def test_training_converges_and_beats_the_mean(spark, small_data, kind):
 
 def test_a_seed_repeats_a_fit_also_from_stored_counts(spark, awkward_data, output):
     def item_vectors(**options) -> dict:
-        fitted = factor_models.cate_model_train(spark, awkward_data, output.folder, seed=3, **options)
+        fitted = factor_models.cate_model_train(
+            spark, awkward_data, output.folder, seed=3, **options
+        )
         return vectors(fitted.where("side = 'item'"), "entity_id", "factors")
 
     from_log = item_vectors()
@@ -77,8 +80,10 @@ def test_a_seed_repeats_a_fit_also_from_stored_counts(spark, awkward_data, outpu
     assert_same_vectors(item_vectors(overwrite=True, **folders), from_log, 1e-5)
     assert output.table("elsewhere").manifest().info["iterations_done"] == 5
 
-    pairs = "SELECT DISTINCT user_id, cate_id FROM behavior_log WHERE user_id IS NULL OR cate_id IS NULL"
-    assert output.last_report("cate_model")["n_pairs_without_id"] == len(sql_frame(awkward_data, pairs))
+    pairs = """SELECT DISTINCT user_id, cate_id FROM behavior_log
+        WHERE user_id IS NULL OR cate_id IS NULL"""
+    reported = output.last_report("cate_model")["n_pairs_without_id"]
+    assert reported == len(sql_frame(awkward_data, pairs))
     lists = top_categories_store(spark, awkward_data, model_dir=output.path("cate_model"))
     assert lists.count() == by_hand.ratings(awkward_data).user_id.nunique()
 
@@ -103,7 +108,9 @@ def test_warm_start_resumes_from_its_checkpoint(
 
 def test_a_checkpoint_of_other_ratings_is_not_resumed(spark, tmp_path):
     def fit(rating: float, checkpoint: str) -> dict:
-        ratings = spark.range(6).selectExpr("id AS user_id", "id % 2 AS item_id", f"{rating}D AS rating")
+        ratings = spark.range(6).selectExpr(
+            "id AS user_id", "id % 2 AS item_id", f"{rating}D AS rating"
+        )
         settings = FitSettings(n_factors=2, iterations=6)
         model = FactorTrainer(ratings).fit(settings, checkpoint_dir=str(tmp_path / checkpoint))
         return vectors(model.items, "item_id")

@@ -58,7 +58,8 @@ def test_the_newest_write_wins_however_the_writes_are_batched(spark, awkward_dat
     writes = read_table(spark, awkward_data, "feature_writes")
     for batch in ("write_id >= 250", "write_id < 100", "write_id BETWEEN 50 AND 300"):
         upsert_writes(writes.where(batch), output)
-    assert_same_table(read_stores(output), run_sql(awkward_data, feature_stores_sql.NEWEST_DOCUMENTS))
+    expected = run_sql(awkward_data, feature_stores_sql.NEWEST_DOCUMENTS)
+    assert_same_table(read_stores(output), expected)
 
 
 def test_writes_without_a_key_are_set_aside(spark, awkward_data, output):

@@ -15,7 +15,8 @@ def delivery(number: int, file_name: str, *texts: str) -> list[tuple]:
 
 
 def test_a_folder_of_files_loads_with_damaged_lines_flagged(spark, tmp_path, output):
-    lines = ["a,b,c,d,e,f", '1,NULL,"3",,5, 2.5e1 ', '2,null,3,4,5,"1,299"', "   ", "3, 2,3", "4,2,3,4,5,6,7"]
+    lines = ["a,b,c,d,e,f", '1,NULL,"3",,5, 2.5e1 ', '2,null,3,4,5,"1,299"', "   ", "3, 2,3"]
+    lines.append("4,2,3,4,5,6,7")
     (tmp_path / "in" / "1").mkdir(parents=True)
     (tmp_path / "in" / "1" / "ad_feature.csv").write_text("\r\n".join(lines))
     (tmp_path / "in" / "1" / "raw_sample.csv").write_text("a\n9\n")
@@ -73,11 +74,14 @@ def test_catalogue_merge_is_atomic_and_repeatable(spark, tmp_path, output, stop_
     data = write_tables(
         tmp_path,
         ad_feature=[(1, 1, 1, 1, None, 0.1), (2, 2, 2, 2, 2, 2.0), (3, 3, 3, 3, 3, 3.0)],
-        landing_lines=delivery(2, "ad_feature.csv", "h", "2,9", "1,1,1,1,NULL,0.1", "x,1", "4,,,,,4")
-        + delivery(1, "ad_feature.csv", "h", "", "", "2,8"),
+        landing_lines=[
+            *delivery(2, "ad_feature.csv", "h", "2,9", "1,1,1,1,NULL,0.1", "x,1", "4,,,,,4"),
+            *delivery(1, "ad_feature.csv", "h", "", "", "2,8"),
+        ],
     )
     merged = ingest.ad_catalog_merge(spark, data, output.folder)
-    assert rows_of(merged.select("adgroup_id", "cate_id", "campaign_id", "delivery_id", "outcome")) == [
+    changes = merged.select("adgroup_id", "cate_id", "campaign_id", "delivery_id", "outcome")
+    assert rows_of(changes) == [
         (1, 1, 1, 2, "unchanged"),
         (2, 9, None, 2, "updated"),
         (3, 3, 3, None, "unchanged"),

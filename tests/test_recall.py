@@ -25,10 +25,13 @@ def best_pools(data_dir: str, kind: str):
     return sql_frame(
         data_dir,
         f"""WITH {ranked}
-        SELECT user_id, {kind}_rank, {kind}_id, score AS true_score, pool, coalesce(held, []) AS held
+        SELECT user_id, {kind}_rank, {kind}_id, score AS true_score, pool,
+               coalesce(held, []) AS held
         FROM ranked_{kind}
-        JOIN (SELECT {kind}_id, list(adgroup_id) AS pool FROM ad_feature GROUP BY 1) USING ({kind}_id)
-        LEFT JOIN (SELECT user_id, list(adgroup_id) AS held FROM recall_sets GROUP BY 1) USING (user_id)
+        JOIN (SELECT {kind}_id, list(adgroup_id) AS pool FROM ad_feature GROUP BY 1)
+            USING ({kind}_id)
+        LEFT JOIN (SELECT user_id, list(adgroup_id) AS held FROM recall_sets GROUP BY 1)
+            USING (user_id)
         WHERE {kind}_rank <= 10 ORDER BY user_id, {kind}_rank""",
     )
 
@@ -55,7 +58,8 @@ def test_draws_walk_the_best_pools_and_join_the_stored_sets(spark, medium_data,
     assert len(rows) == len(expected) == drawn.count()
     for row in rows.itertuples():
         assert list(row.adgroup_ids) == sorted(set(row.adgroup_ids) & set(row.pool))
-        assert (row.pool_size, row.n_new) == (len(row.pool), len(set(row.adgroup_ids) - set(row.held)))
+        assert row.pool_size == len(row.pool)
+        assert row.n_new == len(set(row.adgroup_ids) - set(row.held))
     lengths = rows.adgroup_ids.map(len)
     assert (rows.n_draws == 500 - (lengths.groupby(rows.user_id).cumsum() - lengths)).all()
     assert (lengths <= rows.n_draws).all()
@@ -73,7 +77,8 @@ def test_a_seed_fixes_the_store_whatever_the_row_order_or_stops(
 ):
     first = recall.ad_recall_by_category(spark, awkward_data, output.folder, seed=1)
     members = rows_of(recall.candidate_store(output).read())
-    reordered = write_tables(tmp_path, **{name: rows[::-1] for name, rows in awkward_tables().items()})
+    backwards = {name: rows[::-1] for name, rows in awkward_tables().items()}
+    reordered = write_tables(tmp_path, **backwards)
     stop_before_commit("candidates", 2)
     with pytest.raises(Stop):
         recall.ad_recall_by_category(spark, reordered, output.folder, seed=2)

@@ -49,7 +49,8 @@ def test_end_to_end_serves_every_servable_request(spark, awkward_data, output, s
     with pytest.raises(Stop):
         runs.recommend_end_to_end(spark, awkward_data, output.folder)
     answers = runs.recommend_end_to_end(spark, awkward_data, output.folder)
-    for finished_before in ("cate_model", "candidates", "ctr_model", "ad_features", "user_features"):
+    stores = ("candidates", "ad_features", "user_features")
+    for finished_before in ("cate_model", "ctr_model", *stores):
         assert output.table(finished_before).version() == 1
 
     servable = sql_frame(
@@ -61,7 +62,8 @@ def test_end_to_end_serves_every_servable_request(spark, awkward_data, output, s
     set_sizes = candidate_store(output).read().toPandas().user_id.value_counts()
     lengths = np.minimum(servable.n, servable.user_id.map(set_sizes))
     model = ClickModel.load(spark, output.path("ctr_model"))
-    rescored = with_features(answers, *read_tables(spark, awkward_data, "ad_feature", "user_profile"))
+    ads, profiles = read_tables(spark, awkward_data, "ad_feature", "user_profile")
+    rescored = with_features(answers, ads, profiles)
     rows = rescored.withColumn("rescored", model.probability()).toPandas().sort_values("ad_rank")
     assert dict(rows.groupby("request_id").adgroup_id.nunique()) == dict(lengths[lengths > 0])
     assert len(rows) == answers.count() == lengths.sum()

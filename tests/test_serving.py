@@ -75,7 +75,8 @@ def test_ranking_keeps_rejections_and_candidates_without_features(spark, awkward
     assert_same_table(output.table("rejected_requests").read(), rejected)
     unknown = """FROM recall_sets WHERE adgroup_id NOT IN (SELECT adgroup_id FROM ad_feature)
         AND user_id IN (SELECT user_id FROM ad_requests)"""
-    assert_same_table(output.table("candidates_without_features").read(), run_sql(awkward_data, unknown))
+    reported = output.table("candidates_without_features").read()
+    assert_same_table(reported, run_sql(awkward_data, unknown))
 
 
 def test_precomputed_lists_are_replaced_whole(spark, shop, tmp_path, output):

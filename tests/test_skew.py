@@ -73,7 +73,8 @@ def test_rows_are_numbered_across_buckets(spark):
 
 def test_as_of_join_carries_values_across_periods(spark):
     events = [(1, time) for time in (-11, -10, 9, 10, 10, 55, 99, None)] + [(2, 50), (None, 50)]
-    changes = [(1, -10, "a"), (1, 10, "b"), (1, 10, "c"), (1, 56, "d"), (1, None, "x"), (None, 0, "y")]
+    changes = [(1, -10, "a"), (1, 10, "b"), (1, 10, "c"), (1, 56, "d")]
+    changes += [(1, None, "x"), (None, 0, "y")]
     joined = as_of_join(
         small_frame(spark, events, "key long, time_stamp long"),
         small_frame(spark, changes, "key long, time_stamp long, value string"),

@@ -24,7 +24,10 @@ JOBS = {
     impressions.stream_placement_ctr: (results_sql.HOURLY_CLICKS, "placement_ctr"),
     impressions.stream_training_rows: (results_sql.DISTINCT_TRAINING_ROWS, "incomplete_rows"),
     loading.stream_landing_ingest: (results_sql.LOADED_ROWS, "unknown_lines"),
-    loading.stream_feature_store: (results_sql.FIRST_AND_LAST_DOCUMENTS, "write_history/keyless_writes"),
+    loading.stream_feature_store: (
+        results_sql.FIRST_AND_LAST_DOCUMENTS,
+        "write_history/keyless_writes",
+    ),
     answering.serve_request_stream: (results_sql.ANSWER_LISTS, "stream_rejections"),
 }
 
@@ -78,7 +81,9 @@ def test_clicks_and_purchases_match_whichever_arrives_first(spark, tmp_path, out
         return rows_of(matches.select("user_id", "click_time", "buy_time"))
 
     assert deliver("first.parquet", [(1, -5)], [(2, DAY), (3, 10**9)]) == []
-    late = deliver("late.parquet", [(1, -5), (2, 0), (2, -1)], [(1, -6), (1, -5), (1, DAY - 4), (2, DAY)])
+    late = deliver(
+        "late.parquet", [(1, -5), (2, 0), (2, -1)], [(1, -6), (1, -5), (1, DAY - 4), (2, DAY)]
+    )
     assert late == [(1, -5, -5), (2, 0, DAY)]
 
 
@@ -115,7 +120,8 @@ def test_a_running_server_switches_releases_between_requests(spark, tmp_path, ou
         server.stop()
 
     outcomes = answering.serve_live_requests(spark, str(data), output.folder)
-    assert rows_of(outcomes.select("request_id", "release", "model_id", "adgroup_ids", "reason")) == [
+    served = outcomes.select("request_id", "release", "model_id", "adgroup_ids", "reason")
+    assert rows_of(served) == [
         (1, 1, 10, [1, 2], None),
         (2, 2, 11, [1, 3, 2], None),
         (3, 2, 11, None, "unknown_user"),
@@ -124,7 +130,9 @@ def test_a_running_server_switches_releases_between_requests(spark, tmp_path, ou
     assert probabilities == pytest.approx(by_hand.probability(np.array([9.0, 3.0, 2.0])))
 
 
-def test_online_learning_finds_planted_weights_and_resumes(spark, tmp_path, output, stop_before_commit):
+def test_online_learning_finds_planted_weights_and_resumes(
+    spark, tmp_path, output, stop_before_commit
+):
     chance = np.random.default_rng(0)
     prices = np.append(np.arange(0.0, 200, 5), 99999)
     ads, places = chance.integers(len(prices), size=30_000), chance.integers(2, size=30_000)
@@ -142,7 +150,8 @@ def test_online_learning_finds_planted_weights_and_resumes(spark, tmp_path, outp
     stop_before_commit("learned_ctr_models", 3)
     with pytest.raises(StreamingQueryException, match="stopped at"):
         impressions.stream_ctr_learning(spark, data, output.folder)
-    versions = impressions.stream_ctr_learning(spark, data, output.folder).orderBy("model_id").collect()
+    published = impressions.stream_ctr_learning(spark, data, output.folder)
+    versions = published.orderBy("model_id").collect()
     assert [version.model_id for version in versions] == [4, 5, 6, 7]
     assert sum(version.n_rows for version in versions) == 30_000
     assert all(version.log_loss_after <= version.log_loss_before for version in versions[1:])

@@ -21,7 +21,9 @@ def pairs(spark):
 
 
 def test_csv_binds_by_position_and_nulls_fields_that_do_not_fit(spark, tmp_path):
-    (tmp_path / "ad_feature.csv").write_text("a,b,c,d,e,f\n1,2,NULL,4.5,5000000000,3.5\n2,,3,4,5,abc\n")
+    (tmp_path / "ad_feature.csv").write_text(
+        "a,b,c,d,e,f\n1,2,NULL,4.5,5000000000,3.5\n2,,3,4,5,abc\n"
+    )
     check_tables(spark, str(tmp_path), "ad_feature")
     assert rows_of(read_table(spark, str(tmp_path), "ad_feature")) == [
         (1, 2, None, None, 5_000_000_000, 3.5),
@@ -41,7 +43,9 @@ def test_schema_check_names_every_problem(spark, tmp_path):
 
 def test_narrow_ids_are_widened(spark, tmp_path):
     narrow = pa.array([7], pa.int32())
-    pq.write_table(pa.table({"user_id": narrow, "adgroup_id": narrow}), tmp_path / "recall_sets.parquet")
+    pq.write_table(
+        pa.table({"user_id": narrow, "adgroup_id": narrow}), tmp_path / "recall_sets.parquet"
+    )
     check_tables(spark, str(tmp_path), "recall_sets")
     assert rows_of(read_table(spark, str(tmp_path), "recall_sets")) == [(7, 7)]
 
