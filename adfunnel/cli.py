@@ -42,6 +42,28 @@ JOB_MODULES = (
     answering,
 )
 
+OPTION_HELP = {
+    "data_dir": "folder of input tables; with several, as in run,data, the first to have one wins",
+    "out_dir": "folder for the job's tables, reports and checkpoints",
+    "model_dir": "a saved model to use in place of the one in the input tables",
+    "counts_dir": "a table of action counts to use in place of the log",
+    "checkpoint_dir": "where the fit keeps its progress; next to the model if not given",
+    "overwrite": "replace what an earlier run saved",
+    "seed": "fixes every random choice",
+    "n_factors": "length of the vectors",
+    "penalty": "strength of the penalty on squared weights",
+    "cutoff": "the last epoch second before the test day",
+    "history_end": "only actions before this epoch second are rated",
+    "batch": "number of this batch of the log; a number is applied only once",
+    "share": "the share of all rows from which an id counts as heavy",
+    "strict": "fail on an invalid request",
+    "user_id": "the user to recommend ads to",
+    "pid": "the placement",
+    "n": "the number of ads wanted",
+    "every": "keep running and look for new files this often, as in '30 seconds'",
+    "half_life": "the number of later impressions after which an impression counts half",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name, as the modules list them in ``JOBS``."""
@@ -64,13 +86,14 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option = "--" + parameter.name.replace("_", "-")
     value_type = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+    text, default = OPTION_HELP[parameter.name], parameter.default
     if value_type is bool:
-        command.add_argument(option, action="store_true")
-    elif parameter.default is parameter.empty:
-        command.add_argument(option, type=value_type, required=True)
+        command.add_argument(option, action="store_true", help=text)
+    elif default is parameter.empty:
+        command.add_argument(option, type=value_type, required=True, help=text)
     else:
-        note = None if parameter.default is None else f"default: {parameter.default}"
-        command.add_argument(option, type=value_type, default=parameter.default, help=note)
+        text += "" if default is None else f" (default: {default})"
+        command.add_argument(option, type=value_type, default=default, help=text)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

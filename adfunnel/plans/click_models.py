@@ -56,6 +56,7 @@ def ctr_model_train(
     out_dir: str | None = None,
     *,
     cutoff: int = TEST_CUTOFF,
+    penalty: float = 0.0,
     overwrite: bool = False,
 ) -> DataFrame:
     """Fit the logistic click model on all but the last day and save it. One row per weight."""
@@ -64,7 +65,8 @@ def ctr_model_train(
     table.check_writable(overwrite)
     samples, layout = _samples(spark, data_dir)
     cells, in_training = _cells(samples, layout, data_split(cutoff)), F.col("data_split") == "train"
-    model = fit_click_model(cells.where(in_training), layout).save(table, overwrite, cutoff=cutoff)
+    model = fit_click_model(cells.where(in_training), layout, penalty)
+    model = model.save(table, overwrite, cutoff=cutoff, penalty=penalty)
 
     n_train, n_test = cells.agg(
         _sum_where("n_rows", in_training), _sum_where("n_rows", ~in_training)

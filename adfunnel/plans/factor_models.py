@@ -58,7 +58,7 @@ def train_factor_model(
     data_dir: str,
     output: Output,
     kind: ItemKind,
-    seed: int,
+    settings: FitSettings,
     counts_dir: str | None,
     checkpoint_dir: str | None,
     overwrite: bool,
@@ -70,7 +70,7 @@ def train_factor_model(
     else:
         counts = count_actions(read_table(spark, data_dir, "behavior_log"), pair)
     ratings, path = rate_counts(counts, kind), model_path(output, kind)
-    model = fit_and_save(ratings, FitSettings(seed=seed), path, overwrite, checkpoint_dir)
+    model = fit_and_save(ratings, settings, path, overwrite, checkpoint_dir)
     output.report(f"{kind.name}_model", n_pairs_without_id=counts.where(~none_null(*pair)).count())
     return model.rows().withColumn("factors", F.col("vec").cast(FACTORS)).drop("vec")
 
@@ -80,15 +80,17 @@ def cate_model_train(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    n_factors: int = FitSettings.n_factors,
+    penalty: float = FitSettings.penalty,
     seed: int = DEFAULT_SEED,
     counts_dir: str | None = None,
     checkpoint_dir: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Rate each user's interest in categories, then fit and save the factor model."""
-    output = Output(spark, out_dir)
+    output, settings = Output(spark, out_dir), FitSettings(n_factors, penalty, seed=seed)
     return train_factor_model(
-        spark, data_dir, output, CATEGORY, seed, counts_dir, checkpoint_dir, overwrite
+        spark, data_dir, output, CATEGORY, settings, counts_dir, checkpoint_dir, overwrite
     )
 
 
@@ -97,15 +99,17 @@ def brand_model_train(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    n_factors: int = FitSettings.n_factors,
+    penalty: float = FitSettings.penalty,
     seed: int = DEFAULT_SEED,
     counts_dir: str | None = None,
     checkpoint_dir: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Rate each user's interest in brands, then fit and save the factor model."""
-    output = Output(spark, out_dir)
+    output, settings = Output(spark, out_dir), FitSettings(n_factors, penalty, seed=seed)
     return train_factor_model(
-        spark, data_dir, output, BRAND, seed, counts_dir, checkpoint_dir, overwrite
+        spark, data_dir, output, BRAND, settings, counts_dir, checkpoint_dir, overwrite
     )
 
 

@@ -135,7 +135,7 @@ def export_store_commands(
     Each store gets a folder of text files for ``redis-cli --pipe``. Loading them replaces best
     lists, leaves existing features untouched and adds to the sets, so it can be repeated.
     """
-    stores = [set_commands(read_table(spark, data_dir, "recall_sets"), "candidates")]
+    stores = [set_commands(read_table(spark, data_dir, "recall_sets"), "recall_sets")]
     for store in STORES:
         documents = store.documents(read_table(spark, data_dir, store.source))
         entries = documents.select("entity_id", "doc")

@@ -25,10 +25,10 @@ FAMILIES = {
 
 
 def ingest_lines(lines: DataFrame, table: str, output: Output) -> DataFrame:
-    """Write the lines as a typed table with a ``damaged`` flag, and report how many are."""
+    """Write the lines to ``typed/<table>`` with a ``damaged`` flag, and report how many are."""
     schema = SCHEMAS[table]
     typed = deliveries.parse_lines(lines, schema).select(*schema.names, "damaged")
-    rows = output.publish(table, typed)
+    rows = output.publish(f"typed/{table}", typed)
     n_lines, n_damaged = rows.agg(F.count("*"), F.count_if("damaged")).first()
     output.report(table, n_lines=n_lines, n_damaged=n_damaged)
     return rows
@@ -75,8 +75,8 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_catalog_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert delivered ad files into the catalogue, and quarantine lines without a usable id.
 
-    The catalogue in ``out_dir`` starts as a copy of ad_feature. An ad's last line, by delivery
-    and line number, replaces its whole row. ``outcome`` says what this run did to each ad.
+    The ad_feature table in ``out_dir`` starts as a copy of the input's. An ad's last line, by
+    delivery and line number, replaces its whole row. ``outcome`` says what this run did to it.
     """
     output, schema = Output(spark, out_dir), SCHEMAS["ad_feature"]
     lines = deliveries.lines_of(read_landing(spark, data_dir), "ad_feature")
@@ -84,7 +84,7 @@ def ad_catalog_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     quarantine = output.keyed("ad_quarantine", *deliveries.FILE, "line_no")
     quarantine.insert_absent(parsed.where("adgroup_id IS NULL").select(lines.columns))
 
-    catalogue = output.table("ad_catalog")
+    catalogue = output.table("ad_feature")
     before = catalogue.read() if catalogue.exists() else read_table(spark, data_dir, "ad_feature")
     values = F.struct(*schema.names[1:])
     last_line = F.max(F.struct("delivery_id", "line_no", values.alias("values"))).alias("line")

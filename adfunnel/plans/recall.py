@@ -16,7 +16,7 @@ from adfunnel.operators.ratings import count_actions, rating_tenths
 from adfunnel.operators.skew import lookup
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
-from adfunnel.sources.scratch import checkpoint, materialize
+from adfunnel.sources.scratch import materialize
 from adfunnel.sources.tables import read_table, read_tables
 
 PREVIEW_ROWS = 10
@@ -24,7 +24,7 @@ NEIGHBORS = 3
 
 
 def candidate_store(output: Output) -> KeyedTable:
-    return output.keyed("candidates", "user_id", "adgroup_id")
+    return output.keyed("recall_sets", "user_id", "adgroup_id")
 
 
 def top_list_store(output: Output, kind: ItemKind) -> KeyedTable:
@@ -122,7 +122,7 @@ def _recall(spark: SparkSession, data_dir: str, kind: ItemKind, model_dir: str |
 
 def _draw_into_store(recall: Recall, stored: DataFrame, seed: int, output: Output) -> DataFrame:
     """Unite the drawn ads and the ``stored`` sets in the candidate store. One row per pool."""
-    draws = checkpoint(recall.with_new_ids(recall.draw(with_replacement, seed), stored))
+    draws = recall.with_new_ids(recall.draw(with_replacement, seed), stored)
     candidate_store(output).insert_absent(stored.distinct().unionByName(members(draws, "new_ids")))
     return draws.select(
         "user_id",
@@ -143,7 +143,7 @@ def ad_recall_by_category(
     seed: int = DEFAULT_SEED,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Draw up to 500 ads per user from their ten best categories into the candidate store."""
+    """Draw up to 500 ads per user from their ten best categories into the store ``recall_sets``."""
     recall = _recall(spark, data_dir, CATEGORY, model_dir)
     stored = read_table(spark, data_dir, "recall_sets")
     return _draw_into_store(recall, stored, seed, Output(spark, out_dir))
@@ -157,7 +157,7 @@ def ad_recall_by_brand(
     seed: int = DEFAULT_SEED,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Draw up to 500 ads per user from their ten best brands into the candidate store."""
+    """Draw up to 500 ads per user from their ten best brands into the store ``recall_sets``."""
     recall = _recall(spark, data_dir, BRAND, model_dir)
     stored = read_table(spark, data_dir, "recall_sets")
     return _draw_into_store(recall, stored, seed, Output(spark, out_dir))

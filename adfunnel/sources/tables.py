@@ -1,4 +1,8 @@
-"""The input tables of a data folder, as Parquet or headed CSV, under their declared schemas."""
+"""The input tables of a data folder, under their declared schemas.
+
+``data_dir`` may name several folders, separated by commas; a table comes from the first that has
+it. With "run,data", tables that earlier jobs wrote to "run" take the place of those in "data".
+"""
 
 from dataclasses import dataclass
 
@@ -7,6 +11,10 @@ from pyspark.sql.types import StructType
 
 from adfunnel.sources import files
 from adfunnel.sources.schemas import SCHEMAS
+from adfunnel.sources.versioned import VersionedTable
+
+# The format of a table that a job wrote.
+VERSIONED = "versioned"
 
 # Header names are skipped and fields bind by position. A field that doesn't fit becomes null.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "true", "mode": "PERMISSIVE", "escape": '"'}
@@ -28,15 +36,25 @@ class TableFiles:
         return CSV_OPTIONS if self.file_format == "csv" else {}
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if self.file_format == VERSIONED:
+            return self.read_as_stored(spark).select(self.schema.names)
         return spark.read.load(self.path, self.file_format, self.schema, **self.options)
 
+    def read_as_stored(self, spark: SparkSession) -> DataFrame:
+        if self.file_format == VERSIONED:
+            return VersionedTable(spark, self.path).read()
+        return spark.read.load(self.path, self.file_format, **self.options)
+
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> TableFiles:
-    """Locate ``<name>.parquet`` or ``<name>.csv``; either may be a file or a folder of files."""
-    for file_format in ("parquet", "csv"):
-        path = f"{data_dir}/{name}.{file_format}"
-        if files.exists(spark, path):
-            return TableFiles(path, file_format, SCHEMAS[name])
+    """Locate a job's table ``<name>``, or the file or folder ``<name>.parquet`` or ``.csv``."""
+    for folder in str(data_dir).split(","):
+        path = f"{folder}/{name}"
+        if VersionedTable(spark, path).exists():
+            return TableFiles(path, VERSIONED, SCHEMAS[name])
+        for file_format in ("parquet", "csv"):
+            if files.exists(spark, f"{path}.{file_format}"):
+                return TableFiles(f"{path}.{file_format}", file_format, SCHEMAS[name])
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
@@ -63,7 +81,7 @@ def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
 
 
 def _schema_problems(spark: SparkSession, table: TableFiles) -> list[str]:
-    stored = dict(spark.read.load(table.path, table.file_format, **table.options).dtypes)
+    stored = dict(table.read_as_stored(spark).dtypes)
     if table.file_format == "csv":
         fits = len(stored) == len(table.schema)
         return [] if fits else [f"{len(stored)} fields instead of {len(table.schema)}"]

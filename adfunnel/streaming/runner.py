@@ -14,7 +14,7 @@ from adfunnel.sizes import estimated_bytes
 from adfunnel.sources import files
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached
-from adfunnel.sources.tables import TableFiles, find_table
+from adfunnel.sources.tables import VERSIONED, TableFiles, find_table
 
 # A backlog is read in at least this many batches, of about this many bytes at most, so that a
 # stop loses little work.
@@ -44,6 +44,8 @@ def read_stream(output: Output, data_dir: str, name: str) -> DataFrame:
     """
     spark = output.spark
     table = find_table(spark, data_dir, name)
+    if table.file_format == VERSIONED:
+        raise ValueError(f"a stream reads arriving files, but {table.path} is a job's table")
     if not files.is_folder(spark, table.path):
         table = _cut_into_files(output, table, name)
     backlog = table.read(spark)

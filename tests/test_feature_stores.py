@@ -75,7 +75,7 @@ def test_exported_commands_carry_every_store(spark, awkward_data):
         loaded[store, " ".join(target)].append((int(key), json.loads(value)))
 
     tables = awkward_tables()
-    assert sorted(loaded["candidates", "SADD"]) == sorted(tables["recall_sets"])
+    assert sorted(loaded["recall_sets", "SADD"]) == sorted(tables["recall_sets"])
     assert dict(loaded["user_features", "HSETNX user_features"]) == {
         user: dict(zip(PROFILE_FIELDS, values, strict=True))
         for user, *values in tables["user_profile"]

@@ -87,10 +87,10 @@ def test_catalogue_merge_is_atomic_and_repeatable(spark, tmp_path, output, stop_
         (3, 3, 3, None, "unchanged"),
         (4, None, None, 2, "inserted"),
     ]
-    stop_before_commit("ad_catalog", 2)
+    stop_before_commit("ad_feature", 2)
     with pytest.raises(Stop):
         ingest.ad_catalog_merge(spark, data, output.folder)
-    assert rows_of(output.table("ad_catalog").read()) == rows_of(merged)
+    assert rows_of(output.table("ad_feature").read()) == rows_of(merged)
     again = ingest.ad_catalog_merge(spark, data, output.folder)
     assert rows_of(again.drop("outcome")) == rows_of(merged.drop("outcome"))
     assert rows_of(output.table("ad_quarantine").read()) == [(2, "ad_feature.csv", 4, "x,1")]

@@ -79,7 +79,7 @@ def test_a_seed_fixes_the_store_whatever_the_row_order_or_stops(
     members = rows_of(recall.candidate_store(output).read())
     backwards = {name: rows[::-1] for name, rows in awkward_tables().items()}
     reordered = write_tables(tmp_path, **backwards)
-    stop_before_commit("candidates", 2)
+    stop_before_commit("recall_sets", 2)
     with pytest.raises(Stop):
         recall.ad_recall_by_category(spark, reordered, output.folder, seed=2)
     assert_same_table(recall.ad_recall_by_category(spark, reordered, output.folder, seed=1), first)

@@ -12,9 +12,11 @@ from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.factors import FactorModel
 from adfunnel.operators.samples import with_features
 from adfunnel.plans import runs
-from adfunnel.plans.recall import candidate_store
+from adfunnel.plans.ingest import ad_catalog_merge
+from adfunnel.plans.recall import ad_recall_by_category, candidate_store
+from adfunnel.plans.serving import recommend_for_user
 from adfunnel.plans.serving_sql import NORMALIZED_REQUESTS
-from adfunnel.sources.tables import read_tables
+from adfunnel.sources.tables import check_tables, read_tables
 from tests import by_hand
 from tests.support import Stop, assert_same_table, sql_frame, write_tables
 
@@ -49,7 +51,7 @@ def test_end_to_end_serves_every_servable_request(spark, awkward_data, output, s
     with pytest.raises(Stop):
         runs.recommend_end_to_end(spark, awkward_data, output.folder)
     answers = runs.recommend_end_to_end(spark, awkward_data, output.folder)
-    stores = ("candidates", "ad_features", "user_features")
+    stores = ("recall_sets", "ad_features", "user_features")
     for finished_before in ("cate_model", "ctr_model", *stores):
         assert output.table(finished_before).version() == 1
 
@@ -98,6 +100,24 @@ def test_a_run_checks_its_inputs_before_it_writes(spark, tmp_path, output):
     assert not Path(output.folder).exists()
 
 
+def test_a_job_reads_what_earlier_jobs_wrote(spark, tmp_path, output):
+    data = write_tables(
+        tmp_path / "data",
+        ad_feature=[(1, 4, 1, 1, 1, 5.0)],
+        landing_lines=[(1, "ad_feature.csv", 2, "2,4,1,1,1,9.5")],
+        user_factors=[(7, [1.0] * 10, None)],
+        cate_factors=[(4, [1.0] * 10)],
+        recall_sets=[],
+        user_profile=[(7, *[1] * 8)],
+        ctr_models=[(1, 0.0, [0.0, 0.0, 1.0] + [0.0] * 15)],
+    )
+    newest_first = f"{output.folder},{data}"
+    ad_catalog_merge(spark, newest_first, output.folder)
+    ad_recall_by_category(spark, newest_first, output.folder)
+    check_tables(spark, newest_first, "ad_feature", "recall_sets")
+    assert recommend_for_user(spark, newest_first, user_id=7).collect() == [(1, 2), (2, 1)]
+
+
 def test_every_job_is_a_documented_command():
     for name, job in cli.jobs().items():
         assert list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]

@@ -91,7 +91,7 @@ def test_precomputed_lists_are_replaced_whole(spark, shop, tmp_path, output):
 
 def test_pruning_the_sets_changes_no_answer(spark, awkward_data, tmp_path, output):
     sizes = serving.candidate_set_prune(spark, awkward_data, output.folder).toPandas()
-    pruned = rows_of(output.table("pruned_candidates").read())
+    pruned = rows_of(output.table("recall_sets").read())
     assert len(pruned) == sizes.n_kept.sum()
     assert sizes.n_delisted.sum() > 0 and sizes.n_outranked.sum() > 0
     after = write_tables(tmp_path / "after", **awkward_tables() | {"recall_sets": pruned})
