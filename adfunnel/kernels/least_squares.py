@@ -96,14 +96,15 @@ def add_up_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Sweep:
-    """One task's share of an iteration, given the ids (ascending) and vectors of all items.
+    """One task's share of an iteration, given the ``item_id`` and ``vec`` of all items.
 
     Batches have a row per user, with ``item_id`` and ``rating`` as parallel lists. A task that
     has solved its users also holds their ratings, so it can go straight on to the items.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, penalty: float, implicit: bool):
-        self.ids, self.vectors, self.penalty, self.implicit = ids, vectors, penalty, implicit
+    def __init__(self, items: pa.Table, penalty: float, implicit: bool):
+        self.ids, self.vectors = items["item_id"].to_numpy(), to_matrix(items["vec"])
+        self.penalty, self.implicit = penalty, implicit
 
     def user_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

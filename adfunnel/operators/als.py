@@ -8,7 +8,7 @@ fixed-size equations of each least-squares problem, and only those meet by item.
 """
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,9 @@ from adfunnel.kernels.least_squares import (
 from adfunnel.operators.factors import N_FACTORS, FactorModel
 from adfunnel.operators.matrices import sum_over_batches
 from adfunnel.operators.skew import SALT, Salting, lookup
+from adfunnel.session import share
 from adfunnel.sizes import collect_if_few
-from adfunnel.sources.scratch import materialize
+from adfunnel.sources.scratch import checkpoint, materialize
 from adfunnel.sources.versioned import VersionedTable
 
 CHECKPOINT_EVERY = 5
@@ -79,7 +80,7 @@ class FactorTrainer:
         else:
             lists = [F.collect_list(name).alias(name) for name in ("item_id", "rating")]
             by_user = ratings.repartition("user_id").groupBy("user_id").agg(*lists)
-            self._by_user = materialize(by_user, "ratings-by-user")
+            self._by_user = checkpoint(by_user)
             rated = F.inline(F.arrays_zip("item_id", "rating"))
             self.ratings = self._by_user.select("user_id", rated)
             self.items = self.spark.createDataFrame(few_items)
@@ -100,19 +101,19 @@ class FactorTrainer:
         if settings.n_factors > self.max_factors:
             raise ValueError(f"the ratings were prepared for {self.max_factors} factors at most")
         items, done = self._first_vectors(settings, start), 0
-        checkpoint = VersionedTable(self.spark, checkpoint_dir) if checkpoint_dir else None
-        if checkpoint:
+        progress = VersionedTable(self.spark, checkpoint_dir) if checkpoint_dir else None
+        if progress:
             inputs = [_checksum(rows) for rows in (self.ratings, start) if rows is not None]
             problem = dataclasses.asdict(settings) | {"inputs": inputs}
-            saved = checkpoint.manifest().info
+            saved = progress.manifest().info
             if saved.get("problem") == problem:
-                items, done = checkpoint.read(), saved["iterations_done"]
+                items, done = progress.read(), saved["iterations_done"]
 
         while settings.iterations - done > CHECKPOINT_EVERY:
             items = self._iterate(items, settings, CHECKPOINT_EVERY).items
             done += CHECKPOINT_EVERY
-            if checkpoint:
-                checkpoint.replace(items, info={"problem": problem, "iterations_done": done})
+            if progress:
+                progress.replace(items, info={"problem": problem, "iterations_done": done})
         return self._iterate(items, settings, settings.iterations - done)
 
     def _first_vectors(self, settings: FitSettings, start: DataFrame | None) -> DataFrame:
@@ -130,8 +131,11 @@ class FactorTrainer:
     ) -> FactorModel:
         table = items.toArrow()
         for _ in range(iterations):
-            users, solved = _sweep(self._by_user, table, settings)
-            table = solved.toArrow()
+            sweep = share(self.spark, Sweep(table, settings.penalty, settings.implicit))
+            table = _sweep(self._by_user, sweep, settings.n_factors).toArrow()
+        users = self._by_user.mapInArrow(
+            lambda batches: sweep().user_rows(batches), _side_schema("user_id")
+        )
         return FactorModel(users, self.spark.createDataFrame(table), settings.n_factors)
 
     def _iterate_with_joins(
@@ -149,23 +153,10 @@ def _checksum(rows: DataFrame) -> int | None:
     return rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
 
 
-def _sweep(
-    ratings_by_user: DataFrame, items: pa.Table, settings: FitSettings
-) -> tuple[DataFrame, DataFrame]:
-    """The best users for the given items, and the best items for those users."""
-    penalty, implicit, items = settings.penalty, settings.implicit, items.sort_by("item_id")
-    context = ratings_by_user.sparkSession.sparkContext
-    shared = context.broadcast((items["item_id"].to_numpy(), to_matrix(items["vec"])))
-
-    def user_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return Sweep(*shared.value, penalty, implicit).user_rows(batches)
-
-    def item_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return Sweep(*shared.value, penalty, implicit).item_parts(batches)
-
-    users = ratings_by_user.mapInArrow(user_rows, _side_schema("user_id"))
-    parts = ratings_by_user.mapInArrow(item_parts, PART_SCHEMA)
-    return users, _solve_parts(parts, "item_id", settings.n_factors)
+def _sweep(ratings_by_user: DataFrame, sweep: Callable[[], Sweep], width: int) -> DataFrame:
+    """The best items for the users that are best for the current items."""
+    parts = ratings_by_user.mapInArrow(lambda batches: sweep().item_parts(batches), PART_SCHEMA)
+    return _solve_parts(parts, "item_id", width)
 
 
 def solve_side(ratings: DataFrame, key: str, others: DataFrame, settings: FitSettings) -> DataFrame:

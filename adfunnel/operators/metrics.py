@@ -12,9 +12,9 @@ from adfunnel.sources.scratch import materialize
 _SUMS = ("n_rows", "n_clicks", "loss", "expected_clicks")
 
 
-def mean_log_loss(where: Column) -> Column:
-    """Aggregate over cells with a ``logit``: the mean log loss of the selected rows, if any."""
-    return F.sum(F.when(where, log_loss_sum("logit"))) / F.sum(F.when(where, F.col("n_rows")))
+def mean_log_loss(where: Column, logit: str = "logit") -> Column:
+    """Aggregate over cells with a logit column: the mean log loss of the selected rows, if any."""
+    return F.sum(F.when(where, log_loss_sum(logit))) / F.sum(F.when(where, F.col("n_rows")))
 
 
 def click_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

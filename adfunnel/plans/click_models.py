@@ -5,12 +5,13 @@ Impressions after ``cutoff`` are never trained on.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.domain import DAY, ITEM_KINDS, TEST_CUTOFF
-from adfunnel.operators.click_model import ClickModel, fit_click_model
+from adfunnel.operators.click_model import fit_click_model
 from adfunnel.operators.encoding import FeatureLayout, label_sources
 from adfunnel.operators.metrics import click_metrics, mean_log_loss
 from adfunnel.operators.ordering import union_all
@@ -112,23 +113,25 @@ def ctr_penalty_search(
     samples, layout = _samples(spark, data_dir)
     cells = _cells(samples.where(F.col("time_stamp") <= cutoff), layout, data_split(cutoff - DAY))
     in_training = F.col("data_split") == "train"
+    fit = partial(fit_click_model, cells.where(in_training), layout)
+    models = dict(zip(PENALTIES, concurrently(spark, fit, PENALTIES), strict=True))
 
-    def try_out(penalty: float) -> tuple[ClickModel, Row]:
-        model = fit_click_model(cells.where(in_training), layout, penalty)
-        losses = cells.withColumn("logit", model.logit()).agg(
+    def figures(logit: str) -> Column:
+        return F.struct(
             _sum_where("n_rows", in_training).alias("n_train"),
             _sum_where("n_rows", ~in_training).alias("n_valid"),
-            mean_log_loss(in_training).alias("train_log_loss"),
-            mean_log_loss(~in_training).alias("valid_log_loss"),
+            mean_log_loss(in_training, logit).alias("train_log_loss"),
+            mean_log_loss(~in_training, logit).alias("valid_log_loss"),
         )
-        return model, losses.first()
 
-    trials = dict(zip(PENALTIES, concurrently(spark, try_out, PENALTIES), strict=True))
-    best = min(PENALTIES, key=lambda penalty: (trials[penalty][1].valid_log_loss or 0.0, -penalty))
-    trials[best][0].save(table, overwrite, cutoff=cutoff - DAY, penalty=best)
+    logits = {f"logit_{number}": model.logit() for number, model in enumerate(models.values())}
+    measured = cells.withColumns(logits).agg(*map(figures, logits)).first()
+    trials = dict(zip(PENALTIES, measured, strict=True))
+    best = min(PENALTIES, key=lambda penalty: (trials[penalty].valid_log_loss or 0.0, -penalty))
+    models[best].save(table, overwrite, cutoff=cutoff - DAY, penalty=best)
     return small_frame(
         spark,
-        [(penalty, *losses, penalty == best) for penalty, (_, losses) in trials.items()],
+        [(penalty, *trial, penalty == best) for penalty, trial in trials.items()],
         "penalty double, n_train long, n_valid long,"
         " train_log_loss double, valid_log_loss double, is_best boolean",
     )

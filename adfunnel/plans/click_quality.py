@@ -1,4 +1,4 @@
-"""Jobs that score impressions with saved click models and judge them on the last day.
+"""Jobs that score impressions with saved click models and evaluate them on the last day.
 
 With ``model_dir`` a job uses a newly trained model instead of the newest of ctr_models.
 """

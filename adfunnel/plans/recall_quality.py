@@ -85,9 +85,9 @@ def recall_hit_rate(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CU
     # Unlike an outer join, this can send a day's few clicks to the many candidates.
     hits = candidates.join(clicked, PAIR, "left_semi").distinct().withColumn("hit", F.lit(True))
     owners = candidates.select("user_id").distinct().withColumn("has_set", F.lit(True))
-    judged = lookup(clicked.join(hits, PAIR, "left"), owners, "user_id", "left", origin=clicked)
+    marked = lookup(clicked.join(hits, PAIR, "left"), owners, "user_id", "left", origin=clicked)
     return (
-        lookup(judged, ads.select("adgroup_id", "cate_id"), "adgroup_id", "left", origin=clicked)
+        lookup(marked, ads.select("adgroup_id", "cate_id"), "adgroup_id", "left", origin=clicked)
         .groupBy("cate_id")
         .agg(
             F.count("*").alias("n_clicked"),
@@ -101,7 +101,7 @@ def recall_hit_rate(spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CU
 def top_category_quality(
     spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
-    """Judge each user's five best categories by their last day: precision, recall and NDCG."""
+    """Rate each user's five best categories by their last day: precision, recall and NDCG."""
     k = CATEGORY.list_length
     model = FactorModel.in_service(spark, data_dir, CATEGORY, model_dir)
     lists = model.top_items(k).select("user_id", F.col("matches.item_id").alias("listed"))

@@ -59,6 +59,10 @@ class Run:
                     self.finished.append(action.__name__)
                     self.output.report("progress", run=self.identity, finished=self.finished)
 
+    def side_by_side(self, *branches: Callable[[], object]) -> None:
+        """Do branches that don't depend on each other. If one fails, the others still finish."""
+        concurrently(self.spark, operator.call, branches)
+
 
 def _run_recall(run: Run, kind: ItemKind, seed: int) -> DataFrame:
     """Go from the log to the candidate store, and return the candidates that this run drew."""
@@ -82,7 +86,11 @@ def _run_recall(run: Run, kind: ItemKind, seed: int) -> DataFrame:
     def store_candidates() -> None:
         candidate_store(output).insert_absent(members(drawn.read()))
 
-    run.stages(count_behavior, fit_factor_model, store_top_lists, draw_candidates, store_candidates)
+    run.stages(count_behavior, fit_factor_model)
+    run.side_by_side(
+        lambda: run.stages(draw_candidates, store_candidates),
+        lambda: run.stages(store_top_lists),
+    )
     item, rank = F.col("item_id").alias(kind.id_column), F.col("rank").alias(kind.rank_column)
     ad = F.explode("adgroup_ids").alias("adgroup_id")
     return drawn.read().select("user_id", ad, item, rank, "score")
@@ -139,12 +147,11 @@ def recommend_end_to_end(
         requests = normalize_requests(spark, data_dir)
         write_outcomes(stored_recommender(output).answer(requests), output)
 
-    branches = [
+    run.side_by_side(
         lambda: _run_recall(run, CATEGORY, seed),
         lambda: run.stages(fit_click_model),
         lambda: run.stages(store_features),
-    ]
-    concurrently(spark, operator.call, branches)
+    )
     run.stages(answer_requests)
     return answer_rows(output.table("outcomes").read())
 
