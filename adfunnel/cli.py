@@ -97,6 +97,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
     job, result_path = jobs()[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")

@@ -59,12 +59,6 @@ def period_of(seconds: Column, length: int) -> Column:
     return F.when(seconds % length < 0, toward_zero - 1).otherwise(toward_zero)
 
 
-def first_integers(count: Column) -> Column:
-    """The array 0 .. count - 1 as bigint. A bare ``sequence`` would count down for count = 0."""
-    upward = F.sequence(F.lit(0).cast("bigint"), count.cast("bigint") - 1)
-    return F.when(count > 0, upward).otherwise(F.array().cast("array<bigint>"))
-
-
 def id_list_text(ids: Column) -> Column:
     """An id array as the stores hold it: ``[12, 7, 305]``."""
     return F.concat(F.lit("["), F.array_join(ids.cast("array<string>"), ", "), F.lit("]"))

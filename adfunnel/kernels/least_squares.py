@@ -63,6 +63,7 @@ def solve(equations: np.ndarray, shared: np.ndarray | float = 0.0) -> np.ndarray
 
 
 def packed_size(width: int) -> int:
+    """The length of a packed problem with this many unknowns."""
     return width * (width + 3) // 2
 
 
@@ -73,6 +74,7 @@ def pack(equations: np.ndarray) -> np.ndarray:
 
 
 def unpack(packed: np.ndarray, width: int) -> np.ndarray:
+    """The inverse of ``pack``."""
     place = np.zeros((width + 1, width + 1), int)
     place[np.triu_indices(width, m=width + 1)] = np.arange(packed_size(width))
     return packed[:, np.maximum(place, place.T)[:width]]
@@ -107,6 +109,7 @@ class Sweep:
         self.penalty, self.implicit = penalty, implicit
 
     def user_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each user's best vector for the current items."""
         for batch in filter(len, batches):
             users, lengths, _, _ = self._solve_users(batch)
             yield pa.record_batch(

@@ -93,7 +93,12 @@ class ItemBlock:
     def _contenders(
         self, queries: np.ndarray, k: int, banned: tuple[np.ndarray, np.ndarray], tolerance: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """A few (query, position) pairs that are sure to include every query's best k."""
+        """A few (query, position) pairs that are sure to include every query's best k.
+
+        ``leaders`` holds each query's k highest scores so far, the lowest in front. A query drops
+        out once its length times that of the next item can't reach that score. Pairs within
+        ``slack`` of it are kept too, so that rounding never decides a tie.
+        """
         lengths = np.linalg.norm(queries, axis=1)
         slack = 1e-12 * lengths * self.norms[0] + tolerance
         # Of items that must tie, only the first few by id can make it.

@@ -45,6 +45,8 @@ MAX_TASK_VALUES = 2**25
 
 @dataclasses.dataclass(frozen=True)
 class FitSettings:
+    """What to fit. The penalty counts once per rating; ``implicit`` reads ratings as confidence."""
+
     n_factors: int = N_FACTORS
     penalty: float = 0.1
     iterations: int = 10
@@ -59,9 +61,9 @@ class FitSettings:
 class FactorTrainer:
     """Prepares (user_id, item_id, rating) rows once, for any fits of up to ``max_factors``.
 
-    If the items are few, the ratings are grouped into one list per user, which the number of
-    items bounds. An iteration is then one scan that shuffles no rating. With more items, it is
-    two joins.
+    Ids must not be null, and a pair has one rating. If the items are few, the ratings are grouped
+    into one list per user, which the number of items bounds. An iteration is then one scan that
+    shuffles no rating. With more items, it is two joins.
     """
 
     def __init__(

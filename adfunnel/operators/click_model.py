@@ -55,6 +55,7 @@ class ClickModel:
 
     @classmethod
     def newest(cls, models: DataFrame) -> "ClickModel":
+        """The model with the highest id in a table of saved models."""
         row: Row | None = models.orderBy(F.desc("model_id")).first()
         if row is None:
             raise LookupError("there is no saved click model")
@@ -62,6 +63,7 @@ class ClickModel:
 
     @classmethod
     def from_record(cls, record: dict) -> "ClickModel":
+        """A saved model. One without slot names has the layout of the ctr_models table."""
         layout = FeatureLayout.from_slots(record["slots"]) if "slots" in record else SERVING_LAYOUT
         if len(record["weights"]) != len(layout.slots):
             raise ValueError(f"model {record['model_id']} needs {len(layout.slots)} weights")

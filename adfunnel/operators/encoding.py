@@ -70,6 +70,7 @@ class FeatureLayout:
 
     @classmethod
     def fit(cls, sources: Mapping[str, DataFrame]) -> "FeatureLayout":
+        """The layout with each one-hot feature's labels as ``count_labels`` orders them."""
         return cls.from_counts(count_labels(sources))
 
     @classmethod
@@ -105,6 +106,7 @@ class FeatureLayout:
         return {"slots": self.slots}
 
     def plus(self, *numeric_features: str) -> "FeatureLayout":
+        """This layout with more numeric features at its end."""
         return FeatureLayout(self.labels, (*self.features, *numeric_features))
 
     def knows(self, *features: str) -> Column:

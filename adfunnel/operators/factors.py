@@ -71,6 +71,7 @@ class FactorModel:
         return self.load(spark, path)
 
     def rows(self) -> DataFrame:
+        """Both sides of a fitted model in the shape of ``model_table``."""
         users, items = (
             vectors.select(
                 F.lit(side).alias("side"),

@@ -98,6 +98,7 @@ def read_stores(output: Output) -> DataFrame:
 
 
 def keyless(feature_writes: DataFrame) -> DataFrame:
+    """The writes that name neither an ad nor a user."""
     return feature_writes.where("adgroup_id IS NULL AND user_id IS NULL")
 
 

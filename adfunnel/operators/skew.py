@@ -38,6 +38,7 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+        """Find the hot keys by counting a sample of the rows. This runs a job."""
         most = GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
         probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key")

@@ -1,6 +1,6 @@
 """Jobs that fit, refresh and tune the latent factor models."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -164,7 +164,8 @@ def cate_model_search(
     squared_error = F.pow(F.col("score") - F.col("rating"), 2)
 
     def try_out(settings: FitSettings) -> tuple[FactorModel, Row]:
-        model = trainer.fit(settings)
+        fitted = trainer.fit(settings)
+        model = replace(fitted, users=materialize(fitted.users, "users"))
         errors = model.score(ratings).agg(
             F.count_if(~held_out).alias("n_train"),
             F.count(F.when(held_out, squared_error)).alias("n_test"),

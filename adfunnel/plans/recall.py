@@ -24,10 +24,12 @@ NEIGHBORS = 3
 
 
 def candidate_store(output: Output) -> KeyedTable:
+    """The set store of each user's candidate ads."""
     return output.keyed("recall_sets", "user_id", "adgroup_id")
 
 
 def top_list_store(output: Output, kind: ItemKind) -> KeyedTable:
+    """The keyed store of each user's best categories or brands."""
     return output.keyed(f"recall_{kind.name}", "user_id")
 
 

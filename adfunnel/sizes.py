@@ -19,6 +19,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have rows with long lists shuffled in their next join. No estimate bounds their size."""
+    return rows.hint("merge")
+
+
 def collect_if_few(rows: DataFrame, limit: int) -> pa.Table | None:
     """All the rows, or None if there are more than ``limit``."""
     first_rows = rows.limit(limit + 1).toArrow()

@@ -28,15 +28,16 @@ class KeyedTable(VersionedTable):
         self.keys = list(keys)
 
     def read(self, version: int | None = None) -> DataFrame:
+        """Each key's newest row, out of the base rows and the patches that upserts wrote."""
         manifest = self._written_manifest(version)
         base = self._scan(manifest, manifest.segments)
         if not manifest.patches:
             return base
         patches = self._patch_rows(manifest)
-        if not is_small(patches.select(self.keys)):
-            return self._newest(_beneath(base, patches))
-        # Few keys have changed, so all others are spared the shuffle.
-        return self._join_keys(base, patches, "left_anti").unionByName(self._newest(patches))
+        if _is_minor(patches, base) and is_small(patches.select(self.keys)):
+            # Few keys have changed, so all others are spared the shuffle.
+            return self._join_keys(base, patches, "left_anti").unionByName(self._newest(patches))
+        return self._newest(_beneath(base, patches))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The stored rows for the keys found in ``wanted``."""
@@ -81,10 +82,10 @@ class KeyedTable(VersionedTable):
     def _fold_patches(self) -> None:
         current = self.manifest()
         base, patches = self._scan(current, current.segments), self._patch_rows(current)
-        if estimated_bytes(patches) >= MAX_PATCH_SHARE * estimated_bytes(base):
-            self.compact()
-        else:
+        if _is_minor(patches, base):
             self._commit(current, base, None, None, patches=[self._write(self._newest(patches))])
+        else:
+            self.compact()
 
     def _patch_rows(self, manifest: Manifest) -> DataFrame:
         patches = [
@@ -104,6 +105,10 @@ class KeyedTable(VersionedTable):
         return rows.join(other_keys, same_key, how)
 
 
+def _is_minor(patches: DataFrame, base: DataFrame) -> bool:
+    return estimated_bytes(patches) < MAX_PATCH_SHARE * estimated_bytes(base)
+
+
 def _beneath(base: DataFrame, patches: DataFrame) -> DataFrame:
     """All rows, with the base as the oldest patch."""
     return base.withColumn("_patch", F.lit(-1)).unionByName(patches)

@@ -41,6 +41,7 @@ class TableFiles:
         return spark.read.load(self.path, self.file_format, self.schema, **self.options)
 
     def read_as_stored(self, spark: SparkSession) -> DataFrame:
+        """The rows with the columns that the files have, instead of the declared ones."""
         if self.file_format == VERSIONED:
             return VersionedTable(spark, self.path).read()
         return spark.read.load(self.path, self.file_format, **self.options)

@@ -106,6 +106,7 @@ class VersionedTable:
             raise FileExistsError(f"{self.path} exists; pass overwrite=True to replace it")
 
     def replace(self, rows: DataFrame, batch: int | None = None, info: dict | None = None) -> bool:
+        """Make the rows the whole content. ``info`` is committed in the same step."""
         current = self.manifest()
         if current.has_batch(batch):
             return False
@@ -113,6 +114,7 @@ class VersionedTable:
         return True
 
     def append(self, rows: DataFrame, batch: int | None = None, info: dict | None = None) -> bool:
+        """Add rows of the stored shape. ``info`` is committed in the same step."""
         current = self.manifest()
         if current.has_batch(batch):
             return False

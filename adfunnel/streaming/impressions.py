@@ -36,6 +36,7 @@ class _StandingFeatures:
         self.ads, self.profiles = read_tables(spark, data_dir, "ad_feature", "user_profile")
 
     def of(self, impressions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ads and the profiles to join a batch with."""
         return (
             needed_by(impressions, self.ads.select("adgroup_id", "price"), "adgroup_id"),
             needed_by(impressions, self.profiles, "user_id"),

@@ -2,6 +2,8 @@
 
 import pytest
 
+from adfunnel.operators.ranking import outcomes
+from adfunnel.operators.releases import Releases
 from adfunnel.plans import click_data, click_quality, recall, serving
 from tests.support import plan_of
 
@@ -27,6 +29,12 @@ def test_drawn_ads_are_not_shuffled_while_the_catalogue_is_small(spark, small_da
     assert "Exchange" not in plan.partition("MapInArrow")[0]
 
 
+def test_shortlists_are_not_broadcast_however_small_their_files(spark, small_data, output):
+    release = Releases(output).publish(serving.load_recommender(spark, small_data))
+    requests = serving.normalize_requests(spark, small_data)
+    assert "Broadcast" not in plan_of(outcomes(requests, release.shortlists, release.model))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     "job",

@@ -12,6 +12,7 @@ from adfunnel.session import small_frame
 from adfunnel.sources import keyed
 from adfunnel.sources.scratch import checkpoint_root, materialize
 from adfunnel.sources.tables import check_tables, read_table
+from adfunnel.streaming.runner import read_stream
 from tests.support import Stop, rows_of
 
 
@@ -122,6 +123,13 @@ def test_small_patches_are_folded_without_rewriting_the_table(spark, output, pai
     assert rows_of(table.read().where("key < 3")) == [(0, 7), (1, None), (2, 2)]
 
 
+def test_a_jobs_table_cannot_be_streamed(spark, output):
+    output.publish("recall_sets", small_frame(spark, [(1, 2)], "user_id long, adgroup_id long"))
+    assert rows_of(read_table(spark, output.folder, "recall_sets")) == [(1, 2)]
+    with pytest.raises(ValueError, match="arriving files"):
+        read_stream(output, output.folder, "recall_sets")
+
+
 def test_reports_keep_their_order(output):
     assert output.last_report("load") == {}
     for n_rows in range(11):
