@@ -27,6 +27,7 @@ def test_each_action_counts_up_to_twenty_times(spark, tmp_path):
 
 
 def test_count_tables_are_headed_csv_and_not_overwritten_by_accident(spark, tmp_path, output):
+    # A made-up log, with gaps and an unknown tag on purpose.
     (tmp_path / "behavior_log.csv").write_text("u,t,b,c,br\n1,5,pv,7,NULL\n1,6,pv,7,\n,6,zzz,,\n")
     expected = [
         ("brand", None, None, None, None, None, None),

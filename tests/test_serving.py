@@ -1,6 +1,10 @@
 """Answering requests."""
 
+import json
+import math
+from contextlib import suppress
 from dataclasses import replace
+from operator import itemgetter
 
 import pytest
 
@@ -96,3 +100,22 @@ def test_pruning_the_sets_changes_no_answer(spark, awkward_data, tmp_path, outpu
     assert sizes.n_delisted.sum() > 0 and sizes.n_outranked.sum() > 0
     after = write_tables(tmp_path / "after", **awkward_tables() | {"recall_sets": pruned})
     assert_same_table(*(run_sql(data, serving_sql.ANSWERS) for data in (after, awkward_data)))
+
+
+def test_a_release_ranks_by_each_ads_newest_well_formed_price(spark, awkward_data):
+    tables = awkward_tables()
+    prices = {ad: price for ad, *_, price in tables["ad_feature"]}
+    for _, _, ad, _, doc in sorted(tables["feature_writes"], key=itemgetter(1, 0)):
+        with suppress(ValueError, AttributeError):
+            prices[ad] = json.loads(doc).get("price")
+
+    def dearest_first(ad: int) -> tuple:
+        is_usable = type(prices[ad]) in (int, float) and math.isfinite(prices[ad])
+        return -prices[ad] if is_usable else 1, ad
+
+    users = serving.publish_release(spark, awkward_data).collect()
+    assert {user.user_id for user in users} >= {user for user, *_ in tables["user_profile"]}
+    for user in users:
+        own = [ad for owner, ad in tables["recall_sets"] if owner == user.user_id and ad in prices]
+        assert (user.release, user.model_id) == (1, 3)
+        assert (user.adgroup_ids or []) == sorted(own, key=dearest_first)[:500]

@@ -22,6 +22,7 @@ def pairs(spark):
 
 
 def test_csv_binds_by_position_and_nulls_fields_that_do_not_fit(spark, tmp_path):
+    # A made-up file, with fields that are corrupted on purpose.
     (tmp_path / "ad_feature.csv").write_text(
         "a,b,c,d,e,f\n1,2,NULL,4.5,5000000000,3.5\n2,,3,4,5,abc\n"
     )
