@@ -1,0 +1,51 @@
+"""Joining and numbering rows when one key may hold a large share of them."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adfunnel.sources.scratch import materialize
+
+# ``monotonically_increasing_id`` keeps the partition above this many bits of row number.
+ROW_BITS = 33
+
+
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys among which null equals null.
+
+    Such a join never inherits the partitioning of an aggregation before it, nor lends its own to
+    one after it. Adaptive execution is therefore free to split the partition of a hot key.
+    """
+    theirs = {key: f"_their_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+
+def with_index(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``index``: the row's place from 0 in a sort of the whole table.
+
+    Ranges are sorted in parallel and written once, so that a lost executor can't move their
+    bounds. Only one count per range is collected. ``order`` should leave no large ties.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(in_order.withColumn("index", F.monotonically_increasing_id()), "ranges")
+    part = F.shiftright("index", ROW_BITS)
+    sizes = dict(ranges.groupBy(part).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[part.cast("int")]
+    return ranges.withColumn("index", start + F.col("index") % (1 << ROW_BITS))
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``rank``, the row's place from 0 in its group, and ``group_size``.
+
+    A large group spans many ranges of the sort, so no task holds all of it.
+    """
+    indexed = with_index(rows, [*keys, *order])
+    groups = indexed.groupBy(*keys).agg(
+        F.min("index").alias("first_index"), F.count("*").alias("group_size")
+    )
+    rank = F.col("index") - F.col("first_index")
+    return attach(indexed, groups, keys).withColumn("rank", rank).drop("index", "first_index")
