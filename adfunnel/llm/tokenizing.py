@@ -1,0 +1,72 @@
+"""Token ids from a vocabulary file of the ``tokenizers`` library."""
+
+from array import array
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
+
+from adfunnel.llm.batches import map_texts, once_per_worker
+from adfunnel.llm.kernels.ragged import as_lists, join_rows, lengths_of
+from adfunnel.llm.kernels.words import split_words
+
+# What a worker may spend on remembered words, and what one costs apart from its text and ids.
+MEMO_BYTES = 128 << 20
+MEMO_ENTRY_BYTES = 110
+ENCODE_BATCH = 4096
+PROBE = " It's  2 odd\twords,\n'split' \r\n apart. "
+
+
+def with_token_ids(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """Add ``token_ids``, without added special tokens. Null and empty texts have none.
+
+    The file is read where this is called; executors don't need it.
+    """
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = once_per_worker(docs.sparkSession, lambda: _Encoder(definition))
+    ids = map_texts(lambda texts: encoder().encode(texts), text, "array<int>")
+    return docs.withColumn("token_ids", ids)
+
+
+class _Encoder:
+    """Encodes each distinct word once if the tokenizer drops white space, else whole texts."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_word = self._packed([PROBE]) == [b"".join(self._packed(PROBE.split()))]
+        self.memo: dict[bytes, bytes] = {}
+        self.memo_bytes = 0
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if not self.by_word:
+            return _unpack(self._packed(texts.to_pylist()))
+        words = split_words(texts)
+        coded = words.flatten().dictionary_encode()
+        word_ids = _unpack(self._remembered(coded.dictionary.cast(pa.binary()).to_pylist()))
+        return join_rows(word_ids.take(coded.indices), lengths_of(words))
+
+    def _remembered(self, words: list[bytes]) -> list[bytes]:
+        if self.memo_bytes > MEMO_BYTES:
+            self.memo, self.memo_bytes = {}, 0
+        new = [word for word in words if word not in self.memo]
+        packed = self._packed([word.decode() for word in new])
+        self.memo.update(zip(new, packed, strict=True))
+        self.memo_bytes += sum(map(len, new + packed)) + MEMO_ENTRY_BYTES * len(new)
+        return [self.memo[word] for word in words]
+
+    def _packed(self, texts: list[str]) -> list[bytes]:
+        batches = (texts[n : n + ENCODE_BATCH] for n in range(0, len(texts), ENCODE_BATCH))
+        return [
+            array("i", encoding.ids).tobytes()
+            for batch in batches
+            for encoding in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        ]
+
+
+def _unpack(packed: list[bytes]) -> pa.ListArray:
+    ids = np.frombuffer(b"".join(packed), np.int32)
+    return as_lists(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize)
