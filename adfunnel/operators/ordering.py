@@ -2,14 +2,19 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adfunnel.operators.skew import attach
 from adfunnel.session import shuffle_partitions
+from adfunnel.sources.scratch import materialize
 
 BANDS_PER_PARTITION = 4
+# ``monotonically_increasing_id`` keeps the partition above this many bits of row number.
+ROW_BITS = 33
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +33,14 @@ def first_rows(
     return rows.withColumn("place", place).where(F.col("place") <= length)
 
 
+def first_distinct_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], length: int
+) -> DataFrame:
+    """``first_rows`` with repeated rows counting once. Only such rows may tie in ``order``."""
+    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= length).distinct()
+
+
 def list_by_place(
     rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str
 ) -> DataFrame:
@@ -80,3 +93,31 @@ def number_rows(
     inside = F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*order))
     numbered = rows.withColumn("_inside", inside).join(starts, [*keys, bucket])
     return numbered.select(*rows.columns, (F.col("_start") + F.col("_inside") - 1).alias(name))
+
+
+def with_index(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``index``: the row's place from 0 in a sort of the whole table.
+
+    Ranges are sorted in parallel and written once, so that a lost executor can't move their
+    bounds. Only one count per range is collected. ``order`` should leave no large ties.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(in_order.withColumn("index", F.monotonically_increasing_id()), "ranges")
+    part = F.shiftright("index", ROW_BITS)
+    sizes = dict(ranges.groupBy(part).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[part.cast("int")]
+    return ranges.withColumn("index", start + F.col("index") % (1 << ROW_BITS))
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``rank``, the row's place from 0 in its group, and ``group_size``.
+
+    A large group spans many ranges of the sort, so no task holds all of it.
+    """
+    indexed = with_index(rows, [*keys, *order])
+    groups = indexed.groupBy(*keys).agg(
+        F.min("index").alias("first_index"), F.count("*").alias("group_size")
+    )
+    rank = F.col("index") - F.col("first_index")
+    return attach(indexed, groups, keys).withColumn("rank", rank).drop("index", "first_index")

@@ -3,8 +3,9 @@ import os
 import pytest
 
 from adfunnel.session import build_session
-from adfunnel.sources import files
+from adfunnel.sources import files, keyed
 from adfunnel.sources.output import Output
+from adfunnel.sources.versioned import VersionedTable
 from tests.awkward_data import awkward_tables
 from tests.support import Stop, write_tables
 
@@ -21,14 +22,20 @@ def spark():
     return session
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +56,14 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles from merging into one partition, which doesn't happen at scale."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def tiny_batches(spark):
     """Hand tasks their rows in many Arrow batches, which is what happens at scale."""
@@ -57,6 +72,25 @@ def tiny_batches(spark):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+@pytest.fixture
+def tiny_buckets(monkeypatch):
+    """Split even small keyed stores into many buckets, which is what happens at scale."""
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 20_000)
+
+
+@pytest.fixture
+def written_frames(monkeypatch) -> dict:
+    """By table name, the frame that was last written to the table."""
+    frames, write = {}, VersionedTable._write
+
+    def note_and_write(table, rows):
+        frames[table.path.rpartition("/")[2]] = rows
+        return write(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "_write", note_and_write)
+    return frames
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make a job fail once, after it wrote a table version's rows but before it commits them."""

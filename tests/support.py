@@ -30,6 +30,32 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def executed_nodes(frame: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run a frame, and return the description and the metrics of every node of its final plan."""
+    frame.collect()
+    nodes, pending = [], [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            metrics = {entry._1(): entry._2().value() for entry in _items(node.metrics().toSeq())}
+            nodes.append((node.simpleString(100), metrics))
+            pending += _items(node.children())
+    return nodes
+
+
+def scanned(frame: DataFrame, metric: str = "numOutputRows") -> int:
+    """Run a frame, and add up a metric of its file scans."""
+    return sum(metrics[metric] for name, metrics in executed_nodes(frame) if "FileScan" in name)
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(n) for n in range(sequence.size())]
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     """Write rows of an input table as one Parquet file."""
     schema = to_arrow_schema(SCHEMAS[table])
