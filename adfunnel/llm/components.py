@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.relations import attach
+from adfunnel.operators.skew import attach
 from adfunnel.sources.scratch import materialize
 
 
@@ -43,5 +43,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _form_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.bool_or("is_high").alias("is_high"), F.count("*").alias("n"))
+    is_high, n_links = F.bool_or("is_high").alias("is_high"), F.count("*").alias("n")
+    degrees = ends.groupBy("node").agg(is_high, n_links)
     return degrees.where("is_high AND n > 1").count() == 0

@@ -22,7 +22,8 @@ class _Words:
     def __init__(self, texts: pa.Array):
         word_lists = split_words(plain_text(texts))
         coded = word_lists.flatten().dictionary_encode()
-        stems = [hash_strings(pc.utf8_slice_codeunits(coded.dictionary, 0, n)) for n in STEM_LENGTHS]
+        beginnings = (pc.utf8_slice_codeunits(coded.dictionary, 0, n) for n in STEM_LENGTHS)
+        stems = map(hash_strings, beginnings)
         self.own_features = np.column_stack([scramble(hash_strings(coded.dictionary)), *stems])
         self.lengths = lengths_of(word_lists)
         self.codes, self.rows = coded.indices.to_numpy().astype(np.intp), row_numbers(self.lengths)

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from adfunnel.llm.batches import map_texts, whole_text
 from adfunnel.llm.components import connected_components
 from adfunnel.llm.kernels.minhash import ANY_BAND, BAND_BITS, MinHash, Tiles
-from adfunnel.llm.relations import attach
 from adfunnel.operators.ordering import first_rows
+from adfunnel.operators.skew import attach
 from adfunnel.session import shuffle_partitions
 from adfunnel.sources.scratch import materialize
 
@@ -51,7 +51,8 @@ def near_duplicate_groups(
     rows = _with_keepers(docs, minhash, block_shingles)
     component_id = F.col("keeper.doc_id")
     kept = F.col("doc_id").eqNullSafe(component_id)
-    return rows.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
+    verdict = component_id.alias("component_id"), kept.alias("kept")
+    return rows.select("doc_id", "n_shingles", *verdict)
 
 
 def drop_near_duplicates(

@@ -1,12 +1,13 @@
-"""Preference pairs as one shared prompt and two masked completions, with column expressions only."""
+"""Preference pairs as a shared prompt and two masked completions, by column expressions alone."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.relations import attach, with_rank
 from adfunnel.llm.spans import running
+from adfunnel.operators.ordering import with_rank
+from adfunnel.operators.skew import attach
 from adfunnel.sources.scratch import materialize
 
 SIDES = ("chosen", "rejected")

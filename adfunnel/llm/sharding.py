@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.relations import with_index, with_rank
+from adfunnel.operators.ordering import with_index, with_rank
 from adfunnel.sources.scratch import materialize
 
 PHASE_BITS = 52

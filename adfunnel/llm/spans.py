@@ -44,7 +44,7 @@ def running(values: Column, combine: Combine = operator.add) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """``start``, ``end`` and ``value`` of a pattern's leftmost non-overlapping, non-empty matches."""
+    """``start``, ``end`` and ``value`` of each match, from the left. None may be empty."""
 
     def span(value: Column, end: Column) -> Column:
         start = end - F.length(value)

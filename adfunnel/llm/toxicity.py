@@ -127,7 +127,7 @@ def _swap_products(
         phrases = (pair for text in texts for pair in swapped_phrases(text, swaps))
         cells = Counter()
         for pairs in batched(phrases, PHRASES_PER_STEP):
-            sides = [known_features(pa.array(side), vocabulary) for side in zip(*pairs, strict=True)]
+            sides = [known_features(pa.array(x), vocabulary) for x in zip(*pairs, strict=True)]
             for old, new in zip(*(map(set, side.to_pylist()) for side in sides), strict=True):
                 change = [(n, 1) for n in old - new] + [(n, -1) for n in new - old]
                 for (row, a), (column, b) in product(change, change):
