@@ -33,6 +33,26 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [summary.getFileCount(), summary.getLength(), changed]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def depth_of(spark: SparkSession, path: str) -> int:
+    """The number of names between the root of its file system and the end of a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that isn't taken."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise FileExistsError(f"{new_path} was created by another writer")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible names in a folder; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -53,12 +73,11 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
     """Make a new file appear whole or not at all, by writing a hidden draft and renaming it."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{path} was created by another writer")
+    move(spark, draft, path)

@@ -1,15 +1,29 @@
-"""Key-value and set stores as tables: upsert, insert-if-absent and merge."""
+"""Key-value and set stores as tables: upsert, insert-if-absent and merge.
 
-from collections.abc import Callable, Sequence
+Files are sorted by key, and a large folder is split into ``bucket=N`` folders by a hash of the
+first key column. Reading some keys opens only their buckets, and in those Parquet's statistics
+skip the pages of other keys.
+"""
+
+import math
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adfunnel.sizes import estimated_bytes, is_small
+from adfunnel.functions.literals import literal
+from adfunnel.sizes import collect_if_few, estimated_bytes, is_small
+from adfunnel.sources import files
 from adfunnel.sources.scratch import cached
 from adfunnel.sources.versioned import Manifest, VersionedTable
 
+BUCKET_BYTES = 64 << 20
+# Up to this many values of the first key column are named in the scan. More are only joined.
+MAX_NAMED_KEYS = 10_000
+
 # Reads slow down with every patch, so this many are folded into one. Only when they have grown
 # to this share of the rest is the whole table rewritten.
 MAX_PATCHES = 12
@@ -39,13 +53,17 @@ class KeyedTable(VersionedTable):
             return self._join_keys(base, patches, "left_anti").unionByName(self._newest(patches))
         return self._newest(_beneath(base, patches))
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows for the keys found in ``wanted``."""
-        manifest = self._written_manifest(None)
-        base = self._scan(manifest, manifest.segments)
+    def read_keys(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows that agree with some row of ``wanted`` in the key columns that it has.
+
+        It must have the first. With only that one, this reads whole sets from a set store.
+        """
+        manifest = self._written_manifest(version)
+        scan = self._scanner_for(manifest, wanted)
+        base = scan(manifest.segments)
         if not manifest.patches:
             return self._join_keys(base, wanted, "left_semi")
-        every_row = _beneath(base, self._patch_rows(manifest))
+        every_row = _beneath(base, _numbered(scan([name]) for name in manifest.patches))
         return self._newest(self._join_keys(every_row, wanted, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> bool:
@@ -64,8 +82,10 @@ class KeyedTable(VersionedTable):
 
     def insert_absent(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Add the rows whose key isn't stored yet. On a set store this is a union."""
-        if self.exists():
-            rows = self._join_keys(rows, self.read(), "left_anti")
+        manifest = self.manifest()
+        if manifest.version and not manifest.has_batch(batch):
+            stored = self._scanner_for(manifest, rows)([*manifest.segments, *manifest.patches])
+            rows = self._join_keys(rows, stored, "left_anti")
         return self.append(rows, batch)
 
     def merge(
@@ -87,12 +107,53 @@ class KeyedTable(VersionedTable):
         else:
             self.compact()
 
+    def _write(self, rows: DataFrame) -> str:
+        """Write the rows once to learn their size, and again into buckets if they need some.
+
+        The name of a folder with buckets ends in their number.
+        """
+        name = super()._write(rows.sortWithinPartitions(self.keys))
+        n_buckets = math.ceil(files.size_of(self.spark, self._folder(name)) / BUCKET_BYTES)
+        if n_buckets <= 1:
+            return name
+        written = self.spark.read.schema(rows.schema).parquet(self._folder(name))
+        bucketed = written.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets)))
+        in_order = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        name = f"{uuid.uuid4().hex}-{n_buckets}"
+        in_order.write.partitionBy("bucket").parquet(self._folder(name))
+        return name
+
+    def _scanner_for(
+        self, manifest: Manifest, wanted: DataFrame
+    ) -> Callable[[Sequence[str]], DataFrame]:
+        """A way to read folders that skips what can't hold the wanted keys, where that pays."""
+        key = self.keys[0]
+        key_type = StructType.fromJson(manifest.schema)[key].dataType
+        values = wanted.select(F.col(key).cast(key_type)).distinct()
+        has_buckets = any("-" in name for name in (*manifest.segments, *manifest.patches))
+        hashed = values.select(key, F.xxhash64(key))
+        few = collect_if_few(hashed, MAX_NAMED_KEYS) if has_buckets else None
+        if few is None:
+            return lambda names: self._scan(manifest, names)
+
+        named = ", ".join(map(literal, few[0].drop_null().to_pylist())) or "NULL"
+        is_wanted = f"`{key}` IN ({named})" + (f" OR `{key}` IS NULL" if few[0].null_count else "")
+
+        def buckets_of(name: str) -> list[str]:
+            n_buckets = int(name.partition("-")[2] or 0)
+            if not n_buckets:
+                return [name]
+            needed = {f"{name}/bucket={value % n_buckets}" for value in few[1].to_pylist()}
+            return [part for part in needed if files.exists(self.spark, self._folder(part))]
+
+        def scan(names: Sequence[str]) -> DataFrame:
+            parts = [part for name in names for part in buckets_of(name)]
+            return self._scan(manifest, parts).where(is_wanted)
+
+        return scan
+
     def _patch_rows(self, manifest: Manifest) -> DataFrame:
-        patches = [
-            self._scan(manifest, [name]).withColumn("_patch", F.lit(number))
-            for number, name in enumerate(manifest.patches)
-        ]
-        return reduce(DataFrame.unionByName, patches)
+        return _numbered(self._scan(manifest, [name]) for name in manifest.patches)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "_patch"]
@@ -100,11 +161,24 @@ class KeyedTable(VersionedTable):
         return rows.groupBy(self.keys).agg(F.max("_patch"), *values).select(columns)
 
     def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        other_keys = other.select([F.col(key).alias(f"_other_{key}") for key in self.keys])
-        same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys]
+        keys = [key for key in self.keys if key in other.columns]
+        other_keys = other.select([F.col(key).alias(f"_other_{key}") for key in keys])
+        same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
         return rows.join(other_keys, same_key, how)
 
 
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table at a path, keyed if it was written as such."""
+    table = VersionedTable(spark, path)
+    keys = table.manifest().keys
+    return KeyedTable(spark, path, keys) if keys else table
+
+
+def _numbered(patches: Iterable[DataFrame]) -> DataFrame:
+    numbered = [rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches)]
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def _is_minor(patches: DataFrame, base: DataFrame) -> bool:
     return estimated_bytes(patches) < MAX_PATCH_SHARE * estimated_bytes(base)
 

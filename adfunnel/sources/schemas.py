@@ -44,6 +44,8 @@ SCHEMAS = {
         write_id=LONG, time_stamp=LONG, adgroup_id=LONG, user_id=LONG, doc=TEXT
     ),
     "recall_sets": _schema(user_id=LONG, adgroup_id=LONG),
+    "releases": _schema(release_id=LONG, time_stamp=LONG, model_id=LONG),
+    "release_sets": _schema(user_id=LONG, adgroup_id=LONG, release_id=LONG),
     "user_factors": _schema(user_id=LONG, cate_vec=FACTORS, brand_vec=FACTORS),
     "cate_factors": _schema(cate_id=LONG, vec=FACTORS),
     "brand_factors": _schema(brand_id=LONG, vec=FACTORS),

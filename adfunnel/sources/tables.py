@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adfunnel.sources import files
+from adfunnel.sources.keyed import open_table
 from adfunnel.sources.schemas import SCHEMAS
 from adfunnel.sources.versioned import VersionedTable
 
@@ -43,7 +44,7 @@ class TableFiles:
     def read_as_stored(self, spark: SparkSession) -> DataFrame:
         """The rows with the columns that the files have, instead of the declared ones."""
         if self.file_format == VERSIONED:
-            return VersionedTable(spark, self.path).read()
+            return open_table(spark, self.path).read()
         return spark.read.load(self.path, self.file_format, **self.options)
 
 

@@ -7,6 +7,7 @@ Nothing is ever deleted. A table has one writer at a time.
 """
 
 import dataclasses
+import math
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -17,6 +18,10 @@ from pyspark.sql.types import StructType
 from adfunnel.session import small_frame
 from adfunnel.sources import files
 
+# Appending folds small folders together once there are this many, into files of about this size.
+MAX_SEGMENTS = 16
+FILE_BYTES = 128 << 20
+
 
 @dataclasses.dataclass(frozen=True)
 class Manifest:
@@ -32,6 +37,8 @@ class Manifest:
     batches: Sequence[Sequence[int]] = ()
     # Whatever must change together with the rows, such as a model's settings.
     info: dict = dataclasses.field(default_factory=dict)
+    # The columns that identify a row, in a keyed table.
+    keys: Sequence[str] = ()
 
     def has_batch(self, batch: int | None) -> bool:
         return batch is not None and any(first <= batch <= last for first, last in self.batches)
@@ -62,6 +69,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.file_format = file_format
         self.partition_by = list(partition_by)
+        self.keys: list[str] = []
 
     def version(self) -> int:
         """The newest version. Versions have no gaps, so bisection finds it without a listing."""
@@ -120,12 +128,32 @@ class VersionedTable:
             return False
         self._check_columns(current, rows)
         self._commit(current, rows, batch, info, segments=[*current.segments, self._write(rows)])
+        if len(current.segments) + 1 >= MAX_SEGMENTS:
+            self._fold_segments()
         return True
 
     def compact(self) -> None:
         """Rewrite the table as one folder, after many small writes."""
         self.replace(self.read())
 
+    def _fold_segments(self) -> None:
+        """Merge the smallest folders, up to the first that outweighs all smaller ones together.
+
+        A row's folder about doubles whenever it is rewritten, so that happens only a few times.
+        """
+        current = self.manifest()
+        sizes = {name: files.size_of(self.spark, self._folder(name)) for name in current.segments}
+        small, n_bytes = [], 0
+        for name in sorted(sizes, key=sizes.get):
+            if len(small) >= 2 and sizes[name] > n_bytes:
+                break
+            small.append(name)
+            n_bytes += sizes[name]
+        rows = self._scan(current, small).coalesce(max(1, math.ceil(n_bytes / FILE_BYTES)))
+        kept = [name for name in current.segments if name not in small]
+        in_order = rows.select(StructType.fromJson(current.schema).names)
+        self._commit(current, in_order, None, None, segments=[*kept, self._write(rows)])
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
 
@@ -152,7 +180,7 @@ class VersionedTable:
         reader = self.spark.read.format(self.file_format).schema(schema).options(**self._options())
         folders = [self._folder(name) for name in names]
         if not self.partition_by:
-            return reader.load(folders)
+            return reader.option("recursiveFileLookup", "true").load(folders)
         # Spark discovers partitions under one root at a time, and none under an empty root.
         parts = [rows for rows in map(reader.load, folders) if rows.inputFiles()]
         return reduce(DataFrame.unionByName, parts, small_frame(self.spark, [], schema.toDDL()))
@@ -172,6 +200,7 @@ class VersionedTable:
             schema=rows.schema.jsonValue(),
             batches=current.batches_with(batch),
             info=current.info if info is None else info,
+            keys=self.keys,
             **folders,
         )
         path = self._manifest_path(following.version)

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.session import small_frame
-from adfunnel.sources import keyed
+from adfunnel.sources import keyed, versioned
 from adfunnel.sources.scratch import checkpoint_root, materialize
 from adfunnel.sources.tables import check_tables, read_table
 from adfunnel.streaming.runner import read_stream
-from tests.support import Stop, rows_of
+from tests.support import Stop, rows_of, scanned
 
 
 @pytest.fixture
@@ -124,6 +124,37 @@ def test_small_patches_are_folded_without_rewriting_the_table(spark, output, pai
     assert rows_of(table.read().where("key < 3")) == [(0, 7), (1, None), (2, 2)]
 
 
+@pytest.mark.usefixtures("tiny_buckets")
+def test_work_on_a_few_keys_reads_a_small_part_of_a_large_store(
+    spark, output, pairs, written_frames, monkeypatch
+):
+    table = output.keyed("t", "key")
+    table.upsert(spark.range(-1, 100_000).selectExpr("nullif(id, -1) AS key", "id AS value"))
+    n_files = len(table.read().inputFiles())
+    table.merge(pairs((7, 1)), lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value")))
+    assert n_files > 20 and scanned(written_frames["t"], "numFiles") == 1
+    table.insert_absent(pairs((8, 0), (None, 0), (-5, 0)))
+    assert scanned(written_frames["t"]) < 10_000
+
+    wanted = pairs((7, 0), (8, 0), (None, 0), (-5, 0))
+    expected = [(None, -1), (-5, 0), (7, 8), (8, 8)]
+    assert rows_of(table.read_keys(wanted)) == expected
+    assert table.read_keys(pairs()).isEmpty() and table.read().count() == 100_002
+    monkeypatch.setattr(keyed, "MAX_NAMED_KEYS", 2)
+    assert rows_of(table.read_keys(wanted)) == expected
+
+
+@pytest.mark.parametrize("partition_by", [(), ("key",)])
+def test_many_appends_are_folded_into_few_folders(output, pairs, monkeypatch, partition_by):
+    monkeypatch.setattr(versioned, "MAX_SEGMENTS", 3)
+    table = output.table("t", partition_by=partition_by)
+    for batch in [*range(8), 2]:
+        table.append(pairs((batch % 2, batch)), batch, {"last": batch})
+        assert len(table.folders()) < 3
+    assert rows_of(table.read().select("value")) == [(batch,) for batch in range(8)]
+    assert table.manifest().info == {"last": 7}
+
+
 def test_a_jobs_table_cannot_be_streamed(spark, output):
     output.publish("recall_sets", small_frame(spark, [(1, 2)], "user_id long, adgroup_id long"))
     assert rows_of(read_table(spark, output.folder, "recall_sets")) == [(1, 2)]
