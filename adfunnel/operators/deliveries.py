@@ -9,8 +9,9 @@ from adfunnel.functions.csv_fields import NULL_TOKEN, field_at, is_blank, split_
 from adfunnel.functions.documents import to_document
 from adfunnel.functions.numbers import total
 from adfunnel.operators.skew import lookup
+from adfunnel.sources.ledger import FILE, Ledger
+from adfunnel.sources.versioned import VersionedTable
 
-FILE = ["delivery_id", "file_name"]
 EXPORTED = "exported"
 
 
@@ -22,6 +23,12 @@ def lines_of(lines: DataFrame, table: str) -> DataFrame:
     return lines.where(F.col("file_name") == f"{table}.csv")
 
 
+def untaken_lines(lines: DataFrame, table: VersionedTable) -> tuple[int, DataFrame]:
+    """A batch number for the table's next write, and the lines of files that it doesn't have."""
+    batch, files = Ledger(table).offer(lines.select(FILE).distinct())
+    return batch, lookup(lines, files, FILE, "left_semi")
+
+
 def _named_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """Data lines with ``n_fields`` and a text column per field of the schema, bound by position."""
     split = lines.where(is_data_line()).withColumn("fields", split_fields(F.col("line_text")))

@@ -11,6 +11,7 @@ from adfunnel.operators.families import family_cells, to_family
 from adfunnel.operators.ordering import union_all
 from adfunnel.session import concurrently
 from adfunnel.sources.landing import read_landing
+from adfunnel.sources.ledger import FILE, Ledger
 from adfunnel.sources.output import Output
 from adfunnel.sources.schemas import SCHEMAS
 from adfunnel.sources.tables import read_table
@@ -25,10 +26,14 @@ FAMILIES = {
 
 
 def ingest_lines(lines: DataFrame, table: str, output: Output) -> DataFrame:
-    """Write the lines to ``typed/<table>`` with a ``damaged`` flag, and report how many are."""
-    schema = SCHEMAS[table]
-    typed = deliveries.parse_lines(lines, schema).select(*schema.names, "damaged")
-    rows = output.publish(f"typed/{table}", typed)
+    """Add the files that are new to ``typed/<table>``, with a ``damaged`` flag on each row.
+
+    Returns the whole table, and reports how many of its rows are damaged.
+    """
+    schema, typed = SCHEMAS[table], output.table(f"typed/{table}")
+    batch, new_lines = deliveries.untaken_lines(lines, typed)
+    typed.append(deliveries.parse_lines(new_lines, schema).select(*schema.names, "damaged"), batch)
+    rows = typed.read()
     n_lines, n_damaged = rows.agg(F.count("*"), F.count_if("damaged")).first()
     output.report(table, n_lines=n_lines, n_damaged=n_damaged)
     return rows
@@ -72,55 +77,60 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_files(read_landing(spark, data_dir))
 
 
-def ad_catalog_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert delivered ad files into the catalogue, and quarantine lines without a usable id.
+def merge_catalogue(lines: DataFrame, ads: DataFrame, output: Output) -> DataFrame:
+    """Upsert the ad lines into the table ``ad_feature``, which starts as a copy of ``ads``.
 
-    The ad_feature table in ``out_dir`` starts as a copy of the input's. An ad's last line, by
-    delivery and line number, replaces its whole row. ``outcome`` says what this run did to it.
+    Each ad keeps the delivery and line that it came from, so a late older file can't displace it.
     """
-    output, schema = Output(spark, out_dir), SCHEMAS["ad_feature"]
-    lines = deliveries.lines_of(read_landing(spark, data_dir), "ad_feature")
+    schema, lines = SCHEMAS["ad_feature"], deliveries.lines_of(lines, "ad_feature")
     parsed = deliveries.parse_lines(lines, schema)
-    quarantine = output.keyed("ad_quarantine", *deliveries.FILE, "line_no")
+    quarantine = output.keyed("ad_quarantine", *FILE, "line_no")
     quarantine.insert_absent(parsed.where("adgroup_id IS NULL").select(lines.columns))
 
     catalogue = output.table("ad_feature")
-    before = catalogue.read() if catalogue.exists() else read_table(spark, data_dir, "ad_feature")
-    values = F.struct(*schema.names[1:])
-    last_line = F.max(F.struct("delivery_id", "line_no", values.alias("values"))).alias("line")
-    winners = parsed.groupBy("adgroup_id").agg(last_line).where("adgroup_id IS NOT NULL")
-    old, new = F.col("old"), F.col("line.values")
-    outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
+    undelivered = dict.fromkeys(["delivery_id", "line_no"], F.lit(None).cast("long"))
+    before = catalogue.read() if catalogue.exists() else ads.withColumns(undelivered)
+    line = F.struct("delivery_id", "line_no", F.struct(*schema.names[1:]).alias("values"))
+    winners = parsed.groupBy("adgroup_id").agg(F.max(line).alias("new"))
     merged = (
-        before.select("adgroup_id", values.alias("old"))
-        .join(winners, "adgroup_id", "full")
-        .withColumn("merged", F.coalesce(new, old))
+        before.select("adgroup_id", line.alias("old"))
+        .join(winners.where("adgroup_id IS NOT NULL"), "adgroup_id", "full")
+        .withColumn("line", F.greatest("old", "new"))
     )
+    changed = F.when(F.col("line.values") != F.col("old.values"), "updated").otherwise("unchanged")
+    outcome = F.when(F.col("old").isNull(), "inserted").otherwise(changed).alias("outcome")
     catalogue.replace(
-        merged.select("adgroup_id", "merged.*", "line.delivery_id", outcome.alias("outcome"))
+        merged.select("adgroup_id", "line.values.*", "line.delivery_id", "line.line_no", outcome)
     )
-    return catalogue.read()
+    return catalogue.read().drop("line_no")
+
+
+def ad_catalog_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert delivered ad files into the catalogue, and quarantine lines without a usable id.
+
+    The ad_feature table in ``out_dir`` starts as a copy of the input's. An ad's last line, by
+    delivery and line number over all runs, replaces its whole row. ``outcome`` says what this run
+    did to it.
+    """
+    lines, ads = read_landing(spark, data_dir), read_table(spark, data_dir, "ad_feature")
+    return merge_catalogue(lines, ads, Output(spark, out_dir))
 
 
 def export_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export delivered files, untyped, as one collection of JSON documents per file name.
 
-    The table ``exported_files`` lists every file with its status. A run first enters the files
-    that are new, and then writes their documents under its run number. A rerun therefore
-    finishes a stopped run, and exports no file twice.
+    No file is exported twice. The table ``exported_files`` lists a file with its status only once
+    its documents are committed, so after a stop the file is exported when it is next offered.
     """
     output = Output(spark, out_dir)
     lines = read_landing(spark, data_dir)
-    ledger = output.keyed("exported_files", *deliveries.FILE)
     collections = output.table("collections", "text", partition_by=["collection"])
+    ledger = Ledger(collections)
 
-    this_run = ledger.version() + 1
-    ledger.insert_absent(deliveries.export_status(lines).withColumn("run", F.lit(this_run)))
-    files = ledger.read()
-    for run in range(collections.version() + 1, this_run + 1):
-        documents = deliveries.to_documents(lines, files.where(F.col("run") == run))
-        folder_name = F.url_encode("collection_name").alias("collection")
-        collections.append(documents.select("doc", folder_name))
+    batch, new_files = ledger.offer(deliveries.export_status(lines))
+    folder_name = F.url_encode("collection_name").alias("collection")
+    collections.append(deliveries.to_documents(lines, new_files).select("doc", folder_name), batch)
+    files = output.publish("exported_files", ledger.taken())
     output.report("exported_files", **dict(files.groupBy("status").count().collect()))
 
     record = F.from_json("doc", "map<string, string>")

@@ -1,10 +1,13 @@
 """Delivered CSV files as numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adfunnel.operators.ordering import number_rows
-from adfunnel.sources.tables import read_table
+from adfunnel.operators.skew import lookup
+from adfunnel.sources import files
+from adfunnel.sources.ledger import FILE
+from adfunnel.sources.scratch import materialize
+from adfunnel.sources.tables import find_table, read_table
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,26 +18,50 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
         return read_delivered_files(spark, folder)
 
 
+def landing_path(spark: SparkSession, folder: str) -> str:
+    """The table or folder that ``read_landing`` reads."""
+    try:
+        return find_table(spark, folder, "landing_lines").path
+    except FileNotFoundError:
+        return folder
+
+
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every ``*.csv`` file under a folder, in the shape of ``landing_lines``.
 
-    A file belongs to the delivery whose number ends the name of its subfolder, as in
-    ``7/ad_feature.csv`` or ``delivery_id=7/ad_feature.csv``; other files belong to delivery 0.
-    Large files are read and numbered split by split.
+    A file's delivery is named by the folders between it and ``folder``, or by ``folder`` itself if
+    there are none. The digits of that name are its id: 7 for ``delivery_id=7/``, and 20170512 for
+    ``2017-05-12/`` or ``2017/05/12/``. A name without such a number gets a negative hash, and so
+    counts as older than all others. Raises if two files would get the same delivery and name.
+
+    No line is shuffled. A first pass counts the lines of every split, to number them on from there.
     """
-    text = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv").text(folder)
-    lines = text.select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
+    delivery_id = _delivery_id(files.depth_of(spark, folder))
+    listing = reader.format("binaryFile").load(folder).select("_metadata.*")
+    paths = listing.groupBy(delivery_id, "file_name").agg(
+        F.min("file_path").alias("one"), F.max("file_path").alias("other")
     )
-    numbered = number_rows(lines, ["file_path"], "file_block_start", ["read_order"], "position")
-    delivery = F.regexp_extract("file_path", r"[/=_]([0-9]+)/[^/]*$", 1).try_cast("bigint")
-    return numbered.select(
-        F.coalesce(delivery, F.lit(0)).alias("delivery_id"),
-        "file_name",
-        (F.col("position") + 1).alias("line_no"),
-        "line_text",
+    if clash := paths.where("one != other").first():
+        raise ValueError(f"{clash.one} and {clash.other} are both in delivery {clash.delivery_id}")
+
+    split = ["file_path", "file_block_start"]
+    read_order = F.monotonically_increasing_id().alias("read_order")
+    lines = reader.text(folder).select("_metadata.*", read_order, F.col("value").alias("line_text"))
+    sizes = lines.groupBy(*split, "file_name").agg(
+        F.min("read_order").alias("first"), F.count("*").alias("n_lines")
     )
+    through = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shift = (through - F.col("n_lines") - F.col("first") + 1).alias("shift")
+    splits = materialize(sizes.select(*split, delivery_id, shift), "splits")
+    line_no = (F.col("read_order") + F.col("shift")).alias("line_no")
+    return lookup(lines, splits, split).select(*FILE, line_no, "line_text")
+
+
+def _delivery_id(root_depth: int) -> Column:
+    path = F.regexp_replace("file_path", "^[^/]*(//[^/]*)?/|/[^/]*$", "")
+    folders = F.split(path, "/")
+    own = F.slice(folders, F.least(F.lit(root_depth + 1), F.size(folders)), F.size(folders))
+    name = F.url_decode(F.array_join(own, "/"))
+    number = F.regexp_replace(name, "[^0-9]", "").try_cast("bigint")
+    return F.coalesce(number, F.xxhash64(name).bitwiseOR(-(2**63))).alias("delivery_id")

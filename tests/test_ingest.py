@@ -31,7 +31,7 @@ def test_a_folder_of_files_loads_with_damaged_lines_flagged(spark, tmp_path, out
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
-    for path in ("delivery_id=12/a.csv", "drop/b.csv"):
+    for path in ("delivery_id=12/a.csv", "drop 0/b.csv"):
         (tmp_path / path).parent.mkdir()
         (tmp_path / path).write_text("\n".join(texts))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
@@ -70,6 +70,65 @@ def test_export_adds_no_document_twice(spark, tmp_path, output, stop_before_comm
     assert (Path(output.table("collections").folders()[0]) / "collection=ads").is_dir()
 
 
+def test_a_stopped_export_is_not_reported_and_loses_nothing(
+    spark, tmp_path, output, stop_before_commit
+):
+    days = [
+        write_tables(tmp_path / day, landing_lines=delivery(number, "ads.csv", "day", day))
+        for number, day in enumerate(["monday", "tuesday"])
+    ]
+    stop_before_commit("collections", 1)
+    with pytest.raises(Stop):
+        ingest.export_documents(spark, days[0], output.folder)
+    assert ingest.export_documents(spark, days[1], output.folder).count() == 1
+    assert rows_of(output.table("exported_files").read().select("delivery_id")) == [(1,)]
+    documents = ingest.export_documents(spark, days[0], output.folder)
+    assert rows_of(documents.select("field_values")) == [(["monday"],), (["tuesday"],)]
+
+
+def test_every_folder_is_a_delivery_of_its_own(spark, tmp_path):
+    def deliver(folder: str) -> None:
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "ads.csv").write_text(f"{folder}\n1\n")
+
+    folders = ["2017-05-12", "2017-05-13", "2017/06/12", "early", "late"]
+    for folder in folders:
+        deliver(folder)
+    documents = ingest.export_documents(spark, str(tmp_path))
+    assert rows_of(documents.select("field_names")) == [([folder],) for folder in folders]
+    ids = [row[0] for row in rows_of(ingest.landing_file_audit(spark, str(tmp_path)))]
+    assert ids[0] < ids[1] < 0 and ids[2:] == [20170512, 20170513, 20170612]
+    assert read_delivered_files(spark, f"{tmp_path}/2017-05-13").first().delivery_id == 20170513
+
+    deliver("2017_05_12")
+    with pytest.raises(ValueError, match="both in delivery 20170512"):
+        read_delivered_files(spark, str(tmp_path))
+
+
+def test_each_run_adds_its_new_files_to_the_typed_table(spark, tmp_path, output):
+    def load(*numbers: int) -> list[tuple]:
+        lines = [line for n in numbers for line in delivery(n, "ad_feature.csv", "h", str(n))]
+        data = write_tables(tmp_path / str(sum(numbers)), landing_lines=lines)
+        return rows_of(ingest.ingest_ad_csv(spark, data, output.folder).select("adgroup_id"))
+
+    assert [load(1), load(2), load(2, 3)] == [[(1,)], [(1,), (2,)], [(1,), (2,), (3,)]]
+
+
+def test_a_late_older_delivery_does_not_displace_a_newer_one(spark, tmp_path, output):
+    def merge(number: int, *lines: str) -> list[tuple]:
+        landing = delivery(number, "ad_feature.csv", "h", *lines)
+        data = write_tables(tmp_path / str(number), ad_feature=[], landing_lines=landing)
+        merged = ingest.ad_catalog_merge(spark, data, output.folder)
+        return rows_of(merged.select("adgroup_id", "price", "delivery_id", "outcome"))
+
+    merge(2, "1,,,,,20", "2,,,,,20")
+    assert merge(1, "3,,,,,10", "1,,,,,10") == [
+        (1, 20.0, 2, "unchanged"),
+        (2, 20.0, 2, "unchanged"),
+        (3, 10.0, 1, "inserted"),
+    ]
+
+
 def test_catalogue_merge_is_atomic_and_repeatable(spark, tmp_path, output, stop_before_commit):
     data = write_tables(
         tmp_path,
@@ -90,7 +149,7 @@ def test_catalogue_merge_is_atomic_and_repeatable(spark, tmp_path, output, stop_
     stop_before_commit("ad_feature", 2)
     with pytest.raises(Stop):
         ingest.ad_catalog_merge(spark, data, output.folder)
-    assert rows_of(output.table("ad_feature").read()) == rows_of(merged)
+    assert rows_of(output.table("ad_feature").read().select(merged.columns)) == rows_of(merged)
     again = ingest.ad_catalog_merge(spark, data, output.folder)
     assert rows_of(again.drop("outcome")) == rows_of(merged.drop("outcome"))
     assert rows_of(output.table("ad_quarantine").read()) == [(2, "ad_feature.csv", 4, "x,1")]
