@@ -1,24 +1,36 @@
 """The logistic click model: fitting, saving and scoring."""
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.domain import PLACEMENTS
 from adfunnel.functions.literals import literal
 from adfunnel.functions.numbers import sigmoid
 from adfunnel.operators.encoding import SERVING_LAYOUT, FeatureLayout
+from adfunnel.operators.labels import LabelDictionary, by_feature, with_label_value
 from adfunnel.session import small_frame
 from adfunnel.sources.files import holds_mllib_model
+from adfunnel.sources.scratch import scratch_folder
 from adfunnel.sources.tables import read_table
 from adfunnel.sources.versioned import VersionedTable
 
-# A saved model is a row of ctr_models plus the names of its slots, which carry the label order.
-MODEL_SCHEMA = "model_id long, intercept double, weights array<double>, slots array<string>"
+# A saved model is a row of ctr_models plus the names of its slots, which carry the label order,
+# and the whereabouts of its rare labels.
+MODEL_SCHEMA = (
+    "model_id long, intercept double, weights array<double>, slots array<string>,"
+    " rare_features array<string>, rare_folder string"
+)
+RARE_SCHEMA = "feature string, label string, label_index int, weight double"
+
+# A feature's most frequent labels are spelled out in the plan. All others are looked up.
+SPELLED_LABELS = 32
 
 MAX_ITERATIONS = 100
 
@@ -28,12 +40,18 @@ CERTAIN_LOGIT = 36.0
 
 @dataclass(frozen=True)
 class ClickModel:
-    """Weights for unscaled values, together with the layout that gives them their meaning."""
+    """Weights for unscaled values, together with the layout that gives them their meaning.
+
+    The ``rare_features`` have more labels than the layout lists. Each of those has a weight of
+    its own too, in the table at ``rare_folder``.
+    """
 
     layout: FeatureLayout
     intercept: float
     weights: Sequence[float]
     model_id: int = 0
+    rare_features: Sequence[str] = ()
+    rare_folder: str | None = None
 
     @classmethod
     def in_service(
@@ -67,7 +85,8 @@ class ClickModel:
         layout = FeatureLayout.from_slots(record["slots"]) if "slots" in record else SERVING_LAYOUT
         if len(record["weights"]) != len(layout.slots):
             raise ValueError(f"model {record['model_id']} needs {len(layout.slots)} weights")
-        return cls(layout, record["intercept"], tuple(record["weights"]), record["model_id"])
+        rare = tuple(record.get("rare_features", ())), record.get("rare_folder")
+        return cls(layout, record["intercept"], tuple(record["weights"]), record["model_id"], *rare)
 
     def to_record(self) -> dict:
         return {
@@ -75,13 +94,18 @@ class ClickModel:
             "intercept": self.intercept,
             "weights": list(self.weights),
             "slots": self.layout.slots,
+            "rare_features": list(self.rare_features),
+            "rare_folder": self.rare_folder,
         }
 
     def save(self, table: VersionedTable, overwrite: bool = False, **settings) -> "ClickModel":
         """Save weights and label order as one unit, and return the model as loaded again."""
         table.check_writable(overwrite)
-        record = self.to_record() | {"model_id": table.version() + 1}
-        row = small_frame(table.spark, [tuple(record.values())], MODEL_SCHEMA)
+        saved = replace(self, model_id=table.version() + 1)
+        if self.rare_folder:
+            saved = replace(saved, rare_folder=f"{table.path}/rare_labels/{uuid.uuid4().hex}")
+            self._rare_labels(table.spark).write.parquet(saved.rare_folder)
+        row = small_frame(table.spark, [tuple(saved.to_record().values())], MODEL_SCHEMA)
         table.replace(row, info=settings)
         return self.newest(table.read())
 
@@ -91,43 +115,84 @@ class ClickModel:
         features = tuple(dict.fromkeys(["pid", *self.layout.features]))
         layout = FeatureLayout({**self.layout.labels, "pid": placements}, features)
         known = dict(zip(self.layout.slots, self.weights, strict=True))
-        weights = tuple(known.get(slot, 0.0) for slot in layout.slots)
-        return ClickModel(layout, self.intercept, weights, self.model_id)
+        return replace(self, layout=layout, weights=[known.get(slot, 0.0) for slot in layout.slots])
 
     def weight_of(self, slot: str) -> float:
         return self.weights[self.layout.slots.index(slot)]
 
-    def logit(self) -> Column:
-        """A row's log odds of a click; null if the row has no vector."""
-        return self.intercept + self.layout.dot(literal(self.weights))
-
-    def probability(self) -> Column:
-        return sigmoid(self.logit())
-
-
-def fit_click_model(cells: DataFrame, layout: FeatureLayout, penalty: float = 0.0) -> ClickModel:
-    """Fit on cells, which hold the layout's features with ``n_rows`` and ``n_clicks``.
+    def weight_rows(self, spark: SparkSession) -> DataFrame:
+        """Every weight, with its feature and, if that is one-hot, its label and label_index."""
+        weights = iter(self.weights)
+        spelled = [
+            (feature, label, index, next(weights))
+            for feature in self.layout.features
+            for index, label in enumerate(self.layout.labels.get(feature, [None]))
+        ]
+        rows = small_frame(spark, spelled, RARE_SCHEMA)
+        return rows.union(self._rare_labels(spark)) if self.rare_folder else rows
+
+    def with_logit(self, rows: DataFrame, name: str = "logit") -> DataFrame:
+        """Add each row's log odds of a click; null if the model doesn't know one of its labels."""
+        looked_up = {feature: f"_{feature}_weight" for feature in self.rare_features}
+        for feature, column in looked_up.items():
+            table = self._rare_labels(rows.sparkSession)
+            rows = with_label_value(rows, table, feature, "weight", column)
+        logit = self.intercept + self.layout.dot(literal(self.weights), looked_up)
+        return rows.withColumn(name, logit).drop(*looked_up.values())
+
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add ``logit`` and ``probability``."""
+        return self.with_logit(rows).withColumn("probability", sigmoid(F.col("logit")))
+
+    def _rare_labels(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(RARE_SCHEMA).parquet(self.rare_folder)
+
+
+def fit_click_model(cells: DataFrame, labels: LabelDictionary, penalty: float = 0.0) -> ClickModel:
+    """Fit on cells, which hold the encoded features with ``n_rows`` and ``n_clicks``.
 
     Minimises the mean log loss plus penalty / 2 times the squared weights of the standardised
-    features. The intercept is free.
+    features. The intercept is free. Vectors are sparse and labels stay in their table, so a label
+    costs only its one number in the optimizer.
     """
-    outcomes = F.array(
-        F.struct(F.lit(1.0).alias("label"), F.col("n_clicks").alias("weight")),
-        F.struct(F.lit(0.0).alias("label"), (F.col("n_rows") - F.col("n_clicks")).alias("weight")),
-    )
-    weighted = cells.select(array_to_vector(layout.vector()).alias("features"), F.inline(outcomes))
-    weighted = weighted.where("weight > 0")
-    weight = F.col("weight").cast("double")
-    sums = weighted.agg(F.sum(weight), F.sum(weight * F.col("label")), F.sum(weight * weight))
+    intercept, coefficients = _fit_coefficients(cells, labels, penalty)
+    frequent = F.col("label_index") < SPELLED_LABELS
+    in_order = sorted(labels.rows.where(frequent).collect(), key=lambda row: row.label_index)
+    spelled = {x: tuple(row.label for row in in_order if row.feature == x) for x in labels.sizes}
+    weights = []
+    for feature, first in labels.first_slots.items():
+        weights += coefficients[first : first + len(spelled.get(feature, [None]))].tolist()
+    model = ClickModel(FeatureLayout(spelled, labels.features), intercept, tuple(weights))
+
+    rare_features = tuple(name for name, size in labels.sizes.items() if size > SPELLED_LABELS)
+    if not rare_features:
+        return model
+    spark = cells.sparkSession
+    by_slot = pa.table({"slot": np.arange(len(coefficients)), "weight": coefficients})
+    slot = by_feature(labels.first_slots) + F.col("label_index")
+    rare = labels.rows.where(~frequent).join(spark.createDataFrame(by_slot), slot == F.col("slot"))
+    folder = scratch_folder(spark, "rare-labels")
+    rare.select("feature", "label", "label_index", "weight").write.parquet(folder)
+    return replace(model, rare_features=rare_features, rare_folder=folder)
+
+
+def _fit_coefficients(
+    cells: DataFrame, labels: LabelDictionary, penalty: float
+) -> tuple[float, np.ndarray]:
+    clicks, misses = F.col("n_clicks").cast("double"), F.col("n_rows") - F.col("n_clicks")
+    sums = cells.agg(F.sum("n_rows"), F.sum("n_clicks"), F.sum(clicks**2 + misses**2))
     n_rows, n_clicks, squares = sums.first()
     if not n_rows or n_clicks in (0, n_rows):
         intercept = 0.0 if not n_rows else CERTAIN_LOGIT if n_clicks else -CERTAIN_LOGIT
-        return ClickModel(layout, intercept, (0.0,) * len(layout.slots))
+        return intercept, np.zeros(labels.n_slots)
 
+    outcomes = F.stack(F.lit(2), F.lit(1.0), clicks, F.lit(0.0), misses.cast("double"))
+    vectors = cells.withColumn("features", labels.sparse_vector())
+    weighted = vectors.select("features", outcomes.alias("label", "weight")).where("weight > 0")
     # MLlib's variance treats a weighted cell as one observation. This factor gives the penalty
     # the strength that it would have on the separate rows.
     as_separate_rows = (n_rows - squares / n_rows) / (n_rows - 1)
     fitted = LogisticRegression(
         weightCol="weight", regParam=penalty * as_separate_rows, maxIter=MAX_ITERATIONS
     ).fit(weighted)
-    return ClickModel(layout, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    return fitted.intercept, fitted.coefficients.toArray()

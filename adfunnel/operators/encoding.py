@@ -6,21 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adfunnel.domain import MISSING, PROFILE_FIELDS, PROFILE_LEVELS, PROFILE_NUMBERS, SERVING_LABELS
 from adfunnel.functions.literals import literal
-from adfunnel.sources.versioned import VersionedTable
 
 NUMERIC_FEATURES = ("price", *PROFILE_NUMBERS)
 FEATURES = ("pid", *NUMERIC_FEATURES, *PROFILE_LEVELS)
 
-# A dense vector has a slot per label. More labels than this mean that a feed is broken.
-MAX_LABELS = 10_000
-# Up to this length, a vector is spelled out slot by slot, which compiles to the fastest code.
-MAX_SPELLED_SLOTS = 100
-
 
 def value_of(feature: str) -> Column:
     """A feature as the model sees it. An unusable number is -1, but a null placement stays null."""
@@ -40,48 +34,17 @@ def label_of(feature: str) -> Column:
     return value_of(feature).cast("string")
 
 
-def count_labels(sources: Mapping[str, DataFrame]) -> dict[str, list[tuple[str, int]]]:
-    """Per feature, the (label, rows) of its source, most frequent first and ties by code point."""
-    labels = [
-        rows.select(F.lit(feature).alias("feature"), label_of(feature).alias("label"))
-        for feature, rows in sources.items()
-    ]
-    counts = reduce(DataFrame.union, labels).dropna().groupBy("feature", "label").count()
-    found = counts.limit(MAX_LABELS + 1).collect()
-    if len(found) > MAX_LABELS:
-        raise ValueError(f"{list(sources)} have over {MAX_LABELS} labels, too many to encode")
-    dictionaries = {feature: [] for feature in sources}
-    for feature, label, n_rows in sorted(found, key=lambda row: (-row["count"], row["label"])):
-        dictionaries[feature].append((label, n_rows))
-    return dictionaries
-
-
-def label_sources(impressions: DataFrame, profiles: DataFrame) -> dict[str, DataFrame]:
-    """Labels come from whole tables, so that serving knows them even if no sample had them."""
-    return {"pid": impressions, **dict.fromkeys(PROFILE_LEVELS, profiles)}
-
-
 @dataclass(frozen=True)
 class FeatureLayout:
-    """The features in vector order. Those with ``labels`` are one-hot, the others numbers."""
+    """The features in vector order. Those with ``labels`` are one-hot, the others numbers.
+
+    The labels are spelled out in expressions, so they should be few. ``LabelDictionary`` holds
+    any number.
+    """
 
     labels: Mapping[str, Sequence[str]]
     features: Sequence[str] = FEATURES
 
-    @classmethod
-    def fit(cls, sources: Mapping[str, DataFrame]) -> "FeatureLayout":
-        """The layout with each one-hot feature's labels as ``count_labels`` orders them."""
-        return cls.from_counts(count_labels(sources))
-
-    @classmethod
-    def from_counts(cls, counted: Mapping[str, Sequence[tuple[str, int]]]) -> "FeatureLayout":
-        return cls({name: tuple(label for label, _ in rows) for name, rows in counted.items()})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeatureLayout":
-        """The layout that was saved with a label dictionary or a training set."""
-        return cls.from_slots(VersionedTable(spark, path).manifest().info["slots"])
-
     @classmethod
     def from_slots(cls, slots: Sequence[str]) -> "FeatureLayout":
         """The inverse of ``slots``."""
@@ -101,30 +64,13 @@ class FeatureLayout:
             names += [feature] if labels is None else [f"{feature}={label}" for label in labels]
         return names
 
-    def to_info(self) -> dict:
-        """What to commit with a table for ``load`` to find."""
-        return {"slots": self.slots}
-
-    def plus(self, *numeric_features: str) -> "FeatureLayout":
-        """This layout with more numeric features at its end."""
-        return FeatureLayout(self.labels, (*self.features, *numeric_features))
-
     def knows(self, *features: str) -> Column:
         """Whether a row's labels of these features all have a slot."""
         known = [value_of(feature).isin(self._values(feature)) for feature in features]
         return reduce(operator.and_, known)
 
-    def block(self, feature: str) -> Column:
-        """One feature's part of the vector."""
-        if feature not in self.labels:
-            return F.expr(f"array(double({_value(feature)}))")
-        labels = literal(self._values(feature))
-        return F.expr(f"transform({labels}, known -> double({_value(feature)} <=> known))")
-
     def vector(self) -> Column:
         """A row's vector. A label without a slot leaves its feature's block at zero."""
-        if len(self.slots) > MAX_SPELLED_SLOTS:
-            return F.concat(*map(self.block, self.features))
         slots = []
         for feature in self.features:
             value = _value(feature)
@@ -134,15 +80,20 @@ class FeatureLayout:
                 slots.append(value)
         return F.expr(f"array({', '.join(f'double({slot})' for slot in slots)})")
 
-    def dot(self, weights: str) -> Column:
-        """The dot product of ``vector`` and a SQL array of weights; null if a label has no slot."""
+    def dot(self, weights: str, looked_up: Mapping[str, str] | None = None) -> Column:
+        """The dot product of ``vector`` and a SQL array of weights.
+
+        ``looked_up`` names, per feature, a column with the label's weight or null. A label that
+        has neither such a weight nor a slot makes the result null.
+        """
         terms, slots = [], itertools.count()
         for feature in self.features:
             value = _value(feature)
             if feature in self.labels:
                 entries = [f"{literal(label)}, {next(slots)}" for label in self._values(feature)]
                 slot = f"map({', '.join(entries)})[{value}]" if entries else "NULL"
-                terms.append(f"get({weights}, {slot})")
+                found = (looked_up or {}).get(feature, "NULL")
+                terms.append(f"coalesce({found}, get({weights}, {slot}))")
             else:
                 terms.append(f"get({weights}, {next(slots)}) * {value}")
         return F.expr(" + ".join(terms))

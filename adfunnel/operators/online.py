@@ -9,11 +9,11 @@ feature scaling is needed, and old evidence fades so that the model can follow d
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.literals import literal
-from adfunnel.functions.numbers import log_loss_sum
+from adfunnel.functions.numbers import dot, log_loss_sum
 from adfunnel.kernels.arrays import to_matrix
 from adfunnel.kernels.least_squares import normal_equations
 from adfunnel.operators.click_model import ClickModel
@@ -51,7 +51,8 @@ def learn(cells: DataFrame, model: ClickModel, evidence: np.ndarray, half_life:
     precision = evidence + PRIOR_PRECISION * np.eye(len(evidence))
     step = np.linalg.solve(precision + curvature, gradient)
 
-    moved = cells.withColumns({"logit": model.logit(), "change": _with(model, step).logit()})
+    vectors = model.with_logit(cells).withColumn("vector", _vector(model))
+    moved = vectors.withColumn("change", dot("vector", literal(step.tolist()), len(step)))
     sums = [F.sum(log_loss_sum(f"logit + {literal(size)} * change")) for size in STEP_SIZES]
     losses = np.array(moved.agg(*sums).first())
     best = np.argmin(losses + 0.5 * np.square(STEP_SIZES) * (step @ precision @ step))
@@ -66,6 +67,11 @@ def learn(cells: DataFrame, model: ClickModel, evidence: np.ndarray, half_life:
     )
 
 
+def _vector(model: ClickModel) -> Column:
+    """1 for the intercept, then the layout's slots. Rare labels have none, and stay as they are."""
+    return F.array_prepend(model.layout.vector(), 1.0)
+
+
 def _with(model: ClickModel, coefficients: np.ndarray) -> ClickModel:
     """The model with other coefficients, the intercept first."""
     intercept, *weights = coefficients.tolist()
@@ -82,7 +88,7 @@ def _curvature_and_gradient(cells: DataFrame, model: ClickModel) -> tuple[np.nda
         return normal_equations(to_matrix(batch["vector"]), residuals, variances)
 
     width = len(model.weights) + 1
-    vector = F.array_prepend(model.layout.vector(), 1.0).alias("vector")
-    scored = cells.select(vector, model.probability().alias("probability"), "n_rows", "n_clicks")
+    vector = _vector(model).alias("vector")
+    scored = model.with_probability(cells).select(vector, "probability", "n_rows", "n_clicks")
     equations = sum_over_batches(scored, of_batch, (width, width + 1))
     return equations[:, :-1], equations[:, -1]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.domain import PROFILE_LEVELS, PROFILE_NUMBERS
 from adfunnel.functions.numbers import is_finite, none_null
+from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.encoding import FeatureLayout
 from adfunnel.operators.skew import lookup
 
@@ -45,6 +46,14 @@ def with_vectors(
     return with_features(impressions.where(layout.knows("pid")), ads, known_levels)
 
 
+def with_scores(
+    impressions: DataFrame, ads: DataFrame, profiles: DataFrame, model: ClickModel
+) -> DataFrame:
+    """``with_features`` for the impressions that the model can score, with their probability."""
+    scored = model.with_probability(with_features(impressions, ads, profiles))
+    return scored.where(F.col("logit").isNotNull())
+
+
 def training_samples(impressions: DataFrame, ads: DataFrame, profiles: DataFrame) -> DataFrame:
     """The impressions that ``screen_impressions`` keeps, filtering each table before the joins."""
     return with_features(

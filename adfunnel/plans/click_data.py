@@ -16,15 +16,9 @@ from adfunnel.domain import (
 )
 from adfunnel.functions.numbers import is_finite, none_null
 from adfunnel.operators.as_of import as_of_join
-from adfunnel.operators.encoding import (
-    NUMERIC_FEATURES,
-    FeatureLayout,
-    count_labels,
-    label_of,
-    label_sources,
-    value_of,
-)
+from adfunnel.operators.encoding import NUMERIC_FEATURES, label_of, value_of
 from adfunnel.operators.feature_store import price_writes
+from adfunnel.operators.labels import LabelDictionary, label_sources
 from adfunnel.operators.ordering import union_all
 from adfunnel.operators.ratings import ratings_before
 from adfunnel.operators.samples import (
@@ -37,7 +31,6 @@ from adfunnel.operators.samples import (
     with_features,
 )
 from adfunnel.operators.skew import lookup
-from adfunnel.session import small_frame
 from adfunnel.sources.output import Output
 from adfunnel.sources.tables import read_table, read_tables
 
@@ -52,40 +45,41 @@ def read_click_inputs(
     return impressions, ads.select("adgroup_id", "price", *ad_columns), profiles
 
 
+def encoded_samples(
+    spark: SparkSession, data_dir: str, *ad_columns: str
+) -> tuple[DataFrame, LabelDictionary]:
+    """The training samples with their label indexes, and the dictionary that gave those."""
+    impressions, ads, profiles = read_click_inputs(spark, data_dir, *ad_columns)
+    labels = LabelDictionary.fit(label_sources(impressions, profiles))
+    return labels.encode(training_samples(impressions, ads, profiles)), labels
+
+
 def label_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the one-hot labels by frequency, beside the positions that serving assumes.
 
-    ``FeatureLayout.load`` reads the saved dictionaries back.
+    ``LabelDictionary.load`` reads the saved dictionaries back.
     """
     sources = label_sources(*read_tables(spark, data_dir, "raw_sample", "user_profile"))
-    counted = count_labels(sources)
-    serving = {
-        (feature, label): index
+    table = Output(spark, out_dir).table("label_dictionary")
+    LabelDictionary.fit(sources).save(table)
+    served = [
+        F.when((F.col("feature") == feature) & (F.col("label") == label), index)
         for feature, labels in SERVING_LABELS.items()
         for index, label in enumerate(labels)
-    }
-    rows = [
-        (feature, label, n_rows, index, serving.get((feature, label)))
-        for feature, labels in counted.items()
-        for index, (label, n_rows) in enumerate(labels)
     ]
-    schema = "feature string, label string, n_rows long, label_index int, serving_index int"
-    table = Output(spark, out_dir).table("label_dictionary")
-    layout = FeatureLayout.from_counts(counted)
-    table.replace(small_frame(spark, rows, schema), info=layout.to_info())
-    return table.read()
+    return table.read().withColumn("serving_index", F.coalesce(*served))
 
 
 def encode_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each user's missing spending and city level, and one-hot encode the two."""
     profiles = read_table(spark, data_dir, "user_profile")
-    layout = FeatureLayout.fit(dict.fromkeys(PROFILE_LEVELS, profiles))
+    labels = LabelDictionary.fit(dict.fromkeys(PROFILE_LEVELS, profiles))
     levels = {"pvalue": "pvalue_level", "class": "new_user_class_level"}
-    return profiles.select(
+    return labels.encode(profiles).select(
         "user_id",
         *PROFILE_NUMBERS,
         *[label_of(level).alias(f"{name}_label") for name, level in levels.items()],
-        *[layout.block(level).alias(f"{name}_onehot") for name, level in levels.items()],
+        *[labels.block(level).alias(f"{name}_onehot") for name, level in levels.items()],
     )
 
 
@@ -112,19 +106,24 @@ def sample_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def ctr_training_set(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cutoff: int = TEST_CUTOFF
 ) -> DataFrame:
-    """Write the labelled feature vectors as a training and a test set, with their label order."""
-    impressions, ads, profiles = read_click_inputs(spark, data_dir)
-    layout = FeatureLayout.fit(label_sources(impressions, profiles))
-    vectors = training_samples(impressions, ads, profiles).select(
+    """Write the labelled feature vectors as a training and a test set, with their label order.
+
+    The sets are committed with the version of ``click_sample_labels`` that they were encoded by.
+    """
+    output = Output(spark, out_dir)
+    samples, labels = encoded_samples(spark, data_dir)
+    vectors = samples.select(
         "user_id",
         "adgroup_id",
         "time_stamp",
         "clk",
         data_split(cutoff),
-        layout.vector().alias("features"),
+        labels.dense_vector().alias("features"),
     )
-    table = Output(spark, out_dir).table("click_samples", partition_by=["data_split"])
-    table.replace(vectors, info=layout.to_info())
+    label_table = output.table("click_sample_labels")
+    labels.save(label_table)
+    table = output.table("click_samples", partition_by=["data_split"])
+    table.replace(vectors, info={"labels_version": label_table.version()})
     return table.read().select(vectors.columns)
 
 

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 
 from adfunnel.domain import DAY, ITEM_KINDS, TEST_CUTOFF
 from adfunnel.operators.click_model import fit_click_model
-from adfunnel.operators.encoding import FeatureLayout, label_sources
+from adfunnel.operators.labels import LabelDictionary, by_feature
 from adfunnel.operators.metrics import click_metrics, mean_log_loss
 from adfunnel.operators.ordering import union_all
 from adfunnel.operators.ratings import rate_log
-from adfunnel.operators.samples import count_clicks, data_split, training_samples
+from adfunnel.operators.samples import count_clicks, data_split
 from adfunnel.operators.skew import lookup
-from adfunnel.plans.click_data import read_click_inputs
+from adfunnel.plans.click_data import encoded_samples
 from adfunnel.session import concurrently, small_frame
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import materialize
 from adfunnel.sources.tables import read_table
 from adfunnel.sources.versioned import VersionedTable
 
+SLOT_SCHEMA = "slot int, feature string, weight double"
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 BACKTEST_DAYS = 3
 # The impression log begins here. Only earlier behaviour may be a feature of all its samples.
@@ -35,16 +36,8 @@ def click_model_table(output: Output) -> VersionedTable:
     return output.table("ctr_model")
 
 
-def _samples(
-    spark: SparkSession, data_dir: str, *ad_columns: str
-) -> tuple[DataFrame, FeatureLayout]:
-    impressions, ads, profiles = read_click_inputs(spark, data_dir, *ad_columns)
-    layout = FeatureLayout.fit(label_sources(impressions, profiles))
-    return training_samples(impressions, ads, profiles), layout
-
-
-def _cells(samples: DataFrame, layout: FeatureLayout, *periods: Column) -> DataFrame:
-    return materialize(count_clicks(samples, [*periods, *layout.features]), "cells")
+def _cells(samples: DataFrame, labels: LabelDictionary, *periods: Column) -> DataFrame:
+    return materialize(count_clicks(samples, [*periods, *labels.columns]), "cells")
 
 
 def _sum_where(column: str, condition: Column) -> Column:
@@ -64,9 +57,9 @@ def ctr_model_train(
     output = Output(spark, out_dir)
     table = click_model_table(output)
     table.check_writable(overwrite)
-    samples, layout = _samples(spark, data_dir)
-    cells, in_training = _cells(samples, layout, data_split(cutoff)), F.col("data_split") == "train"
-    model = fit_click_model(cells.where(in_training), layout, penalty)
+    samples, labels = encoded_samples(spark, data_dir)
+    cells, in_training = _cells(samples, labels, data_split(cutoff)), F.col("data_split") == "train"
+    model = fit_click_model(cells.where(in_training), labels, penalty)
     model = model.save(table, overwrite, cutoff=cutoff, penalty=penalty)
 
     n_train, n_test = cells.agg(
@@ -74,9 +67,14 @@ def ctr_model_train(
     ).first()
     n_dropped = read_table(spark, data_dir, "raw_sample").count() - n_train - n_test
     output.report("ctr_model", n_train=n_train, n_test=n_test, n_dropped=n_dropped)
-    weights = [("intercept", model.intercept), *zip(model.layout.slots, model.weights, strict=True)]
-    rows = [(slot, name, n_train, weight) for slot, (name, weight) in enumerate(weights, start=-1)]
-    return small_frame(spark, rows, "slot int, feature string, n_train long, weight double")
+    intercept = small_frame(spark, [(-1, "intercept", model.intercept)], SLOT_SCHEMA)
+    weights = model.weight_rows(spark).select(
+        by_feature(labels.first_slots) + F.col("label_index"),
+        F.concat_ws("=", "feature", "label"),
+        "weight",
+    )
+    n_samples = F.lit(n_train).cast("long").alias("n_train")
+    return intercept.union(weights).select("slot", "feature", n_samples, "weight")
 
 
 def ctr_holdout_predictions(
@@ -90,13 +88,11 @@ def ctr_holdout_predictions(
     """Fit and save the click model, then predict every held-out sample with the saved model."""
     table = click_model_table(Output(spark, out_dir))
     table.check_writable(overwrite)
-    samples, layout = _samples(spark, data_dir)
+    samples, labels = encoded_samples(spark, data_dir)
     held_out = F.col("time_stamp") > cutoff
-    model = fit_click_model(_cells(samples.where(~held_out), layout), layout)
-    probability = model.save(table, overwrite, cutoff=cutoff).probability().alias("probability")
-    return samples.where(held_out).select(
-        "user_id", "adgroup_id", "time_stamp", "pid", "clk", probability
-    )
+    model = fit_click_model(_cells(samples.where(~held_out), labels), labels)
+    scored = model.save(table, overwrite, cutoff=cutoff).with_probability(samples.where(held_out))
+    return scored.select("user_id", "adgroup_id", "time_stamp", "pid", "clk", "probability")
 
 
 def ctr_penalty_search(
@@ -110,10 +106,10 @@ def ctr_penalty_search(
     """Choose the click model's penalty on the day before the test day, and save the best model."""
     table = click_model_table(Output(spark, out_dir))
     table.check_writable(overwrite)
-    samples, layout = _samples(spark, data_dir)
-    cells = _cells(samples.where(F.col("time_stamp") <= cutoff), layout, data_split(cutoff - DAY))
+    samples, labels = encoded_samples(spark, data_dir)
+    cells = _cells(samples.where(F.col("time_stamp") <= cutoff), labels, data_split(cutoff - DAY))
     in_training = F.col("data_split") == "train"
-    fit = partial(fit_click_model, cells.where(in_training), layout)
+    fit = partial(fit_click_model, cells.where(in_training), labels)
     models = dict(zip(PENALTIES, concurrently(spark, fit, PENALTIES), strict=True))
 
     def figures(logit: str) -> Column:
@@ -124,8 +120,10 @@ def ctr_penalty_search(
             mean_log_loss(~in_training, logit).alias("valid_log_loss"),
         )
 
-    logits = {f"logit_{number}": model.logit() for number, model in enumerate(models.values())}
-    measured = cells.withColumns(logits).agg(*map(figures, logits)).first()
+    logits = {f"logit_{number}": model for number, model in enumerate(models.values())}
+    for name, model in logits.items():
+        cells = model.with_logit(cells, name)
+    measured = cells.agg(*map(figures, logits)).first()
     trials = dict(zip(PENALTIES, measured, strict=True))
     best = min(PENALTIES, key=lambda penalty: (trials[penalty].valid_log_loss or 0.0, -penalty))
     models[best].save(table, overwrite, cutoff=cutoff - DAY, penalty=best)
@@ -142,7 +140,7 @@ class Experiment:
     """A model to fit on some cells and to test on others."""
 
     name: Column
-    layout: FeatureLayout
+    labels: LabelDictionary
     train: Column
     test: Column
 
@@ -151,8 +149,8 @@ def run_experiments(cells: DataFrame, key: str, experiments: list[Experiment]) -
     """Per experiment, named in ``key``: n_train, n_test, test_clicks, train_log_loss, test_auc."""
 
     def fit_and_score(experiment: Experiment) -> tuple[DataFrame, DataFrame]:
-        model = fit_click_model(cells.where(experiment.train), experiment.layout)
-        scored = cells.withColumn("logit", model.logit())
+        model = fit_click_model(cells.where(experiment.train), experiment.labels)
+        scored = model.with_logit(cells)
         summary = scored.agg(
             experiment.name.alias(key),
             _sum_where("n_rows", experiment.train).alias("n_train"),
@@ -172,13 +170,13 @@ def ctr_rolling_backtest(
     spark: SparkSession, data_dir: str, *, cutoff: int = TEST_CUTOFF
 ) -> DataFrame:
     """Retrain the click model as of each of the last three days, and test it on the day after."""
-    samples, layout = _samples(spark, data_dir)
+    samples, labels = encoded_samples(spark, data_dir)
     cutoffs = [cutoff - days * DAY for days in reversed(range(BACKTEST_DAYS))]
     time, day_end = F.col("time_stamp"), F.col("day_end")
     end_of_day = F.coalesce(*[F.when(time <= end, end) for end in [*cutoffs, cutoff + DAY]])
-    cells = _cells(samples.where(time <= cutoff + DAY), layout, end_of_day.alias("day_end"))
+    cells = _cells(samples.where(time <= cutoff + DAY), labels, end_of_day.alias("day_end"))
     experiments = [
-        Experiment(F.lit(end).cast("long"), layout, day_end <= end, day_end == end + DAY)
+        Experiment(F.lit(end).cast("long"), labels, day_end <= end, day_end == end + DAY)
         for end in cutoffs
     ]
     return run_experiments(cells, "cutoff", experiments)
@@ -192,9 +190,9 @@ def ctr_model_with_affinity(
     history_end: int = IMPRESSIONS_START,
 ) -> DataFrame:
     """Test whether the user's earlier category and brand ratings improve the click model."""
-    samples, layout = _samples(spark, data_dir, "cate_id", "brand_id")
+    samples, labels = encoded_samples(spark, data_dir, "cate_id", "brand_id")
     history = read_table(spark, data_dir, "behavior_log").where(F.col("time_stamp") < history_end)
-    extended, rated = layout, samples
+    extended, rated = labels, samples
     for kind in ITEM_KINDS:
         pair, feature = ["user_id", kind.id_column], f"{kind.name}_rating"
         ratings = rate_log(history, kind).toDF(*pair, feature)
@@ -203,7 +201,7 @@ def ctr_model_with_affinity(
     in_training = F.col("data_split") == "train"
     experiments = [
         Experiment(F.lit(name), features, in_training, ~in_training)
-        for name, features in (("base", layout), ("affinity", extended))
+        for name, features in (("base", labels), ("affinity", extended))
     ]
     cells = _cells(rated, extended, data_split(cutoff))
     return run_experiments(cells, "variant", experiments).drop("test_clicks")

@@ -12,10 +12,10 @@ from pyspark.sql.types import ArrayType
 
 from adfunnel.domain import TEST_CUTOFF
 from adfunnel.operators.click_model import ClickModel
-from adfunnel.operators.encoding import FEATURES, SERVING_LAYOUT, FeatureLayout
+from adfunnel.operators.encoding import FEATURES, SERVING_LAYOUT
 from adfunnel.operators.metrics import click_metrics
 from adfunnel.operators.ordering import union_all
-from adfunnel.operators.samples import count_clicks, has_label, with_vectors
+from adfunnel.operators.samples import count_clicks, has_label, with_scores, with_vectors
 from adfunnel.plans.click_data import read_click_inputs
 from adfunnel.sources.tables import read_table
 
@@ -29,20 +29,14 @@ def score_impressions(
 ) -> DataFrame:
     """Give every impression that has a feature vector its click probability."""
     model = ClickModel.in_service(spark, data_dir, model_dir)
-    return with_vectors(*read_click_inputs(spark, data_dir), model.layout).select(
-        "user_id",
-        "adgroup_id",
-        "time_stamp",
-        "pid",
-        "clk",
-        model.probability().alias("probability"),
-    )
+    scored = with_scores(*read_click_inputs(spark, data_dir), model)
+    return scored.select("user_id", "adgroup_id", "time_stamp", "pid", "clk", "probability")
 
 
-def _test_rows(spark: SparkSession, data_dir: str, layout: FeatureLayout, cutoff: int) -> DataFrame:
+def _test_inputs(spark: SparkSession, data_dir: str, cutoff: int) -> tuple[DataFrame, ...]:
     impressions, ads, profiles = read_click_inputs(spark, data_dir)
     last_day = impressions.where((F.col("time_stamp") > cutoff) & has_label())
-    return with_vectors(last_day.drop("time_stamp", "nonclk"), ads, profiles, layout)
+    return last_day.drop("time_stamp", "nonclk"), ads, profiles
 
 
 def ctr_holdout_metrics(
@@ -50,7 +44,8 @@ def ctr_holdout_metrics(
 ) -> DataFrame:
     """Evaluate every saved click model on the held-out day by exact AUC and log loss."""
     registry = read_table(spark, data_dir, "ctr_models")
-    cells = count_clicks(_test_rows(spark, data_dir, SERVING_LAYOUT, cutoff), FEATURES)
+    rows = with_vectors(*_test_inputs(spark, data_dir, cutoff), SERVING_LAYOUT)
+    cells = count_clicks(rows, FEATURES)
     logit = F.col("intercept") + SERVING_LAYOUT.dot("weights")
 
     def evaluate(models: tuple[Row, ...]) -> DataFrame:
@@ -69,11 +64,8 @@ def ctr_user_auc(
 ) -> DataFrame:
     """Measure how well the click model orders ads within each user, which serving depends on."""
     model = ClickModel.in_service(spark, data_dir, model_dir)
-    rows = _test_rows(spark, data_dir, model.layout, cutoff).select(
-        "user_id",
-        model.logit().alias("logit"),
-        F.lit(1).alias("n_rows"),
-        F.col("clk").alias("n_clicks"),
+    rows = with_scores(*_test_inputs(spark, data_dir, cutoff), model).select(
+        "user_id", "logit", F.lit(1).alias("n_rows"), F.col("clk").alias("n_clicks")
     )
     return click_metrics(rows, ["user_id"]).select("user_id", "n_rows", "n_clicks", "auc")
 
@@ -85,8 +77,7 @@ def ctr_calibration(
     model = ClickModel.in_service(spark, data_dir, model_dir)
     band = F.least(F.floor(CALIBRATION_BANDS * F.col("probability")), F.lit(CALIBRATION_BANDS - 1))
     return (
-        _test_rows(spark, data_dir, model.layout, cutoff)
-        .withColumn("probability", model.probability())
+        with_scores(*_test_inputs(spark, data_dir, cutoff), model)
         .groupBy("pid", band.cast("int").alias("band"))
         .agg(
             F.count("*").alias("n_rows"),

@@ -7,14 +7,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from adfunnel.domain import DAY, PLACEMENTS, TEST_CUTOFF
-from adfunnel.operators.click_model import ClickModel, fit_click_model
-from adfunnel.operators.encoding import MAX_SPELLED_SLOTS, SERVING_LAYOUT, FeatureLayout
+from adfunnel.operators.click_model import SPELLED_LABELS, ClickModel, fit_click_model
+from adfunnel.operators.encoding import SERVING_LAYOUT, FeatureLayout
+from adfunnel.operators.labels import LabelDictionary
 from adfunnel.operators.samples import has_label, with_vectors
-from adfunnel.plans import click_data, click_models
+from adfunnel.plans import click_data, click_data_sql, click_models, click_quality, serving
 from adfunnel.plans.shared_sql import RATING
 from adfunnel.session import small_frame
 from tests import by_hand
-from tests.support import sql_frame
+from tests.support import assert_same_table, run_sql, sql_frame, write_tables
 
 CLICK_TABLES = ("raw_sample", "ad_feature", "user_profile")
 
@@ -110,7 +111,8 @@ def test_affinity_variant_adds_earlier_ratings(spark, medium_data):
 )
 def test_degenerate_samples_still_give_a_finite_model(spark, cells, expected):
     frame = small_frame(spark, cells, "price float, n_rows long, n_clicks long")
-    model = fit_click_model(frame, FeatureLayout({}, ("price",)))
+    no_labels = small_frame(spark, [], "feature string, label string, label_index int")
+    model = fit_click_model(frame, LabelDictionary(no_labels, {}, ("price",)))
     assert model.weights == (0.0,) and np.isfinite(model.intercept)
     assert by_hand.probability(model.intercept) == pytest.approx(expected, abs=1e-6)
 
@@ -118,16 +120,51 @@ def test_degenerate_samples_still_give_a_finite_model(spark, cells, expected):
 def test_the_label_order_is_saved_with_dictionaries_and_training_sets(spark, awkward_data, output):
     labels = click_data.label_dictionary(spark, awkward_data, output.folder).toPandas()
     vectors = click_data.ctr_training_set(spark, awkward_data, output.folder)
-    layout = FeatureLayout.load(spark, output.path("label_dictionary"))
-    assert layout == FeatureLayout.load(spark, output.path("click_samples"))
-    in_order = labels.sort_values("label_index").groupby("feature").label.agg(tuple)
-    assert layout.labels == dict(in_order)
-    assert len(vectors.first().features) == len(layout.slots) == 7 + len(labels)
-
-
-def test_a_feature_with_runaway_labels_is_refused(spark):
-    with pytest.raises(ValueError, match="too many"):
-        FeatureLayout.fit({"pid": spark.range(10_001).selectExpr("string(id) AS pid")})
+    version = output.table("click_samples").manifest().info["labels_version"]
+    saved = LabelDictionary.load(spark, output.path("click_sample_labels"), version)
+    assert_same_table(LabelDictionary.load(spark, output.path("label_dictionary")).rows, saved.rows)
+    assert saved.sizes == dict(labels.feature.value_counts())
+    assert len(vectors.first().features) == saved.n_slots == 7 + len(labels)
+
+
+@pytest.fixture(scope="module")
+def many_labels(tmp_path_factory) -> str:
+    """Made-up junk: 12,000 placement texts, of which 100 have samples, and 50 spending levels."""
+    junk = [(None, 1, 1, f"junk {n}", 1, 0) for n in range(12_000)]
+    shown = [
+        (n % 50, 1, 1, f"junk {n}", 0, int(repeat <= n % 3))
+        for n in range(100)
+        for repeat in range(4)
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("labels"),
+        raw_sample=junk + shown,
+        ad_feature=[(1, 1, 1, 1, 1, 2.0)],
+        user_profile=[(user, 1, 1, 1, 1, user, 1, 0, None) for user in range(50)],
+        recall_sets=[(user, 1) for user in range(50)],
+        ad_requests=[(user, 1, user, None, None, None) for user in range(50)],
+    )
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_any_number_of_labels_is_numbered_and_encoded(spark, many_labels):
+    labels = click_data.label_dictionary(spark, many_labels)
+    assert_same_table(labels, run_sql(many_labels, click_data_sql.LABEL_DICTIONARY))
+    samples = click_data.ctr_training_set(spark, many_labels).toArrow()
+    vectors = np.stack(samples["features"].to_numpy())
+    assert vectors.shape == (400, 7 + 12_000 + 50 + 1)
+    assert vectors[:, :12_000].sum(axis=0).tolist() == [4] * 100 + [0] * 11_900
+
+
+def test_every_label_gets_its_own_weight_and_is_served(spark, many_labels, output):
+    slots = click_models.ctr_model_train(spark, many_labels, output.folder).toArrow().to_pandas()
+    assert sorted(slots.slot) == list(range(-1, 7 + 12_000 + 50 + 1)) and slots.feature.is_unique
+    model_dir = output.path("ctr_model")
+    assert len(ClickModel.load(spark, model_dir).layout.labels["pid"]) == SPELLED_LABELS
+    scored = click_quality.score_impressions(spark, many_labels, model_dir=model_dir).toPandas()
+    assert len(scored) == 400
+    assert np.allclose(scored.probability, scored.groupby("pid").clk.transform("mean"), atol=0.01)
+    assert serving.rank_requests(spark, many_labels, model_dir=model_dir).count() == 50
 
 
 def test_saved_weights_must_fit_their_layout():
@@ -137,18 +174,15 @@ def test_saved_weights_must_fit_their_layout():
         ClickModel.from_record(record | {"weights": [0.0] * 17})
 
 
-@pytest.mark.parametrize("n_labels", [3, MAX_SPELLED_SLOTS + 1])
-def test_vector_and_logit_agree_for_short_and_long_dictionaries(spark, n_labels):
-    labels = ["it's", "a\\${b}", "", *map(str, range(n_labels - 3))]
-    layout = FeatureLayout({"pid": labels}, ("pid", "price"))
-    model = ClickModel(layout, 0.5, [*np.arange(n_labels, dtype=float), 1e-5])
-    rows = [(labels[1], 2.0), ("", float("nan")), ("unknown", 1.0)]
-    frame = small_frame(spark, rows, "pid string, price float")
-    zeros = [0.0] * (n_labels - 3)
-    assert frame.select(layout.vector(), model.logit()).collect() == [
-        ([0.0, 1.0, 0.0, *zeros, 2.0], pytest.approx(1.50002, abs=1e-12)),
-        ([0.0, 0.0, 1.0, *zeros, -1.0], pytest.approx(2.49999, abs=1e-12)),
-        ([0.0, 0.0, 0.0, *zeros, 1.0], None),
+def test_vector_and_logit_agree_on_odd_labels(spark):
+    layout = FeatureLayout({"pid": ["it's", "a\\${b}", ""]}, ("pid", "price"))
+    model = ClickModel(layout, 0.5, [0.0, 1.0, 2.0, 1e-5])
+    rows = [("a\\${b}", 2.0), ("", float("nan")), ("unknown", 1.0)]
+    frame = model.with_logit(small_frame(spark, rows, "pid string, price float"))
+    assert frame.select(layout.vector(), "logit").collect() == [
+        ([0.0, 1.0, 0.0, 2.0], pytest.approx(1.50002, abs=1e-12)),
+        ([0.0, 0.0, 1.0, -1.0], pytest.approx(2.49999, abs=1e-12)),
+        ([0.0, 0.0, 0.0, 1.0], None),
     ]
 
 
@@ -157,7 +191,7 @@ def test_a_model_saved_by_mllib_predicts_as_in_mllib(spark, small_data, tmp_path
     rows = rows.where(has_label()).withColumn("features", array_to_vector(SERVING_LAYOUT.vector()))
     fitted = LogisticRegression(labelCol="clk", maxIter=3).fit(rows)
     fitted.save(str(tmp_path / "model"))
-    ours = ClickModel.load(spark, str(tmp_path / "model")).probability()
-    theirs = vector_to_array("probability")[1]
-    both = np.array(fitted.transform(rows).select(ours, theirs).collect())
+    theirs = fitted.transform(rows).withColumn("theirs", vector_to_array("probability")[1])
+    scored = ClickModel.load(spark, str(tmp_path / "model")).with_probability(theirs)
+    both = np.array(scored.select("probability", "theirs").collect())
     assert np.allclose(both[:, 0], both[:, 1], rtol=1e-12)
