@@ -48,17 +48,6 @@ class ItemBlock:
             tiles.append(self._matches(tile, rows, columns, k, decimals))
         return pa.concat_arrays(tiles)
 
-    def best_among(
-        self, queries: np.ndarray, k: int, shortlists: np.ndarray, chosen: np.ndarray
-    ) -> pa.ListArray:
-        """Like ``best``, but query i only meets the positions in ``shortlists[chosen[i]]``."""
-        columns = np.empty((len(queries), k), int)
-        for number in np.unique(chosen):
-            rows, members = np.flatnonzero(chosen == number), shortlists[number]
-            scores = queries[rows] @ self.vectors[members].T
-            columns[rows] = members[np.argpartition(scores, -k, axis=1)[:, -k:]]
-        return self._matches(queries, np.arange(len(queries)).repeat(k), columns.ravel(), k, None)
-
     def locate(self, ids: np.ndarray) -> np.ndarray:
         """The positions of ids that this block holds."""
         return self.position_of[np.searchsorted(self.sorted_ids, ids)]

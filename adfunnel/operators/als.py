@@ -8,10 +8,14 @@ fixed-size equations of each least-squares problem, and only those meet by item.
 """
 
 import dataclasses
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +34,22 @@ from adfunnel.kernels.least_squares import (
 )
 from adfunnel.operators.factors import N_FACTORS, FactorModel
 from adfunnel.operators.matrices import sum_over_batches
-from adfunnel.operators.skew import SALT, Salting, lookup
-from adfunnel.session import share
+from adfunnel.operators.skew import SALT, Salting, attach, lookup
+from adfunnel.session import Shared, shuffle_partitions
 from adfunnel.sizes import collect_if_few
-from adfunnel.sources.scratch import checkpoint, materialize
+from adfunnel.sources.scratch import cached, checkpoint, materialize
 from adfunnel.sources.versioned import VersionedTable
 
 CHECKPOINT_EVERY = 5
 
 # The item vectors are broadcast while a task can hold the equations of all items in this many
-# doubles (256 MB). With ten factors that is about 500,000 items, whose vectors take 40 MB.
-MAX_TASK_VALUES = 2**25
+# doubles (32 MB). With ten factors that is about 65,000 items, whose vectors take 5 MB.
+MAX_TASK_VALUES = 2**22
+# With more items, ratings lie in blocks of about this many. An id has at most a part's in each.
+BLOCK_RATINGS = 250_000
+PART_RATINGS = 25_000
+
+PARTNER = {"user_id": "item_id", "item_id": "user_id"}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -61,9 +70,10 @@ class FitSettings:
 class FactorTrainer:
     """Prepares (user_id, item_id, rating) rows once, for any fits of up to ``max_factors``.
 
-    Ids must not be null, and a pair has one rating. If the items are few, the ratings are grouped
-    into one list per user, which the number of items bounds. An iteration is then one scan that
-    shuffles no rating. With more items, it is two joins.
+    Ids must not be null, and a pair has one rating. The ratings are read more than once, so they
+    should come from a stored table. No iteration shuffles a rating: if the items are few, their
+    vectors are broadcast to one list of ratings per user, which the number of items bounds. With
+    more items, vectors are sent to the ``RatingBlocks`` that need them.
     """
 
     def __init__(
@@ -76,9 +86,9 @@ class FactorTrainer:
         items = ratings.select("item_id").distinct()
         few_items = collect_if_few(items, max_task_values // packed_size(max_factors))
         if few_items is None:
-            self.ratings = materialize(ratings.select("user_id", "item_id", "rating"), "ratings")
+            self.ratings = ratings.select("user_id", "item_id", "rating")
             self.items = self.ratings.select("item_id").distinct()
-            self._iterate = self._iterate_with_joins
+            self._blocks = [RatingBlocks.of(self.ratings, key) for key in PARTNER]
         else:
             lists = [F.collect_list(name).alias(name) for name in ("item_id", "rating")]
             by_user = ratings.repartition("user_id").groupBy("user_id").agg(*lists)
@@ -86,7 +96,7 @@ class FactorTrainer:
             rated = F.inline(F.arrays_zip("item_id", "rating"))
             self.ratings = self._by_user.select("user_id", rated)
             self.items = self.spark.createDataFrame(few_items)
-            self._iterate = self._iterate_with_broadcast
+            self._blocks = None
 
     def fit(
         self,
@@ -111,12 +121,22 @@ class FactorTrainer:
             if saved.get("problem") == problem:
                 items, done = progress.read(), saved["iterations_done"]
 
-        while settings.iterations - done > CHECKPOINT_EVERY:
-            items = self._iterate(items, settings, CHECKPOINT_EVERY).items
-            done += CHECKPOINT_EVERY
-            if progress:
-                progress.replace(items, info={"problem": problem, "iterations_done": done})
-        return self._iterate(items, settings, settings.iterations - done)
+        with self._iteration() as iterate:
+            while settings.iterations - done > CHECKPOINT_EVERY:
+                items = iterate(items, settings, CHECKPOINT_EVERY).items
+                done += CHECKPOINT_EVERY
+                if progress:
+                    progress.replace(items, info={"problem": problem, "iterations_done": done})
+            return iterate(items, settings, settings.iterations - done)
+
+    @contextmanager
+    def _iteration(self) -> Iterator[Callable[[DataFrame, FitSettings, int], FactorModel]]:
+        """The way to take some iterations from given item vectors."""
+        if self._blocks is None:
+            yield self._iterate_with_broadcast
+        else:
+            with self._blocks[0].in_place() as by_user, self._blocks[1].in_place() as by_item:
+                yield partial(_iterate_in_blocks, by_user, by_item)
 
     def _first_vectors(self, settings: FitSettings, start: DataFrame | None) -> DataFrame:
         if start is not None:
@@ -131,23 +151,94 @@ class FactorTrainer:
     def _iterate_with_broadcast(
         self, items: DataFrame, settings: FitSettings, iterations: int
     ) -> FactorModel:
-        table = items.toArrow()
+        table, sweep = items.toArrow(), None
         for _ in range(iterations):
-            sweep = share(self.spark, Sweep(table, settings.penalty, settings.implicit))
-            table = _sweep(self._by_user, sweep, settings.n_factors).toArrow()
+            if sweep:
+                sweep.release()
+            sweep = Shared(self.spark, Sweep(table, settings.penalty, settings.implicit))
+            table = _sweep(self._by_user, sweep.load, settings.n_factors).toArrow()
+        last_sweep = sweep.load
         users = self._by_user.mapInArrow(
-            lambda batches: sweep().user_rows(batches), _side_schema("user_id")
+            lambda batches: last_sweep().user_rows(batches), _side_schema("user_id")
         )
         return FactorModel(users, self.spark.createDataFrame(table), settings.n_factors)
 
-    def _iterate_with_joins(
-        self, items: DataFrame, settings: FitSettings, iterations: int
-    ) -> FactorModel:
-        items = materialize(items, "items")
-        for _ in range(iterations):
-            users = materialize(solve_side(self.ratings, "user_id", items, settings), "users")
-            items = materialize(solve_side(self.ratings, "item_id", users, settings), "items")
-        return FactorModel(users, items, settings.n_factors)
+
+@dataclasses.dataclass(frozen=True)
+class RatingBlocks:
+    """Ratings in blocks by ``key``, and ``routes``: the blocks that need each partner's vector.
+
+    The ratings of a very popular id are spread over several blocks and marked ``in_parts``.
+    """
+
+    key: str
+    ratings: DataFrame
+    routes: DataFrame
+
+    @classmethod
+    def of(cls, ratings: DataFrame, key: str) -> "RatingBlocks":
+        spark, partner = ratings.sparkSession, PARTNER[key]
+        n_blocks = max(shuffle_partitions(spark), math.ceil(ratings.count() / BLOCK_RATINGS))
+        sizes = ratings.groupBy(key).agg(F.ceil(F.count("*") / PART_RATINGS).alias("n_parts"))
+        marked = attach(ratings, materialize(sizes.where("n_parts > 1"), "popular"), [key], "left")
+        block = F.pmod(F.xxhash64(key, F.pmod(F.xxhash64(partner), "n_parts")), F.lit(n_blocks))
+        in_parts = F.col("n_parts").isNotNull().alias("in_parts")
+        rows = marked.select(block.alias("block"), key, partner, "rating", in_parts)
+        blocked = materialize(rows, "rating-blocks")
+        return cls(key, blocked, materialize(blocked.select(partner, "block").distinct(), "routes"))
+
+    @contextmanager
+    def in_place(self) -> Iterator["RatingBlocks"]:
+        """These blocks, partitioned and sorted on the executors. Lost ones are read again."""
+        n_tasks = shuffle_partitions(self.ratings.sparkSession)
+        placed = self.ratings.repartition(n_tasks, "block").sortWithinPartitions("block", self.key)
+        with cached(placed):
+            yield dataclasses.replace(self, ratings=placed)
+
+    def meet(
+        self, partners: DataFrame, settings: FitSettings, shared: np.ndarray | float
+    ) -> DataFrame:
+        """Send the partners' vectors to the blocks. Gives each id's ``vec`` or ``equations``."""
+        key, partner = self.key, PARTNER[self.key]
+        penalty, implicit = settings.penalty, settings.implicit
+
+        def solve_block(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
+            ratings = ratings.sort_by(key)
+            ids, starts, lengths = np.unique(ratings[key], return_index=True, return_counts=True)
+            places = pc.index_in(ratings[partner], vectors[partner].combine_chunks()).to_numpy()
+            values, matrix = ratings["rating"].to_numpy(), to_matrix(vectors["vec"])
+            equations = rating_equations(lengths, values, places, matrix, penalty, implicit)
+            split = ratings["in_parts"].to_numpy()[starts]
+            vec = to_lists(solve(equations[~split], shared))
+            solved = pa.table({"id": ids[~split], "n_ratings": lengths[~split], "vec": vec})
+            parts = pa.table(to_parts(ids[split], lengths[split], pack(equations[split])))
+            return pa.concat_tables([parts, solved], promote_options="default")
+
+        sent = attach(self.routes, partners.select(partner, "vec"), [partner])
+        together = self.ratings.groupBy("block").cogroup(sent.groupBy("block"))
+        return together.applyInArrow(solve_block, f"{PART_SCHEMA}, vec array<double>")
+
+    def solve(self, partners: DataFrame, settings: FitSettings) -> DataFrame:
+        """The best vector per id, given the vectors of all partners."""
+        width = settings.n_factors
+        shared = _gram_matrix(partners, width) if settings.implicit else 0.0
+        met = materialize(self.meet(partners, settings, shared), "vectors")
+        popular = _solve_parts(met.where("vec IS NULL").drop("vec"), self.key, width, shared)
+        whole = met.where("vec IS NOT NULL").select("id", "n_ratings", "vec")
+        return materialize(popular, "vectors").union(whole)
+
+
+def _iterate_in_blocks(
+    by_user: RatingBlocks,
+    by_item: RatingBlocks,
+    items: DataFrame,
+    settings: FitSettings,
+    iterations: int,
+) -> FactorModel:
+    for _ in range(iterations):
+        users = by_user.solve(items, settings)
+        items = by_item.solve(users, settings)
+    return FactorModel(users, items, settings.n_factors)
 
 
 def _checksum(rows: DataFrame) -> int | None:
@@ -167,7 +258,7 @@ def solve_side(ratings: DataFrame, key: str, others: DataFrame, settings: FitSet
     Ratings whose partner has no vector are left out. Works for any size of either side.
     """
     penalty, implicit, width = settings.penalty, settings.implicit, settings.n_factors
-    other_key = "item_id" if key == "user_id" else "user_id"
+    other_key = PARTNER[key]
 
     def parts_of(batches):
         for batch in filter(len, batches):

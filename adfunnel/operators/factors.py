@@ -25,11 +25,15 @@ def model_table(spark: SparkSession, path: str) -> VersionedTable:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``users`` has user_id and vec, ``items`` item_id and vec. A fit adds n_ratings to both."""
+    """``users`` has user_id and vec, ``items`` item_id and vec. A fit adds n_ratings to both.
+
+    With ``decimals``, scores are ranked after rounding.
+    """
 
     users: DataFrame
     items: DataFrame
     n_factors: int = N_FACTORS
+    decimals: int | None = None
 
     @classmethod
     def in_service(
@@ -115,7 +119,7 @@ class FactorModel:
             items = items.join(among, "item_id")
         if exclude is not None:
             exclude = exclude.withColumnRenamed("user_id", "query_id")
-        matches = best_matches(self._queries(), items, k, exclude=exclude)
+        matches = best_matches(self._queries(), items, k, exclude=exclude, decimals=self.decimals)
         return matches.withColumnRenamed("query_id", "user_id")
 
     def approximate_top_items(self, k: int, seed: int) -> DataFrame:

@@ -6,18 +6,18 @@ The result has one row per query: ``query_id`` and ``matches``, an array of the
 """
 
 import math
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from adfunnel.kernels.arrays import to_lists, to_matrix
+from adfunnel.kernels.arrays import to_matrix
 from adfunnel.kernels.top_scores import ItemBlock
-from adfunnel.operators.ordering import top_list
+from adfunnel.operators.ordering import first_rows, top_list
 from adfunnel.operators.skew import lookup, spread
-from adfunnel.session import share
+from adfunnel.session import Shared
 from adfunnel.sizes import collect_if_few
 from adfunnel.sources.scratch import materialize
 
@@ -27,10 +27,10 @@ MAX_BLOCK_ITEMS = 500_000
 SHARD_QUERIES = 200_000
 QUERY_BYTES_PER_TASK = 8 * 2**20
 
-# The approximate search is tuned on this many queries, and has this many shortlists at most.
-TUNING_QUERIES = 4096
-MAX_ANCHORS = 1024
-MAX_SHORTLIST = 4096
+# The approximate search learns from this many queries, and first pools this many matches of each.
+N_SCOUTS = 1024
+FIRST_DEPTH = 8
+BATCHES_PER_BLOCK = 32
 
 
 def best_matches(
@@ -58,7 +58,7 @@ def best_matches(
     if exclude is not None:
         known = queries.sparkSession.createDataFrame(few_items.select(["item_id"]))
         queries = queries.join(_exclusions(exclude, known), "query_id", "left")
-    shared_block = share(queries.sparkSession, ItemBlock(few_items))
+    shared_block = Shared(queries.sparkSession, ItemBlock(few_items)).load
 
     def search(batches):
         block = shared_block()
@@ -126,71 +126,40 @@ def _match_by_blocks(
 
 
 def approximate_matches(
-    queries: DataFrame, items: DataFrame, k: int, *, recall: float = 0.97, seed: int = 0
+    queries: DataFrame, items: DataFrame, k: int, *, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """About the top k for every query, from scoring it against a shortlist instead of all items.
+    """About the top k for every query, from an exact search in a pool of the promising items.
 
-    Queries that point the same way like the same items. Some queries serve as anchors, each
-    with a shortlist of its own exact best items, and every query searches the shortlist of the
-    anchor closest to it in angle. The shortlists are as long as it takes for other, held-out
-    queries to find the share ``recall`` of their true matches. Where no length within bounds
-    does that, the search is exact.
+    Few items are among anyone's best. Some queries, picked by the seed, scout all items, and their
+    best ones form the pool. The share of a scout's top k that other scouts found too is what any
+    further query can expect, so the scouts' lists are deepened until the expected ``recall`` over
+    all queries is reached. At worst the pool grows to all items, and the result is exact.
     """
-    index = _build_index(queries, items, k, recall, seed)
-    if index is None:
-        return best_matches(queries, items, k)
-    shared_index = share(queries.sparkSession, index)
+    by_chance = queries.select("query_id", "vec").orderBy(F.xxhash64("query_id", F.lit(seed)))
+    scouts = by_chance.limit(N_SCOUTS).toArrow()
+    unscouted = 1 - len(scouts) / max(queries.count(), 1)
+    depth = max(k, FIRST_DEPTH)
+    while True:
+        lists = _scout(scouts, items, depth)
+        n_lists, n_best = F.count("*").alias("n_lists"), F.count_if(F.col("place") <= k)
+        pool = materialize(lists.groupBy("item_id").agg(n_lists, n_best.alias("n_best")), "pool")
+        lone_share = pool.selectExpr("sum(n_best) FILTER (WHERE n_lists = 1) / sum(n_best)").first()
+        if unscouted * (lone_share[0] or 0) <= 1 - recall:
+            return best_matches(queries, items.join(pool, "item_id", "left_semi"), k)
+        depth *= 4
+
+
+def _scout(scouts: pa.Table, items: DataFrame, depth: int) -> DataFrame:
+    """The best items of a few queries, with their ``place``. The queries go to the items."""
+    query_ids, vectors = scouts["query_id"].to_numpy(), to_matrix(scouts["vec"])
 
     def search(batches):
-        directions, block, shortlists = shared_index()
-        for batch in filter(len, batches):
-            vectors = to_matrix(batch["vec"])
-            nearest = (vectors @ directions.T).argmax(axis=1)
-            matches = block.best_among(vectors, k, shortlists, nearest)
-            yield pa.record_batch({"query_id": batch["query_id"], "matches": matches})
-
-    queries = spread(queries.select("query_id", "vec"), "query_id", QUERY_BYTES_PER_TASK)
-    return queries.mapInArrow(search, _match_schema(items))
-
-
-def _build_index(
-    queries: DataFrame, items: DataFrame, k: int, recall: float, seed: int
-) -> tuple[np.ndarray, ItemBlock, np.ndarray] | None:
-    """The anchors' directions, the items on any shortlist, and each anchor's positions in those."""
-    spark = queries.sparkSession
-    pointing = queries.where(F.exists("vec", lambda part: part != 0)).select("query_id", "vec")
-    tuning = pointing.orderBy(F.xxhash64("query_id", F.lit(seed))).limit(TUNING_QUERIES).toArrow()
-    n_items = items.count()
-    n_anchors = min(MAX_ANCHORS, 2 * math.isqrt(n_items), tuning.num_rows // 2)
-    longest = min(MAX_SHORTLIST, n_items // 2)
-    if n_anchors == 0 or longest < k:
-        return None
-
-    vectors = to_matrix(tuning["vec"])
-    directions = vectors[:n_anchors] / np.linalg.norm(vectors[:n_anchors], axis=1, keepdims=True)
-    anchors = pa.table({"query_id": np.arange(n_anchors), "vec": to_lists(directions)})
-    held_out = tuning.append_column("anchor", [(vectors @ directions.T).argmax(axis=1)])[n_anchors:]
-    ranked = best_matches(spark.createDataFrame(anchors), items.select("item_id", "vec"), longest)
-    lists = materialize(ranked.selectExpr("query_id AS anchor", "matches.item_id AS ids"), "lists")
-    length = _needed_length(lists, spark.createDataFrame(held_out), items, k, recall)
-    if length > longest:
-        return None
-
-    lists = lists.withColumn("ids", F.slice("ids", 1, length))
-    ids = lists.toArrow().sort_by("anchor")["ids"].combine_chunks().flatten().to_numpy()
-    if len(np.unique(ids)) > MAX_BLOCK_ITEMS:
-        return None
-    listed = items.join(lists.select(F.explode("ids").alias("item_id")), "item_id", "left_semi")
-    block = ItemBlock(listed.toArrow())
-    return directions, block, block.locate(ids).astype(np.int32).reshape(n_anchors, length)
-
-
-def _needed_length(
-    shortlists: DataFrame, held_out: DataFrame, items: DataFrame, k: int, recall: float
-) -> int:
-    """How far down their anchor's shortlist the share ``recall`` of true matches lies."""
-    truth = best_matches(held_out, items, k).join(held_out.select("query_id", "anchor"), "query_id")
-    located = truth.join(shortlists, "anchor").withColumn("item_id", F.explode("matches.item_id"))
-    place = F.array_position("ids", F.col("item_id"))
-    place = F.when(place > 0, place).otherwise(MAX_SHORTLIST + 1)
-    return max(k, math.ceil(located.agg(F.percentile(place, recall)).first()[0]))
+        for some in batched(filter(len, batches), BATCHES_PER_BLOCK) if len(query_ids) else ():
+            matches = ItemBlock(pa.Table.from_batches(some)).best(vectors, depth)
+            owners = pa.array(query_ids).take(matches.value_parent_indices())
+            rows = pa.RecordBatch.from_struct_array(matches.flatten())
+            yield rows.append_column("query_id", owners)
+
+    parts = spread(items.select("item_id", "vec"), "item_id", QUERY_BYTES_PER_TASK)
+    found = parts.mapInArrow(search, "item_id long, score double, query_id long")
+    return first_rows(found, ["query_id"], [F.desc("score"), "item_id"], depth)

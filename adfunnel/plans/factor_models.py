@@ -68,7 +68,8 @@ def train_factor_model(
     if counts_dir:
         counts = read_counts(spark, counts_dir, kind)
     else:
-        counts = count_actions(read_table(spark, data_dir, "behavior_log"), pair)
+        log = read_table(spark, data_dir, "behavior_log")
+        counts = materialize(count_actions(log, pair), "counts")
     ratings, path = rate_counts(counts, kind), model_path(output, kind)
     model = fit_and_save(ratings, settings, path, overwrite, checkpoint_dir)
     output.report(f"{kind.name}_model", n_pairs_without_id=counts.where(~none_null(*pair)).count())
@@ -114,7 +115,7 @@ def brand_model_train(
 
 
 def _category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rate_log(read_table(spark, data_dir, "behavior_log"), CATEGORY)
+    return materialize(rate_log(read_table(spark, data_dir, "behavior_log"), CATEGORY), "ratings")
 
 
 def cate_model_warm_start(
@@ -159,7 +160,7 @@ def cate_model_search(
     path = model_path(Output(spark, out_dir), CATEGORY)
     model_table(spark, path).check_writable(overwrite)
     held_out = F.pmod("user_id", HOLDOUT_FOLDS) == F.pmod("item_id", HOLDOUT_FOLDS)
-    ratings = materialize(_category_ratings(spark, data_dir), "ratings")
+    ratings = _category_ratings(spark, data_dir)
     trainer = FactorTrainer(ratings.where(~held_out), max(SEARCH_FACTORS))
     squared_error = F.pow(F.col("score") - F.col("rating"), 2)
 

@@ -3,7 +3,7 @@
 import pickle
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -50,13 +50,16 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def share(spark: SparkSession, value: Item) -> Callable[[], Item]:
-    """Broadcast a value of bounded size, and return a function that gives it to a task.
+class Shared(Generic[Item]):
+    """A broadcast value of bounded size. Tasks call ``load``; ``release`` frees it for good.
 
     A plain broadcast names a value's class, which executors without this package can't import.
     """
-    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: pickle.loads(packed.value)
+
+    def __init__(self, spark: SparkSession, value: Item):
+        packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self.load: Callable[[], Item] = lambda: pickle.loads(packed.value)
+        self.release: Callable[[], None] = packed.destroy
 
 
 def concurrently(

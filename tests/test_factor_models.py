@@ -12,9 +12,10 @@ from adfunnel.operators.ratings import rate_log
 from adfunnel.plans import factor_models
 from adfunnel.plans.behavior import behavior_count_tables
 from adfunnel.plans.recall import top_categories_store
+from adfunnel.sources.scratch import materialize
 from adfunnel.sources.tables import read_table
 from tests import by_hand
-from tests.support import Stop, sql_frame, write_tables
+from tests.support import Stop, executed_nodes, sql_frame, write_tables
 
 
 def vectors(frame, key: str, column: str = "vec") -> dict:
@@ -36,7 +37,10 @@ def saved_start(data_dir: str, rated) -> dict:
 @pytest.mark.parametrize("implicit", [False, True], ids=["explicit", "implicit"])
 @pytest.mark.parametrize("broadcast_limit", [als.MAX_TASK_VALUES, 0], ids=["few", "many"])
 @pytest.mark.usefixtures("tiny_batches")
-def test_iterations_equal_one_regression_per_vector(spark, awkward_data, implicit, broadcast_limit):
+def test_iterations_equal_one_regression_per_vector(
+    spark, awkward_data, monkeypatch, implicit, broadcast_limit
+):
+    monkeypatch.setattr(als, "PART_RATINGS", 15)
     ratings = rate_log(read_table(spark, awkward_data, "behavior_log"), CATEGORY)
     start = FactorModel.in_service(spark, awkward_data, CATEGORY).items
     settings = FitSettings(iterations=2, implicit=implicit)
@@ -50,6 +54,30 @@ def test_iterations_equal_one_regression_per_vector(spark, awkward_data, implici
     assert vectors(model.users, "user_id", "n_ratings") == dict(rated.user_id.value_counts())
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_an_iteration_over_blocks_shuffles_vectors_but_no_rating(spark, awkward_data):
+    ratings = rate_log(read_table(spark, awkward_data, "behavior_log"), CATEGORY)
+    users = ratings.select("user_id").distinct().selectExpr("user_id", "array(1D, 2D) AS vec")
+    with als.RatingBlocks.of(ratings, "item_id").in_place() as blocks:
+        met = blocks.meet(materialize(users, "users"), FitSettings(n_factors=2), 0.0)
+        nodes = [name for name, _ in executed_nodes(met)]
+    assert sum("Exchange hashpartitioning(block" in name for name in nodes) == 1
+    assert sum("InMemoryTableScan" in name for name in nodes) == 1
+
+
+def test_a_fit_scans_the_log_once(spark, awkward_data, monkeypatch):
+    log, n_read = read_table(spark, awkward_data, "behavior_log"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(factor_models, "read_table", lambda *_: log.mapInArrow(count, log.schema))
+    factor_models.brand_model_train(spark, awkward_data).collect()
+    assert n_read.value == log.count()
+
+
 @pytest.mark.parametrize("kind", ["cate", "brand"])
 def test_training_converges_and_beats_the_mean(spark, small_data, kind):
     fitted = getattr(factor_models, f"{kind}_model_train")(spark, small_data)

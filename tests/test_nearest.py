@@ -78,14 +78,17 @@ def test_approximate_brands_have_true_scores_and_are_mostly_the_best(spark, medi
     assert (compared.score >= compared.user_id.map(third_best)).mean() >= 0.9
 
 
-def test_approximate_search_turns_exact_when_shortlists_fall_short(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "MAX_SHORTLIST", 4)
+@pytest.mark.parametrize("equal_lengths", [False, True])
+def test_approximate_search_keeps_its_recall_for_queries_that_did_not_scout(spark, equal_lengths):
     chance = np.random.default_rng(0)
-    queries, items = chance.normal(size=(200, 30)), chance.normal(size=(100, 30))
+    queries, items = chance.normal(size=(6000, 10)), chance.normal(size=(8000, 10))
+    if equal_lengths:
+        items /= np.linalg.norm(items, axis=1, keepdims=True)
     found = nearest.approximate_matches(
-        spark.createDataFrame(pa.table({"query_id": range(200), "vec": to_lists(queries)})),
-        spark.createDataFrame(pa.table({"item_id": range(100), "vec": to_lists(items)})),
+        spark.createDataFrame(pa.table({"query_id": range(6000), "vec": to_lists(queries)})),
+        spark.createDataFrame(pa.table({"item_id": range(8000), "vec": to_lists(items)})),
         3,
     )
-    ids = found.orderBy("query_id").select("matches.item_id").toArrow()["item_id"].to_pylist()
-    assert ids == np.argsort(-queries @ items.T)[:, :3].tolist()
+    scores = found.select("query_id", "matches.score").toArrow().sort_by("query_id")["score"]
+    third_best = np.array([np.partition(items @ query, -3)[-3] for query in queries])
+    assert 0.9 <= (np.stack(scores.to_numpy()) >= third_best[:, None] - 1e-9).mean() < 1
