@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adfunnel.domain import BRAND, CATEGORY, DEFAULT_SEED, ITEM_KINDS, RECALL_DEPTH, ItemKind
 from adfunnel.functions.numbers import id_list_text
 from adfunnel.kernels.draws import from_the_start, with_replacement, without_replacement
-from adfunnel.operators.candidates import Recall, members, pool_sizes
+from adfunnel.operators.candidates import Recall, add_to_store, candidate_store, members, pool_sizes
 from adfunnel.operators.factors import FactorModel, similar_items
 from adfunnel.operators.ordering import explode_ranked, top_list, union_all
 from adfunnel.operators.ratings import count_actions, rating_tenths
@@ -23,11 +23,6 @@ PREVIEW_ROWS = 10
 NEIGHBORS = 3
 
 
-def candidate_store(output: Output) -> KeyedTable:
-    """The set store of each user's candidate ads."""
-    return output.keyed("recall_sets", "user_id", "adgroup_id")
-
-
 def top_list_store(output: Output, kind: ItemKind) -> KeyedTable:
     """The keyed store of each user's best categories or brands."""
     return output.keyed(f"recall_{kind.name}", "user_id")
@@ -67,7 +62,7 @@ def top_brands_store(
 def approx_top_brands(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, model_dir: str | None = None
 ) -> DataFrame:
-    """Find about the three best brands per user, scoring only a shortlist of the brands."""
+    """Find about the three best brands per user, scoring only the promising ones."""
     model = FactorModel.in_service(spark, data_dir, BRAND, model_dir)
     return _ranked_items(model.approximate_top_items(BRAND.list_length, seed), BRAND)
 
@@ -124,8 +119,7 @@ def _recall(spark: SparkSession, data_dir: str, kind: ItemKind, model_dir: str |
 
 def _draw_into_store(recall: Recall, stored: DataFrame, seed: int, output: Output) -> DataFrame:
     """Unite the drawn ads and the ``stored`` sets in the candidate store. One row per pool."""
-    draws = recall.with_new_ids(recall.draw(with_replacement, seed), stored)
-    candidate_store(output).insert_absent(stored.distinct().unionByName(members(draws, "new_ids")))
+    draws = add_to_store(recall.draw(with_replacement, seed), stored, candidate_store(output))
     return draws.select(
         "user_id",
         F.col("rank").alias(recall.kind.rank_column),
@@ -133,7 +127,7 @@ def _draw_into_store(recall: Recall, stored: DataFrame, seed: int, output: Outpu
         "pool_size",
         F.col("n_free").alias("n_draws"),
         "adgroup_ids",
-        F.size("new_ids").alias("n_new"),
+        "n_new",
     )
 
 
@@ -183,21 +177,25 @@ def ad_recall_full_quota(
 def candidate_set_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Unite category and brand recall with the stored sets, recording each candidate's sources."""
-    sources = {"was_stored": read_table(spark, data_dir, "recall_sets")}
+    """Unite category and brand recall with the stored sets, recording each candidate's sources.
+
+    The new pairs go to the store ``recall_sets``, and the sources to ``merged_candidates``.
+    """
+    output = Output(spark, out_dir)
+    store, given = candidate_store(output), read_table(spark, data_dir, "recall_sets")
+    sources = {"held": store.read() if store.exists() else given.limit(0), "was_stored": given}
     for kind in ITEM_KINDS:
         draws = _recall(spark, data_dir, kind, None).draw(from_the_start)
         sources[f"from_{kind.name}"] = members(draws)
-    flagged = [
+    flagged = union_all(
         pairs.withColumns({flag: F.lit(flag == name) for flag in sources})
         for name, pairs in sources.items()
-    ]
-    store = Output(spark, out_dir).table("merged_candidates")
-    if store.exists():
-        flagged.append(store.read())
-    flags = [F.bool_or(flag).alias(flag) for flag in sources]
-    store.replace(union_all(flagged).groupBy("user_id", "adgroup_id").agg(*flags))
-    return store.read()
+    )
+    united = flagged.groupBy(store.keys).agg(*[F.bool_or(flag).alias(flag) for flag in sources])
+    was_stored = F.expr("was_stored OR NOT (from_cate OR from_brand)")
+    merged = output.publish("merged_candidates", united.withColumn("was_stored", was_stored))
+    store.append(merged.where("NOT held").select(store.keys))
+    return merged.drop("held")
 
 
 JOBS = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adfunnel.domain import BRAND, CATEGORY, DEFAULT_SEED, TEST_CUTOFF, ItemKind
 from adfunnel.kernels.draws import with_replacement
 from adfunnel.operators.als import FitSettings
-from adfunnel.operators.candidates import Recall, members
+from adfunnel.operators.candidates import Recall, candidate_store, members
 from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.factors import FactorModel
 from adfunnel.operators.feature_store import STORES, FeatureStore, update_stores
@@ -19,7 +19,7 @@ from adfunnel.operators.ratings import count_actions, rate_counts
 from adfunnel.plans.behavior import count_table
 from adfunnel.plans.click_models import click_model_table, ctr_model_train
 from adfunnel.plans.factor_models import fit_and_save, model_path
-from adfunnel.plans.recall import candidate_store, top_list_store, top_lists
+from adfunnel.plans.recall import top_list_store, top_lists
 from adfunnel.plans.serving import normalize_requests, write_outcomes
 from adfunnel.session import concurrently
 from adfunnel.sources import files
@@ -65,7 +65,10 @@ class Run:
 
 
 def _run_recall(run: Run, kind: ItemKind, seed: int) -> DataFrame:
-    """Go from the log to the candidate store, and return the candidates that this run drew."""
+    """Go from the log to the candidate store, and return the store's rows with their origin.
+
+    The store holds this run's draws alone. What it held before stays as an earlier version.
+    """
     output = run.output
     counts, drawn = count_table(output, kind), output.table(f"{kind.name}_draws")
     path = model_path(output, kind)
@@ -84,7 +87,7 @@ def _run_recall(run: Run, kind: ItemKind, seed: int) -> DataFrame:
         drawn.replace(recall.draw(with_replacement, seed).where("n_free > 0"))
 
     def store_candidates() -> None:
-        candidate_store(output).insert_absent(members(drawn.read()))
+        candidate_store(output).replace(members(drawn.read()))
 
     run.stages(count_behavior, fit_factor_model)
     run.side_by_side(
@@ -138,7 +141,7 @@ def recommend_end_to_end(
         ctr_model_train(spark, data_dir, output.folder, cutoff=cutoff, overwrite=True)
 
     def refresh(store: FeatureStore, table: KeyedTable) -> None:
-        table.upsert(store.documents(run.read(store.source)))
+        table.replace(store.documents(run.read(store.source)))
 
     def store_features() -> None:
         update_stores(output, refresh)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.domain import CATEGORY, LOG_END
 from adfunnel.kernels.draws import from_the_start, with_replacement, without_replacement
+from adfunnel.operators import candidates
 from adfunnel.operators.candidates import Recall
 from adfunnel.operators.factors import FactorModel
 from adfunnel.plans import recall
@@ -16,7 +17,15 @@ from adfunnel.plans.shared_sql import ranked_items
 from adfunnel.session import small_frame
 from adfunnel.sources.tables import read_table
 from tests.awkward_data import awkward_tables
-from tests.support import Stop, assert_same_table, plan_of, rows_of, sql_frame, write_tables
+from tests.support import (
+    Stop,
+    assert_same_table,
+    executed_nodes,
+    plan_of,
+    rows_of,
+    sql_frame,
+    write_tables,
+)
 
 
 def best_pools(data_dir: str, kind: str):
@@ -90,6 +99,28 @@ def test_a_seed_fixes_the_store_whatever_the_row_order_or_stops(
     assert set(members) < set(grown) and len(grown) == len(set(grown))
 
 
+def test_the_stored_sets_are_shuffled_once(spark, medium_data, monkeypatch):
+    plans, checkpoint = [], candidates.checkpoint
+    monkeypatch.setattr(
+        candidates, "checkpoint", lambda rows: plans.append(rows.select("*")) or checkpoint(rows)
+    )
+    draws = recall.ad_recall_by_category(spark, medium_data)
+    n_rows = read_table(spark, medium_data, "recall_sets").count() + draws.count()
+    nodes = [node for plan in (*plans, draws) for node in executed_nodes(plan)]
+    n_shuffled = sum(metrics.get("shuffleRecordsWritten", 0) for _, metrics in nodes)
+    assert n_rows <= n_shuffled < 1.1 * n_rows
+
+
+def test_sets_in_parts_give_the_same_store(spark, awkward_data, tmp_path, monkeypatch):
+    whole = recall.ad_recall_by_category(spark, awkward_data, f"{tmp_path}/whole")
+    monkeypatch.setattr(candidates, "PART_MEMBERS", 20)
+    for _ in range(2):
+        cut = recall.ad_recall_by_category(spark, awkward_data, f"{tmp_path}/cut")
+        assert_same_table(cut, whole)
+    stores = (read_table(spark, f"{tmp_path}/{name}", "recall_sets") for name in ("cut", "whole"))
+    assert_same_table(*stores)
+
+
 def test_full_quota_takes_whole_pools_until_the_places_run_out(spark, awkward_data):
     expected = best_pools(awkward_data, "cate")
     sizes = expected.pool.map(len)

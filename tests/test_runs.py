@@ -8,12 +8,13 @@ import pytest
 
 from adfunnel import cli
 from adfunnel.domain import PLACEMENTS
+from adfunnel.operators.candidates import candidate_store
 from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.factors import FactorModel
 from adfunnel.operators.samples import with_features
 from adfunnel.plans import runs
 from adfunnel.plans.ingest import ad_catalog_merge
-from adfunnel.plans.recall import ad_recall_by_category, candidate_store
+from adfunnel.plans.recall import ad_recall_by_category
 from adfunnel.plans.serving import recommend_for_user
 from adfunnel.plans.serving_sql import NORMALIZED_REQUESTS
 from adfunnel.sources.tables import check_tables, read_tables
@@ -24,15 +25,16 @@ from tests.support import Stop, assert_same_table, sql_frame, write_tables
 @pytest.mark.parametrize(
     ("job", "kind"), [(runs.offline_recall_run, "cate"), (runs.offline_brand_recall_run, "brand")]
 )
-def test_recall_run_resumes_and_fills_the_store(
+def test_recall_run_starts_over_resumes_and_fills_the_store(
     spark, awkward_data, output, stop_before_commit, job, kind
 ):
-    stop_before_commit(f"{kind}_draws", 1)
+    job(spark, awkward_data, output.folder, seed=1)
+    stop_before_commit(f"{kind}_draws", 2)
     with pytest.raises(Stop):
         job(spark, awkward_data, output.folder)
     result = job(spark, awkward_data, output.folder)
     for finished_before in (f"{kind}_count", f"{kind}_model", f"recall_{kind}"):
-        assert output.table(finished_before).version() == 1
+        assert output.table(finished_before).version() == 2
     assert_same_table(candidate_store(output).read(), result.select("user_id", "adgroup_id"))
 
     model = FactorModel.load(spark, output.path(f"{kind}_model"))
@@ -47,13 +49,14 @@ def test_recall_run_resumes_and_fills_the_store(
 
 
 def test_end_to_end_serves_every_servable_request(spark, awkward_data, output, stop_before_commit):
-    stop_before_commit("outcomes", 1)
+    runs.recommend_end_to_end(spark, awkward_data, output.folder, seed=1)
+    stop_before_commit("outcomes", 2)
     with pytest.raises(Stop):
         runs.recommend_end_to_end(spark, awkward_data, output.folder)
     answers = runs.recommend_end_to_end(spark, awkward_data, output.folder)
     stores = ("recall_sets", "ad_features", "user_features")
     for finished_before in ("cate_model", "ctr_model", *stores):
-        assert output.table(finished_before).version() == 1
+        assert output.table(finished_before).version() == 2
 
     servable = sql_frame(
         awkward_data,
@@ -72,6 +75,7 @@ def test_end_to_end_serves_every_servable_request(spark, awkward_data, output, s
     assert np.allclose(rows.probability, rows.rescored, rtol=1e-12)
     assert rows.groupby("request_id").probability.is_monotonic_decreasing.all()
     assert (rows.groupby(["user_id", "pid", "ad_rank"]).adgroup_id.nunique() == 1).all()
+    assert set_sizes.max() <= 500 and rows.groupby("user_id").cate_id.nunique().max() <= 10
     n_requests = len(sql_frame(awkward_data, "FROM ad_requests"))
     assert output.table("rejected_requests").read().count() == n_requests - len(servable)
 
