@@ -1,20 +1,23 @@
 """The two stores of feature documents, one for ads and one for users."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.domain import PROFILE_FIELDS
+from adfunnel.domain import MISSING, PROFILE_FIELDS
 from adfunnel.functions.documents import document_numbers, to_document
 from adfunnel.functions.numbers import finite_or_null
 from adfunnel.operators.ordering import union_all
+from adfunnel.operators.skew import lookup
 from adfunnel.session import concurrently
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
 from adfunnel.sources.schemas import SCHEMAS
 
+WRITE_HISTORY = "write_history"
+
 
 @dataclass(frozen=True)
 class FeatureStore:
@@ -29,6 +32,14 @@ class FeatureStore:
     def table(self, output: Output) -> KeyedTable:
         return output.keyed(self.name, "entity_id")
 
+    def history(self, output: Output) -> KeyedTable:
+        """The store in which a stream keeps each key's ``first`` and ``last`` write."""
+        return output.keyed(f"{WRITE_HISTORY}/{self.name}", "entity_id")
+
+    def typed_table(self, output: Output) -> KeyedTable:
+        """The store of the source table's key and fields as they are, without any write."""
+        return output.keyed(f"{self.name}_typed", self.key)
+
     def documents(self, rows: DataFrame) -> DataFrame:
         """Rows of the source table in the shape of ``writes``, without a write id or time."""
         record = F.struct(*[finite_or_null(F.col(name)).alias(name) for name in self.fields])
@@ -51,7 +62,10 @@ class FeatureStore:
         return unchanged.unionByName(written)
 
     def decode(self, stored: DataFrame) -> DataFrame:
-        """Documents as rows of the source table: its key and fields, null where they don't fit."""
+        """Documents as rows of the source table: its key and fields.
+
+        A number out of its field's range is null, and a whole-number field loses any fraction.
+        """
         numbers = stored.select("entity_id", document_numbers(F.col("doc"), self.fields))
         types = {field.name: field.dataType.simpleString() for field in SCHEMAS[self.source]}
         typed = [F.col(name).try_cast(types[name]).alias(name) for name in self.fields]
@@ -73,6 +87,27 @@ USER_STORE = FeatureStore(
     addressed="adgroup_id IS NULL AND user_id IS NOT NULL",
 )
 STORES = (AD_STORE, USER_STORE)
+ALL_FIELDS = (*AD_STORE.fields, *USER_STORE.fields)
+
+
+def merge_documents(pairs: DataFrame, documents: Mapping[FeatureStore, DataFrame]) -> DataFrame:
+    """The (user_id, adgroup_id) pairs that have both documents, with the fields of the two merged.
+
+    The ad's fields win. A field is -1 where the winning document has no number for it. Documents
+    are decoded once per key, before they meet the pairs.
+    """
+    unknown, merged = F.lit(float(MISSING)), pairs
+    present = [F.when(F.array_contains("names", x), F.coalesce(x, unknown)) for x in ALL_FIELDS]
+    for store in STORES:
+        named = documents[store].withColumn("names", F.json_object_keys("doc"))
+        decoded = named.select("entity_id", "names", document_numbers(F.col("doc"), ALL_FIELDS))
+        values = decoded.select("entity_id", F.array(present)).toDF(store.key, store.name)
+        merged = lookup(merged, values, store.key, origin=pairs)
+    fields = [
+        F.coalesce(F.col(AD_STORE.name)[i], F.col(USER_STORE.name)[i], unknown).alias(name)
+        for i, name in enumerate(ALL_FIELDS)
+    ]
+    return merged.select("user_id", "adgroup_id", *fields)
 
 
 def update_stores(output: Output, update: Callable[[FeatureStore, KeyedTable], object]) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.click_model import ClickModel
-from adfunnel.operators.ranking import Recommender
+from adfunnel.operators.ranking import Recommender, outcomes
+from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
 
 
@@ -16,7 +17,16 @@ class Release:
 
     number: int
     model: ClickModel
-    shortlists: DataFrame
+    table: KeyedTable
+
+    @property
+    def shortlists(self) -> DataFrame:
+        return self.table.read(self.number)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The outcomes of normalized requests, from the shortlists of their users alone."""
+        users = requests.select("user_id").distinct()
+        return outcomes(requests, self.table.read_keys(users, self.number), self.model)
 
     def stamps(self) -> list[Column]:
         """Columns that say where an answer came from."""
@@ -32,7 +42,7 @@ class Releases:
     """
 
     def __init__(self, output: Output):
-        self.table = output.table("releases")
+        self.table = output.keyed("releases", "user_id")
 
     def publish(self, recommender: Recommender) -> Release:
         """Rank for all users, and switch to the result in one step when it is complete."""
@@ -41,5 +51,6 @@ class Releases:
 
     def current(self) -> Release:
         manifest = self.table.manifest()
-        shortlists = self.table.read(manifest.version)
-        return Release(manifest.version, ClickModel.from_record(manifest.info), shortlists)
+        if not manifest.version:
+            raise FileNotFoundError(f"no release has been published to {self.table.path}")
+        return Release(manifest.version, ClickModel.from_record(manifest.info), self.table)

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.domain import ITEM_KINDS, MISSING, TEST_CUTOFF
+from adfunnel.domain import ITEM_KINDS, TEST_CUTOFF
 from adfunnel.functions.documents import document_numbers
 from adfunnel.functions.numbers import finite_or_null
+from adfunnel.operators.candidates import candidate_store
 from adfunnel.operators.factors import FactorModel
 from adfunnel.operators.feature_store import (
-    AD_STORE,
     STORES,
-    USER_STORE,
     FeatureStore,
     first_writes,
     keyless,
     last_writes,
+    merge_documents,
     price_writes,
     read_stores,
     update_stores,
@@ -22,7 +22,7 @@ from adfunnel.operators.feature_store import (
     well_formed,
 )
 from adfunnel.operators.ordering import union_all
-from adfunnel.operators.skew import lookup
+from adfunnel.operators.serving_stores import ServingStores
 from adfunnel.plans.recall import top_lists
 from adfunnel.sources.commands import hash_commands, set_commands
 from adfunnel.sources.keyed import KeyedTable
@@ -73,32 +73,11 @@ def feature_store_upsert(
 def merge_feature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each candidate's newest valid user and ad documents, the ad's fields winning.
 
-    A field is -1 where the winning document has no number for it. Documents are decoded once
-    per key, before they meet the candidates.
+    A field is -1 where the winning document has no number for it.
     """
     candidates, writes = read_tables(spark, data_dir, "recall_sets", "feature_writes")
-    fields = [*AD_STORE.fields, *USER_STORE.fields]
-    unknown = F.lit(float(MISSING))
-
-    def values(store: FeatureStore) -> DataFrame:
-        """Per key, an array of the fields' values, null only where the document lacks the name."""
-        decoded = (
-            last_writes(well_formed(store.writes(writes)))
-            .withColumn("names", F.json_object_keys("doc"))
-            .select("entity_id", "names", document_numbers(F.col("doc"), fields))
-        )
-        present = [
-            F.when(F.array_contains("names", name), F.coalesce(name, unknown)) for name in fields
-        ]
-        return decoded.select("entity_id", F.array(present)).toDF(store.key, store.name)
-
-    for store in STORES:
-        candidates = lookup(candidates, values(store), store.key)
-    merged = [
-        F.coalesce(F.col(AD_STORE.name)[i], F.col(USER_STORE.name)[i], unknown).alias(name)
-        for i, name in enumerate(fields)
-    ]
-    return candidates.select("user_id", "adgroup_id", *merged)
+    documents = {store: last_writes(well_formed(store.writes(writes))) for store in STORES}
+    return merge_documents(candidates, documents).dropDuplicates(["user_id", "adgroup_id"])
 
 
 def stale_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,18 +107,24 @@ def stale_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_store_commands(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, store_dir: str | None = None
 ) -> DataFrame:
     """Write features, best lists and candidate sets as bulk-load files for a key-value server.
 
     Each store gets a folder of text files for ``redis-cli --pipe``. Loading them replaces best
-    lists, leaves existing features untouched and adds to the sets, so it can be repeated.
+    lists, leaves existing features untouched and adds to the sets, so it can be repeated. With
+    ``store_dir``, sets and features come from the stores there, and replace existing features.
     """
-    stores = [set_commands(read_table(spark, data_dir, "recall_sets"), "recall_sets")]
-    for store in STORES:
-        documents = store.documents(read_table(spark, data_dir, store.source))
-        entries = documents.select("entity_id", "doc")
-        stores.append(hash_commands(entries, store.name, keep_existing=True))
+    if store_dir:
+        written = ServingStores(Output(spark, store_dir))
+        sets, documents = candidate_store(written.output).read(), map(written.documents, STORES)
+    else:
+        sets = read_table(spark, data_dir, "recall_sets")
+        documents = (x.documents(read_table(spark, data_dir, x.source)) for x in STORES)
+    stores = [set_commands(sets, "recall_sets")]
+    for store, rows in zip(STORES, documents, strict=True):
+        entries = rows.select("entity_id", "doc")
+        stores.append(hash_commands(entries, store.name, keep_existing=not store_dir))
     for kind in ITEM_KINDS:
         lists = top_lists(FactorModel.in_service(spark, data_dir, kind), kind)
         stores.append(hash_commands(lists, f"recall_{kind.name}"))

@@ -1,6 +1,6 @@
 """The results of the feature store jobs as DuckDB SQL."""
 
-from adfunnel.plans.shared_sql import KEYED_WRITES, PRICE_WRITES, PROFILE_COLUMNS
+from adfunnel.plans.shared_sql import KEYED_WRITES, MEMBERS, PRICE_WRITES, PROFILE_COLUMNS
 
 _PROFILE_FIELDS = PROFILE_COLUMNS.split(", ")
 
@@ -43,7 +43,7 @@ documents AS (
     WHERE body IS NOT NULL QUALIFY {_IS_NEWEST}),
 records AS (
     SELECT user_id, adgroup_id, map_concat(u.numbers, a.numbers) AS merged
-    FROM recall_sets
+    FROM {MEMBERS}
     JOIN documents u ON u.store_name = 'user_features' AND u.entity_id = user_id
     JOIN documents a ON a.store_name = 'ad_features' AND a.entity_id = adgroup_id)
 SELECT user_id, adgroup_id,

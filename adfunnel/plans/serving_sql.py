@@ -1,6 +1,15 @@
 """The results of the serving jobs as DuckDB SQL."""
 
-from adfunnel.plans.shared_sql import HAS_SERVING_VECTOR, LEVELS_ARE_LISTED, LOGIT, SERVING_VECTOR
+from adfunnel.plans.recall_sql import MERGED_CANDIDATES
+from adfunnel.plans.shared_sql import (
+    HAS_SERVING_VECTOR,
+    KEYED_WRITES,
+    LEVELS_ARE_LISTED,
+    LOGIT,
+    MEMBERS,
+    PROFILE_COLUMNS,
+    SERVING_VECTOR,
+)
 
 NORMALIZED_REQUESTS = """
 SELECT request_id, user_id, placement AS pid,
@@ -23,7 +32,7 @@ SELECT request_id,
        user_id, pid, adgroup_id, 1 / (1 + exp(-z)) AS probability
 FROM (SELECT request_id, user_id, pid, n, adgroup_id, {LOGIT} AS z
       FROM ({NORMALIZED_REQUESTS})
-      JOIN user_profile USING (user_id) JOIN recall_sets USING (user_id)
+      JOIN user_profile USING (user_id) JOIN {MEMBERS} USING (user_id)
       JOIN ad_feature USING (adgroup_id)
       WHERE {HAS_SERVING_VECTOR})
 QUALIFY ad_rank <= n
@@ -46,7 +55,7 @@ WHERE reason IS NOT NULL
 CANDIDATE_VECTORS = f"""
 SELECT user_id, pid, adgroup_id, {SERVING_VECTOR} AS features
 FROM (SELECT DISTINCT user_id, pid FROM ({NORMALIZED_REQUESTS}))
-JOIN user_profile USING (user_id) JOIN recall_sets USING (user_id)
+JOIN user_profile USING (user_id) JOIN {MEMBERS} USING (user_id)
 JOIN ad_feature USING (adgroup_id)
 WHERE {HAS_SERVING_VECTOR}
 """
@@ -57,7 +66,7 @@ SELECT user_id, pid,
        adgroup_id, 1 / (1 + exp(-z)) AS probability
 FROM (SELECT user_id, pid, adgroup_id, {LOGIT} AS z
       FROM (SELECT *, unnest(['430548_1007', '430549_1007']) AS pid FROM user_profile)
-      JOIN recall_sets USING (user_id) JOIN ad_feature USING (adgroup_id)
+      JOIN {MEMBERS} USING (user_id) JOIN ad_feature USING (adgroup_id)
       WHERE {LEVELS_ARE_LISTED})
 QUALIFY ad_rank <= 10
 """
@@ -71,14 +80,68 @@ SELECT customer_id, count(DISTINCT adgroup_id) AS n_ads,
 FROM ad_feature LEFT JOIN ({ANSWERS}) USING (adgroup_id) GROUP BY customer_id
 """
 
-PRUNED_SET_SIZES = """
+PRUNED_SET_SIZES = f"""
 SELECT user_id, count(*) AS n_stored, count(*) FILTER (a.adgroup_id IS NULL) AS n_delisted,
-       greatest(n_stored - n_delisted - 500, 0) AS n_outranked,
-       n_stored - n_delisted - n_outranked AS n_kept
-FROM recall_sets LEFT JOIN ad_feature a USING (adgroup_id) GROUP BY user_id
+       n_stored - n_delisted AS n_kept
+FROM {MEMBERS}
+LEFT JOIN (SELECT adgroup_id FROM ad_feature UNION SELECT adgroup_id FROM feature_writes) a
+    USING (adgroup_id)
+GROUP BY user_id
 """
 
-RANKING_HITS = """
+USER_RECORDS = f"""
+SELECT user_id, profile, coalesce(adgroup_ids, []) AS adgroup_ids, coalesce(prices, []) AS prices,
+       coalesce(n_missing, 0) AS n_missing
+FROM (SELECT DISTINCT user_id FROM ad_requests WHERE user_id IS NOT NULL)
+LEFT JOIN (SELECT user_id, [{PROFILE_COLUMNS}] AS profile FROM user_profile) USING (user_id)
+LEFT JOIN (SELECT user_id, list(adgroup_id ORDER BY adgroup_id) AS adgroup_ids,
+                  list(price ORDER BY adgroup_id) AS prices,
+                  count(*) FILTER (a.adgroup_id IS NULL) AS n_missing
+           FROM {MEMBERS} LEFT JOIN ad_feature a USING (adgroup_id)
+           GROUP BY user_id) USING (user_id)
+"""
+
+_PROFILE_FIELDS = PROFILE_COLUMNS.split(", ")
+_MERGED_FIELDS = ", ".join(
+    f"CASE WHEN isfinite(merged['{name}']) THEN {whole}(merged['{name}']) END AS {name}"
+    for name in _PROFILE_FIELDS
+    for whole in ["trunc" if name in ("pvalue_level", "new_user_class_level") else ""]
+)
+
+ANSWERS_FROM_STORES = f"""
+WITH {KEYED_WRITES},
+offers AS (
+    SELECT 'ad_features' AS store_name, adgroup_id AS entity_id, NULL::BIGINT AS write_id,
+           NULL::BIGINT AS time_stamp, map(['price'], [price::DOUBLE]) AS numbers
+    FROM ad_feature
+    UNION ALL
+    SELECT 'user_features', user_id, NULL, NULL,
+           map({_PROFILE_FIELDS}, [{PROFILE_COLUMNS}]::DOUBLE[])
+    FROM user_profile
+    UNION ALL
+    SELECT store_name, entity_id, write_id, time_stamp, coalesce(numbers, map())
+    FROM keyed_writes
+    LEFT JOIN (SELECT write_id, map(list(name), list(number)) AS numbers
+               FROM write_fields GROUP BY write_id) USING (write_id)
+    WHERE body IS NOT NULL),
+documents AS (
+    FROM offers QUALIFY row_number() OVER (
+        PARTITION BY store_name, entity_id ORDER BY time_stamp DESC NULLS LAST, write_id DESC) = 1),
+pairs AS (
+    SELECT user_id, adgroup_id, map_concat(u.numbers, a.numbers) AS merged,
+           TRY_CAST(merged['price'] AS FLOAT) AS price, {_MERGED_FIELDS}
+    FROM ({MERGED_CANDIDATES})
+    JOIN documents u ON u.store_name = 'user_features' AND u.entity_id = user_id
+    JOIN documents a ON a.store_name = 'ad_features' AND a.entity_id = adgroup_id)
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY z DESC, adgroup_id)::INT AS ad_rank,
+       user_id, pid, adgroup_id, 1 / (1 + exp(-z)) AS probability
+FROM (SELECT request_id, user_id, pid, n, adgroup_id, {LOGIT} AS z, {HAS_SERVING_VECTOR} AS usable
+      FROM ({NORMALIZED_REQUESTS}) JOIN pairs USING (user_id))
+QUALIFY ad_rank <= n AND bool_and(usable) OVER (PARTITION BY request_id)
+"""
+
+RANKING_HITS = f"""
 WITH ads AS (
     SELECT adgroup_id, (SELECT arg_max(weights[3], model_id) FROM ctr_models)
                * CASE WHEN isfinite(price) THEN price::DOUBLE ELSE -1 END AS merit
@@ -86,7 +149,7 @@ WITH ads AS (
 ranked AS (
     SELECT user_id, adgroup_id, count(*) OVER (PARTITION BY user_id) AS set_size,
            row_number() OVER (PARTITION BY user_id ORDER BY merit DESC, adgroup_id) AS place
-    FROM recall_sets JOIN ads USING (adgroup_id)),
+    FROM {MEMBERS} JOIN ads USING (adgroup_id)),
 recalled AS (
     SELECT user_id, adgroup_id, set_size, min(place) AS place
     FROM ranked JOIN raw_sample USING (user_id, adgroup_id)

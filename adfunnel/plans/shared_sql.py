@@ -18,6 +18,8 @@ EXACT_RATING = """(
 
 RATING = f"{EXACT_RATING}::DOUBLE"
 
+MEMBERS = "(SELECT DISTINCT * FROM recall_sets)"
+
 PROFILE_COLUMNS = (
     "cms_segid, cms_group_id, final_gender_code, age_level, pvalue_level, shopping_level,"
     " occupation, new_user_class_level"

@@ -12,6 +12,7 @@ from adfunnel.domain import PLACEMENTS
 from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.encoding import SERVING_LAYOUT, FeatureLayout
 from adfunnel.plans import serving, serving_sql
+from adfunnel.plans.feature_stores import merge_feature_documents
 from tests import by_hand
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_table, rows_of, run_sql, write_tables
@@ -93,13 +94,35 @@ def test_precomputed_lists_are_replaced_whole(spark, shop, tmp_path, output):
     assert rows_of(lists.select("user_id", "adgroup_id")) == [(2, 3), (2, 3)]
 
 
-def test_pruning_the_sets_changes_no_answer(spark, awkward_data, tmp_path, output):
+@pytest.mark.parametrize("weight", [0.5, -0.5])
+def test_pruning_changes_no_release_under_any_model(spark, awkward_data, tmp_path, output, weight):
     sizes = serving.candidate_set_prune(spark, awkward_data, output.folder).toPandas()
-    pruned = rows_of(output.table("recall_sets").read())
-    assert len(pruned) == sizes.n_kept.sum()
-    assert sizes.n_delisted.sum() > 0 and sizes.n_outranked.sum() > 0
-    after = write_tables(tmp_path / "after", **awkward_tables() | {"recall_sets": pruned})
-    assert_same_table(*(run_sql(data, serving_sql.ANSWERS) for data in (after, awkward_data)))
+    assert output.table("recall_sets").read().count() == sizes.n_kept.sum()
+    assert sizes.n_kept.max() > 500
+    data = f"{write_tables(tmp_path / 'new', ctr_models=[price_model(9, weight)])},{awkward_data}"
+    releases = (serving.publish_release(spark, x) for x in (data, f"{output.folder},{data}"))
+    assert_same_table(*releases)
+
+
+def test_pruning_removes_only_ads_that_nothing_knows(spark, shop, tmp_path, output):
+    sets, writes = [(1, 4), (1, 77), (1, 88)], [(1, 1, 88, None, "{}")]
+    write_tables(tmp_path / "shop", recall_sets=sets, feature_writes=writes)
+    assert rows_of(serving.candidate_set_prune(spark, shop, output.folder)) == [(1, 3, 1, 2)]
+    assert rows_of(output.table("recall_sets").read()) == [(1, 4), (1, 88)]
+
+
+@pytest.mark.parametrize(
+    "job", [serving.rank_requests, serving.serving_feature_vectors, merge_feature_documents]
+)
+def test_a_candidate_that_is_stored_twice_counts_once(spark, awkward_data, tmp_path, job):
+    doubled = write_tables(tmp_path, recall_sets=awkward_tables()["recall_sets"] * 2)
+    assert_same_table(job(spark, f"{doubled},{awkward_data}"), job(spark, awkward_data))
+
+
+def test_a_model_with_further_features_is_refused(spark, shop):
+    model = ClickModel(FeatureLayout({}, ("price", "cate_rating")), 0.0, [1.0, 1.0])
+    with pytest.raises(ValueError, match="cate_rating"):
+        replace(serving.load_recommender(spark, shop), model=model)
 
 
 def test_a_release_ranks_by_each_ads_newest_well_formed_price(spark, awkward_data):
