@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.domain import ACTIONS, CATEGORY, DAY, HOUR
+from adfunnel.domain import ACTIONS, CATEGORY, DAY
 from adfunnel.functions.numbers import id_list_text, none_null, period_of
 from adfunnel.operators.ordering import top_list
 from adfunnel.operators.ratings import count_actions, per_item_kind, with_rating
-from adfunnel.operators.skew import lookup, lookup_from_stream
+from adfunnel.operators.skew import lookup, needed_by
+from adfunnel.session import concurrently
+from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
-from adfunnel.sources.scratch import materialize
+from adfunnel.sources.scratch import cached, materialize
 from adfunnel.sources.tables import read_table
 from adfunnel.streaming.runner import (
+    BATCH_BYTES,
     computed_once,
-    drop_copies,
     read_stream,
     run_stream,
     single_write,
@@ -21,17 +23,22 @@ from adfunnel.streaming.runner import (
 
 # A purchase is credited to clicks up to this long before it.
 ATTRIBUTION_WINDOW = DAY
-# Clicks and purchases meet within slices of time, which must divide the window.
-ATTRIBUTION_SLICE = 6 * HOUR
+# They meet by user and category within one period of that length, or in two consecutive ones.
+MEETING = ["period", "user_id", "cate_id"]
 
 
 def stream_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep action counts and ratings per user and category or brand current as actions arrive."""
     output = Output(spark, out_dir)
     table = output.keyed("live_ratings", "kind", "user_id", "item_id")
-    log = read_stream(output, data_dir, "behavior_log").where(none_null("user_id"))
+    log = read_stream(output, data_dir, "behavior_log", batch_bytes).where(none_null("user_id"))
     ratings = with_rating(count_actions(per_item_kind(log, "user_id", "btag"), table.keys))
     upsert = single_write(table.upsert)
     run_stream(ratings, upsert, output, "live_ratings", every, "update")
@@ -51,7 +58,12 @@ def _merge_lists(lists: DataFrame) -> DataFrame:
 
 
 def stream_top_categories(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each user's five top-rated advertised categories fresh between model runs.
 
@@ -62,7 +74,7 @@ def stream_top_categories(
     table = output.keyed("live_top_categories", "user_id")
     ads = read_table(spark, data_dir, "ad_feature")
     advertised = materialize(ads.select("cate_id").distinct(), "advertised")
-    log = read_stream(output, data_dir, "behavior_log")
+    log = read_stream(output, data_dir, "behavior_log", batch_bytes)
     actions = log.where(none_null("user_id", "cate_id") & F.col("btag").isin(*ACTIONS))
     ratings = with_rating(count_actions(actions, ["user_id", "cate_id"])).drop(*ACTIONS)
 
@@ -76,37 +88,68 @@ def stream_top_categories(
 
 
 def stream_click_purchases(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Match ad clicks with the user's purchases in the ad's category within the following day.
 
-    Either log may be late by any amount. The slice of time is part of the join key, so a very
-    active user is spread over many tasks, and a click meets only purchases near it in time.
+    Either log may be late by any amount. Every click and purchase is kept once, in a store that is
+    laid out by day, and a batch is joined only with the stored events of its own and the adjacent
+    days. That is an ordinary join, in which a very active user is split over many tasks.
     """
     output = Output(spark, out_dir)
     table = output.table("click_purchases")
-    ads = read_table(spark, data_dir, "ad_feature").select("adgroup_id", "cate_id")
-
-    def events(name: str, happened: str, *columns: str) -> DataFrame:
-        rows = read_stream(output, data_dir, name).where(happened).where(none_null(*columns))
-        return drop_copies(rows.select(*columns))
-
-    clicks = events("raw_sample", "clk = 1", "user_id", "adgroup_id", "time_stamp")
-    purchases = events("behavior_log", "btag = 'buy'", "user_id", "cate_id", "time_stamp")
-    own_slice = period_of(F.col("time_stamp"), ATTRIBUTION_SLICE)
-    reach = F.sequence(own_slice, own_slice + ATTRIBUTION_WINDOW // ATTRIBUTION_SLICE)
-    clicks = lookup_from_stream(clicks, ads, "adgroup_id").withColumn("slice", F.explode(reach))
-    matches = clicks.withColumnRenamed("time_stamp", "click_time").join(
-        purchases.withColumn("slice", own_slice).withColumnRenamed("time_stamp", "buy_time"),
-        ["user_id", "cate_id", "slice"],
+    clicks = output.keyed("clicks", *MEETING, "adgroup_id", "click_time")
+    purchases = output.keyed("purchases", *MEETING, "buy_time")
+    ads = read_table(spark, data_dir, "ad_feature").select("adgroup_id", "cate_id").dropna()
+
+    def events(name: str, happened: str, item: str, time: str) -> DataFrame:
+        rows = read_stream(output, data_dir, name, batch_bytes).where(happened)
+        period = period_of(F.col("time_stamp"), ATTRIBUTION_WINDOW).alias("period")
+        complete = rows.where(none_null("user_id", item, "time_stamp"))
+        return complete.select(period, "user_id", item, F.col("time_stamp").alias(time))
+
+    def match(arrivals: DataFrame, batch: int) -> None:
+        with cached(arrivals.distinct().withColumn("batch", F.lit(batch).cast("long"))) as rows:
+            shown = rows.where(none_null("click_time")).drop("cate_id")
+            offered = {
+                clicks: lookup(shown, needed_by(shown, ads, "adgroup_id"), "adgroup_id"),
+                purchases: rows.where(none_null("buy_time")),
+            }
+            new_clicks, new_purchases = concurrently(
+                spark, lambda store: _keep_new(store, offered[store], batch), offered
+            )
+        # A pair whose two sides came in this batch is found from the click's side alone.
+        pairs = _meet(new_clicks, purchases, 1, batch).unionByName(
+            _meet(new_purchases, clicks, -1, batch - 1)
+        )
+        in_window = F.try_subtract("buy_time", "click_time").between(0, ATTRIBUTION_WINDOW)
+        table.append(pairs.where(in_window), batch)
+
+    stream = events("raw_sample", "clk = 1", "adgroup_id", "click_time").unionByName(
+        events("behavior_log", "btag = 'buy'", "cate_id", "buy_time"), allowMissingColumns=True
     )
-    in_window = F.try_subtract("buy_time", "click_time").between(0, ATTRIBUTION_WINDOW)
-    matches = matches.where(in_window).select(
-        "user_id", "adgroup_id", "click_time", "buy_time", "cate_id"
-    )
-    append = single_write(table.append)
-    run_stream(matches, append, output, "click_purchases", every)
+    run_stream(stream, match, output, "click_purchases", every)
     return table.read()
 
 
+def _keep_new(store: KeyedTable, events: DataFrame, batch: int) -> DataFrame:
+    """Store the events that weren't seen before, and return them, also when a batch is repeated."""
+    store.insert_absent(events.select(*store.keys, "batch"), batch)
+    return materialize(store.read_keys(events).where(F.col("batch") == batch), "events")
+
+
+def _meet(events: DataFrame, store: KeyedTable, step: int, last_batch: int) -> DataFrame:
+    """Pair events with the stored ones of their own period, and of the period ``step`` away."""
+    periods = F.explode(F.array("period", F.col("period") + step))
+    reaching = events.drop("batch").withColumn("period", periods)
+    stored = store.read_keys(reaching.select(MEETING)).where(F.col("batch") <= last_batch)
+    pairs = lookup(stored, reaching, MEETING)
+    return pairs.select("user_id", "adgroup_id", "click_time", "buy_time", "cate_id")
+
+
 JOBS = (stream_ratings, stream_top_categories, stream_click_purchases)

@@ -3,18 +3,32 @@
 Candidates are ranked ahead of the stream, so a batch costs one lookup per request.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.operators import ranking
+from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.releases import Releases
 from adfunnel.operators.requests import normalize
-from adfunnel.operators.skew import needed_by
+from adfunnel.operators.serving_stores import ServingStores
 from adfunnel.plans.serving import load_recommender
 from adfunnel.sources.output import Output
-from adfunnel.sources.scratch import cached, materialize
-from adfunnel.streaming.runner import read_stream, run_stream, start_stream
+from adfunnel.sources.scratch import cached
+from adfunnel.streaming.runner import BATCH_BYTES, read_stream, run_stream, start_stream
+
+
+def _answerer(
+    spark: SparkSession, data_dir: str, model_dir: str | None, store_dir: str | None
+) -> Callable[[DataFrame], DataFrame]:
+    """A function from normalized requests to their outcomes."""
+    if not store_dir:
+        return Releases(Output(spark)).publish(load_recommender(spark, data_dir, model_dir)).answer
+    model = ClickModel.in_service(spark, data_dir, model_dir)
+    stores = ServingStores(Output(spark, store_dir))
+    return lambda requests: stores.fetch(requests).features().answer(requests, model)
 
 
 def serve_request_stream(
@@ -23,31 +37,34 @@ def serve_request_stream(
     out_dir: str | None = None,
     *,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     model_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Answer a stream of requests exactly once, with the tables and model loaded at the start.
 
+    With ``store_dir``, each batch instead reads its candidates and features from the stores there.
     Answers are appended to ``stream_answers``, and rejections to ``stream_rejections``.
     """
     output = Output(spark, out_dir)
     answers, rejections = output.table("stream_answers"), output.table("stream_rejections")
-    recommender = load_recommender(spark, data_dir, model_dir)
-    shortlists = materialize(recommender.shortlists(), "shortlists")
+    answer = _answerer(spark, data_dir, model_dir, store_dir)
 
     def serve(requests: DataFrame, batch: int) -> None:
-        users = needed_by(requests, shortlists, "user_id")
-        with cached(ranking.outcomes(requests, users, recommender.model)) as outcomes:
+        with cached(answer(requests)) as outcomes:
             ids = F.col("ads.adgroup_id").alias("adgroup_ids")
             answered = outcomes.where("reason IS NULL").select("request_id", "user_id", "pid", ids)
             answers.append(answered, batch)
             rejections.append(ranking.rejections(outcomes), batch)
 
-    stream = normalize(read_stream(output, data_dir, "ad_requests"))
+    stream = normalize(read_stream(output, data_dir, "ad_requests", batch_bytes))
     run_stream(stream, serve, output, "stream_answers", every)
     return answers.read()
 
 
-def start_live_serving(output: Output, data_dir: str, every: str | None = None) -> StreamingQuery:
+def start_live_serving(
+    output: Output, data_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Start answering requests from whichever release is the newest when their batch begins.
 
     Answers and rejections are committed together, so that a batch that is repeated after a stop
@@ -57,11 +74,9 @@ def start_live_serving(output: Output, data_dir: str, every: str | None = None)
 
     def serve(requests: DataFrame, batch: int) -> None:
         release = releases.current()
-        users = needed_by(requests, release.shortlists, "user_id")
-        served = ranking.outcomes(requests, users, release.model)
-        outcomes.append(served.select("*", *release.stamps()), batch)
+        outcomes.append(release.answer(requests).select("*", *release.stamps()), batch)
 
-    stream = normalize(read_stream(output, data_dir, "ad_requests"))
+    stream = normalize(read_stream(output, data_dir, "ad_requests", batch_bytes))
     return start_stream(stream, serve, output, "live_outcomes", every)
 
 
@@ -84,11 +99,16 @@ def live_outcomes(output: Output) -> DataFrame:
 
 
 def serve_live_requests(
-    spark: SparkSession, data_dir: str, out_dir: str, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep answering requests while ``publish_release`` replaces candidates, features and model."""
     output = Output(spark, out_dir)
-    start_live_serving(output, data_dir, every).awaitTermination()
+    start_live_serving(output, data_dir, every, batch_bytes).awaitTermination()
     return live_outcomes(output)
 
 

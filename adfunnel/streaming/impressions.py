@@ -14,14 +14,14 @@ from adfunnel.operators.samples import (
     has_label,
     screen_impressions,
     with_any_features,
-    with_vectors,
+    with_scores,
 )
 from adfunnel.operators.skew import needed_by
 from adfunnel.session import small_frame
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached
 from adfunnel.sources.tables import read_tables
-from adfunnel.streaming.runner import computed_once, drop_copies, read_stream, run_stream
+from adfunnel.streaming.runner import BATCH_BYTES, computed_once, read_stream, run_stream
 
 IMPRESSION = ["user_id", "adgroup_id", "time_stamp", "pid", "clk"]
 
@@ -49,23 +49,26 @@ def stream_placement_ctr(
     out_dir: str | None = None,
     *,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Monitor the click model live: observed and expected clicks per placement and hour."""
     output = Output(spark, out_dir)
     table = output.keyed("placement_ctr", "hour_start", "pid")
-    probability = ClickModel.in_service(spark, data_dir, model_dir).probability()
+    model = ClickModel.in_service(spark, data_dir, model_dir)
     features = _StandingFeatures(spark, data_dir)
     time = F.col("time_stamp")
-    stream = read_stream(output, data_dir, "raw_sample").where(time.isNotNull() & has_label())
+    stream = read_stream(output, data_dir, "raw_sample", batch_bytes)
+    stream = stream.where(time.isNotNull() & has_label())
 
     def add_up(hours: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in hours.columns if name not in table.keys]
         return hours.groupBy(table.keys).agg(*sums)
 
     def count(impressions: DataFrame, batch: int) -> None:
-        scored = with_any_features(impressions, *features.of(impressions)).withColumn(
-            "probability", F.when(F.col("has_ad") & F.col("has_profile"), probability)
+        known = with_any_features(impressions, *features.of(impressions))
+        scored = model.with_probability(known).withColumn(
+            "probability", F.when(F.col("has_ad") & F.col("has_profile"), F.col("probability"))
         )
         hours = scored.groupBy((time - F.pmod(time, HOUR)).alias("hour_start"), "pid").agg(
             F.count("*").alias("n_impressions"),
@@ -86,6 +89,7 @@ def stream_training_rows(
     out_dir: str | None = None,
     *,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     cutoff: int = TEST_CUTOFF,
 ) -> DataFrame:
     """Append complete, enriched training rows as impressions arrive, each impression once.
@@ -95,7 +99,7 @@ def stream_training_rows(
     output = Output(spark, out_dir)
     complete, incomplete = output.table("training_rows"), output.table("incomplete_rows")
     features = _StandingFeatures(spark, data_dir)
-    stream = drop_copies(read_stream(output, data_dir, "raw_sample").select(IMPRESSION))
+    stream = read_stream(output, data_dir, "raw_sample", batch_bytes).select(IMPRESSION).distinct()
 
     @computed_once
     def append(impressions: DataFrame, batch: int) -> None:
@@ -116,6 +120,7 @@ def stream_ctr_learning(
     out_dir: str | None = None,
     *,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     model_dir: str | None = None,
     half_life: int = HALF_LIFE,
 ) -> DataFrame:
@@ -139,7 +144,7 @@ def stream_ctr_learning(
     def learn(impressions: DataFrame, batch: int) -> None:
         state = versions.manifest().info
         model, evidence = ClickModel.from_record(state["model"]), np.array(state["evidence"])
-        rows = with_vectors(impressions, *features.of(impressions), model.layout)
+        rows = with_scores(impressions, *features.of(impressions), model)
         with cached(count_clicks(rows, model.layout.features)) as cells:
             update = online.learn(cells, model, evidence, half_life)
         if update.n_rows:
@@ -147,10 +152,10 @@ def stream_ctr_learning(
 
     if not versions.exists():
         publish(online.starting_from(ClickModel.in_service(spark, data_dir, model_dir)), None)
-    stream = read_stream(output, data_dir, "raw_sample").where(has_label())
+    stream = read_stream(output, data_dir, "raw_sample", batch_bytes).where(has_label())
     stream = stream.select("user_id", "adgroup_id", "pid", "clk")
     run_stream(stream, learn, output, "learned_ctr_models", every)
-    return versions.read()
+    return versions.read().drop("rare_features", "rare_folder")
 
 
 JOBS = (stream_placement_ctr, stream_training_rows, stream_ctr_learning)

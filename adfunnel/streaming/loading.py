@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import deliveries
 from adfunnel.operators.feature_store import (
+    WRITE_HISTORY,
     FeatureStore,
     keyless,
     read_stores,
@@ -16,11 +17,16 @@ from adfunnel.session import concurrently
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
 from adfunnel.sources.schemas import DELIVERED_TABLES, SCHEMAS
-from adfunnel.streaming.runner import computed_once, drop_copies, read_stream, run_stream
+from adfunnel.streaming.runner import BATCH_BYTES, computed_once, read_stream, run_stream
 
 
 def stream_landing_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Load CSV deliveries into the four typed tables as they arrive, each line exactly once.
 
@@ -43,7 +49,7 @@ def stream_landing_ingest(
         table_name = F.lit(name).alias("table_name")
         return tables[name].read().select(table_name, "delivery_id", first_column)
 
-    stream = read_stream(output, data_dir, "landing_lines")
+    stream = read_stream(output, data_dir, "landing_lines", batch_bytes)
     run_stream(stream, load, output, "delivered", every)
     return (
         union_all(map(ids_of, tables))
@@ -66,14 +72,19 @@ def _spans(writes: DataFrame) -> DataFrame:
 
 
 def stream_feature_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each key's first and newest feature document as writes arrive, in whatever order.
 
     The stores lie under ``write_history``. Writes without a key are set aside there too.
     """
     output = Output(spark, out_dir)
-    history = Output(spark, output.path("write_history"))
+    history = Output(spark, output.path(WRITE_HISTORY))
 
     @computed_once
     def apply_writes(writes: DataFrame, batch: int) -> None:
@@ -84,8 +95,8 @@ def stream_feature_store(
         update_stores(history, merge)
         history.table("keyless_writes").append(keyless(writes), batch)
 
-    stream = drop_copies(read_stream(output, data_dir, "feature_writes"), ["write_id"])
-    run_stream(stream, apply_writes, output, "write_history", every)
+    stream = read_stream(output, data_dir, "feature_writes", batch_bytes)
+    run_stream(stream.dropDuplicates(["write_id"]), apply_writes, output, WRITE_HISTORY, every)
     return read_stores(history).selectExpr(
         "store_name",
         "entity_id",

@@ -2,26 +2,22 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adfunnel.session import runs_locally
-from adfunnel.sizes import estimated_bytes
 from adfunnel.sources import files
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached
 from adfunnel.sources.tables import VERSIONED, TableFiles, find_table
 
-# A backlog is read in at least this many batches, of about this many bytes at most, so that a
-# stop loses little work.
+# The most that a batch takes of the files that are waiting, unless the job is told otherwise.
+BATCH_BYTES = 8 << 30
+# A table that is one file is read in at least this many batches, of this many pieces each.
 MIN_BATCHES = 3
-MAX_BATCH_BYTES = 256 * 2**30
-# A table that is one file is cut into at least this many.
-PIECES = 3 * MIN_BATCHES
+PIECES_PER_BATCH = 3
 
 # No row is ever too late here, so state never expires. It belongs on disk, not on the heap.
 STATE_SETTINGS = {
@@ -36,49 +32,42 @@ STATE_SETTINGS = {
 BatchAction = Callable[[DataFrame, int], object]
 
 
-def read_stream(output: Output, data_dir: str, name: str) -> DataFrame:
+def read_stream(
+    output: Output, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """A table as a stream under its declared schema.
 
-    A folder is read in place, and files that arrive later are picked up. A stream can't split a
-    file, so a table that is one file is first cut into pieces, once, in the output folder.
+    A folder is read in place. Each batch takes the files that have arrived, up to ``batch_bytes``.
+    A stream can't split a file or follow its changes, so a table that is one file is first cut
+    into pieces in the output folder, and a later run raises if the file has changed since.
     """
     spark = output.spark
-    table = find_table(spark, data_dir, name)
+    table, pace = find_table(spark, data_dir, name), {"maxBytesPerTrigger": batch_bytes}
     if table.file_format == VERSIONED:
         raise ValueError(f"a stream reads arriving files, but {table.path} is a job's table")
     if not files.is_folder(spark, table.path):
-        table = _cut_into_files(output, table, name)
-    backlog = table.read(spark)
-    n_batches = max(MIN_BATCHES, estimated_bytes(backlog) // MAX_BATCH_BYTES)
-    n_files = len(backlog.inputFiles())
-    per_batch = min(math.ceil(n_files / n_batches), (n_files - 1) // (n_batches - 1))
-    pace = {"maxFilesPerTrigger": max(1, per_batch)} if n_files else {}
+        table = _cut_into_files(output, table, name, batch_bytes)
+        pace = {"maxFilesPerTrigger": PIECES_PER_BATCH}
     reader = spark.readStream.options(**table.options, **pace)
     return reader.load(table.path, table.file_format, table.schema)
 
 
-def _cut_into_files(output: Output, table: TableFiles, name: str) -> TableFiles:
-    subject = f"{name}_pieces"
+def _cut_into_files(output: Output, table: TableFiles, name: str, batch_bytes: int) -> TableFiles:
+    spark, subject = output.spark, f"{name}_pieces"
+    source = files.fingerprint(spark, table.path)
     if not output.last_report(subject):
-        rows = table.read(output.spark)
-        folder = output.path(f"{subject}/{uuid.uuid4().hex}")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / PIECES)).parquet(folder)
-        output.report(subject, folder=folder)
-    return TableFiles(output.last_report(subject)["folder"], "parquet", table.schema)
-
-
-def drop_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Pass each row once, however far apart its copies arrive. Rows with equal keys are copies.
-
-    A stream's ``dropDuplicates`` shuffles every row, so each task thins out its own copies first.
-    """
-
-    def thin_out(batches):
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys and list(keys))
+        rows, folder = table.read(spark), output.path(f"{subject}/{uuid.uuid4().hex}")
+        n_batches = max(MIN_BATCHES, math.ceil(files.size_of(spark, table.path) / batch_bytes))
+        piece_rows = math.ceil(rows.count() / (n_batches * PIECES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", piece_rows).parquet(folder)
+        output.report(subject, folder=folder, source=source)
+    cut = output.last_report(subject)
+    if cut["source"] != source:
+        raise ValueError(
+            f"{table.path} has changed since a stream into {output.folder} read it; deliver new"
+            " rows as new files in a folder of that name, or start over in a new output folder"
+        )
+    return TableFiles(cut["folder"], "parquet", table.schema)
 
 
 def start_stream(
@@ -143,12 +132,9 @@ def computed_once(action: BatchAction) -> BatchAction:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    defaults = dict(STATE_SETTINGS)
-    if runs_locally(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, defaults[key])
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         yield
     finally:

@@ -10,7 +10,7 @@ from adfunnel.domain import DAY, PLACEMENTS
 from adfunnel.operators.click_model import ClickModel
 from adfunnel.plans.serving import publish_release
 from adfunnel.streaming import actions, answering, impressions, loading, results_sql
-from adfunnel.streaming.runner import STATE_SETTINGS
+from adfunnel.streaming.runner import STATE_SETTINGS, read_stream, start_stream
 from tests import by_hand
 from tests.support import assert_same_table, rows_of, run_sql, write_rows, write_tables
 
@@ -69,6 +69,41 @@ def test_a_stop_in_mid_batch_loses_and_repeats_nothing(
         assert_same_table(output.table(table).read().select(expected.column_names), expected)
 
 
+def test_a_stream_that_began_on_one_file_takes_many_later_ones_at_once(spark, tmp_path, output):
+    def deliver(users: range) -> None:
+        for user in users:
+            write_rows(tmp_path / f"recall_sets.parquet/{user}.parquet", "recall_sets", [(user, 1)])
+
+    def count_and_deliver(rows, batch: int) -> None:
+        sizes.append(rows.count())
+        deliver(range(1, 51) if batch == 0 else range(0))
+
+    sizes = []
+    deliver(range(1))
+    stream = read_stream(output, str(tmp_path), "recall_sets")
+    query = start_stream(stream, count_and_deliver, output, "pace", "50 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sizes == [1, 50]
+
+
+def test_batches_hold_no_more_bytes_than_asked(spark, tmp_path, output):
+    for n in range(4):
+        path = tmp_path / f"landing_lines.parquet/{n}.parquet"
+        write_rows(path, "landing_lines", [(n, "x", 1, "")])
+    two_files = 5 * (tmp_path / "landing_lines.parquet/0.parquet").stat().st_size // 2
+    loading.stream_landing_ingest(spark, str(tmp_path), output.folder, batch_bytes=two_files)
+    assert output.table("unknown_lines").version() == 2
+
+
+def test_a_single_file_that_changed_is_refused(tmp_path, output):
+    read_stream(output, write_tables(tmp_path, recall_sets=[(1, 1)]), "recall_sets")
+    with pytest.raises(ValueError, match="has changed"):
+        read_stream(output, write_tables(tmp_path, recall_sets=[(1, 1), (2, 2)]), "recall_sets")
+
+
 def test_clicks_and_purchases_match_whichever_arrives_first(spark, tmp_path, output):
     data = write_tables(tmp_path / "in", ad_feature=[(5, 9, 1, 1, 1, 1.0)])
 
@@ -85,6 +120,7 @@ def test_clicks_and_purchases_match_whichever_arrives_first(spark, tmp_path, out
         "late.parquet", [(1, -5), (2, 0), (2, -1)], [(1, -6), (1, -5), (1, DAY - 4), (2, DAY)]
     )
     assert late == [(1, -5, -5), (2, 0, DAY)]
+    assert output.table("clicks").read().count() == 3
 
 
 def test_a_running_server_switches_releases_between_requests(spark, tmp_path, output):
