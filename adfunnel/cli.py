@@ -16,8 +16,10 @@ from adfunnel.plans import (
     factor_models,
     feature_stores,
     ingest,
+    publishing,
     recall,
     recall_quality,
+    refresh,
     runs,
     serving,
 )
@@ -26,7 +28,9 @@ from adfunnel.streaming import actions, answering, impressions, loading
 
 JOB_MODULES = (
     runs,
+    refresh,
     ingest,
+    publishing,
     behavior,
     factor_models,
     recall,
@@ -46,6 +50,8 @@ OPTION_HELP = {
     "data_dir": "folder of input tables; with several, as in run,data, the first to have one wins",
     "out_dir": "folder for the job's tables, reports and checkpoints",
     "model_dir": "a saved model to use in place of the one in the input tables",
+    "store_dir": "an output folder whose stores replace the tables of candidates and features",
+    "landing_dir": "folder of the delivered files, if they aren't among the input tables",
     "counts_dir": "a table of action counts to use in place of the log",
     "checkpoint_dir": "where the fit keeps its progress; next to the model if not given",
     "overwrite": "replace what an earlier run saved",
@@ -61,6 +67,7 @@ OPTION_HELP = {
     "pid": "the placement",
     "n": "the number of ads wanted",
     "every": "keep running and look for new files this often, as in '30 seconds'",
+    "batch_bytes": "the most bytes of waiting files that one batch takes",
     "half_life": "the number of later impressions after which an impression counts half",
 }
 
