@@ -67,7 +67,7 @@ CERTAIN_KINDS = (
     ),
     Kind("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", lambda value: _is_card(value, 16)),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda x: F.length(_digits(x)).between(8, 15)),
 )
 
 # Frequent given and family names of several languages.
@@ -86,7 +86,7 @@ FAMILY_NAMES = any_of("""
 # Words that introduce a person's name.
 TITLES = any_of("Mr Mrs Ms Mx Dr Prof Dear Contact Herr Frau Madame Monsieur Señor Señora")
 # Last words of street names.
-STREET_TYPES = any_of("Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way")
+STREET_TYPES = any_of("Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Street St Way")
 # Capitalised words of organisations, places and works rather than of people.
 IMPERSONAL_WORDS = any_of("""
     Agency Association Bank City College Company Corporation Department Foundation Inc Institute
@@ -99,6 +99,9 @@ IMPERSONAL_CUES = any_of("""
     tracking uuid version
 """)
 
+# A capitalised word.
+WORD = r"\p{Lu}\p{Ll}{1,20}+"
+
 # Kinds whose matches are only candidates. Of two that match at one place, the earlier is taken.
 DOUBTFUL_KINDS = (
     Kind(
@@ -143,15 +146,16 @@ DOUBTFUL_KINDS = (
     ),
     Kind(
         "address",
-        r"[0-9]{1,5}(?: \p{Lu}\p{Ll}{1,20}){2,4}",
+        rf"[0-9]{{1,5}}(?: {WORD}){{2,4}}",
         known_end=f" {STREET_TYPES}",
         cue=any_of("address deliver live lives living resides ship"),
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?!{TITLES} )\p{{Lu}}\p{{Ll}}{{1,20}}(?: \p{{Lu}}\.)?"
-        r"(?: \p{Lu}\p{Ll}{1,20}){1,2}",
-        known_start=rf"(?:\S+ )?{GIVEN_NAMES} ",
+        # A title or a sentence's first word before a given name isn't part of the name.
+        rf"(?={WORD} \p{{Lu}})(?!{TITLES} )(?:(?={GIVEN_NAMES} )|(?!{WORD} {GIVEN_NAMES} {WORD}))"
+        rf"{WORD}(?: \p{{Lu}}\.)?(?: {WORD}){{1,2}}",
+        known_start=f"{GIVEN_NAMES} ",
         known_end=f" {FAMILY_NAMES}",
         cue=any_of(f"{TITLES} name named regards signed sincerely"),
     ),

@@ -58,18 +58,19 @@ def fit_vote_model(
     direction = np.repeat([1, -1], len(trust))
     expected = np.append(trust, 1 - np.array(trust))
 
-    def vote_weights(true_share: np.ndarray, overall_share: float) -> np.ndarray:
-        evidence = _logit(true_share) - _logit(overall_share)
+    def vote_weights(true_share: np.ndarray, average_chance: float) -> np.ndarray:
+        """The log odds that lead from the classifier's average to a vote's true share."""
+        evidence = _logit(true_share) - _logit(average_chance)
         return direction * np.clip(direction * evidence, *WEIGHT_RANGE)
 
     coefficients, weights = prior, vote_weights(expected, BASE_RATE)
     for _ in range(N_ROUNDS):
         n_true = counts * _sigmoid(design @ coefficients + cast @ weights)
+        chances = _sigmoid(design @ coefficients)
         weights = vote_weights(
             (n_true @ cast + PRIOR_VOTES * expected) / (counts @ cast + PRIOR_VOTES),
-            (n_true.sum() + PRIOR_VOTES * BASE_RATE) / (counts.sum() + PRIOR_VOTES),
+            (counts @ chances + PRIOR_VOTES * BASE_RATE) / (counts.sum() + PRIOR_VOTES),
         )
-        chances = _sigmoid(design @ coefficients)
         slope = design.T @ (counts * chances - n_true) + ridge * (coefficients - prior)
         curvature = design.T * (counts * chances * (1 - chances)) @ design
         coefficients = coefficients - np.linalg.solve(curvature + ridge * np.eye(len(prior)), slope)
