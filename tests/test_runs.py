@@ -68,12 +68,12 @@ def test_end_to_end_serves_every_servable_request(spark, awkward_data, output, s
     lengths = np.minimum(servable.n, servable.user_id.map(set_sizes))
     model = ClickModel.load(spark, output.path("ctr_model"))
     ads, profiles = read_tables(spark, awkward_data, "ad_feature", "user_profile")
-    rescored = with_features(answers, ads, profiles)
-    rows = rescored.withColumn("rescored", model.probability()).toPandas().sort_values("ad_rank")
+    served = with_features(answers.withColumnRenamed("probability", "served"), ads, profiles)
+    rows = model.with_probability(served).toPandas().sort_values("ad_rank")
     assert dict(rows.groupby("request_id").adgroup_id.nunique()) == dict(lengths[lengths > 0])
     assert len(rows) == answers.count() == lengths.sum()
-    assert np.allclose(rows.probability, rows.rescored, rtol=1e-12)
-    assert rows.groupby("request_id").probability.is_monotonic_decreasing.all()
+    assert np.allclose(rows.probability, rows.served, rtol=1e-12)
+    assert rows.groupby("request_id").served.is_monotonic_decreasing.all()
     assert (rows.groupby(["user_id", "pid", "ad_rank"]).adgroup_id.nunique() == 1).all()
     assert set_sizes.max() <= 500 and rows.groupby("user_id").cate_id.nunique().max() <= 10
     n_requests = len(sql_frame(awkward_data, "FROM ad_requests"))
