@@ -13,7 +13,7 @@ WORD_KINDS = {
     "short_words": r"^.{1,3}$",
     "shouted_words": r"\p{Lu}\p{Lu}",
     "capitalised_words": r"^\p{Lu}\p{Ll}",
-    "words_without_letters": r"^\PL+$",
+    "symbol_words": r"^[^\pL\pN]+$",
     "words_with_symbol_runs": r"[^\pL\pM\pN]{2}",
     "words_ending_clauses": r"[\pL\pM][.,;:?!]$",
 }
