@@ -18,8 +18,11 @@ N_ROUNDS = 50
 BASE_RATE = 0.3
 # The trust in a labeler counts as much as this many of its votes.
 PRIOR_VOTES = 10
-# Labelers are taken to be better than chance, and none to be infallible.
-WEIGHT_RANGE = (0.5, 6.0)
+# A vote keeps this share of the weight that trust gave it. Where two labelers only ever disagree,
+# no number of rows can tell which is right, and the more trusted one then still wins.
+MIN_SHARE_OF_TRUST = 1 / 3
+# No labeler is infallible.
+MAX_WEIGHT = 6.0
 # The penalty on the classifier grows with the rows, so that it behaves alike at every size.
 RIDGE_PER_ROW = 0.1
 RIDGE = 5.0
@@ -58,19 +61,18 @@ def fit_vote_model(
     direction = np.repeat([1, -1], len(trust))
     expected = np.append(trust, 1 - np.array(trust))
 
-    def vote_weights(true_share: np.ndarray, average_chance: float) -> np.ndarray:
-        """The log odds that lead from the classifier's average to a vote's true share."""
-        evidence = _logit(true_share) - _logit(average_chance)
-        return direction * np.clip(direction * evidence, *WEIGHT_RANGE)
-
-    coefficients, weights = prior, vote_weights(expected, BASE_RATE)
+    coefficients, weights = prior, _logit(expected) - _logit(BASE_RATE)
+    least = MIN_SHARE_OF_TRUST * np.maximum(direction * weights, 0)
     for _ in range(N_ROUNDS):
         n_true = counts * _sigmoid(design @ coefficients + cast @ weights)
+
+        # A vote's weight leads from the classifier's average to the share of true rows it marks.
         chances = _sigmoid(design @ coefficients)
-        weights = vote_weights(
-            (n_true @ cast + PRIOR_VOTES * expected) / (counts @ cast + PRIOR_VOTES),
-            (counts @ chances + PRIOR_VOTES * BASE_RATE) / (counts.sum() + PRIOR_VOTES),
-        )
+        average = (counts @ chances + PRIOR_VOTES * BASE_RATE) / (counts.sum() + PRIOR_VOTES)
+        true_share = (n_true @ cast + PRIOR_VOTES * expected) / (counts @ cast + PRIOR_VOTES)
+        strength = direction * (_logit(true_share) - _logit(average))
+        weights = direction * np.clip(strength, least, MAX_WEIGHT)
+
         slope = design.T @ (counts * chances - n_true) + ridge * (coefficients - prior)
         curvature = design.T * (counts * chances * (1 - chances)) @ design
         coefficients = coefficients - np.linalg.solve(curvature + ridge * np.eye(len(prior)), slope)
