@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.ranking import Recommender, outcomes
+from adfunnel.operators.skew import lookup
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
+from adfunnel.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -54,3 +56,16 @@ class Releases:
         if not manifest.version:
             raise FileNotFoundError(f"no release has been published to {self.table.path}")
         return Release(manifest.version, ClickModel.from_record(manifest.info), self.table)
+
+
+def replace_sets(sets: DataFrame, release_sets: DataFrame, releases: DataFrame) -> DataFrame:
+    """The candidate sets after some releases: each user has that of the last one to list them.
+
+    A row of ``release_sets`` without an ad lists its user, so that a release can empty a set.
+    """
+    listed = lookup(release_sets, releases.select("release_id", "time_stamp"), "release_id")
+    last = F.max(F.struct("time_stamp", "release_id"))["release_id"].alias("release_id")
+    owners = materialize(listed.groupBy("user_id").agg(last), "replaced-sets")
+    new = lookup(release_sets.dropna(), owners, ["user_id", "release_id"], "left_semi")
+    kept = lookup(sets, owners.select("user_id"), "user_id", "left_anti")
+    return kept.unionByName(new.drop("release_id"))

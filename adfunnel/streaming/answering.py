@@ -4,6 +4,7 @@ Candidates are ranked ahead of the stream, so a batch costs one lookup per reque
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.operators import ranking
 from adfunnel.operators.click_model import ClickModel
-from adfunnel.operators.releases import Releases
+from adfunnel.operators.ordering import union_all
+from adfunnel.operators.ranking import Recommender
+from adfunnel.operators.releases import Releases, replace_sets
 from adfunnel.operators.requests import normalize
 from adfunnel.operators.serving_stores import ServingStores
 from adfunnel.plans.serving import load_recommender
+from adfunnel.session import concurrently
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import cached
+from adfunnel.sources.tables import read_tables
 from adfunnel.streaming.runner import BATCH_BYTES, read_stream, run_stream, start_stream
 
 
@@ -112,4 +117,66 @@ def serve_live_requests(
     return live_outcomes(output)
 
 
-JOBS = (serve_request_stream, serve_live_requests)
+def stream_live_recommend(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Keep answering requests while the table ``releases`` switches candidates, features and model.
+
+    A request is answered by the release that was in force at its time, however late it arrives:
+    by that release's model, the sets after it and the feature writes up to it. Of two releases in
+    one second the higher id counts, and one whose model was never saved is skipped. Before the
+    first, the plain tables and the newest model serve, and ``release`` is null.
+
+    The schedule is read anew for every batch. A release is ranked once, when it is first needed.
+    """
+    output = Output(spark, out_dir)
+    outcomes = output.table("live_outcomes")
+
+    def serve(requests: DataFrame, batch: int) -> None:
+        releases, models = read_tables(spark, data_dir, "releases", "ctr_models")
+        usable = releases.join(models, "model_id", "left_semi")
+        schedule = sorted(usable.select("time_stamp", "release_id").collect(), reverse=True)
+        cases = [f"if(time_stamp >= {time}L, {release}L, NULL)" for time, release in schedule]
+        in_force = F.expr(f"coalesce({', '.join([*cases, 'bigint(NULL)'])})")
+
+        def answer(release_id: int | None) -> DataFrame:
+            ranked = Releases(Output(spark, output.path(f"scheduled/{release_id}")))
+            if not ranked.table.exists():
+                ranked.publish(_scheduled_recommender(spark, data_dir, usable, release_id))
+            release, own = ranked.current(), requests.where(in_force.eqNullSafe(release_id))
+            served = release.answer(normalize(own)).select("*", *release.stamps())
+            return served.withColumn("release", F.lit(release_id).cast("long"))
+
+        needed = [row[0] for row in requests.select(in_force).distinct().collect()] or [None]
+        outcomes.append(union_all(concurrently(spark, answer, needed)), batch)
+
+    stream = read_stream(output, data_dir, "ad_requests", batch_bytes)
+    run_stream(stream, serve, output, "live_outcomes", every)
+    return live_outcomes(output)
+
+
+def _scheduled_recommender(
+    spark: SparkSession, data_dir: str, releases: DataFrame, release_id: int | None
+) -> Recommender:
+    standing = load_recommender(spark, data_dir)
+    if release_id is None:
+        return standing
+    own = releases.where(F.col("release_id") == release_id).first()
+    new_sets, writes, models = read_tables(
+        spark, data_dir, "release_sets", "feature_writes", "ctr_models"
+    )
+    so_far = releases.where(f"(time_stamp, release_id) <= ({own.time_stamp}L, {release_id}L)")
+    switched = replace(
+        standing,
+        candidates=replace_sets(standing.candidates, new_sets, so_far),
+        model=ClickModel.newest(models.where(F.col("model_id") == own.model_id)),
+    )
+    return switched.after_writes(writes.where(F.col("time_stamp") <= own.time_stamp))
+
+
+JOBS = (serve_request_stream, serve_live_requests, stream_live_recommend)

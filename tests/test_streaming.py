@@ -166,6 +166,31 @@ def test_a_running_server_switches_releases_between_requests(spark, tmp_path, ou
     assert probabilities == pytest.approx(by_hand.probability(np.array([9.0, 3.0, 2.0])))
 
 
+def test_a_request_meets_the_release_of_its_own_time(spark, tmp_path, output, stop_before_commit):
+    times = [25, 5, 10, 19, 20, 30, 45]
+    data = write_tables(
+        tmp_path / "in",
+        ad_feature=[(ad, 1, 1, 1, 1, float(ad)) for ad in (1, 2, 3)],
+        user_profile=[(7, *PROFILE)],
+        recall_sets=[(7, 1), (7, 2)],
+        ctr_models=[(n, 0.0, [0.0, 0.0, weight] + [0.0] * 15) for n, weight in ((1, -1), (2, 1))],
+        feature_writes=[(1, 15, 1, None, '{"price": 9}')],
+        releases=[(9, 10, 1), (3, 20, 1), (4, 20, 2), (5, 30, 99), (6, 40, 2)],
+        release_sets=[(7, 1, 3), (7, 3, 3), (7, 3, 3), (7, 2, 5), (7, None, 6), (7, 2, 77)],
+        ad_requests=[(time, time, 7, None, None, None) for time in times],
+    )
+    stop_before_commit("live_outcomes", 2)
+    with pytest.raises(StreamingQueryException, match="stopped at"):
+        answering.stream_live_recommend(spark, data, output.folder)
+    outcomes = answering.stream_live_recommend(spark, data, output.folder)
+    assert rows_of(outcomes.select("request_id", "release", "model_id", "adgroup_ids")) == [
+        (5, None, 2, [2, 1]),
+        *[(time, 9, 1, [1, 2]) for time in (10, 19)],
+        *[(time, 4, 2, [1, 3]) for time in (20, 25, 30)],
+        (45, 6, 2, None),
+    ]
+
+
 def test_online_learning_finds_planted_weights_and_resumes(
     spark, tmp_path, output, stop_before_commit
 ):
