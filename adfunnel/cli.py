@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +26,8 @@ from adfunnel.plans import (
 from adfunnel.session import build_session
 from adfunnel.streaming import actions, answering, impressions, loading
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 JOB_MODULES = (
     runs,
     refresh,
@@ -72,28 +74,30 @@ OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """The jobs by name, as the modules list them in ``JOBS``."""
     return {job.__name__: job for module in JOB_MODULES for job in module.JOBS}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    offered: Jobs | None = None, option_help: Mapping[str, str] = OPTION_HELP
+) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adfunnel", description="Recall and rank display ads.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+            _add_option(command, parameter, option_help[parameter.name])
         command.add_argument("--result", help="write the result to this new Parquet folder")
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, text: str) -> None:
     option = "--" + parameter.name.replace("_", "-")
     value_type = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-    text, default = OPTION_HELP[parameter.name], parameter.default
+    default = parameter.default
     if value_type is bool:
         command.add_argument(option, action="store_true", help=text)
     elif default is parameter.empty:
@@ -103,10 +107,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(option, type=value_type, default=default, help=text)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    offered: Jobs | None = None,
+    option_help: Mapping[str, str] = OPTION_HELP,
+) -> None:
     """Run the job that the arguments name, and show or write its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path = jobs()[options.pop("job")], options.pop("result")
+    options = vars(build_parser(offered, option_help).parse_args(arguments))
+    job, result_path = (offered or jobs())[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("adfunnel").setLevel(logging.INFO)
     result = job(build_session(), **options)
