@@ -66,13 +66,13 @@ def fit_vote_model(
     for _ in range(N_ROUNDS):
         n_true = counts * _sigmoid(design @ coefficients + cast @ weights)
 
-        # A vote's weight leads from the classifier's average to the share of true rows it marks.
-        chances = _sigmoid(design @ coefficients)
-        average = (counts @ chances + PRIOR_VOTES * BASE_RATE) / (counts.sum() + PRIOR_VOTES)
-        true_share = (n_true @ cast + PRIOR_VOTES * expected) / (counts @ cast + PRIOR_VOTES)
-        strength = direction * (_logit(true_share) - _logit(average))
+        # A vote's weight leads from the share of true rows among all to that among those it marks.
+        overall = (n_true.sum() + PRIOR_VOTES * BASE_RATE) / (counts.sum() + PRIOR_VOTES)
+        marked = (n_true @ cast + PRIOR_VOTES * expected) / (counts @ cast + PRIOR_VOTES)
+        strength = direction * (_logit(marked) - _logit(overall))
         weights = direction * np.clip(strength, least, MAX_WEIGHT)
 
+        chances = _sigmoid(design @ coefficients)
         slope = design.T @ (counts * chances - n_true) + ridge * (coefficients - prior)
         curvature = design.T * (counts * chances * (1 - chances)) @ design
         coefficients = coefficients - np.linalg.solve(curvature + ridge * np.eye(len(prior)), slope)
