@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 
 def sum_over_batches(
-    rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+    rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """The sum of the matrices that ``matrix_of`` gives for all batches of the rows."""
 
     def sum_partition(batches):
         values = sum(map(matrix_of, filter(len, batches)), np.zeros(shape)).ravel()
-        yield pa.record_batch({"cell": np.arange(values.size), "value": values})
+        yield pa.record_batch({"cell": np.flatnonzero(values), "value": values[values != 0]})
 
     cells = rows.mapInArrow(sum_partition, "cell long, value double")
+    places, sums = cells.groupBy("cell").agg(F.sum("value")).toArrow().columns
     total = np.zeros(shape)
-    for cell, value in cells.groupBy("cell").agg(F.sum("value")).collect():
-        total.flat[cell] = value
+    total.flat[places.to_numpy()] = sums.to_numpy()
     return total
