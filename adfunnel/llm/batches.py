@@ -1,7 +1,7 @@
 """Applying a kernel to a column, a bounded amount of text at a time."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +23,10 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def text_chunks(texts: pa.Array) -> Iterator[slice]:
+    return slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+
+
 def map_texts(
     kernel: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str
 ) -> Column:
@@ -30,7 +34,7 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def apply_kernel(texts: pa.Array) -> pa.Array:
-        chunks = slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+        chunks = text_chunks(texts)
         return pa.concat_arrays([kernel(texts[chunk].cast(pa.string())) for chunk in chunks])
 
     # The mark keeps the optimizer from copying the call into later filters and projections.

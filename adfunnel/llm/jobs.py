@@ -1,8 +1,5 @@
 """Each corpus operator applied to a whole table of a data folder, with a compact result."""
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +14,6 @@ from adfunnel.llm.personal_kinds import CERTAIN_KINDS
 from adfunnel.llm.quality import QualityModel, fit_quality_model
 from adfunnel.llm.sharding import assign_shards
 from adfunnel.llm.token_files import read_token_files, write_token_files
-from adfunnel.llm.tokenizing import with_token_ids
 from adfunnel.llm.toxicity import MAX_EXAMPLES, fit_toxicity_model
 from adfunnel.sources.scratch import scratch_folder
 
@@ -42,17 +38,11 @@ def token_file_digests(
     end_id: int = 1,
 ) -> DataFrame:
     """Write the documents as compressed token files, and report what reading them back gives."""
-
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], "int64")
-
     docs = read_table(spark, data_dir, "documents")
     folder = out_dir or scratch_folder(spark, "token-files")
-    tokenizer_file = vocabulary_file(WORD_TOKENIZER, tokenizer_dir)
-    write_token_files(with_token_ids(docs, tokenizer_file), folder, end_id)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", _count("token_ids", "n_tokens"), crc32("token_ids").alias("ids_crc32")
+    write_token_files(docs, folder, vocabulary_file(WORD_TOKENIZER, tokenizer_dir), end_id)
+    return read_token_files(spark, folder, raw=True).selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 

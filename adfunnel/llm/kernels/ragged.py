@@ -32,6 +32,16 @@ def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def take_rows(lists: pa.ListArray, rows: np.ndarray) -> pa.ListArray:
+    """``lists.take(rows)`` for lists of numbers without nulls, and much faster for short ones."""
+    bounds = lists.offsets.to_numpy()
+    starts = bounds.take(rows)
+    lengths = bounds[1:].take(rows) - starts
+    places = np.repeat(starts - offsets_of(lengths)[:-1], lengths)
+    places += np.arange(len(places))
+    return as_lists(lists.values.to_numpy().take(places), lengths)
+
+
 def join_rows(lists: pa.ListArray, group_lengths: np.ndarray) -> pa.ListArray:
     """Concatenate groups of consecutive lists."""
     return as_lists(lists.flatten(), row_sums(lengths_of(lists), group_lengths))

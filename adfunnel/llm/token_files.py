@@ -9,15 +9,18 @@ blocks and the manifest comes last, so a folder is either whole or unreadable.
 import math
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.batches import once_per_worker
+from adfunnel.llm.batches import once_per_worker, text_chunks, whole_text
 from adfunnel.llm.kernels.ragged import as_lists, lengths_of, offsets_of, slices
 from adfunnel.llm.kernels.rans import N_SLOTS, Coder, scale_counts
+from adfunnel.llm.kernels.tokenizing import Encoder
+from adfunnel.session import shuffle_partitions
 from adfunnel.sources import files
 from adfunnel.sources.scratch import scratch_folder
 
@@ -26,31 +29,35 @@ BLOCKS = (
     "part int, offset long, first_id long, last_id long, "
     "doc_ids array<bigint>, lengths array<bigint>, block binary"
 )
-DOCUMENTS = "doc_id long, start long, token_ids array<int>"
-ROW_GROUP_BYTES = 8 << 20
+# Small row groups bound the batches that readers of long values hold.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def write_token_files(
     docs: DataFrame,
     folder: str,
+    tokenizer_file: str | None = None,
     end_id: int | None = None,
     block_tokens: int = 1 << 21,
-    file_tokens: int = 1 << 23,
+    file_tokens: int = 1 << 27,
 ) -> None:
-    """Write the ``token_ids`` of all rows to a new folder, each followed by ``end_id`` if given.
+    """Write the tokens of all rows to a new folder, each row's followed by ``end_id`` if given.
 
-    Ids must lie in [0, 2**20); a null list counts as empty. Every row is written: null ``doc_id``
-    first, and rows of one id in the order of a checksum of their tokens. Other columns are
-    ignored. A document is never cut, so a very long one makes a block of its own.
+    With a ``tokenizer_file`` of the ``tokenizers`` library, which executors don't need, they are
+    the tokens of ``text``; without, those in ``token_ids``. They must lie in [0, 2**20), and null
+    counts as empty. Every row is written: null ``doc_id`` first, and rows of one id in the order
+    of a checksum of their tokens. Other columns are ignored. A document is never cut, so a very
+    long one makes a block of its own.
     """
     spark = docs.sparkSession
-    staged = _stage(docs, end_id)
+    staged = _stage(docs, tokenizer_file, end_id)
     counts = _count_tokens(staged, block_tokens)
     frequencies = scale_counts(counts).tolist()
     coder = once_per_worker(spark, lambda: Coder(frequencies))
 
     order = ["doc_id", "checksum", "serial"]
-    n_files = max(1, math.ceil(counts.sum() / file_tokens))
+    n_busy = min(shuffle_partitions(spark), math.ceil(counts.sum() / block_tokens))
+    n_files = max(1, n_busy, math.ceil(counts.sum() / file_tokens))
     in_order = staged.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     blocks = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(
         lambda batches: _encode_blocks(batches, coder(), block_tokens), BLOCKS
@@ -65,12 +72,13 @@ def write_token_files(
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, id_range: tuple[int, int] | None = None
+    spark: SparkSession, folder: str, id_range: tuple[int, int] | None = None, raw: bool = False
 ) -> DataFrame:
     """``doc_id``, ``start`` (the number of tokens before it) and ``token_ids`` of each document.
 
     Blocks decode in parallel, and a damaged or missing one raises an error. An inclusive
     ``id_range`` reads only the blocks that overlap it, and only from the nearest checkpoint.
+    With ``raw``, the ids come as the bytes of little-endian 32-bit integers, which is cheaper.
     """
     manifest = files.read_json(spark, f"{folder}/manifest.json")
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
@@ -79,42 +87,50 @@ def read_token_files(
     if id_range:
         low, high = id_range
         blocks = blocks.where((F.col("last_id") >= low) & (F.col("first_id") <= high))
-    tools = once_per_worker(spark, lambda: (Coder(manifest["frequencies"]), manifest["part_starts"]))
-    return blocks.mapInArrow(lambda batches: _decode_blocks(batches, *tools(), id_range), DOCUMENTS)
+    frequencies, part_starts = manifest["frequencies"], manifest["part_starts"]
+    tools = once_per_worker(spark, lambda: (Coder(frequencies), part_starts))
+    schema = f"doc_id long, start long, token_ids {'binary' if raw else 'array<int>'}"
+    return blocks.mapInArrow(lambda rows: _decode_blocks(rows, *tools(), id_range, raw), schema)
 
 
-def _stage(docs: DataFrame, end_id: int | None) -> DataFrame:
+def _stage(docs: DataFrame, tokenizer_file: str | None, end_id: int | None) -> DataFrame:
     """The ids as compact bytes in a shared table, because they are read twice."""
-    ending = np.array([] if end_id is None else [end_id], np.int32)
+    spark, ending = docs.sparkSession, np.array([] if end_id is None else [end_id], np.int32)
+    content, encoder = F.col("token_ids").cast("array<int>"), None
+    if tokenizer_file:
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        content, encoder = whole_text("text"), once_per_worker(spark, lambda: Encoder(definition))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["token_ids"]
-            ids, lengths = lists.flatten().to_numpy(), lengths_of(lists)
-            low = min(ids.min(initial=0), ending.min(initial=0))
-            high = max(ids.max(initial=0), ending.max(initial=0))
-            if low < 0 or high >= N_SLOTS:
-                raise ValueError(f"token ids must lie in [0, {N_SLOTS})")
-            rows = np.split(ids, offsets_of(lengths)[1:])[:-1]
-            packed = pa.array([_pack(np.concatenate([row, ending])) for row in rows], pa.binary())
-            columns = {"doc_id": batch["doc_id"], "length": lengths + len(ending), "packed": packed}
-            yield pa.record_batch(columns)
-
-    typed = docs.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    packed = typed.mapInArrow(pack, "doc_id long, length long, packed binary").withColumns(
+        for doc_ids, values in (batch.columns for batch in batches):
+            if encoder is None:
+                yield _pack_rows(doc_ids, values, ending)
+                continue
+            for chunk in text_chunks(values):
+                yield _pack_rows(doc_ids[chunk], encoder().encode(values[chunk]), ending)
+
+    rows = docs.select(F.col("doc_id").cast("long"), content.alias("content"))
+    packed = rows.mapInArrow(pack, "doc_id long, length long, packed binary").withColumns(
         {"checksum": F.crc32("packed"), "serial": F.monotonically_increasing_id()}
     )
-    return _write(packed, scratch_folder(docs.sparkSession, "tokens"), "zstd")
+    return _write(packed, scratch_folder(spark, "tokens"), "zstd")
 
 
 def _write(rows: DataFrame, path: str, compression: str) -> DataFrame:
-    """Write small row groups, which bound the batches that readers of long values hold."""
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression=compression)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _pack(ids: np.ndarray) -> bytes:
-    return ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4").tobytes()
+def _pack_rows(doc_ids: pa.Array, lists: pa.ListArray, ending: np.ndarray) -> pa.RecordBatch:
+    ids, lengths = lists.flatten().to_numpy(), lengths_of(lists)
+    packed = []
+    for row in np.split(ids, offsets_of(lengths)[1:])[:-1]:
+        row = np.concatenate([row, ending]).view(np.uint32)
+        if (highest := row.max(initial=0)) >= N_SLOTS:
+            raise ValueError(f"token ids must lie in [0, {N_SLOTS})")
+        packed.append(row.astype("<u2" if highest < 1 << 16 else "<u4").tobytes())
+    columns = [doc_ids, pa.array(lengths + len(ending)), pa.array(packed, pa.binary())]
+    return pa.record_batch(columns, ["doc_id", "length", "packed"])
 
 
 def _unpack(rows: pa.RecordBatch) -> np.ndarray:
@@ -169,6 +185,7 @@ def _decode_blocks(
     coder: Coder,
     part_starts: list[int],
     id_range: tuple[int, int] | None,
+    raw: bool,
 ) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch))):
         wanted = [
@@ -179,10 +196,13 @@ def _decode_blocks(
         if wanted:
             offsets = offsets_of(row["lengths"])[wanted[0] : wanted[-1] + 2]
             tokens = coder.decode(row["block"], int(offsets[0]), int(offsets[-1]))
+            ids = as_lists(tokens, np.diff(offsets))
+            if raw:
+                ids = pa.array([x.tobytes() for x in np.split(tokens, offsets[1:-1] - offsets[0])])
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(row["doc_ids"], pa.int64()).take(wanted),
                     "start": part_starts[row["part"]] + row["offset"] + offsets[:-1],
-                    "token_ids": as_lists(tokens, np.diff(offsets)),
+                    "token_ids": ids,
                 }
             )
