@@ -33,9 +33,9 @@ def map_texts(
     """One value per text. The kernel sees whole texts, never a null; other columns stay behind."""
 
     @F.arrow_udf(result_type)
-    def apply_kernel(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks(texts)
-        return pa.concat_arrays([kernel(texts[chunk].cast(pa.string())) for chunk in chunks])
+    def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (kernel(texts[chunk].cast(pa.string())) for chunk in text_chunks(texts))
 
     # The mark keeps the optimizer from copying the call into later filters and projections.
     return apply_kernel.asNondeterministic()(whole_text(text))

@@ -1,18 +1,19 @@
 """Byte-level BPE encoding and decoding by a file of token ranks. Neither shuffles a row."""
 
 import base64
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.batches import CHUNK_BYTES, map_texts, once_per_worker
 from adfunnel.llm.kernels.merges import Merger
-from adfunnel.llm.kernels.ragged import as_lists, join_rows, lengths_of, slices
+from adfunnel.llm.kernels.ragged import as_lists, join_rows, lengths_of, slices, take_rows
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -41,34 +42,55 @@ class ByteBpe:
 
         Null and empty texts have no ids, and the strings of special tokens are ordinary text.
         """
-        tools = once_per_worker(
-            docs.sparkSession, lambda: (regex.compile(self.pattern), Merger(self.tokens))
-        )
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            splitter, merger = tools()
-            matches = [splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
-            pieces = pa.array(matches, pa.list_(pa.binary()))
-            distinct = pieces.flatten().dictionary_encode()
-            piece_ids = merger.encode(distinct.dictionary).take(distinct.indices)
-            return join_rows(piece_ids, lengths_of(pieces))
-
-        return docs.withColumn("token_ids", map_texts(encode_texts, text, "array<int>"))
+        codec = self._codec(docs.sparkSession)
+        ids = map_texts(lambda texts: codec().encode(texts), text, "array<int>")
+        return docs.withColumn("token_ids", ids)
 
     def decode(self, docs: DataFrame, ids: str = "token_ids") -> DataFrame:
         """Add ``decoded``, the tokens' bytes: null for a null list, or a null or unknown id."""
-        tokens = once_per_worker(docs.sparkSession, lambda: pa.array(self.tokens, pa.binary()))
-
-        def decode_lists(lists: pa.ListArray) -> pa.Array:
-            flat = lists.flatten()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens())))
-            parts = tokens().take(pc.if_else(known, flat, None))
-            joined = pc.binary_join(as_lists(parts, lengths_of(lists)), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+        codec = self._codec(docs.sparkSession)
 
         @F.arrow_udf("binary")
-        def decode_ids(lists: pa.Array) -> pa.Array:
-            chunks = slices(lengths_of(lists), CHUNK_BYTES // 4)
-            return pa.concat_arrays([decode_lists(lists[chunk]) for chunk in chunks])
+        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                for chunk in slices(lengths_of(lists), CHUNK_BYTES // 4):
+                    yield codec().decode(lists[chunk])
 
         return docs.withColumn("decoded", decode_ids(ids))
+
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+        codec = self._codec(docs.sparkSession)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = codec().encode(texts)
+            return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["token_ids", "decoded"])
+
+        both = map_texts(there_and_back, text, "token_ids array<int>, decoded binary")
+        fields = {name: F.col("token_ids")[name] for name in ("token_ids", "decoded")}
+        return docs.withColumn("token_ids", both).withColumns(fields)
+
+    def _codec(self, spark: SparkSession) -> Callable[[], "_Codec"]:
+        tokens, pattern = self.tokens, self.pattern
+        return once_per_worker(spark, lambda: _Codec(tokens, pattern))
+
+
+class _Codec:
+    """Encodes and decodes a batch. A piece that repeats in it is merged only once."""
+
+    def __init__(self, tokens: list[bytes | None], pattern: str):
+        self.splitter, self.merger = regex.compile(pattern), Merger(tokens)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        matches = [self.splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
+        pieces = pa.array(matches, pa.list_(pa.binary()))
+        distinct = pieces.flatten().dictionary_encode()
+        piece_ids = take_rows(self.merger.encode(distinct.dictionary), distinct.indices.to_numpy())
+        return join_rows(piece_ids, lengths_of(pieces))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids, tokens = lists.flatten(), self.merger.tokens
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+        parts = tokens.take(pc.if_else(known, ids, None))
+        joined = pc.binary_join(as_lists(parts, lengths_of(lists)), b"")
+        return pc.if_else(lists.is_valid(), joined, None)

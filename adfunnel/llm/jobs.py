@@ -73,7 +73,7 @@ def byte_bpe_digests(
 ) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode them, with a digest of both."""
     vocabulary = ByteBpe.load(vocabulary_file(BYTE_RANKS, tokenizer_dir))
-    return vocabulary.decode(vocabulary.encode(read_table(spark, data_dir, "documents"))).select(
+    return vocabulary.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         _count("token_ids", "n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -45,6 +45,7 @@ def test_odd_and_very_long_texts_encode_like_tiktoken_and_decode_back(spark, voc
     encoding = library_encoding(vocabulary.tokens)
     expected = [(encoding.encode_ordinary(x or ""), (x or "").encode()) for x in texts]
     assert [row[2:] for row in rows_of(result)] == expected
+    assert rows_of(vocabulary.round_trip(docs)) == rows_of(result)
     assert vocabulary.decode(vocabulary.encode(docs.limit(0))).isEmpty()
     assert column(vocabulary.encode(documents(spark, [None, ""])), "token_ids") == [[], []]
 
