@@ -57,7 +57,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trip": F.col("decoded") == whole_text("text").cast("binary"),
     }
-    return vocabulary.decode(vocabulary.encode(docs)).withColumns(figures).drop("decoded")
+    return vocabulary.round_trip(docs).withColumns(figures).drop("decoded")
 
 
 STAGES = [
