@@ -4,13 +4,15 @@ import pickle
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.kernels.ragged import slices
+from adfunnel.operators.matrices import sum_over_batches
 
 Tool = TypeVar("Tool")
 
@@ -41,6 +43,17 @@ def map_texts(
     return apply_kernel.asNondeterministic()(whole_text(text))
 
 
+def sum_over_texts(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the arrays that the kernel gives for all chunks of rows with a ``text``."""
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(kernel(batch[chunk]) for chunk in text_chunks(batch["text"]))
+
+    return sum_over_batches(rows.withColumn("text", whole_text("text")), of_batch, shape)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], Tool]:
     """Broadcast ``build``, and return a function that gives a task its worker's one result of it.
 

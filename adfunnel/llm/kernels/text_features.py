@@ -1,6 +1,5 @@
 """Hashed words, word stems and word pairs of texts, and how swapping a word changes them."""
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -13,7 +12,7 @@ from adfunnel.llm.kernels.words import plain_text, split_words
 
 # Beginnings of words let what is learned about one form carry over to its other endings.
 STEM_LENGTHS = range(3, 9)
-SENTENCE_END = re.compile(r"[.!?\n]+")
+SENTENCE_END = r"[.!?\n]+"
 
 
 class _Words:
@@ -58,14 +57,18 @@ def known_features(texts: pa.Array, vocabulary: Sequence[int]) -> pa.ListArray:
     return as_lists(keys.astype(np.int32), np.bincount(keys >> 32, minlength=len(texts)))
 
 
-def swapped_phrases(text: str, swaps: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, str]]:
+def swapped_phrases(
+    texts: pa.Array, swaps: Mapping[str, Sequence[str]]
+) -> Iterator[tuple[str, str]]:
     """For each identity term in each sentence, a phrase before and after each of its swaps.
 
     A phrase is the term and its two neighbours: no feature further away can change.
     """
-    for sentence in plain_text(pa.array(SENTENCE_END.split(text))).to_pylist():
-        words = sentence.split()
-        for n in [n for n, word in enumerate(words) if word in swaps]:
+    sentences = split_words(plain_text(pc.split_pattern_regex(texts, SENTENCE_END).flatten()))
+    is_term = pc.is_in(sentences.flatten(), pa.array(swaps.keys(), pa.string()))
+    mentioning = sentences.take(sentences.value_parent_indices().filter(is_term).unique())
+    for words in mentioning.to_pylist():
+        for n, word in enumerate(words):
             before, after = words[max(n - 1, 0) : n], words[n + 1 : n + 2]
-            for other in swaps[words[n]]:
-                yield " ".join([*before, words[n], *after]), " ".join([*before, other, *after])
+            for other in swaps.get(word, ()):
+                yield " ".join([*before, word, *after]), " ".join([*before, other, *after])

@@ -4,16 +4,13 @@ Each class is a normal distribution over the statistics of ``kernels.text_statis
 covariance that is shrunk towards the pooled one and towards a sphere (Friedman, 1989).
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from adfunnel.kernels.arrays import to_lists, to_matrix
-from adfunnel.llm.batches import map_texts
+from adfunnel.llm.batches import map_texts, sum_over_texts
 from adfunnel.llm.kernels.text_statistics import STATISTICS, text_statistics
 
 # No statistic counts as varying less than this, even if it is constant in the examples.
@@ -77,22 +74,13 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
     """Per class, the sum of the outer products of (1, statistics) with itself."""
     side = len(STATISTICS) + 1
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros((2, side, side))
-        for batch in batches:
-            rows = np.column_stack([np.ones(len(batch)), to_matrix(batch["statistics"])])
-            for label in (0, 1):
-                members = rows[batch["label"].to_numpy() == label]
-                moments[label] += members.T @ members
-        yield pa.record_batch({"cell": np.arange(moments.size), "value": moments.ravel()})
-
-    statistics = map_texts(lambda texts: to_lists(text_statistics(texts)), "text", "array<double>")
-    labelled = examples.where("label IN (0, 1)").select("label", statistics.alias("statistics"))
-    cells = labelled.mapInArrow(add_up, "cell long, value double")
-    moments = np.zeros(2 * side * side)
-    for cell, value in cells.groupBy("cell").agg(F.sum("value")).collect():
-        moments[cell] = value
-    return moments.reshape(2, side, side)
+    def moments(chunk: pa.RecordBatch) -> np.ndarray:
+        rows = np.column_stack([np.ones(len(chunk)), text_statistics(chunk["text"])])
+        classes = [rows[chunk["label"].to_numpy() == label] for label in (0, 1)]
+        return np.stack([members.T @ members for members in classes])
+
+    labelled = examples.where("label IN (0, 1)").select("text", "label")
+    return sum_over_texts(labelled, moments, (2, side, side))
 
 
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ document, nor dilutes an insult.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched, product
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.batches import map_texts, whole_text
+from adfunnel.llm.batches import map_texts, sum_over_texts, whole_text
 from adfunnel.llm.kernels.ragged import lengths_of, row_numbers
 from adfunnel.llm.kernels.text_features import all_features, known_features, swapped_phrases
 from adfunnel.sources.scratch import materialize
@@ -36,6 +36,8 @@ IDENTITY_TERMS = (
     "female male young elderly blind deaf disabled autistic",
 )
 MAX_EXAMPLES = 20_000
+# This many features, the most frequent in the toxic examples, compete for a place in the model.
+MAX_CANDIDATES = 1 << 19
 MAX_SWEEPS = 200
 TOLERANCE = 1e-3
 PHRASES_PER_STEP = 10_000
@@ -104,15 +106,26 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 def _select_features(sample: DataFrame, toxic_share: float, limit: int) -> list[int]:
     """The features of at least two toxic texts that a likelihood-ratio test finds most toxic."""
     features = F.explode(map_texts(all_features, "text", "array<bigint>")).alias("feature")
-    counts = sample.select("label", features).groupBy("feature").agg(
-        F.sum("label").alias("toxic"), F.count("*").alias("n")
-    )
-    toxic, n = F.col("toxic"), F.col("n")
-    harmless_part = F.coalesce((n - toxic) * F.log((1 - toxic / n) / (1 - toxic_share)), F.lit(0))
-    evidence = toxic * F.log(toxic / n / toxic_share) + harmless_part
-    leaning = counts.where((toxic >= 2) & (toxic > n * toxic_share))
-    best = leaning.orderBy(evidence.desc(), "feature").limit(limit)
-    return [row.feature for row in best.collect()]
+    in_toxic = sample.where("label = 1").select(features).groupBy("feature").count()
+    frequent = in_toxic.where("count >= 2").orderBy(F.desc("count"), "feature")
+    candidates, toxic = (x.to_numpy() for x in frequent.limit(MAX_CANDIDATES).toArrow().columns)
+    harmless = _count_texts(sample.where("label = 0"), candidates)
+
+    share = toxic / (toxic + harmless)
+    evidence = toxic * np.log(share / toxic_share)
+    evidence += harmless * np.log(np.where(harmless, 1 - share, 1) / (1 - toxic_share))
+    leaning = np.flatnonzero(share > toxic_share)
+    return candidates[leaning[np.argsort(-evidence[leaning], kind="stable")[:limit]]].tolist()
+
+
+def _count_texts(rows: DataFrame, features: np.ndarray) -> np.ndarray:
+    """How many of the texts have each feature."""
+
+    def count(chunk: pa.RecordBatch) -> np.ndarray:
+        places = known_features(chunk["text"], features).flatten()
+        return np.bincount(places.to_numpy(), minlength=len(features))
+
+    return sum_over_texts(rows, count, features.shape)
 
 
 def _swap_products(
@@ -121,25 +134,19 @@ def _swap_products(
     """The matrix M for which w'Mw is the sum of the squared logit changes of all swaps."""
     kinds = [line.split() for line in identity_terms]
     swaps = {term: [other for other in kind if other != term] for kind in kinds for term in kind}
+    shape = len(vocabulary), len(vocabulary)
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (text.as_py() for batch in batches for text in batch["text"])
-        phrases = (pair for text in texts for pair in swapped_phrases(text, swaps))
-        cells = Counter()
-        for pairs in batched(phrases, PHRASES_PER_STEP):
+    def products(chunk: pa.RecordBatch) -> np.ndarray:
+        total = np.zeros(shape)
+        for pairs in batched(swapped_phrases(chunk["text"], swaps), PHRASES_PER_STEP):
             sides = [known_features(pa.array(x), vocabulary) for x in zip(*pairs, strict=True)]
             for old, new in zip(*(map(set, side.to_pylist()) for side in sides), strict=True):
                 change = [(n, 1) for n in old - new] + [(n, -1) for n in new - old]
                 for (row, a), (column, b) in product(change, change):
-                    cells[row * len(vocabulary) + column] += a * b
-        columns = [pa.array(values, pa.int64()) for values in (cells.keys(), cells.values())]
-        yield pa.record_batch(columns, ["cell", "value"])
-
-    partial = sample.select("text").mapInArrow(add_up, "cell long, value long")
-    totals = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    products = np.zeros((len(vocabulary), len(vocabulary)))
-    products.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
-    return products
+                    total[row, column] += a * b
+        return total
+
+    return sum_over_texts(sample, products, shape)
 
 
 def _descend(
