@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.kernels.ragged import slices
+from adfunnel.llm.spans import whole_text
 from adfunnel.operators.matrices import sum_over_batches
 
 Tool = TypeVar("Tool")
@@ -20,11 +21,6 @@ Tool = TypeVar("Tool")
 CHUNK_BYTES = 2 << 20
 
 
-def whole_text(text: Column | str) -> Column:
-    """The text with null as empty, and with U+FFFD in place of bytes that aren't UTF-8."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def text_chunks(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
 

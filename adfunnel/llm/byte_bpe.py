@@ -41,6 +41,7 @@ class ByteBpe:
         """Add ``token_ids``. Each match of the pattern is merged by itself, however long it is.
 
         Null and empty texts have no ids, and the strings of special tokens are ordinary text.
+        What is a letter or a digit follows the Unicode version of the ``regex`` package.
         """
         codec = self._codec(docs.sparkSession)
         ids = map_texts(lambda texts: codec().encode(texts), text, "array<int>")

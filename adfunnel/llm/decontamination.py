@@ -6,9 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.batches import map_texts, once_per_worker, whole_text
+from adfunnel.llm.batches import map_texts, once_per_worker
 from adfunnel.llm.kernels.edit_matching import Matcher
 from adfunnel.llm.kernels.words import plain_text
+from adfunnel.llm.spans import whole_text
 from adfunnel.sources.scratch import materialize
 
 LEAKS = "array<struct<item_id: bigint, distance: int>>"

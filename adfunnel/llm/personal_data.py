@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.batches import whole_text
 from adfunnel.llm.personal_kinds import (
     CERTAIN_KINDS,
     DOUBTFUL_KINDS,
@@ -22,7 +21,7 @@ from adfunnel.llm.personal_kinds import (
     IMPERSONAL_WORDS,
     Kind,
 )
-from adfunnel.llm.spans import Combine, let, matches, replace_spans, with_cutter
+from adfunnel.llm.spans import Combine, let, matches, replace_spans, whole_text, with_cutter
 from adfunnel.llm.weak_labels import VoteModel, fit_vote_model
 
 CONTEXT_CHARS = 48

@@ -1,8 +1,9 @@
-"""Column expressions for spans of a text, in time that is about linear in its length.
+"""Column expressions for a text and its spans, in time that is about linear in its length.
 
 Offsets count code points from 0, and ``end`` is exclusive.
 """
 
+import codecs
 import operator
 from collections.abc import Callable
 
@@ -13,7 +14,13 @@ Combine = Callable[[Column, Column], Column]
 
 # Appending to an array copies it, so running values are built in blocks of this many.
 BLOCK = 256
-UTF32_MARK = "﻿".encode("utf-32-be")
+# The decoder strips one byte order mark, so each part gets one to spare a mark in the text.
+UTF32_MARK = codecs.BOM_UTF32_BE
+
+
+def whole_text(text: Column | str) -> Column:
+    """The text with null as empty, and with U+FFFD in place of bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.batches import once_per_worker, text_chunks, whole_text
+from adfunnel.llm.batches import once_per_worker, text_chunks
 from adfunnel.llm.kernels.ragged import as_lists, lengths_of, offsets_of, slices
 from adfunnel.llm.kernels.rans import N_SLOTS, Coder, scale_counts
 from adfunnel.llm.kernels.tokenizing import Encoder
+from adfunnel.llm.spans import whole_text
 from adfunnel.session import shuffle_partitions
 from adfunnel.sources import files
 from adfunnel.sources.scratch import scratch_folder

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.batches import map_texts, sum_over_texts, whole_text
+from adfunnel.llm.batches import map_texts, sum_over_texts
 from adfunnel.llm.kernels.ragged import lengths_of, row_numbers
 from adfunnel.llm.kernels.text_features import all_features, known_features, swapped_phrases
+from adfunnel.llm.spans import whole_text
 from adfunnel.sources.scratch import materialize
 
 # Neutral names of groups of people. The words of one line can take each other's place.

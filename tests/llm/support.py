@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "a",
     "!!! ??? ...",
     "It's  they'll\r\n\r\n 12345   spaces   ",
-    "naïve café ΟΔΟΣ İstanbul ß ﻿  \x1c\x85 end",
-    "😀😀 👩‍👩‍👧 日本語のテキスト \x00 null byte",
+    "naïve cafe\u0301 ΟΔΟΣ İstanbul ß \ufeff\u00a0\u2003\x1c\x85 end",
+    "😀😀 👩\u200d👩\u200d👧 日本語のテキスト \x00 null byte",
     "<|endoftext|> and <|startoftext|>glued",
 ]
 
