@@ -8,7 +8,7 @@ skip the pages of other keys.
 import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,10 @@ from adfunnel.sources.scratch import cached
 from adfunnel.sources.versioned import Manifest, VersionedTable
 
 BUCKET_BYTES = 64 << 20
-# Up to this many values of the first key column are named in the scan. More are only joined.
-MAX_NAMED_KEYS = 10_000
+# Up to this many values of the first key column, per bucket and in all, are named in the scan.
+# More would leave little to skip, and are only joined.
+NAMED_KEYS_PER_BUCKET = 1000
+MAX_NAMED_KEYS = 20_000
 
 # Reads slow down with every patch, so this many are folded into one. Only when they have grown
 # to this share of the rest is the whole table rewritten.
@@ -84,8 +86,11 @@ class KeyedTable(VersionedTable):
         """Add the rows whose key isn't stored yet. On a set store this is a union."""
         manifest = self.manifest()
         if manifest.version and not manifest.has_batch(batch):
-            stored = self._scanner_for(manifest, rows)([*manifest.segments, *manifest.patches])
-            rows = self._join_keys(rows, stored, "left_anti")
+            # Naming the keys computes the rows once more, which only a store with buckets repays.
+            names, scan = [*manifest.segments, *manifest.patches], partial(self._scan, manifest)
+            if max(map(_n_buckets, names)) > 1:
+                scan = self._scanner_for(manifest, rows)
+            rows = self._join_keys(rows, scan(names), "left_anti")
         return self.append(rows, batch)
 
     def merge(
@@ -130,20 +135,19 @@ class KeyedTable(VersionedTable):
         key = self.keys[0]
         key_type = StructType.fromJson(manifest.schema)[key].dataType
         values = wanted.select(F.col(key).cast(key_type)).distinct()
-        has_buckets = any("-" in name for name in (*manifest.segments, *manifest.patches))
-        hashed = values.select(key, F.xxhash64(key))
-        few = collect_if_few(hashed, MAX_NAMED_KEYS) if has_buckets else None
+        n_buckets = max(map(_n_buckets, [*manifest.segments, *manifest.patches]))
+        limit = min(MAX_NAMED_KEYS, NAMED_KEYS_PER_BUCKET * n_buckets)
+        few = collect_if_few(values.select(key, F.xxhash64(key)), limit)
         if few is None:
-            return lambda names: self._scan(manifest, names)
+            return partial(self._scan, manifest)
 
         named = ", ".join(map(literal, few[0].drop_null().to_pylist())) or "NULL"
         is_wanted = f"`{key}` IN ({named})" + (f" OR `{key}` IS NULL" if few[0].null_count else "")
 
         def buckets_of(name: str) -> list[str]:
-            n_buckets = int(name.partition("-")[2] or 0)
-            if not n_buckets:
+            if _n_buckets(name) == 1:
                 return [name]
-            needed = {f"{name}/bucket={value % n_buckets}" for value in few[1].to_pylist()}
+            needed = {f"{name}/bucket={value % _n_buckets(name)}" for value in few[1].to_pylist()}
             return [part for part in needed if files.exists(self.spark, self._folder(part))]
 
         def scan(names: Sequence[str]) -> DataFrame:
@@ -174,6 +178,10 @@ def open_table(spark: SparkSession, path: str) -> VersionedTable:
     return KeyedTable(spark, path, keys) if keys else table
 
 
+def _n_buckets(folder_name: str) -> int:
+    return int(folder_name.partition("-")[2] or 1)
+
+
 def _numbered(patches: Iterable[DataFrame]) -> DataFrame:
     numbered = [rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches)]
     return reduce(DataFrame.unionByName, numbered)
