@@ -74,6 +74,9 @@ class MinHash:
                 else:
                     yield sorted_distinct(shingles[start : end - self.shingle_words + 1])
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([x.view(np.int64) for x in self.shingle_sets(texts)], pa.list_(pa.int64()))
+
     def signature(self, shingles: np.ndarray) -> bytes:
         """16 bits of the minimum under each multiply-add-shift hash (Dietzfelbinger, 1996)."""
         factors, shifts = self.coefficients

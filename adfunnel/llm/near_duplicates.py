@@ -5,7 +5,8 @@
 3. Each node is compared with the hubs of its buckets. That joins a large group of near copies
    with linear work.
 4. What a bucket still holds of different components is compared in tiles of bounded size, so no
-   bucket is capped and no link depends on the choice of hubs.
+   bucket is capped and no link depends on the choice of hubs. A bucket that a common passage has
+   crowded first loses the nodes whose own shingles rule out any link.
 
 Both comparisons first screen signatures, then fetch the texts of the survivors. A tile returns a
 spanning forest of its links, never its pairs.
@@ -19,19 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adfunnel.llm.batches import map_texts, whole_text
+from adfunnel.llm.batches import map_texts
 from adfunnel.llm.components import connected_components
 from adfunnel.llm.kernels.minhash import ANY_BAND, BAND_BITS, MinHash, Tiles
+from adfunnel.llm.spans import whole_text
 from adfunnel.operators.ordering import first_rows
 from adfunnel.operators.skew import attach
 from adfunnel.session import shuffle_partitions
+from adfunnel.sizes import never_broadcast
 from adfunnel.sources.scratch import materialize
 
 SKETCH = "n_shingles long, digest binary, signature binary"
+MEMBER = ["bucket", "node", "component", "weight"]
 ROW_KEY = ["id_hash", "text_hash"]
 # A tile holds two blocks. A set weighs its size, but enough to keep a block to 2,048 rows.
 BLOCK_SHINGLES = 1 << 20
 MIN_WEIGHT = 512
+# A bucket is crowded if more blocks than this lie outside its largest component.
+CROWD_BLOCKS = 4
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -91,8 +97,13 @@ def _with_keepers(docs: DataFrame, minhash: MinHash, block_shingles: int) -> Dat
 
     members = _bucket_members(nodes, minhash)
     stars = connected_components(_links(_hub_tiles(members, block_shingles), nodes, docs, minhash))
-    unsettled = _bucket_tiles(_relabel(members, "node", stars), block_shingles)
-    merges = connected_components(_links(unsettled, nodes, docs, minhash))
+    unsettled = _unsettled(_relabel(members, "node", stars), block_shingles)
+    crowded = F.col("n_outer") > CROWD_BLOCKS
+    if not unsettled.where(crowded).isEmpty():
+        thinned = _without_loners(unsettled.where(crowded), nodes, docs, minhash)
+        remaining = unsettled.where(~crowded).unionByName(thinned)
+        unsettled = _unsettled(materialize(remaining.select(MEMBER), "buckets"), block_shingles)
+    merges = connected_components(_links(_bucket_tiles(unsettled), nodes, docs, minhash))
 
     labelled = _relabel(_relabel(nodes, "node", stars), "component", merges)
     sets = materialize(labelled.select("digest", "component", _precedence().alias("own")), "groups")
@@ -145,11 +156,10 @@ def _hub_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _bucket_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles that together hold every pair of a bucket with a node outside its largest component.
+def _unsettled(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of buckets that hold several components.
 
-    Outsiders fill the first blocks and that component the rest. Each block of outsiders meets
-    every block; blocks of the component don't meet each other.
+    ``core`` is the bucket's largest, which needs ``n_core`` blocks; the others need ``n_outer``.
     """
     parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = parts.groupBy("bucket").agg(
@@ -157,11 +167,35 @@ def _bucket_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
         F.ceil(F.max("weight") / block_shingles).alias("n_core"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("n_outer"),
     )
-    mixed = attach(members, buckets.where("n_outer > 0"), ["bucket"])
+    mixed = attach(members.select(MEMBER), buckets.where("n_outer > 0"), ["bucket"])
+    return materialize(mixed, "unsettled")
+
+
+def _without_loners(
+    crowd: DataFrame, nodes: DataFrame, docs: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """The members that share enough shingles with the rest of the crowd to have a link in it."""
+    involved = nodes.join(crowd, "node", "semi").select("node", "n_shingles", *ROW_KEY)
+    shingle = F.explode(map_texts(minhash.shingle_lists, "text", "array<bigint>"))
+    shingles = _with_texts(involved, docs).select("node", "n_shingles", shingle.alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), *[F.min(name).alias(name) for name in ("node", "n_shingles")]
+    )
+    unshared = holders.where("n = 1").groupBy("node", "n_shingles").count()
+    loners = unshared.where(100 * F.col("count") > (100 - minhash.percent) * F.col("n_shingles"))
+    return crowd.join(loners, "node", "anti")
+
+
+def _bucket_tiles(unsettled: DataFrame) -> DataFrame:
+    """Tiles that together hold every pair of a bucket with a node outside its core.
+
+    Outsiders fill the first blocks and the core the rest. Each block of outsiders meets every
+    block; blocks of the core don't meet each other.
+    """
     in_core, n_outer = F.col("component") == F.col("core"), F.col("n_outer")
     block = F.when(in_core, n_outer + _block("n_core")).otherwise(_block("n_outer"))
     n_partners = F.when(in_core, n_outer).otherwise(n_outer + F.col("n_core"))
-    placed = mixed.withColumn("block", block)
+    placed = unsettled.withColumn("block", block)
     copies = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     corner = F.least("block", "partner"), F.greatest("block", "partner")
     return copies.select(
@@ -181,13 +215,16 @@ def _links(tiles: DataFrame, nodes: DataFrame, docs: DataFrame, minhash: MinHash
     """Edges between the components that have near copies in some tile."""
     signed = attach(tiles, nodes.select("node", "n_shingles", "signature", *ROW_KEY), ["node"])
     suspects = materialize(_map_tiles(signed, minhash, Tiles.screen, signed.schema), "suspects")
+    return _map_tiles(_with_texts(suspects, docs), minhash, Tiles.confirm, "src long, dst long")
+
 
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each row's ``text``. While few are wanted, the others aren't shuffled."""
     texts = docs.select(*_row_key(), whole_text("text").alias("text"))
-    wanted = suspects.select("text_hash").distinct()
+    wanted = rows.select("text_hash").distinct()
     if wanted.count() <= MAX_BROADCAST_KEYS:
         texts = texts.join(F.broadcast(wanted), "text_hash", "semi")
-    with_texts = suspects.join(_one_per_key(texts).hint("merge"), ROW_KEY)
-    return _map_tiles(with_texts, minhash, Tiles.confirm, "src long, dst long")
+    return rows.join(never_broadcast(_one_per_key(texts)), ROW_KEY)
 
 
 def _map_tiles(

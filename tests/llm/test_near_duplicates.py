@@ -72,18 +72,33 @@ def test_groups_around_the_threshold_equal_brute_force_in_split_buckets(spark, m
     assert rows_of(found) == groups_by_hand(texts, 85)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    chance, n_rows, links = random.Random(2), [], near_duplicates._links
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of rows in the tiles of each comparison."""
+    n_rows, links = [], near_duplicates._links
 
     def counted(tiles, *others):
         n_rows.append(tiles.count())
         return links(tiles, *others)
 
     monkeypatch.setattr(near_duplicates, "_links", counted)
+    return n_rows
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, tile_rows):
+    chance = random.Random(2)
     texts = [edited(prose(1, 300), 1, chance) for _ in range(600)]
     groups = near_duplicate_groups(documents(spark, texts), block_shingles=20 * 512)
     assert {row[2] for row in rows_of(groups)} == {0}
-    assert sum(n_rows) < 5 * len(texts)
+    assert sum(tile_rows) < 5 * len(texts)
+
+
+def test_a_passage_in_every_text_takes_linear_work_and_hides_no_link(spark, tile_rows):
+    texts = [f"{prose(1, 150)} {prose(seed, 50)}" for seed in range(2, 600)]
+    texts += [f"{text} and more" for text in texts[:10]]
+    groups = near_duplicate_groups(documents(spark, texts), block_shingles=2 * 512)
+    assert rows_of(groups) == groups_by_hand(texts, 80)
+    assert tile_rows[1] < 5 * len(texts)
 
 
 def test_one_unchanged_row_of_each_group_stays(spark):
