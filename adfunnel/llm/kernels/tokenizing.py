@@ -1,7 +1,13 @@
-"""Token ids of a batch of texts, by a vocabulary of the ``tokenizers`` library."""
+"""Token ids of a batch of texts, by a vocabulary of the ``tokenizers`` library.
+
+The library takes far longer for a word than a lookup does. If a tokenizer drops white space, each
+distinct word therefore goes to it only once. If it also folds case and splits off punctuation,
+"Word," is put together from "word" and ",". Probes show what a tokenizer does.
+"""
 
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from itertools import batched
 
 import numpy as np
@@ -13,15 +19,20 @@ from adfunnel.llm.kernels.hashing import hash_strings
 from adfunnel.llm.kernels.ragged import as_lists, join_rows, lengths_of, take_rows
 from adfunnel.llm.kernels.words import split_words
 
-# A worker forgets its words when they take this much.
+# A memo is emptied when it takes this much.
 MEMO_BYTES = 96 << 20
 WORDS_PER_CALL = 256
 SEPARATOR = "`"
-PROBE = " It's  2 odd\twords,\n'split' \r\n apart. "
+SPACE_PROBE = " It's  2 odd\twords,\n'split' \r\n apart. "
+# An added token of this form can neither span words nor lie within a plain one.
+MARKER = r"[<\[]\S+"
+# Latin letters that normalisation leaves alone, and the punctuation that may follow them.
+PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)$"
+FOLDING_PROBE = ["Word,", "ÉTÉ!?", "Größe.", "McAdam;", "end:"]
 
 
 class Encoder:
-    """Encodes each distinct word once if the tokenizer drops white space, else whole texts."""
+    """``encode`` gives the ids of each text, without added special tokens."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -29,67 +40,78 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.separator, whole, *words = self._ids([SEPARATOR, PROBE, *PROBE.split()])
-        self.by_word = len(self.separator) == 1 and whole == [n for ids in words for n in ids]
-        self.memo = _Memo()
+        self.separator, whole, *words = self._ids([SEPARATOR, SPACE_PROBE, *SPACE_PROBE.split()])
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.by_word = (
+            whole == [n for ids in words for n in ids]
+            and len(self.separator) == 1
+            and all(re.fullmatch(MARKER, token.content) for token in added)
+        )
+        self.folds = self._ids(FOLDING_PROBE) == self._ids(_fold(FOLDING_PROBE).to_pylist())
+        self.simple_words = _Memo(self._encode_words)
+        self.any_words = _Memo(lambda words: self.simple_words.encode(_fold(words)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, without added special tokens."""
         if not self.by_word:
-            return self._encode(texts.to_pylist())
-        if self.memo.n_bytes() > MEMO_BYTES:
-            self.memo = _Memo()
-        words = split_words(texts)
-        coded = words.flatten().dictionary_encode()
-        rows = self.memo.find(coded.dictionary)
-        new = coded.dictionary.filter(rows < 0)
-        rows[rows < 0] = self.memo.add(new, self._encode_words(new.to_pylist()))
-        word_ids = take_rows(take_rows(self.memo.ids, rows), coded.indices.to_numpy())
-        return join_rows(word_ids, lengths_of(words))
+            return pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32()))
+        return (self.any_words if self.folds else self.simple_words).encode(texts)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words go to the library in runs, and are told apart by the id of a separator."""
-        parts = [self._encode([])]
-        for run in batched(words, WORDS_PER_CALL):
-            ids = np.array(self._ids([f" {SEPARATOR} ".join([*run, ""])])[0], np.int32)
-            ends = np.flatnonzero(ids == self.separator[0])
-            if len(ends) == len(run):
-                parts.append(as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
-            else:
-                parts.append(self._encode(run))
-        return pa.concat_arrays(parts)
-
-    def _encode(self, texts: Sequence[str]) -> pa.ListArray:
-        return pa.array(self._ids(texts), pa.list_(pa.int32()))
+        parts = [np.empty(0, np.int32)]
+        for run in batched(words.to_pylist(), WORDS_PER_CALL):
+            ids = np.fromiter(self._ids([f" {SEPARATOR} ".join([*run, ""])])[0], np.int32)
+            ids[ids == self.separator[0]] = -1
+            if np.count_nonzero(ids < 0) != len(run):
+                ids = np.array([n for word in self._ids(run) for n in (*word, -1)], np.int32)
+            parts.append(ids)
+        marked = np.concatenate(parts)
+        return as_lists(marked[marked >= 0], np.diff(np.flatnonzero(marked < 0), prepend=-1) - 1)
 
     def _ids(self, texts: Sequence[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _fold(words: pa.Array | list[str]) -> pa.Array:
+    """Plain words in lower case and apart from their punctuation; others as they are."""
+    apart = pc.replace_substring_regex(words, PLAIN_WORD, r"\1 \2")
+    return pc.if_else(pc.equal(apart, words), words, pc.utf8_lower(apart))
+
+
 class _Memo:
-    """Words and their ids in flat arrays, which take a third of the memory of a dict."""
+    """Encodes texts word by word, and keeps the words in flat arrays, a third of a dict's size."""
 
-    def __init__(self):
-        self.words, self.ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
-        self.hashes, self.rows = hash_strings(self.words), np.zeros(1, np.int32)
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
+        self.encode_words = encode_words
+        self._forget()
 
-    def n_bytes(self) -> int:
-        return sum(part.nbytes for part in (self.words, self.ids, self.hashes, self.rows))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if sum(x.nbytes for x in (self.words, self.ids, self.hashes, self.rows)) > MEMO_BYTES:
+            self._forget()
+        words = split_words(texts)
+        coded = words.flatten().dictionary_encode()
+        rows = self._rows_of(coded.dictionary)
+        word_ids = take_rows(take_rows(self.ids, rows), coded.indices.to_numpy())
+        return join_rows(word_ids, lengths_of(words))
 
-    def find(self, words: pa.Array) -> np.ndarray:
-        """Each word's row, or -1. A hash only proposes the row; the word itself is compared."""
-        hashes, rows = hash_strings(words), np.empty(len(words), np.int64)
-        order = np.argsort(hashes)
-        rows[order] = self.rows[self.hashes[:-1].searchsorted(hashes[order])]
-        return np.where(pc.equal(self.words.take(rows), words), rows, -1)
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self.hashes, self.rows = hash_strings(self.words), np.zeros(1, np.int32)
 
-    def add(self, words: pa.Array, ids: pa.ListArray) -> np.ndarray:
-        """Remember new words, and return their rows."""
-        hashes, rows = hash_strings(words), len(self.words) + np.arange(len(words))
+    def _rows_of(self, words: pa.Array) -> np.ndarray:
+        """Each distinct word's row, new if need be. A hash only proposes it; the word decides."""
+        hashes = hash_strings(words)
         order = np.argsort(hashes)
-        places = self.hashes.searchsorted(hashes[order])
-        self.hashes = np.insert(self.hashes, places, hashes[order])
-        self.rows = np.insert(self.rows, places, rows[order])
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids = pa.concat_arrays([self.ids, ids])
+        hashes, words = hashes[order], words.take(order)
+        places = self.hashes.searchsorted(hashes)
+        found = self.rows.take(places, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self.words.take(found), words))
+        found[new], new_words = len(self.words) + np.arange(len(new)), words.take(new)
+
+        self.ids = pa.concat_arrays([self.ids, self.encode_words(new_words)])
+        self.words = pa.concat_arrays([self.words, new_words])
+        self.hashes = np.insert(self.hashes, places[new], hashes[new])
+        self.rows = np.insert(self.rows, places[new], found[new])
+        rows = np.empty_like(found)
+        rows[order] = found
         return rows

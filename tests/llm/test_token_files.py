@@ -80,7 +80,8 @@ def test_odd_rows_and_empty_tables(spark, tmp_path):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_tokenizer_on_whole_texts(spark, tmp_path, name):
-    texts, path = [*ODD_TEXTS, "a ` b`", prose(1, 30_000)], vocabulary_file(name)
+    texts = [*ODD_TEXTS, "a ` b` Ab, ÀB?! <|ENDOFTEXT|> J\u030c.", prose(1, 30_000)]
+    path = vocabulary_file(name)
     tokenizer = Tokenizer.from_file(path)
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     write_token_files(documents(spark, texts), str(tmp_path), path)
