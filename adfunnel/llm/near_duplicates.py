@@ -57,8 +57,8 @@ def near_duplicate_groups(
     rows = _with_keepers(docs, minhash, block_shingles)
     component_id = F.col("keeper.doc_id")
     kept = F.col("doc_id").eqNullSafe(component_id)
-    verdict = component_id.alias("component_id"), kept.alias("kept")
-    return rows.select("doc_id", "n_shingles", *verdict)
+    grouping = component_id.alias("component_id"), kept.alias("kept")
+    return rows.select("doc_id", "n_shingles", *grouping)
 
 
 def drop_near_duplicates(

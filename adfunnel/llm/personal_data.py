@@ -30,12 +30,17 @@ AFTER_CUE = r"(?![\p{L}\p{N}])(?:[^\p{L}\p{N}]{1,3}\p{Ll}{1,7}){0,2}[^\p{L}\p{N}
 PLACEHOLDER = r"(\w)\1{7}|1234567|^(\p{L}+) \2(?!\p{L})"
 
 
-def _per_kind(span: Column, value: Callable[[Kind], Column | None], otherwise: object) -> Column:
-    result = F.lit(otherwise)
-    for kind in DOUBTFUL_KINDS:
-        if (known := value(kind)) is not None:
-            result = F.when(span["kind"] == kind.name, known).otherwise(result)
-    return result
+def _per_kind(labeler: Callable[[Column, Kind], Column | None]) -> Callable[[Column], Column]:
+    """A labeler for spans of any kind, from one that knows something about some kinds."""
+
+    def vote(span: Column) -> Column:
+        result = F.lit(0)
+        for kind in DOUBTFUL_KINDS:
+            if (known := labeler(span, kind)) is not None:
+                result = F.when(span["kind"] == kind.name, known).otherwise(result)
+        return result
+
+    return vote
 
 
 def _vote(condition: Column, if_so: int, if_not: int = 0) -> Column:
@@ -46,35 +51,40 @@ def _follows(span: Column, cue: str) -> Column:
     return span["before"].rlike(rf"(?<!\p{{L}})(?iu:{cue}){AFTER_CUE}")
 
 
+@_per_kind
 def _usual_form(span: Column, kind: Kind) -> Column | None:
     return kind.usual_form and _vote(span["value"].rlike(f"^(?:{kind.usual_form})$"), 1, -1)
 
 
+@_per_kind
 def _checksum(span: Column, kind: Kind) -> Column | None:
     return kind.check and _vote(kind.check(span["value"]), 1, -1)
 
 
-def _placeholder(span: Column, kind: Kind) -> Column:
+def _placeholder(span: Column) -> Column:
     return _vote(span["value"].rlike(PLACEHOLDER), -1)
 
 
+@_per_kind
 def _known_start(span: Column, kind: Kind) -> Column | None:
     return kind.known_start and _vote(span["value"].rlike(f"^{kind.known_start}"), 1)
 
 
+@_per_kind
 def _known_end(span: Column, kind: Kind) -> Column | None:
     return kind.known_end and _vote(span["value"].rlike(f"{kind.known_end}$"), 1)
 
 
-def _impersonal_word(span: Column, kind: Kind) -> Column:
+def _impersonal_word(span: Column) -> Column:
     return _vote(span["value"].rlike(rf"(?<!\p{{L}}){IMPERSONAL_WORDS}(?!\p{{L}})"), -1)
 
 
+@_per_kind
 def _cue(span: Column, kind: Kind) -> Column | None:
     return kind.cue and _vote(_follows(span, kind.cue), 1)
 
 
-def _impersonal_cue(span: Column, kind: Kind) -> Column:
+def _impersonal_cue(span: Column) -> Column:
     return _vote(_follows(span, IMPERSONAL_CUES), -1)
 
 
@@ -195,7 +205,7 @@ def _candidates(text: Column) -> Column:
         return span.withField("kind", F.coalesce(*kinds)).withField("before", before)
 
     def judged(span: Column) -> Column:
-        votes = [_per_kind(span, lambda kind, ask=ask: ask(span, kind), 0) for ask in LABELERS]
+        votes = [labeler(span) for labeler in LABELERS]
         features = [span[field].rlike(pattern) for field, pattern in FEATURES.values()]
         return span.withField("votes", F.array(votes)).withField("features", F.array(features))
 
