@@ -27,9 +27,9 @@ MAX_BLOCK_ITEMS = 500_000
 SHARD_QUERIES = 200_000
 QUERY_BYTES_PER_TASK = 8 * 2**20
 
-# The approximate search learns from this many queries, and first pools this many matches of each.
+# The approximate search learns from this many queries, and first lists this many matches of each.
 N_SCOUTS = 1024
-FIRST_DEPTH = 8
+FIRST_DEPTH = 32
 BATCHES_PER_BLOCK = 32
 
 
@@ -131,20 +131,27 @@ def approximate_matches(
     """About the top k for every query, from an exact search in a pool of the promising items.
 
     Few items are among anyone's best. Some queries, picked by the seed, scout all items, and their
-    best ones form the pool. The share of a scout's top k that other scouts found too is what any
-    further query can expect, so the scouts' lists are deepened until the expected ``recall`` over
-    all queries is reached. At worst the pool grows to all items, and the result is exact.
+    lists form the pool. The share of a scout's top k that other scouts list too is what any further
+    query can expect, so the lists go just deep enough for the expected ``recall`` over all queries.
+    At worst the pool grows to all items, and the result is exact.
     """
     by_chance = queries.select("query_id", "vec").orderBy(F.xxhash64("query_id", F.lit(seed)))
     scouts = by_chance.limit(N_SCOUTS).toArrow()
     unscouted = 1 - len(scouts) / max(queries.count(), 1)
+    needed_share = 1 - (1 - recall) / max(unscouted, 1 - recall, 1e-12)
+    # For each scout that has an item among its top k, the best place that another gives it.
+    elsewhere = F.transform(
+        F.filter("places", lambda place: place <= k),
+        lambda _, n: F.coalesce(F.get("places", (n == 0).cast("int")), F.lit(math.inf)),
+    )
     depth = max(k, FIRST_DEPTH)
     while True:
-        lists = _scout(scouts, items, depth)
-        n_lists, n_best = F.count("*").alias("n_lists"), F.count_if(F.col("place") <= k)
-        pool = materialize(lists.groupBy("item_id").agg(n_lists, n_best.alias("n_best")), "pool")
-        lone_share = pool.selectExpr("sum(n_best) FILTER (WHERE n_lists = 1) / sum(n_best)").first()
-        if unscouted * (lone_share[0] or 0) <= 1 - recall:
+        places = F.sort_array(F.collect_list("place")).alias("places")
+        listed = materialize(_scout(scouts, items, depth).groupBy("item_id").agg(places), "listed")
+        depths = sorted(listed.select(F.explode(elsewhere)).toArrow()[0].to_pylist())
+        enough = max([k, *depths[: math.ceil(needed_share * len(depths))]])
+        if enough <= depth:
+            pool = listed.where(F.col("places")[0] <= enough).select("item_id")
             return best_matches(queries, items.join(pool, "item_id", "left_semi"), k)
         depth *= 4
 
