@@ -14,7 +14,7 @@ from adfunnel.domain import PLACEMENTS
 from adfunnel.functions.literals import literal
 from adfunnel.functions.numbers import sigmoid
 from adfunnel.operators.encoding import SERVING_LAYOUT, FeatureLayout
-from adfunnel.operators.labels import LabelDictionary, by_feature, with_label_value
+from adfunnel.operators.labels import SPELLED_LABELS, LabelDictionary, by_feature, with_label_value
 from adfunnel.session import small_frame
 from adfunnel.sources.files import holds_mllib_model
 from adfunnel.sources.scratch import scratch_folder
@@ -29,9 +29,6 @@ MODEL_SCHEMA = (
 )
 RARE_SCHEMA = "feature string, label string, label_index int, weight double"
 
-# A feature's most frequent labels are spelled out in the plan. All others are looked up.
-SPELLED_LABELS = 32
-
 MAX_ITERATIONS = 100
 
 # Stands in for the infinite intercept that fits samples of only one class.
@@ -156,24 +153,21 @@ def fit_click_model(cells: DataFrame, labels: LabelDictionary, penalty: float =
     costs only its one number in the optimizer.
     """
     intercept, coefficients = _fit_coefficients(cells, labels, penalty)
-    frequent = F.col("label_index") < SPELLED_LABELS
-    in_order = sorted(labels.rows.where(frequent).collect(), key=lambda row: row.label_index)
-    spelled = {x: tuple(row.label for row in in_order if row.feature == x) for x in labels.sizes}
     weights = []
     for feature, first in labels.first_slots.items():
-        weights += coefficients[first : first + len(spelled.get(feature, [None]))].tolist()
-    model = ClickModel(FeatureLayout(spelled, labels.features), intercept, tuple(weights))
-
-    rare_features = tuple(name for name, size in labels.sizes.items() if size > SPELLED_LABELS)
-    if not rare_features:
+        weights += coefficients[first : first + len(labels.frequent.get(feature, [None]))].tolist()
+    model = ClickModel(labels.layout, intercept, tuple(weights))
+    if not labels.rare_features:
         return model
+
     spark = cells.sparkSession
     by_slot = pa.table({"slot": np.arange(len(coefficients)), "weight": coefficients})
     slot = by_feature(labels.first_slots) + F.col("label_index")
-    rare = labels.rows.where(~frequent).join(spark.createDataFrame(by_slot), slot == F.col("slot"))
+    rare = labels.rows.where(F.col("label_index") >= SPELLED_LABELS)
+    rare = rare.join(spark.createDataFrame(by_slot), slot == F.col("slot"))
     folder = scratch_folder(spark, "rare-labels")
     rare.select("feature", "label", "label_index", "weight").write.parquet(folder)
-    return replace(model, rare_features=rare_features, rare_folder=folder)
+    return replace(model, rare_features=labels.rare_features, rare_folder=folder)
 
 
 def _fit_coefficients(
@@ -187,7 +181,7 @@ def _fit_coefficients(
         return intercept, np.zeros(labels.n_slots)
 
     outcomes = F.stack(F.lit(2), F.lit(1.0), clicks, F.lit(0.0), misses.cast("double"))
-    vectors = cells.withColumn("features", labels.sparse_vector())
+    vectors = labels.with_sparse_vectors(cells, "n_rows", "n_clicks")
     weighted = vectors.select("features", outcomes.alias("label", "weight")).where("weight > 0")
     # MLlib's variance treats a weighted cell as one observation. This factor gives the penalty
     # the strength that it would have on the separate rows.

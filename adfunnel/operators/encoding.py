@@ -2,7 +2,7 @@
 
 import itertools
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -69,6 +69,10 @@ class FeatureLayout:
         known = [value_of(feature).isin(self._values(feature)) for feature in features]
         return reduce(operator.and_, known)
 
+    def index_of(self, feature: str) -> Column:
+        """The place of a row's label among those of a one-hot feature; null if it has none."""
+        return F.expr(f"int({self._slot(feature, itertools.count())})")
+
     def vector(self) -> Column:
         """A row's vector. A label without a slot leaves its feature's block at zero."""
         slots = []
@@ -90,14 +94,16 @@ class FeatureLayout:
         for feature in self.features:
             value = _value(feature)
             if feature in self.labels:
-                entries = [f"{literal(label)}, {next(slots)}" for label in self._values(feature)]
-                slot = f"map({', '.join(entries)})[{value}]" if entries else "NULL"
-                found = (looked_up or {}).get(feature, "NULL")
+                slot, found = self._slot(feature, slots), (looked_up or {}).get(feature, "NULL")
                 terms.append(f"coalesce({found}, get({weights}, {slot}))")
             else:
                 terms.append(f"get({weights}, {next(slots)}) * {value}")
         return F.expr(" + ".join(terms))
 
+    def _slot(self, feature: str, slots: Iterator[int]) -> str:
+        entries = [f"{literal(label)}, {next(slots)}" for label in self._values(feature)]
+        return f"map({', '.join(entries)})[{_value(feature)}]" if entries else "NULL"
+
     def _values(self, feature: str) -> list[str] | list[int]:
         """A feature's labels in the type of its column, which spares a conversion per row."""
         labels = self.labels.get(feature, ())

@@ -8,14 +8,17 @@ from itertools import accumulate
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from adfunnel.domain import PROFILE_LEVELS
-from adfunnel.operators.encoding import FEATURES, label_of, value_of
-from adfunnel.operators.ordering import with_index
+from adfunnel.operators.encoding import FEATURES, FeatureLayout, label_of, value_of
+from adfunnel.operators.ordering import first_rows, with_index
 from adfunnel.operators.skew import lookup
+from adfunnel.sources.scratch import materialize, scratch_folder
 from adfunnel.sources.versioned import VersionedTable
 
+SPELLED_LABELS = 32
+
 
 def label_sources(impressions: DataFrame, profiles: DataFrame) -> dict[str, DataFrame]:
     """Labels come from whole tables, so that serving knows them even if no sample had them."""
@@ -41,11 +44,15 @@ def with_label_value(
 class LabelDictionary:
     """``rows`` of feature, label, n_rows and label_index, and each feature's number of labels.
 
+    ``frequent`` holds each feature's first few labels, which are spelled out in plans. Only a
+    feature with more needs a lookup.
+
     A vector has the ``features`` in order: a block for those with labels, a slot for the others.
     """
 
     rows: DataFrame
     sizes: Mapping[str, int]
+    frequent: Mapping[str, Sequence[str]]
     features: Sequence[str] = FEATURES
 
     @classmethod
@@ -56,27 +63,46 @@ class LabelDictionary:
             for feature, rows in sources.items()
         ]
         groups = reduce(DataFrame.union, labels).dropna().groupBy("feature", "label")
-        counts = groups.agg((-F.count("*")).alias("rarity"))
-        in_order = with_index(counts, ["feature", "rarity", "label"])
-        spans = in_order.groupBy("feature").agg(F.min("index"), F.count("*")).collect()
-        index = F.col("index") - by_feature({feature: first for feature, first, _ in spans})
-        rows = in_order.select("feature", "label", -F.col("rarity"), index.cast("int"))
-        sizes = dict.fromkeys(sources, 0) | {feature: size for feature, _, size in spans}
-        return cls(rows.toDF("feature", "label", "n_rows", "label_index"), sizes)
+        counts = materialize(groups.agg((-F.count("*")).alias("rarity")), "labels")
+        leaders = first_rows(counts, ["feature"], ["rarity", "label"], SPELLED_LABELS + 1)
+        in_order = sorted(leaders.collect(), key=lambda row: row.place)
+        first = {name: [row.label for row in in_order if row.feature == name] for name in sources}
+        sizes = {feature: len(labels) for feature, labels in first.items()}
+        ranked, index = leaders, F.col("place") - 1
+
+        if max(sizes.values()) > SPELLED_LABELS:
+            ranked = with_index(counts, ["feature", "rarity", "label"])
+            spans = ranked.groupBy("feature").agg(F.min("index"), F.count("*")).collect()
+            index = F.col("index") - by_feature({feature: start for feature, start, _ in spans})
+            sizes |= {feature: size for feature, _, size in spans}
+
+        n_rows, index = (-F.col("rarity")).alias("n_rows"), index.cast("int").alias("label_index")
+        frequent = {feature: tuple(labels[:SPELLED_LABELS]) for feature, labels in first.items()}
+        return cls(ranked.select("feature", "label", n_rows, index), sizes, frequent)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "LabelDictionary":
         table = VersionedTable(spark, path)
         manifest = table.manifest(version)
-        return cls(table.read(manifest.version), manifest.info["sizes"])
+        return cls(table.read(manifest.version), **manifest.info)
 
     def save(self, table: VersionedTable) -> None:
-        table.replace(self.rows, info={"sizes": self.sizes})
+        table.replace(self.rows, info={"sizes": self.sizes, "frequent": self.frequent})
 
     def plus(self, *numeric_features: str) -> "LabelDictionary":
         """This dictionary with more numeric features at the end of its vectors."""
         return replace(self, features=(*self.features, *numeric_features))
 
+    @property
+    def layout(self) -> FeatureLayout:
+        """The layout of the frequent labels."""
+        return FeatureLayout(self.frequent, self.features)
+
+    @property
+    def rare_features(self) -> tuple[str, ...]:
+        """The features that have further labels."""
+        return tuple(name for name, size in self.sizes.items() if size > len(self.frequent[name]))
+
     @property
     def first_slots(self) -> dict[str, int]:
         widths = (self.sizes.get(feature, 1) for feature in self.features)
@@ -92,10 +118,11 @@ class LabelDictionary:
         return [*self.features, *map(_index, self.sizes)]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``<feature>_index`` for each one-hot feature that the rows have."""
-        for feature in [name for name in self.sizes if name in rows.columns]:
+        """Add ``<feature>_index`` for each one-hot feature."""
+        for feature in self.rare_features:
             rows = with_label_value(rows, self.rows, feature, "label_index", _index(feature))
-        return rows
+        spelled = [feature for feature in self.sizes if feature not in self.rare_features]
+        return rows.withColumns({_index(name): self.layout.index_of(name) for name in spelled})
 
     def block(self, feature: str) -> Column:
         """One feature's part of an encoded row's vector."""
@@ -107,23 +134,28 @@ class LabelDictionary:
 
     def dense_vector(self) -> Column:
         """An encoded row's vector as an array."""
-        return F.concat(*map(self.block, self.features))
+        if self.rare_features:
+            return F.concat(*map(self.block, self.features))
+        return self.layout.vector()
 
-    def sparse_vector(self) -> Column:
-        """An encoded row's MLlib vector, with one entry per feature however many labels exist."""
+    def with_sparse_vectors(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Some columns of encoded rows, and ``features``: their sparse MLlib vectors."""
         slots, values = [], []
         for feature, first in self.first_slots.items():
             one_hot = feature in self.sizes
             slots.append(first + F.col(_index(feature)) if one_hot else F.lit(first))
             values.append(F.lit(1.0) if one_hot else value_of(feature).cast("double"))
-        fields = {"type": 0, "size": self.n_slots, "indices": F.array(slots)}
         stored = F.struct(
-            *[F.lit(value).alias(name) for name, value in fields.items()],
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(self.n_slots).alias("size"),
+            F.array(slots).alias("indices"),
             F.array(values).alias("values"),
         )
-        # No cast leads from a vector's stored form to its type, but the JSON reader makes one.
-        as_json = F.to_json(F.struct(stored.alias("vector")))
-        return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+        # No cast leads from a vector's stored form to its type, but reading it from a file does.
+        spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "vectors")
+        rows.select(*columns, stored.alias("features")).write.parquet(folder)
+        schema = StructType([*rows.select(*columns).schema, StructField("features", VectorUDT())])
+        return spark.read.schema(schema).parquet(folder)
 
 
 def _index(feature: str) -> str:

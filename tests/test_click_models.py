@@ -7,9 +7,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from adfunnel.domain import DAY, PLACEMENTS, TEST_CUTOFF
-from adfunnel.operators.click_model import SPELLED_LABELS, ClickModel, fit_click_model
+from adfunnel.operators.click_model import ClickModel, fit_click_model
 from adfunnel.operators.encoding import SERVING_LAYOUT, FeatureLayout
-from adfunnel.operators.labels import LabelDictionary
+from adfunnel.operators.labels import SPELLED_LABELS, LabelDictionary
 from adfunnel.operators.samples import has_label, with_vectors
 from adfunnel.plans import click_data, click_data_sql, click_models, click_quality, serving
 from adfunnel.plans.shared_sql import RATING
@@ -112,7 +112,7 @@ def test_affinity_variant_adds_earlier_ratings(spark, medium_data):
 def test_degenerate_samples_still_give_a_finite_model(spark, cells, expected):
     frame = small_frame(spark, cells, "price float, n_rows long, n_clicks long")
     no_labels = small_frame(spark, [], "feature string, label string, label_index int")
-    model = fit_click_model(frame, LabelDictionary(no_labels, {}, ("price",)))
+    model = fit_click_model(frame, LabelDictionary(no_labels, {}, {}, ("price",)))
     assert model.weights == (0.0,) and np.isfinite(model.intercept)
     assert by_hand.probability(model.intercept) == pytest.approx(expected, abs=1e-6)
 
