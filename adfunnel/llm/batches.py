@@ -21,8 +21,8 @@ Tool = TypeVar("Tool")
 CHUNK_BYTES = 2 << 20
 
 
-def text_chunks(texts: pa.Array) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+def text_chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    return slices(pc.binary_length(texts).to_numpy(), n_bytes)
 
 
 def map_texts(

@@ -27,7 +27,7 @@ N_SLOTS = 1 << PRECISION
 WORD_BITS = 32
 LOWEST_STATE = 1 << 31
 CHECKPOINT_STEPS = 512
-MAX_LANES = 1024
+MAX_LANES = 2048
 
 
 def scale_counts(counts: np.ndarray) -> np.ndarray:

@@ -30,6 +30,8 @@ BLOCKS = (
     "part int, offset long, first_id long, last_id long, "
     "doc_ids array<bigint>, lengths array<bigint>, block binary"
 )
+# The words that repeat within this much text are looked up only once.
+TOKENIZING_BYTES = 4 << 20
 # Small row groups bound the batches that readers of long values hold.
 SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -107,7 +109,7 @@ def _stage(docs: DataFrame, tokenizer_file: str | None, end_id: int | None) -> D
             if encoder is None:
                 yield _pack_rows(doc_ids, values, ending)
                 continue
-            for chunk in text_chunks(values):
+            for chunk in text_chunks(values, TOKENIZING_BYTES):
                 yield _pack_rows(doc_ids[chunk], encoder().encode(values[chunk]), ending)
 
     rows = docs.select(F.col("doc_id").cast("long"), content.alias("content"))

@@ -36,7 +36,7 @@ def test_a_block_is_close_to_the_entropy_and_decodes_from_any_checkpoint():
     tokens, coder = skewed_tokens(1_500_000)
     block, shares = coder.encode(tokens), np.unique(tokens, return_counts=True)[1] / len(tokens)
     assert 8 * len(block) / len(tokens) < 1.04 * -(shares @ np.log2(shares))
-    for start, stop in [(0, 5), (524_280, 524_300), (1_400_000, 1_500_000), (77, 77)]:
+    for start, stop in [(0, 5), (2**20 - 8, 2**20 + 12), (1_400_000, 1_500_000), (77, 77)]:
         assert np.array_equal(coder.decode(block, start, stop), tokens[start:stop])
 
 
