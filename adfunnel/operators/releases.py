@@ -11,6 +11,7 @@ from adfunnel.operators.skew import lookup
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import materialize
+from adfunnel.sources.versioned import Packed
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,8 @@ class Releases:
 
     def publish(self, recommender: Recommender) -> Release:
         """Rank for all users, and switch to the result in one step when it is complete."""
-        self.table.replace(recommender.shortlists(), info=recommender.model.to_record())
+        shortlists = Packed(recommender.shortlists(), n_buckets=recommender.tasks.count)
+        self.table.replace(shortlists, info=recommender.model.to_record())
         return self.current()
 
     def current(self) -> Release:

@@ -123,7 +123,7 @@ def ctr_training_set(
     label_table = output.table("click_sample_labels")
     labels.save(label_table)
     table = output.table("click_samples", partition_by=["data_split"])
-    table.replace(vectors, info={"labels_version": label_table.version()})
+    table.replace_partitions(vectors, ["train", "test"], {"labels_version": label_table.version()})
     return table.read().select(vectors.columns)
 
 

@@ -7,9 +7,10 @@ from adfunnel.domain import CATEGORY, DEFAULT_SEED
 from adfunnel.kernels.draws import with_replacement
 from adfunnel.operators import deliveries
 from adfunnel.operators.als import FitSettings, solve_side
-from adfunnel.operators.candidates import Recall, candidate_store, members
+from adfunnel.operators.candidates import Recall, candidate_store
 from adfunnel.operators.factors import FactorModel
 from adfunnel.operators.ratings import merge_counts, rate_counts
+from adfunnel.operators.sets import insert_absent_lists
 from adfunnel.operators.skew import lookup
 from adfunnel.plans.ingest import merge_catalogue
 from adfunnel.plans.recall import top_list_store, top_lists
@@ -19,6 +20,7 @@ from adfunnel.sources.landing import landing_path, read_landing
 from adfunnel.sources.output import Output
 from adfunnel.sources.schemas import FACTORS, SCHEMAS
 from adfunnel.sources.scratch import materialize
+from adfunnel.sources.versioned import Packed
 
 SAVED_STATE = ("behavior_log", "ad_feature", "user_factors", "cate_factors", "recall_sets")
 # The saved state enters each store once, as this batch. Deliveries are numbered from 1.
@@ -84,12 +86,12 @@ def daily_refresh_run(
 
     def draw_candidates() -> None:
         recall = Recall(refreshed_model(), output.table("ad_feature").read(), CATEGORY)
-        draws.replace(recall.draw(with_replacement, seed))
+        draws.replace(Packed(recall.draw(with_replacement, seed)))
 
     def store_candidates() -> None:
         store = candidate_store(output)
         store.insert_absent(run.read("recall_sets").distinct(), SAVED_BATCH)
-        store.insert_absent(members(draws.read()))
+        insert_absent_lists(store, draws.read())
 
     def finish() -> None:
         output.report("refresh", n_users=vectors.read().count(), **vectors.manifest().info)

@@ -26,6 +26,7 @@ from adfunnel.sources import files
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
 from adfunnel.sources.tables import check_tables, find_table, read_table
+from adfunnel.sources.versioned import Packed
 
 RECALL_INPUTS = ("behavior_log", "ad_feature")
 ALL_INPUTS = (*RECALL_INPUTS, "raw_sample", "user_profile", "ad_requests")
@@ -84,7 +85,7 @@ def _run_recall(run: Run, kind: ItemKind, seed: int) -> DataFrame:
 
     def draw_candidates() -> None:
         recall = Recall(FactorModel.load(run.spark, path), run.read("ad_feature"), kind)
-        drawn.replace(recall.draw(with_replacement, seed).where("n_free > 0"))
+        drawn.replace(Packed(recall.draw(with_replacement, seed).where("n_free > 0")))
 
     def store_candidates() -> None:
         candidate_store(output).replace(members(drawn.read()))

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from adfunnel import sizes
 from adfunnel.session import build_session
 from adfunnel.sources import files, keyed
 from adfunnel.sources.output import Output
@@ -78,6 +79,12 @@ def tiny_buckets(monkeypatch):
     monkeypatch.setattr(keyed, "BUCKET_BYTES", 20_000)
 
 
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Share out even small tables among many tasks, which is what happens at scale."""
+    monkeypatch.setattr(sizes, "TASK_ROWS", 1000)
+
+
 @pytest.fixture
 def written_frames(monkeypatch) -> dict:
     """By table name, the frame that was last written to the table."""

@@ -52,6 +52,22 @@ def scanned(frame: DataFrame, metric: str = "numOutputRows") -> int:
     return sum(metrics[metric] for name, metrics in executed_nodes(frame) if "FileScan" in name)
 
 
+def shuffled(frame: DataFrame) -> int:
+    """Run a frame, and count the rows of all its shuffles."""
+    return sum(metrics.get("shuffleRecordsWritten", 0) for _, metrics in executed_nodes(frame))
+
+
+def records_written(folder: str) -> int:
+    """The records of all Parquet files under a folder, obsolete ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
+def largest_task(frame: DataFrame) -> int:
+    """Run a frame, and count the rows of its largest partition."""
+    tasks = frame.selectExpr("spark_partition_id() AS task").toPandas().task
+    return tasks.value_counts().max()
+
+
 def _items(sequence) -> list:
     return [sequence.apply(n) for n in range(sequence.size())]
 

@@ -1,6 +1,7 @@
 """What the jobs' plans must look like to stay cheap on large inputs."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adfunnel.operators.ranking import outcomes
 from adfunnel.operators.releases import Releases
@@ -50,3 +51,15 @@ def test_large_tables_meet_only_by_key(spark, small_data, job):
     plan = plan_of(job(spark, small_data))
     for node in ("Broadcast", "CartesianProduct", "SinglePartition", "BatchEvalPython"):
         assert node not in plan
+
+
+def test_training_vectors_are_not_sorted_into_their_splits(spark, small_data, output, monkeypatch):
+    sorted_by, partition_by = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(
+        DataFrameWriter, "partitionBy", lambda x, by: sorted_by.extend(by) or partition_by(x, by)
+    )
+    samples = click_data.ctr_training_set(spark, small_data, output.folder)
+    folders = {path.split("/")[-2] for path in samples.inputFiles()}
+    assert folders == {"data_split=train", "data_split=test"} and not sorted_by
+    all_train = click_data.ctr_training_set(spark, small_data, output.folder, cutoff=2**62)
+    assert all_train.where("data_split = 'train'").count() == all_train.count() == samples.count()

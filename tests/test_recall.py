@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.domain import CATEGORY, LOG_END
 from adfunnel.kernels.draws import from_the_start, with_replacement, without_replacement
-from adfunnel.operators import candidates
+from adfunnel.operators import candidates, sets
 from adfunnel.operators.candidates import Recall
 from adfunnel.operators.factors import FactorModel
 from adfunnel.plans import recall
@@ -22,7 +22,10 @@ from tests.support import (
     assert_same_table,
     executed_nodes,
     plan_of,
+    records_written,
     rows_of,
+    scanned,
+    shuffled,
     sql_frame,
     write_tables,
 )
@@ -180,3 +183,37 @@ def test_a_member_that_is_stored_twice_counts_once(spark, tmp_path, output):
     assert recall.ad_recall_by_category(spark, data, output.folder).first().n_new == 1
     assert rows_of(recall.candidate_store(output).read()) == [(1, 8), (1, 9)]
     assert rows_of(recall_hit_rate(spark, data)) == [(4, 1, 1, 1, 1.0)]
+
+
+@pytest.mark.usefixtures("tiny_tasks", "tiny_buckets")
+def test_a_merge_writes_each_set_once_into_its_bucket(spark, one_large_pool, tmp_path, output):
+    data = f"{write_tables(tmp_path, brand_factors=[])},{one_large_pool}"
+    assert recall.candidate_set_merge(spark, data, output.folder).count() == 300 * 500
+    assert records_written(output.folder) == 2 * 300
+    own = recall.candidate_store(output).read_keys(small_frame(spark, [(7,)], "user_id long"))
+    assert rows_of(own) == [(7, ad) for ad in range(500)]
+    assert scanned(own, "numFiles") == 1
+
+
+def test_a_merge_in_parts_keeps_nulls_and_an_older_store(
+    spark, awkward_data, tmp_path, output, monkeypatch
+):
+    given = [*awkward_tables()["recall_sets"] * 2, (7, None), *[(None, ad) for ad in range(50)]]
+    data = f"{write_tables(tmp_path / 'odd', recall_sets=given)},{awkward_data}"
+    whole = recall.candidate_set_merge(spark, data)
+    store = recall.candidate_store(output)
+    assert set(rows_of(whole.where("was_stored").select(store.keys))) == set(given)
+    store.replace(read_table(spark, data, "recall_sets").where("adgroup_id % 2 = 0").distinct())
+    monkeypatch.setattr(sets, "LIST_MEMBERS", 20)
+    assert_same_table(recall.candidate_set_merge(spark, data, output.folder), whole)
+    assert_same_table(store.read(), whole.select(store.keys))
+
+
+@pytest.mark.parametrize("pick", [with_replacement, without_replacement, from_the_start])
+def test_picks_are_shuffled_only_for_pools_too_large_for_a_task(spark, one_large_pool, pick):
+    model = FactorModel.in_service(spark, one_large_pool, CATEGORY)
+    broadcast = Recall(model, read_table(spark, one_large_pool, "ad_feature"), CATEGORY)
+    joined, expected = replace(broadcast, max_broadcast_ads=0), broadcast.draw(pick).toArrow()
+    assert shuffled(joined.draw(pick)) < 5000
+    for max_pool_ads in (100, 20_000):
+        assert_same_table(replace(joined, max_pool_ads=max_pool_ads).draw(pick), expected)

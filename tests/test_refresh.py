@@ -13,7 +13,7 @@ from adfunnel.plans.shared_sql import RATING
 from adfunnel.sources.keyed import open_table
 from adfunnel.sources.tables import read_tables
 from tests import by_hand
-from tests.support import Stop, rows_of, sql_frame, write_tables
+from tests.support import Stop, records_written, rows_of, sql_frame, write_tables
 
 ACTIVE_RATINGS = f"""
 WITH delivered AS (FROM ({TYPED_BEHAVIOR}) SEMI JOIN cate_factors USING (cate_id))
@@ -105,3 +105,19 @@ def test_published_folders_open_anywhere_and_are_replaced_whole(
     assert len(list(published.glob("behavior_log/day_no=1/*.parquet"))) == 1
     counts = duckdb.sql(f"FROM '{published}/cate_count/*.csv' WHERE user_id = 1").fetchall()
     assert counts == [(1, None, 1, None, None, 1)]
+
+
+def test_new_candidates_are_stored_as_one_list_per_user(spark, tmp_path, output):
+    data = write_tables(
+        tmp_path / "saved",
+        behavior_log=[],
+        ad_feature=[(ad, 4, 1, 1, 1, 1.0) for ad in range(20)],
+        cate_factors=[(4, [1.0] * 10)],
+        user_factors=[],
+        recall_sets=[(1, 5)],
+        landing_lines=[(1, "behavior_log.csv", 1 + user, f"{user},0,pv,4,") for user in (1, 2)],
+    )
+    daily_refresh_run(spark, data, output.folder)
+    store = output.table("recall_sets")
+    assert rows_of(store.read()) == [(user, ad) for user in (1, 2) for ad in range(20)]
+    assert records_written(store.path) == 1 + 2

@@ -11,11 +11,21 @@ import pytest
 from adfunnel.domain import PLACEMENTS
 from adfunnel.operators.click_model import ClickModel
 from adfunnel.operators.encoding import SERVING_LAYOUT, FeatureLayout
+from adfunnel.operators.releases import Releases
 from adfunnel.plans import serving, serving_sql
 from adfunnel.plans.feature_stores import merge_feature_documents
 from tests import by_hand
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_table, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_table,
+    largest_task,
+    records_written,
+    rows_of,
+    run_sql,
+    scanned,
+    shuffled,
+    write_tables,
+)
 
 PROFILE = (1, 1, 1, 1, None, 1, 0, None)
 
@@ -142,3 +152,49 @@ def test_a_release_ranks_by_each_ads_newest_well_formed_price(spark, awkward_dat
         own = [ad for owner, ad in tables["recall_sets"] if owner == user.user_id and ad in prices]
         assert (user.release, user.model_id) == (1, 3)
         assert (user.adgroup_ids or []) == sorted(own, key=dearest_first)[:500]
+
+
+@pytest.fixture
+def large_sets(shop, tmp_path) -> str:
+    """200 users who have the same 150 candidates and ask for the two cheapest."""
+    return write_tables(
+        tmp_path / "shop",
+        ad_feature=[(ad, 1, 1, 1, 1, float(-(ad // 3))) for ad in range(150)],
+        user_profile=[(user, *PROFILE) for user in range(200)],
+        recall_sets=[(user, ad) for user in range(200) for ad in range(150)],
+        ad_requests=[(user, 0, user, None, None, "2") for user in range(200)],
+    )
+
+
+@pytest.mark.usefixtures("no_broadcast", "tiny_tasks")
+def test_ranking_tasks_stay_small_however_many_candidates_there_are(spark, large_sets):
+    assert largest_task(serving.load_recommender(spark, large_sets).ranked()) < 3000
+
+
+@pytest.mark.usefixtures("no_broadcast", "tiny_tasks")
+def test_a_set_too_large_for_a_task_is_ranked_like_any_other(spark, shop, tmp_path):
+    write_tables(
+        tmp_path / "shop",
+        ad_feature=[(ad, 1, 1, 1, 1, float(ad)) for ad in range(5000)],
+        recall_sets=[*[(1, ad) for ad in range(5000)] * 2, (2, 9), (2, 8)],
+    )
+    lists = serving.load_recommender(spark, shop).shortlists(3)
+    assert rows_of(lists.select("user_id", "shortlist.adgroup_id")) == [(1, [0, 1, 2]), (2, [8, 9])]
+
+
+@pytest.mark.usefixtures("no_broadcast", "tiny_tasks", "tiny_buckets")
+def test_a_large_release_is_written_once_and_read_by_bucket(spark, large_sets, output):
+    release = Releases(output).publish(serving.load_recommender(spark, large_sets))
+    assert records_written(output.folder) == 200
+    assert len(release.shortlists.inputFiles()) > 20
+    assert scanned(release.table.read_keys(spark.range(7, 8).toDF("user_id")), "numFiles") == 1
+    request = serving.normalize_requests(spark, large_sets).where("user_id = 7")
+    assert rows_of(release.answer(request).select("ads.adgroup_id")) == [([147, 148],)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_short_answers_shuffle_only_the_best_candidates(spark, large_sets):
+    requests = serving.normalize_requests(spark, large_sets)
+    answers = serving.load_recommender(spark, large_sets).answer(requests)
+    assert rows_of(answers.select("ads.adgroup_id")) == [([147, 148],)] * 200
+    assert shuffled(answers) < 200 * 150 / 4

@@ -9,7 +9,7 @@ from adfunnel.operators.ordering import number_rows, top_list
 from adfunnel.operators.skew import SALT, Salting, lookup, needed_by
 from adfunnel.session import small_frame
 from tests import by_hand
-from tests.support import assert_same_table, plan_of, rows_of
+from tests.support import assert_same_table, largest_task, plan_of, rows_of
 
 N_ROWS = 30_000
 
@@ -117,3 +117,11 @@ def test_auc_equals_counting_all_pairs(spark):
         own = groups[row.key]
         assert row.auc == pytest.approx(by_hand.auc(own.logit, own.n_clicks), abs=1e-12)
         assert row.log_loss == pytest.approx(by_hand.log_loss(own.logit, own.n_clicks))
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 80_000])
+@pytest.mark.usefixtures("no_broadcast", "tiny_tasks")
+def test_the_tasks_of_a_lookup_do_not_grow_with_the_facts(spark, n_rows):
+    facts = spark.range(n_rows).selectExpr("id % 5000 AS key", "id AS value")
+    joined = lookup(facts, spark.range(5000).toDF("key"), "key")
+    assert joined.count() == n_rows and largest_task(joined) < 2000
