@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.click_model import ClickModel
+from adfunnel.operators.contenders import longest_answers
 from adfunnel.operators.ranking import Recommender, outcomes
 from adfunnel.operators.skew import lookup
+from adfunnel.sizes import is_small
 from adfunnel.sources.keyed import KeyedTable
 from adfunnel.sources.output import Output
 from adfunnel.sources.scratch import materialize
@@ -28,8 +30,13 @@ class Release:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """The outcomes of normalized requests, from the shortlists of their users alone."""
-        users = requests.select("user_id").distinct()
-        return outcomes(requests, self.table.read_keys(users, self.number), self.model)
+        # Unless the number of users is known, the whole release is shuffled to meet them.
+        users = materialize(longest_answers(requests), "asking-users")
+        lists = self.table.read_keys(users, self.number)
+        if is_small(users):
+            head = F.slice("shortlist", 1, F.col("wanted"))
+            lists = lookup(lists, users, "user_id").withColumn("shortlist", head).drop("wanted")
+        return outcomes(requests, lists, self.model)
 
     def stamps(self) -> list[Column]:
         """Columns that say where an answer came from."""
