@@ -57,6 +57,11 @@ def shuffled(frame: DataFrame) -> int:
     return sum(metrics.get("shuffleRecordsWritten", 0) for _, metrics in executed_nodes(frame))
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run a frame, and add up the bytes of all its shuffles."""
+    return sum(metrics.get("shuffleBytesWritten", 0) for _, metrics in executed_nodes(frame))
+
+
 def records_written(folder: str) -> int:
     """The records of all Parquet files under a folder, obsolete ones included."""
     return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
