@@ -28,7 +28,8 @@ class Salting:
     """Splits each hot key into as many groups as its share of the rows calls for.
 
     If a group should hold 1/N of the rows, at most N keys need splitting, into at most 2N groups.
-    N depends only on the number of shuffle partitions, which bounds the list of hot keys.
+    N is a few times the number of tasks that the rows need, or of shuffle partitions if those are
+    more. That bounds the rows of a group, and leaves only a few hot keys per task to list.
     """
 
     # The number of groups of a row's key.
@@ -40,12 +41,17 @@ class Salting:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """Find the hot keys by counting a sample of the rows. This runs a job."""
-        most = GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        spark = rows.sparkSession
+        most = GROUPS_PER_PARTITION * shuffle_partitions(spark)
         key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
         probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0).selectExpr(f"{key_hash} AS key")
-        counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
+        frequent = probe.rollup("key").count().orderBy(F.desc("count"))
+        counts = dict(frequent.take(most + 1))
         n_sampled = counts.pop(None, 0)
-        group_size = n_sampled / most
+        needed = max(most, GROUPS_PER_PARTITION * tasks_for(spark, n_sampled / PROBE_FRACTION))
+        group_size = n_sampled / needed
+        if len(counts) == most and min(counts.values()) > group_size:
+            counts = dict(frequent.dropna().take(needed))
         # Rounding up to powers of two leaves a few sets of keys, each of them quick to search.
         tiers = defaultdict(list)
         for key, count in counts.items():

@@ -125,3 +125,11 @@ def test_the_tasks_of_a_lookup_do_not_grow_with_the_facts(spark, n_rows):
     facts = spark.range(n_rows).selectExpr("id % 5000 AS key", "id AS value")
     joined = lookup(facts, spark.range(5000).toDF("key"), "key")
     assert joined.count() == n_rows and largest_task(joined) < 2000
+
+
+@pytest.mark.parametrize("n_keys", [1, 50])
+@pytest.mark.usefixtures("tiny_tasks")
+def test_the_groups_of_hot_keys_fit_in_a_task_however_many_rows_there_are(spark, n_keys):
+    facts = spark.range(200_000).selectExpr(f"id % {n_keys} AS key", "id AS value")
+    groups = Salting.of(facts, ["key"]).scatter(facts).groupBy("key", SALT).count()
+    assert groups.agg(F.max("count")).first()[0] < 1000
