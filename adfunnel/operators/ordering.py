@@ -38,9 +38,14 @@ def first_rows(
 def first_distinct_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], length: int
 ) -> DataFrame:
-    """``first_rows`` with repeated rows counting once. Only such rows may tie in ``order``."""
-    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= length).distinct()
+    """``first_rows`` with repeated rows counting once. Only such rows may tie in ``order``.
+
+    The sort puts copies side by side, so they are dropped without a hash table of all rows.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    is_first = F.row_number().over(window) == F.rank().over(window)
+    placed = rows.withColumns({"place": F.dense_rank().over(window), "_is_first": is_first})
+    return placed.where((F.col("place") <= length) & F.col("_is_first")).drop("_is_first")
 
 
 @dataclass(frozen=True)
