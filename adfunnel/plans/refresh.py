@@ -10,7 +10,7 @@ from adfunnel.operators.als import FitSettings, solve_side
 from adfunnel.operators.candidates import Recall, candidate_store
 from adfunnel.operators.factors import FactorModel
 from adfunnel.operators.ratings import merge_counts, rate_counts
-from adfunnel.operators.sets import insert_absent_lists
+from adfunnel.operators.sets import insert_absent_lists, insert_absent_pairs
 from adfunnel.operators.skew import lookup
 from adfunnel.plans.ingest import merge_catalogue
 from adfunnel.plans.recall import top_list_store, top_lists
@@ -67,7 +67,7 @@ def daily_refresh_run(
 
     def solve_active_users() -> None:
         done = output.last_report("refresh").get("last_batch", SAVED_BATCH)
-        changed = counts.read().where(F.col("last_batch") > done)
+        changed = counts.read_above("last_batch", done)
         rated = lookup(rate_counts(changed, CATEGORY), categories.drop("vec"), "item_id")
         active = materialize(rated.select("user_id").distinct(), "active-users")
         ratings = materialize(rate_counts(counts.read_keys(active), CATEGORY), "ratings")
@@ -90,7 +90,7 @@ def daily_refresh_run(
 
     def store_candidates() -> None:
         store = candidate_store(output)
-        store.insert_absent(run.read("recall_sets").distinct(), SAVED_BATCH)
+        insert_absent_pairs(store, run.read("recall_sets"), SAVED_BATCH)
         insert_absent_lists(store, draws.read())
 
     def finish() -> None:

@@ -121,3 +121,21 @@ def test_new_candidates_are_stored_as_one_list_per_user(spark, tmp_path, output)
     store = output.table("recall_sets")
     assert rows_of(store.read()) == [(user, ad) for user in (1, 2) for ad in range(20)]
     assert records_written(store.path) == 1 + 2
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_saved_candidates_enter_the_store_as_one_list_per_user(spark, tmp_path, output):
+    saved = [(user, ad) for user in (1, 3) for ad in range(100)]
+    data = write_tables(
+        tmp_path / "saved",
+        behavior_log=[],
+        ad_feature=[(ad, 4, 1, 1, 1, 1.0) for ad in (99, 100)],
+        cate_factors=[(4, [1.0] * 10)],
+        user_factors=[],
+        recall_sets=saved * 2,
+        landing_lines=[(1, "behavior_log.csv", 2, "1,0,pv,4,")],
+    )
+    daily_refresh_run(spark, data, output.folder)
+    store = output.table("recall_sets")
+    assert rows_of(store.read()) == sorted([*saved, (1, 100)])
+    assert records_written(store.path) == 2 + 1

@@ -13,7 +13,7 @@ from adfunnel.sources import keyed, versioned
 from adfunnel.sources.scratch import checkpoint_root, materialize
 from adfunnel.sources.tables import check_tables, read_table
 from adfunnel.streaming.runner import read_stream
-from tests.support import Stop, rows_of, scanned
+from tests.support import Stop, rows_of, scanned, shuffled
 
 
 @pytest.fixture
@@ -185,3 +185,13 @@ def test_only_a_local_session_may_lack_a_checkpoint_folder():
     assert Path(checkpoint_root(session_on("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(session_on("yarn"))
+
+
+def test_reading_recent_changes_leaves_older_rows_out_of_the_shuffle(spark, output):
+    table = output.keyed("counts", "key")
+    table.upsert(spark.range(1000).selectExpr("id AS key", "0 AS day"))
+    assert rows_of(table.read_above("day", 0)) == []
+    for day, n_keys in ((1, 500), (2, 3), (3, 2)):
+        table.upsert(spark.range(n_keys).selectExpr("id AS key", f"{day} AS day"))
+    assert rows_of(table.read_above("day", 1)) == [(0, 3), (1, 3), (2, 2)]
+    assert shuffled(table.read_above("day", 1)) <= 5
