@@ -27,7 +27,8 @@ def data_split(cutoff: int) -> Column:
 
 def with_features(rows: DataFrame, ads: DataFrame, profiles: DataFrame) -> DataFrame:
     """The rows whose ad and user are known, with the columns of both."""
-    return lookup(lookup(rows, ads, "adgroup_id"), profiles, "user_id", origin=rows)
+    with_ad = lookup(rows, ads, "adgroup_id", count_table=True)
+    return lookup(with_ad, profiles, "user_id", origin=rows, count_table=True)
 
 
 def with_any_features(rows: DataFrame, ads: DataFrame, profiles: DataFrame) -> DataFrame:

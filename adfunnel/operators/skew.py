@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 from adfunnel.functions.numbers import none_null
 from adfunnel.session import shuffle_partitions
@@ -86,6 +86,7 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "inner",
     origin: DataFrame | None = None,
+    count_table: bool = False,
 ) -> DataFrame:
     """Join facts, in which any key may be hot, to a table with one or a few rows per key.
 
@@ -95,7 +96,7 @@ def lookup(
     _check_join(facts, table, keys, how)
     if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
-    return salted_join(facts, table, keys, how, origin)
+    return salted_join(facts, table, keys, how, origin, count_table)
 
 
 def salted_join(
@@ -104,11 +105,15 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     origin: DataFrame | None = None,
+    count_table: bool = False,
 ) -> DataFrame:
     """Shuffle both sides, splitting the hot keys of the facts. Null keys match nothing.
 
     Finding the hot keys takes a pass over the facts. Where those are costly to compute, give the
     rows that they derive from as ``origin``, and the pass reads the keys found there instead.
+
+    ``count_table`` takes a pass over the table too, which bounds each task's share of it. A share
+    that holds only numbers is then hashed, and the facts stream past it instead of being sorted.
     """
     _check_join(facts, table, keys, how)
     origin = facts if origin is None else origin
@@ -116,10 +121,13 @@ def salted_join(
         facts = facts.where(none_null(*keys))
     salting = Salting.of(origin, [key for key in keys if key in origin.columns])
     sides, spark = (salting.scatter(facts), salting.replicate(table)), facts.sparkSession
-    if (n_tasks := tasks_for(spark, salting.n_rows)) > 1:
+    n_rows = salting.n_rows + (table.count() if count_table else 0)
+    if (n_tasks := tasks_for(spark, n_rows)) > 1:
         # Adaptive execution never adds partitions, and merges them by their compressed size.
         n_tasks = max(n_tasks, shuffle_partitions(spark))
         sides = [side.repartition(n_tasks, *keys, SALT) for side in sides]
+        if count_table and all(isinstance(field.dataType, NumericType) for field in table.schema):
+            sides[1] = sides[1].hint("shuffle_hash")
     return sides[0].join(sides[1], [*keys, SALT], how).drop(SALT)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adfunnel.operators.as_of import as_of_join
 from adfunnel.operators.metrics import click_metrics
 from adfunnel.operators.ordering import number_rows, top_list
+from adfunnel.operators.samples import with_features
 from adfunnel.operators.skew import SALT, Salting, lookup, needed_by
 from adfunnel.session import small_frame
 from tests import by_hand
@@ -133,3 +134,13 @@ def test_the_groups_of_hot_keys_fit_in_a_task_however_many_rows_there_are(spark,
     facts = spark.range(200_000).selectExpr(f"id % {n_keys} AS key", "id AS value")
     groups = Salting.of(facts, ["key"]).scatter(facts).groupBy("key", SALT).count()
     assert groups.agg(F.max("count")).first()[0] < 1000
+
+
+@pytest.mark.usefixtures("no_broadcast", "tiny_tasks")
+def test_rows_get_their_features_without_being_sorted(spark):
+    rows = skewed(spark, 5).selectExpr("key AS adgroup_id", "value % 70 AS user_id")
+    ads = spark.range(900).selectExpr("id % 800 AS adgroup_id", "float(id) AS price")
+    profiles = spark.range(60).selectExpr("id AS user_id", "int(id % 7) AS age_level")
+    joined = with_features(rows, ads, profiles)
+    assert "Sort" not in plan_of(joined)
+    assert_same_table(joined, rows.join(ads, "adgroup_id").join(profiles, "user_id"))
